@@ -1,6 +1,6 @@
 """Joins for a side that may have hot keys, and stacking of tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -18,6 +18,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, table: stacked.unionByName(table), tables)
 
 
+def stack(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
+    """The rows of all the tables, led by a column that names the table each came from."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+
+
 def skew_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """`many.join(few, keys, how)`, where `many` may have hot keys and `few` has a handful of rows per key.
 

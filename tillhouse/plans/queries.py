@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.dates import add_days
 from tillhouse.functions.money import from_cents, line_cents, to_cents
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import stack, union_all
 from tillhouse.plans import inference, silver
 from tillhouse.plans.audit import open_audit
 from tillhouse.plans.backfill import backfill_silver
@@ -180,10 +180,7 @@ def gold_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     Shop(spark, data_dir).import_into(lake, SILVER)
     for run_date in (PREVIOUS_RUN_DATE, RUN_DATE):
         run_gold(spark, lake.silver, lake.gold, run_date)
-    rows = union_all(
-        open_table(spark, lake.gold, name).read().select(F.lit(name).alias("table_name"), "ingest_date")
-        for name in GOLD
-    )
+    rows = stack({name: open_table(spark, lake.gold, name).read().select("ingest_date") for name in GOLD})
     return rows.groupBy("table_name", "ingest_date").agg(F.count("*").alias("row_count"))
 
 

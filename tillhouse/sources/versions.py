@@ -40,12 +40,20 @@ class VersionedTable:
         finished = self.versions()
         return json.loads(files.first_line(self.spark, self._marker(finished[-1]))) if finished else {}
 
+    def read_version(self, version: int) -> DataFrame:
+        """The rows that were published as one version."""
+        if version not in self.versions():
+            raise LookupError(f"{self.path} has no finished version {version}")
+        return self._read([version])
+
     def publish(self, rows: DataFrame, version: int | None = None, deliveries: Deliveries | None = None) -> int:
         """Write the next version, or the given one, and make it visible together with `deliveries`."""
         rows = rows.select(*self.schema.names)
         if conflicts := conflicting_columns(rows.schema, self.schema):
             raise SchemaConflict(self.path, conflicts)
         version = self.next_version() if version is None else version
+        if files.exists(self.spark, self._marker(version)):
+            raise FileExistsError(f"version {version} of {self.path} is finished and cannot change")
         rows.write.mode("overwrite").parquet(self._folder(version))
         draft = f"{self._marker(version)}.draft"
         files.write_text(self.spark, draft, json.dumps(deliveries or {}))
@@ -67,19 +75,14 @@ class VersionedTable:
 class Snapshots(VersionedTable):
     """Each version is the whole table, and earlier ones stay readable."""
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The given version, or the latest finished one; no rows before the first."""
-        finished = self.versions()
-        if version is None:
-            return self._read(finished[-1:])
-        if version not in finished:
-            raise LookupError(f"{self.path} has no finished version {version}")
-        return self._read([version])
+    def read(self) -> DataFrame:
+        """The latest finished version; no rows before the first."""
+        return self._read(self.versions()[-1:])
 
 
 class Increments(VersionedTable):
     """Each version adds rows, all of them or none."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all finished versions, or of those below a number."""
-        return self._read([version for version in self.versions() if before is None or version < before])
+    def read(self) -> DataFrame:
+        """The rows of all finished versions."""
+        return self._read(self.versions())
