@@ -48,7 +48,7 @@ class BronzeTable:
         for path in paths.values():
             raw.check_parts(spark, path)
         if raw_format == "csv":
-            return self.store(raw.parse_lines(raw.read_lines(spark.read, list(paths.values())), schema), paths, mode)
+            return self.store(raw.parse_lines(raw.read_lines(spark, list(paths.values())), schema), paths, mode)
         delivered = spark.read.parquet(*paths.values(), mergeSchema=True).schema
         if conflicts := conflicting_columns(delivered, schema):
             raise SchemaConflict(self.rows.path, conflicts)

@@ -123,7 +123,7 @@ def _offer(target: BronzeTable, file: CsvFile, schema: StructType) -> Verdict:
     conflicts = conflicting_columns(schema, data_columns)
     added = 0
     if schema.names and not conflicts:
-        lines = _data_lines(target.rows.spark, [file]).drop("table_name")
+        lines = _data_lines(target.rows.spark, [file])
         added = target.store(raw.parse_lines(lines, schema), file.ingest_date, APPEND)[file.ingest_date].rows_kept
     return Verdict(file.ingest_date, file.table, not conflicts, ",".join(conflicts), added, target.rows.read().count())
 
@@ -139,7 +139,7 @@ def _inferred_schemas(spark: SparkSession, delivered: Sequence[CsvFile]) -> dict
 def _data_lines(spark: SparkSession, delivered: Sequence[CsvFile]) -> DataFrame:
     """The files' lines with their table's name, less those that repeat their file's header."""
     headers = [(file.ingest_date, file.table, file.header) for file in delivered]
-    lines = raw.read_lines(spark.read, [file.path for file in delivered], name_tables=True)
+    lines = raw.read_lines(spark, [file.path for file in delivered])
     return lines.join(small_frame(spark, columns(*_FILE, line_text=TEXT), headers), [*_FILE.names, "line_text"], "anti")
 
 

@@ -4,6 +4,7 @@
 """
 
 from collections import defaultdict
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def read_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unpack_lines(lines: DataFrame, raw_path: str, lines_per_part: int = LINES_PER_PART) -> list[str]:
-    """Restore archived lines, unchanged and in order, as the CSV files of a new raw zone. Returns their dates.
+    """Restore archived lines, unchanged and in order, as new CSV files of a raw zone. Returns their dates.
 
     A file longer than `lines_per_part` is written by many tasks, as a folder of parts that repeat its header.
     """
@@ -44,7 +45,7 @@ def unpack_lines(lines: DataFrame, raw_path: str, lines_per_part: int = LINES_PE
         .where("place > 1")
         .drop("place")
     )
-    unsorted = f"{raw_path}/_unpacking"
+    unsorted = f"{raw_path}/_unpacking/{uuid4().hex}"
     (
         lines.unionByName(repeated_headers, allowMissingColumns=True)
         .repartition(*part)

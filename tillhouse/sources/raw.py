@@ -18,6 +18,7 @@ from tillhouse.functions.csv_text import MISFIT, field_at, field_type, split_fie
 from tillhouse.sources import files
 
 RAW_FORMATS = ("csv", "parquet")
+ANY_DATE = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
 _PART_NUMBER = r"([0-9]{1,6})"
 _DATE_AND_TABLE = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/(\w+)\.\w+(?:/[^/]+)?$"
@@ -36,7 +37,7 @@ def delivery_path(raw_path: str, date: str, table: str, raw_format: str = "csv")
 
 def delivered_dates(spark: SparkSession, raw_path: str, table: str = "*", raw_format: str = "csv") -> list[str]:
     """The dates whose folder holds the table's file, or any file if no table is named."""
-    found = files.glob(spark, delivery_path(raw_path, "*", table, raw_format))
+    found = files.glob(spark, delivery_path(raw_path, ANY_DATE, table, raw_format))
     return sorted(filter(is_ingest_date, {files.name_of(path, 1) for path in found}))
 
 
@@ -47,17 +48,22 @@ def check_parts(spark: SparkSession, path: str) -> None:
         raise ValueError(f"the names of the parts of {path} must begin with distinct numbers, as in part-00001")
 
 
-def read_lines(
-    reader: DataFrameReader | DataStreamReader, paths: str | list[str], name_tables: bool = False
-) -> DataFrame:
-    """The text of CSV deliveries as line_text, line_no and ingest_date, without headers and blank lines.
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The numbered lines of CSV deliveries."""
+    return number_lines(scan_lines(spark.read, list(paths)))
 
-    `name_tables` adds table_name, for reading several kinds of file at once.
-    """
+
+def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """The text of CSV files, without headers and blank lines, with the metadata that `number_lines` needs."""
     lines = reader.format("csv").schema("line_text string").options(**_WHOLE_LINES).load(paths)
+    return lines.select("line_text", "_metadata")
+
+
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Scanned lines, which must not have been shuffled, as line_text, line_no, ingest_date and table_name."""
     position = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-    table = [F.regexp_extract("_metadata.file_path", _DATE_AND_TABLE, 2).alias("table_name")] if name_tables else []
-    return lines.select("line_text", *_origin(position), *table)
+    table_name = F.regexp_extract("_metadata.file_path", _DATE_AND_TABLE, 2).alias("table_name")
+    return scanned.select("line_text", *_origin(position), table_name)
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -77,7 +83,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return (
         lines.select("*", split_fields(F.col("line_text"), width))
         .withColumns(values)
-        .select(*schema.names, *lines.columns, reason.alias("reason"))
+        .select(*schema.names, "line_text", "line_no", "ingest_date", reason.alias("reason"))
     )
 
 
