@@ -10,6 +10,9 @@ from tillhouse.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, TIME
 
 MISFIT = "_misfit"
 
+# A doubled quote is the only escape. The parser's second escape character is set to one that no line contains.
+_DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": "\r", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MISFIT}
+
 # Spark's CSV parser fails the whole job on a line with more than 20,480 fields.
 _MAX_FIELDS = 20_000
 
@@ -68,9 +71,5 @@ def split_fields(line: Column, width: int) -> Column:
     unquoted = F.regexp_replace(line, r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])', "")
     overflows = (F.octet_length(line) > _MAX_FIELDS) & (F.regexp_count(unquoted, F.lit(",")) > _MAX_FIELDS)
     one_field_too_many = "," * width
-    fields = F.from_csv(
-        F.when(overflows, one_field_too_many).otherwise(line),
-        layout,
-        {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MISFIT},
-    )
+    fields = F.from_csv(F.when(overflows, one_field_too_many).otherwise(line), layout, _DIALECT)
     return F.inline(F.array(fields))

@@ -14,7 +14,7 @@ from tillhouse.plans import rules
 from tillhouse.plans.rules import Rule, all_hold, broken_names
 from tillhouse.plans.stage import Counts, RunReport, Step, run_stage
 from tillhouse.schemas import BRONZE, TEXT, columns
-from tillhouse.sources.tables import REPLACE, Table, open_table
+from tillhouse.sources.tables import REPLACE, Table, grouped_by_date, open_table
 
 DUPLICATE_KEY = "duplicate_key"
 
@@ -130,10 +130,12 @@ def run_silver(
             return {}
         bronze = source.read(delivered)
         rows_in = source.row_counts(delivered)
+        # Bronze is read date by date; only the shuffle of a dedupe mixes the dates.
+        arrange = grouped_by_date if cleaning.key and len(delivered) > 1 else lambda rows: rows
         if keep_rejects:
             rejects = open_rejects(spark, silver_path, cleaning.source, table_format)
-            rejects.write(cleaning.rejects(bronze), delivered, mode)
-        rows_kept = target.write(cleaning.clean(bronze), delivered, mode)
+            rejects.write(arrange(cleaning.rejects(bronze)), delivered, mode)
+        rows_kept = target.write(arrange(cleaning.clean(bronze)), delivered, mode)
         return {date: Counts(rows_in[date], rows_kept[date]) for date in delivered}
 
     steps = [Step(cleaning.source, cleaning.target, partial(clean_table, cleaning)) for cleaning in cleanings]

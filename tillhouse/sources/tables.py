@@ -94,22 +94,18 @@ class Table:
         if not dates:
             return {}
         rows = self._conform(rows, self.schema if mode == OVERWRITE else self.stored_schema())
-        date = F.col("ingest_date")
-        stray = F.raise_error(F.format_string("a row of %s is not of the dates being written", date))
-        counted = Observation()
-        rows = rows.withColumn("ingest_date", F.when(date.isin(dates), date).otherwise(stray))
-        rows = rows.observe(counted, *(F.count_if(date == day).alias(day) for day in dates))
+        rows, counted = _count_by_date(rows, dates)
         if mode == REPLACE:
             self._replace(rows, dates, counted)
         else:
             self._writer(rows).mode(mode).save(self.path)
-        for day in dates:
-            files.write_text(self.spark, f"{self._folder(day)}/{files.FINISHED}")
+        for date in dates:
+            files.write_text(self.spark, f"{self._folder(date)}/{files.FINISHED}")
         return counted.get
 
     def rebuild(self, rows: DataFrame) -> None:
         """Make the rows the whole table, whichever dates they have."""
-        self._writer(self._conform(rows, self.schema)).mode("overwrite").save(self.path)
+        self._writer(grouped_by_date(self._conform(rows, self.schema))).mode("overwrite").save(self.path)
 
     def _replace(self, rows: DataFrame, dates: list[str], counted: Observation) -> None:
         # The old files stay until the job commits, but they also stay for a date that has no new rows.
@@ -165,3 +161,18 @@ def open_table(
 def delivery_dates(rows: DataFrame) -> list[str]:
     """The ingest dates that occur in the rows: at most one per calendar day."""
     return date_list(row.ingest_date for row in rows.select("ingest_date").distinct().collect())
+
+
+def grouped_by_date(rows: DataFrame) -> DataFrame:
+    """Rows of mixed dates, shuffled so that not every task writes a file for every date. Large dates are split."""
+    return rows.hint("rebalance", "ingest_date")
+
+
+def _count_by_date(rows: DataFrame, dates: list[str]) -> tuple[DataFrame, Observation]:
+    """The rows, set up to be counted per date as they are written and to fail on any other date."""
+    own, counted = F.col("ingest_date"), Observation()
+    stray = F.raise_error(F.format_string("a row of %s is not of the dates being written", own))
+    rows = rows.withColumn("ingest_date", F.when(own.isin(dates), own).otherwise(stray))
+    rows = rows.observe(counted, *(F.count_if(own == date).alias(date) for date in dates))
+    # Spark sorts a write by its partition column unless it can see that the column is constant.
+    return rows.withColumn("ingest_date", F.lit(dates[0])) if len(dates) == 1 else rows, counted
