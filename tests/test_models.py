@@ -14,7 +14,7 @@ from tillhouse.models.demand import forecast_demand
 from tillhouse.models.propensity import repeat_propensity
 from tillhouse.models.recommendations import recommend
 from tillhouse.models.segments import segment_customers
-from tillhouse.plans.shop import RUN_DATE, Shop
+from tillhouse.plans.shop import RUN_DATE, Archive
 from tillhouse.schemas import PRODUCT, SALE
 
 APRIL = date(2025, 4, 1)
@@ -80,7 +80,7 @@ def test_recommendations_beat_the_best_sellers_without_seeing_later_sales(spark,
     baseline = {(who, product) for who, has in owned.items() for product in [p for p in popular if p not in has][:10]}
     assert len(offers & later) > 1.3 * len(baseline & later) >= 130
 
-    only_training = Shop(spark, shop_dir)["fact_sales"].where("order_date <= '2025-04-30'").repartition(3)
+    only_training = Archive(spark, shop_dir)["fact_sales"].where("order_date <= '2025-04-30'").repartition(3)
     assert checked_offers(recommend(only_training, "2025-04-30"), owned) == offers
 
 
@@ -113,7 +113,7 @@ def test_propensity_ranks_and_calibrates_without_seeing_later_sales(spark, shop_
     assert (np.sign(chances[returned][:, None] - chances[~returned]).mean() + 1) / 2 >= 0.75
     assert chances.mean() == pytest.approx(returned.mean(), abs=0.1)
 
-    only_earlier = Shop(spark, shop_dir)["fact_sales"].where("order_date <= '2025-05-12'")
+    only_earlier = Archive(spark, shop_dir)["fact_sales"].where("order_date <= '2025-05-12'")
     assert [row[1] for row in rows_of(repeat_propensity(only_earlier, "2025-05-12"))] == pytest.approx(chances)
 
 
@@ -129,7 +129,7 @@ def test_categories_are_recovered_without_the_holdout_labels_or_the_case_of_name
     assert len(held_out) >= 200 and np.mean([known == predicted for known, predicted in held_out]) >= 0.8
 
     relabelled = F.when(F.col("product_id").rlike("^[012]"), "Books").otherwise(F.col("category"))
-    altered = Shop(spark, large_shop_dir)["products"].withColumns({"category": relabelled, "name": F.upper("name")})
+    altered = Archive(spark, large_shop_dir)["products"].withColumns({"category": relabelled, "name": F.upper("name")})
     prediction = ("product_id", "predicted_category")
     assert rows_of(impute_categories(altered), *prediction) == rows_of(result, *prediction)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.compare import in_order, rows_of
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.cubes import distinct_cube
 from tillhouse.operators.dedupe import first_per_key, mark_first
 from tillhouse.operators.joins import as_of_join, skew_join
 from tillhouse.operators.pairs import frequent_pairs
@@ -61,6 +62,26 @@ def test_a_salted_join_spreads_hot_keys_even_when_their_rows_are_copies(spark):
     assert largest_share(skew_join(skewed(spark), few, ["key"], "left")) < 0.3
 
 
+def test_a_chain_of_salted_joins_does_not_compute_its_earlier_links_to_find_hot_keys(spark):
+    few = spark.range(100).select(F.col("id").alias("key")).groupBy("key").count()
+    uncomputable = skewed(spark).where(F.raise_error(F.col("line").cast("string")).isNull())
+    assert skew_join(uncomputable, few, ["key"], like=skewed(spark)).columns == ["key", "line", "count"]
+
+
+def test_a_cube_equals_sparks_own_with_null_dimensions_and_null_or_hot_ids(spark):
+    draw = random.Random(9)
+
+    def some_id():
+        return draw.choice(["hot", None, str(draw.randrange(50))])
+
+    values = [(draw.choice("xy"), draw.choice([1, 2, None]), some_id(), some_id(), n) for n in range(500)]
+    rows = frame(spark, "letter string, digit int, one string, other string, n int", values)
+    measures = F.grouping_id(), F.sum("n"), F.count_distinct("one"), F.count_distinct("other")
+    cube = distinct_cube(rows, ["letter", "digit"], ["n"], {"ones": "one", "others": "other"})
+    expected = rows_of(rows.cube("letter", "digit").agg(*measures))
+    assert rows_of(cube, "letter", "digit", "grouping_level", "n", "ones", "others") == expected
+
+
 def test_an_as_of_join_takes_a_whole_version_nulls_included(spark):
     versions = frame(spark, "key string, day int, price int", [("a", 2, 20), ("a", 4, None), ("b", 1, 10)])
     rows = frame(spark, "key string, day int", [("a", 1), ("a", 2), ("a", 3), ("a", 3), ("a", 5), ("c", 9), (None, 9)])

@@ -7,7 +7,7 @@ import pytest
 from tests.builders import MONDAY, frame
 from tillhouse import open_table
 from tillhouse.analytics import queries as analytics
-from tillhouse.plans.shop import Shop
+from tillhouse.plans.shop import Archive
 from tillhouse.quality import queries as quality
 from tillhouse.schemas import RAW
 from tillhouse.sources import raw
@@ -29,14 +29,14 @@ def shuffles(plan: str) -> int:
 
 
 def test_row_rules_reach_the_file_reader_and_need_no_shuffle(spark, shop_dir, explain):
-    plan = explain(Shop(spark, shop_dir)["order_items_cleaned"])
+    plan = explain(Archive(spark, shop_dir)["order_items_cleaned"])
     assert "GreaterThan(quantity,0)" in plan and "GreaterThan(unit_price,0.0)" in plan
     assert "total_price" not in re.search("ReadSchema: .*", plan)[0]
     assert shuffles(plan) == 0
 
 
 def test_a_dedupe_is_cut_down_before_its_one_shuffle(spark, shop_dir, explain):
-    plan = explain(Shop(spark, shop_dir)["orders_cleaned"])
+    plan = explain(Archive(spark, shop_dir)["orders_cleaned"])
     assert "In(status, [completed,processing])" in plan
     assert "row_number(), 1, Partial" in plan and "SortAggregate" not in plan
     assert shuffles(plan) == 1
@@ -49,7 +49,7 @@ def test_a_date_filter_prunes_partitions(spark, lake, explain):
 
 
 def test_a_line_is_split_once_however_it_is_filtered(spark, lake, shop_dir, explain):
-    path = raw.delivery_path(lake.raw, Shop(spark, shop_dir).unpack_into(lake)[0], "orders")
+    path = raw.delivery_path(lake.raw, Archive(spark, shop_dir).unpack_into(lake)[0], "orders")
     plan = explain(raw.parse_lines(raw.read_lines(spark, [path]), RAW["orders"]).where("reason IS NULL"))
     assert plan.count("from_csv") == 1
     assert shuffles(plan) == 0

@@ -10,7 +10,7 @@ from tillhouse import RunFailed, backfill_silver, open_table, run_silver
 from tillhouse.plans import silver
 from tillhouse.plans.enriched import OrdersByBusinessDate
 from tillhouse.plans.rules import Rule
-from tillhouse.plans.shop import Shop
+from tillhouse.plans.shop import Archive
 from tillhouse.schemas import BRONZE
 
 SIGN_UP = date(2025, 1, 2)
@@ -47,7 +47,7 @@ def test_the_cut_off_for_movements_is_the_end_of_their_date_or_a_given_time(spar
 
 
 def test_kept_and_rejected_rows_add_up_to_bronze(spark, lake, odd_dir, as_if_large):
-    Shop(spark, odd_dir).import_into(lake, BRONZE)
+    Archive(spark, odd_dir).import_into(lake, BRONZE)
     dates = ["2025-03-31", "2025-04-30"]
     report = run_silver(spark, lake.bronze, lake.silver, dates, keep_rejects=True)
     for cleaning in silver.CLEANINGS:

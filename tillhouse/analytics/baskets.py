@@ -24,18 +24,18 @@ class Baskets:
 
     @classmethod
     def of(cls, orders: DataFrame, items: DataFrame) -> Baskets:
-        """From silver. Repeated lines and resent orders count once."""
+        """From silver items and the orders to keep. Repeated lines and resent orders count once."""
         lines = items.select("order_id", "product_id").dropna()
-        kept = skew_join(lines, orders.select("order_id"), ["order_id"], "left_semi")
+        kept = skew_join(lines, orders.select("order_id").distinct(), ["order_id"], "left_semi")
         contents = materialize(kept.distinct(), "baskets")
         return cls(contents, contents.select("order_id").distinct().count())
 
     def product_pairs(self, min_baskets: int = 3) -> DataFrame:
         """Every pair of products in at least `min_baskets` baskets, with its confidence and lift."""
-        pairs = frequent_pairs(self.contents.toDF("group", "item"), min_baskets)
+        pairs = counted = materialize(frequent_pairs(self.contents.toDF("group", "item"), min_baskets), "pairs")
         popularity = self.contents.groupBy("product_id").count()
         for side in ("a", "b"):
-            pairs = skew_join(pairs, popularity.toDF(side, f"count_{side}"), [side])
+            pairs = skew_join(pairs, popularity.toDF(side, f"count_{side}"), [side], like=counted)
         together, count_a = F.col("pair_count").cast("double"), F.col("count_a").cast("double")
         return pairs.select(
             F.col("a").alias("product_a"),

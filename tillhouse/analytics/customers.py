@@ -29,22 +29,29 @@ def recency_frequency_money(sales: DataFrame, run_date: str) -> DataFrame:
 
 
 def value_summary(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Lifetime orders, revenue and favourite product of every customer in the dimension, buyer or not."""
-    orders = sales.groupBy("customer_id").agg(
-        F.count_distinct("order_id").alias("order_count"),
+    """Lifetime orders, revenue and favourite product of every customer in the dimension, buyer or not.
+
+    One pass over the sales totals them both per order and per product, which also spreads a very large account.
+    """
+    totals = sales.groupingSets(
+        [["customer_id", "order_id"], ["customer_id", "product_id"]], "customer_id", "order_id", "product_id"
+    ).agg(
+        (F.grouping("order_id") == 0).alias("is_order"),
+        F.sum("quantity").alias("units"),
         F.sum(line_cents()).alias("cents"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
+        F.min("order_date").alias("first_date"),
+        F.max("order_date").alias("last_date"),
     )
-    favourite = F.min(F.struct(-F.col("units"), "product_id"))["product_id"]
-    products = (
-        sales.dropna(subset="product_id")
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("quantity").alias("units"))
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("product_count"), favourite.alias("top_product_id"))
+    favourite = F.min(F.when(F.isnotnull("product_id"), F.struct(-F.col("units"), "product_id")))["product_id"]
+    buyers = totals.groupBy("customer_id").agg(
+        F.count("order_id").alias("order_count"),
+        F.count("product_id").alias("product_count"),
+        F.sum(F.when(F.col("is_order"), F.col("cents"))).alias("cents"),
+        F.min("first_date").alias("first_order_date"),
+        F.max("last_date").alias("last_order_date"),
+        favourite.alias("top_product_id"),
     )
-    summary = customers.select("customer_id").join(orders, "customer_id", "left").join(products, "customer_id", "left")
+    summary = customers.select("customer_id").join(buyers, "customer_id", "left")
     return summary.fillna(0, ["order_count", "product_count"]).select(
         "customer_id",
         "order_count",

@@ -1,113 +1,118 @@
-"""Ready-made business reports over a shop's archive."""
+"""Ready-made business reports over a lake or an archive."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import customers, sales, stock
 from tillhouse.analytics.baskets import Baskets
 from tillhouse.analytics.identity import identity_clusters
-from tillhouse.plans.gold import register_gold, write_snapshot
-from tillhouse.plans.shop import RUN_DATE, Shop, scratch_lake
-from tillhouse.session import concurrently
+from tillhouse.plans.gold import register_gold
+from tillhouse.plans.shop import Shop, Source, open_shop
+from tillhouse.plans.silver import ORDERS
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import open_table
 
 
-def star_revenue_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the star schema, give it SQL names and ask it for revenue and orders per category and month."""
-    shop, gold_path = Shop(spark, data_dir), scratch_lake(spark).gold
+def star_revenue_by_category_month(spark: SparkSession, source: Source) -> DataFrame:
+    """Give the stored star schema SQL names and ask it for revenue and orders per category and month."""
     star = ("fact_sales", "dim_customers", "dim_products")
-    concurrently(spark, lambda name: write_snapshot(open_table(spark, gold_path, name), shop[name], RUN_DATE), star)
-    register_gold(spark, gold_path, tables=star)
+    lake = open_shop(spark, source).stored(star)
+    register_gold(spark, lake.gold, tables=star, table_format=lake.table_format)
     return sales.revenue_by_category_month(spark)
 
 
-def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Dashboard totals for every combination of category, month and order status."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, source)
     return sales.cube(shop["fact_sales"], shop["dim_products"])
 
 
-def daily_sales_trend(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+def daily_sales_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Daily revenue on a calendar without gaps, with its trailing week and month to date."""
-    return sales.daily_trend(Shop(spark, data_dir)["fact_sales"], run_date)
+    shop = open_shop(spark, source)
+    return sales.daily_trend(shop["fact_sales"], shop.run_date)
 
 
-def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """The ten best-selling products of each category and month."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, source)
     return sales.top_products(shop["fact_sales"], shop["dim_products"])
 
 
-def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
     """All products classed A, B or C by their place in cumulative revenue."""
-    return sales.abc_classes(Shop(spark, data_dir)["fact_sales"])
+    return sales.abc_classes(open_shop(spark, source)["fact_sales"])
 
 
-def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """The median and upper percentiles of order value per month."""
-    return sales.order_value_quantiles(Shop(spark, data_dir)["fact_sales"])
+    return sales.order_value_quantiles(open_shop(spark, source)["fact_sales"])
 
 
-def order_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_status_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Weekly orders by their latest status, with the cancellation rate."""
-    return sales.status_mix(Shop(spark, data_dir)["orders"])
+    return sales.status_mix(open_shop(spark, source)["orders"])
 
 
-def customer_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_value_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Lifetime orders, revenue and favourite product per customer."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, source)
     return customers.value_summary(shop["fact_sales"], shop["dim_customers"])
 
 
-def customer_rfm_scores(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+def customer_rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and money spent."""
-    return customers.rfm_scores(Shop(spark, data_dir)["fact_sales"], run_date)
+    shop = open_shop(spark, source)
+    return customers.rfm_scores(shop["fact_sales"], shop.run_date)
 
 
-def cohort_retention(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's first-time buyers, followed through the months after."""
-    return customers.cohort_retention(Shop(spark, data_dir)["fact_sales"], run_date)
+    shop = open_shop(spark, source)
+    return customers.cohort_retention(shop["fact_sales"], shop.run_date)
 
 
-def approx_distinct_buyers(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, source: Source) -> DataFrame:
     """Store a sketch of each day's buyers, and estimate longer spans from the stored sketches."""
-    sketches = customers.daily_buyer_sketches(Shop(spark, data_dir)["fact_sales"], run_date)
+    shop = open_shop(spark, source)
+    sketches = customers.daily_buyer_sketches(shop["fact_sales"], shop.run_date)
     return customers.distinct_buyers(materialize(sketches, "daily-buyers"))
 
 
-def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Customers who are one person under several ids."""
-    return identity_clusters(Shop(spark, data_dir)["dim_customers"])
+    return identity_clusters(open_shop(spark, source)["dim_customers"])
 
 
-def basket_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_product_pairs(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of products that are bought together, with confidence and lift."""
-    shop = Shop(spark, data_dir)
-    return Baskets.of(shop["orders_cleaned"], shop["order_items_cleaned"]).product_pairs()
+    return _baskets(open_shop(spark, source)).product_pairs()
 
 
-def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_product_sets(spark: SparkSession, source: Source) -> DataFrame:
     """Sets of products, of any size, that often share an order."""
-    shop = Shop(spark, data_dir)
-    return Baskets.of(shop["orders_cleaned"], shop["order_items_cleaned"]).frequent_sets()
+    return _baskets(open_shop(spark, source)).frequent_sets()
 
 
-def inventory_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_running_balance(spark: SparkSession, source: Source) -> DataFrame:
     """The stock ledger: each product's balance after every moment at which it moved."""
-    return stock.running_balance(Shop(spark, data_dir)["inventory_cleaned"])
+    return stock.running_balance(open_shop(spark, source)["inventory_cleaned"])
 
 
-def inventory_weekly_position(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+def inventory_weekly_position(spark: SparkSession, source: Source) -> DataFrame:
     """Stock per product and week, carried through quiet weeks."""
-    return stock.weekly_position(Shop(spark, data_dir)["inventory_cleaned"], run_date)
+    shop = open_shop(spark, source)
+    return stock.weekly_position(shop["inventory_cleaned"], shop.run_date)
 
 
-def stockout_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_periods(spark: SparkSession, source: Source) -> DataFrame:
     """The periods in which a product's booked stock was used up."""
-    return stock.stockout_periods(Shop(spark, data_dir)["inventory_cleaned"])
+    return stock.stockout_periods(open_shop(spark, source)["inventory_cleaned"])
 
 
-def stock_cover(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+def stock_cover(spark: SparkSession, source: Source) -> DataFrame:
     """Stock value and days of cover per product."""
-    shop = Shop(spark, data_dir)
-    return stock.stock_cover(shop["dim_products"], shop["current_inventory"], shop["fact_sales"], run_date)
+    shop = open_shop(spark, source)
+    return stock.stock_cover(shop["dim_products"], shop["current_inventory"], shop["fact_sales"], shop.run_date)
+
+
+def _baskets(shop: Shop) -> Baskets:
+    return Baskets.of(ORDERS.eligible(shop["orders"]), shop["order_items_cleaned"])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import from_cents, line_cents
 from tillhouse.functions.times import day, month_start, week_start
+from tillhouse.operators.cubes import LEVEL, distinct_cube
 from tillhouse.operators.dedupe import latest_per_key, top_per_key
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.series import OrderedRows, fill_calendar
@@ -40,18 +41,12 @@ def cube(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Totals for all subsets of category, month and status; grouping_level has a bit for each one totalled over."""
     dimensions = ("category", "month_start", "status")
     categorized = skew_join(sales, products.select("product_id", "category"), ["product_id"], "left")
-    return (
-        categorized.withColumn("month_start", month_start("order_date"))
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("grouping_level"),
-            from_cents(F.sum(line_cents())).alias("revenue"),
-            F.sum("quantity").alias("units"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
-        )
-        .select("grouping_level", *dimensions, "revenue", "units", "order_count", "customer_count")
+    measured = categorized.withColumns(
+        {"month_start": month_start("order_date"), "cents": line_cents(), "units": F.col("quantity")}
     )
+    counts = {"order_count": "order_id", "customer_count": "customer_id"}
+    totals = distinct_cube(measured, dimensions, ["cents", "units"], counts)
+    return totals.select(LEVEL, *dimensions, from_cents("cents").alias("revenue"), "units", *counts)
 
 
 def daily_trend(sales: DataFrame, run_date: str) -> DataFrame:

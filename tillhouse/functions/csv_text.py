@@ -30,11 +30,11 @@ class FieldType:
     data_type: DataType
     pattern: str | None = None
 
-    def parse(self, text: Column) -> Column:
-        """The typed value, or null if the text has another shape, is out of range or is no real date."""
+    def parse(self, text: str) -> str:
+        """SQL for a text column's typed value: null if it has another shape, is out of range or is no real date."""
         if self.pattern is None:
             return text
-        return F.when(text.rlike(rf"\A{self.pattern}\z"), text.try_cast(self.data_type))
+        return rf"if({text} RLIKE r'\A{self.pattern}\z', try_cast({text} AS {self.data_type.simpleString()}), NULL)"
 
 
 # Narrowest first: a column's inferred type is the first that all of its values fit.
@@ -56,9 +56,9 @@ def field_type(data_type: DataType) -> FieldType:
     raise ValueError(f"CSV files cannot hold a column of type {data_type.simpleString()}")
 
 
-def field_at(position: int) -> Column:
-    """The text of one field produced by `split_fields`, counted from 0."""
-    return F.col(f"_field_{position}")
+def field_at(position: int) -> str:
+    """The name of the column in which `split_fields` puts one field, counted from 0."""
+    return f"_field_{position}"
 
 
 def split_fields(line: Column, width: int) -> Column:
@@ -67,7 +67,7 @@ def split_fields(line: Column, width: int) -> Column:
     Empty fields are null. Expanding through a generator keeps filters on the fields from being pushed below
     it, where each would parse the line again.
     """
-    layout = ", ".join([*(f"_field_{position} string" for position in range(width)), f"{MISFIT} string"])
+    layout = ", ".join(f"{name} string" for name in [*map(field_at, range(width)), MISFIT])
     unquoted = F.regexp_replace(line, r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])', "")
     overflows = (F.octet_length(line) > _MAX_FIELDS) & (F.regexp_count(unquoted, F.lit(",")) > _MAX_FIELDS)
     one_field_too_many = "," * width

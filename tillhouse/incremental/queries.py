@@ -6,7 +6,7 @@ from tillhouse.incremental.history import ProductHistory, snapshot_changes
 from tillhouse.incremental.sales import GrowingSales
 from tillhouse.incremental.stock import StockTotals
 from tillhouse.incremental.upserts import CurrentOrders, CustomerDimension
-from tillhouse.plans.shop import MONTH_END, QUARTER_END, Shop
+from tillhouse.plans.shop import MONTH_END, QUARTER_END, Archive
 from tillhouse.schemas import RAW
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.versions import Snapshots
@@ -15,7 +15,7 @@ from tillhouse.sources.versions import Snapshots
 def dim_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension, merged from batches that come out of order."""
     dimension = CustomerDimension(spark, scratch_folder(spark, "dim_customers"))
-    for batch in _with_a_delayed_batch(Shop(spark, data_dir)):
+    for batch in _with_a_delayed_batch(Archive(spark, data_dir)):
         dimension.apply(batch["customers"])
     return dimension.read()
 
@@ -23,7 +23,7 @@ def dim_customers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_latest_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live orders, after merging inserts, completions and cancellations that come out of order."""
     orders = CurrentOrders(spark, scratch_folder(spark, "current_orders"))
-    for batch in _with_a_delayed_batch(Shop(spark, data_dir)):
+    for batch in _with_a_delayed_batch(Archive(spark, data_dir)):
         orders.apply(batch["orders"])
     return orders.read()
 
@@ -31,7 +31,7 @@ def orders_latest_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact, grown from batches that come out of order."""
     sales = GrowingSales(spark, scratch_folder(spark, "sales"))
-    for batch in _with_a_delayed_batch(Shop(spark, data_dir)):
+    for batch in _with_a_delayed_batch(Archive(spark, data_dir)):
         sales.apply(batch["orders"], batch["order_items"])
     return sales.read()
 
@@ -39,7 +39,7 @@ def fact_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_inventory_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock per product, grown batch by batch with each update counted once."""
     stock = StockTotals(spark, scratch_folder(spark, "current_inventory"))
-    batches = Shop(spark, data_dir).periods(QUARTER_END, MONTH_END)
+    batches = Archive(spark, data_dir).periods(QUARTER_END, MONTH_END)
     for batch in (*batches, batches[-1]):
         stock.apply(batch["inventory_updates"])
     return stock.read()
@@ -48,7 +48,7 @@ def current_inventory_incremental(spark: SparkSession, data_dir: str) -> DataFra
 def dim_products_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every product: those of the closed months, with the open month merged in."""
     history = ProductHistory(spark, scratch_folder(spark, "product_history"))
-    closed_months, open_month = Shop(spark, data_dir).periods(MONTH_END)
+    closed_months, open_month = Archive(spark, data_dir).periods(MONTH_END)
     for batch in (closed_months, open_month, open_month):
         history.apply(batch["products"])
     return history.read()
@@ -57,8 +57,8 @@ def dim_products_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the customer dimension at month end and again now, and list what changed in between."""
     dimension = Snapshots(spark, scratch_folder(spark, "dim_customers"), RAW["customers"])
-    at_month_end = dimension.publish(Shop(spark, data_dir, through=MONTH_END)["dim_customers"])
-    dimension.publish(Shop(spark, data_dir)["dim_customers"])
+    at_month_end = dimension.publish(Archive(spark, data_dir, through=MONTH_END)["dim_customers"])
+    dimension.publish(Archive(spark, data_dir)["dim_customers"])
     key, *compared = dimension.schema.names
     return snapshot_changes(dimension.read_version(at_month_end), dimension.read(), key, compared).selectExpr(
         key,
@@ -71,6 +71,6 @@ def gold_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_a_delayed_batch(shop: Shop) -> list[Shop]:
+def _with_a_delayed_batch(shop: Archive) -> list[Archive]:
     first_quarter, delayed, open_month = shop.periods(QUARTER_END, MONTH_END)
     return [first_quarter, open_month, delayed, delayed]

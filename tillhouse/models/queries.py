@@ -1,36 +1,44 @@
-"""Ready-made models over a shop's archive. The cut-offs leave later sales to check each prediction against."""
+"""Ready-made models over a lake or an archive.
+
+A model does not learn from the last `holdout_days` up to the run date, so its predictions can be checked against
+them. With 0 it learns from every sale and predicts what is still to come.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.dates import add_days
 from tillhouse.models.categories import impute_categories
 from tillhouse.models.demand import forecast_demand
 from tillhouse.models.propensity import repeat_propensity
 from tillhouse.models.recommendations import recommend
 from tillhouse.models.segments import segment_customers
-from tillhouse.plans.shop import RUN_DATE, Shop
+from tillhouse.plans.shop import Source, open_shop
 
 
-def customer_segments(spark: SparkSession, data_dir: str, run_date: str = RUN_DATE) -> DataFrame:
+def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Five segments of buyers by recency, frequency and spending."""
-    return segment_customers(Shop(spark, data_dir)["fact_sales"], run_date)
+    shop = open_shop(spark, source)
+    return segment_customers(shop["fact_sales"], shop.run_date)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, learn_through: str = "2025-04-30") -> DataFrame:
+def product_recommendations(spark: SparkSession, source: Source, holdout_days: int = 42) -> DataFrame:
     """Ten products to offer each customer that they have not bought yet."""
-    return recommend(Shop(spark, data_dir)["fact_sales"], learn_through)
+    shop = open_shop(spark, source)
+    return recommend(shop["fact_sales"], add_days(shop.run_date, -holdout_days))
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, learn_through: str = "2025-05-14") -> DataFrame:
+def demand_forecast(spark: SparkSession, source: Source, holdout_days: int = 28) -> DataFrame:
     """Daily units per category two weeks ahead, beside what was sold."""
-    shop = Shop(spark, data_dir)
-    return forecast_demand(shop["fact_sales"], shop["dim_products"], learn_through)
+    shop = open_shop(spark, source)
+    return forecast_demand(shop["fact_sales"], shop["dim_products"], add_days(shop.run_date, -holdout_days))
 
 
-def repeat_purchase_propensity(spark: SparkSession, data_dir: str, as_of: str = "2025-05-12") -> DataFrame:
+def repeat_purchase_propensity(spark: SparkSession, source: Source, holdout_days: int = 30) -> DataFrame:
     """Each buyer's chance of buying again within 30 days, beside whether they did."""
-    return repeat_propensity(Shop(spark, data_dir)["fact_sales"], as_of)
+    shop = open_shop(spark, source)
+    return repeat_propensity(shop["fact_sales"], add_days(shop.run_date, -holdout_days))
 
 
-def product_category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_category_imputation(spark: SparkSession, source: Source) -> DataFrame:
     """A category for every product, including those that cleaning drops for lacking one."""
-    return impute_categories(Shop(spark, data_dir)["products"])
+    return impute_categories(open_shop(spark, source)["products"])

@@ -18,7 +18,7 @@ from tillhouse.operators.joins import skew_join
 from tillhouse.operators.series import OrderedRows
 from tillhouse.schemas import DOUBLE, INT, TEXT, columns
 from tillhouse.sources.frames import small_frame
-from tillhouse.sources.scratch import materialize, materialize_and_count
+from tillhouse.sources.scratch import cached, materialize, materialize_and_count
 
 OFFER = columns(customer_id=TEXT, rec_rank=INT, product_id=TEXT, score=DOUBLE)
 
@@ -39,11 +39,11 @@ def recommend(sales: DataFrame, learn_through: str, count: int = 10, tastes: int
     purchases, any_purchases = materialize_and_count(bought, "purchases")
     if not any_purchases:
         return small_frame(sales.sparkSession, OFFER)
-    customers = materialize(_cluster_by_taste(purchases, tastes, seed), "tastes")
-    purchases = skew_join(purchases, customers, ["customer_id"])
+    customers = _cluster_by_taste(purchases, tastes, seed)
+    purchases = materialize(skew_join(purchases, customers, ["customer_id"]), "purchases-by-taste")
     rankings = materialize(_rank_products(purchases, dict(customers.groupBy("taste").count().collect())), "rankings")
-    places = _best_free_places(customers, skew_join(purchases, rankings, ["taste", "product_id"]), count)
-    return skew_join(places, rankings, ["taste", "place"]).select(*OFFER.names)
+    places = _best_free_places(customers, skew_join(purchases, rankings, ["product_id", "taste"]), count)
+    return skew_join(materialize(places, "free-places"), rankings, ["place", "taste"]).select(*OFFER.names)
 
 
 def _cluster_by_taste(purchases: DataFrame, tastes: int, seed: int) -> DataFrame:
@@ -58,7 +58,9 @@ def _cluster_by_taste(purchases: DataFrame, tastes: int, seed: int) -> DataFrame
         VectorAssembler(inputCols=["weights", "floor"], outputCol="features"),
         KMeans(k=tastes, seed=seed, maxIter=15, distanceMeasure="cosine", initMode="random", predictionCol="taste"),
     ]
-    return Pipeline(stages=steps).fit(profiles).transform(profiles).select("customer_id", "taste", "owned")
+    with cached(profiles):
+        clustered = Pipeline(stages=steps).fit(profiles).transform(profiles)
+        return materialize(clustered.select("customer_id", "taste", "owned"), "tastes")
 
 
 def _rank_products(purchases: DataFrame, members: dict[int, int]) -> DataFrame:

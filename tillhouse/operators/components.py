@@ -34,5 +34,5 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     from_leader = skew_join(edges, leaders.toDF("a", "x"), ["a"])
-    between_leaders = skew_join(from_leader, leaders.toDF("b", "y"), ["b"]).where("x <> y")
+    between_leaders = skew_join(from_leader, leaders.toDF("b", "y"), ["b"], like=edges).where("x <> y")
     return between_leaders.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()

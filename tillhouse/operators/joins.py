@@ -23,7 +23,9 @@ def stack(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFra
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
-def skew_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """`many.join(few, keys, how)`, where `many` may have hot keys and `few` has a handful of rows per key.
 
     If a side is within the session's broadcast limit the join is left to Spark. Beyond it, each hot key is
@@ -31,10 +33,13 @@ def skew_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "
     alone is not enough: it cannot split a join whose other side comes straight from an aggregate or window.
 
     The salt is the row's input partition. That spreads identical rows too, and a retried task draws it again.
+    Hot keys are found in an extra pass over `many`. If that is costly to compute, pass as `like` stored rows that
+    are about as many and have the same hot keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated rows of a hot key")
-    hot = [] if _within_broadcast_limit(few) or _within_broadcast_limit(many) else _hot_key_hashes(many, keys)
+    like = many if like is None else like
+    hot = [] if _within_broadcast_limit(few) or _within_broadcast_limit(like) else _hot_key_hashes(like, keys)
     if not hot:
         return many.join(few, list(keys), how)
     salts = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -50,7 +55,7 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, date: str) -> Dat
     """Give each row the other columns of its key's latest version dated on or before it, or nulls.
 
     `versions` has one row per key and date. The search runs over each key's distinct dates, so its windows
-    are no longer than the calendar however many rows a key has.
+    are no longer than the calendar however many rows a key has. `rows` is read more than once.
     """
     values = [name for name in versions.columns if name not in (key, date)]
     asked = rows.select(key, date).distinct().withColumn("_asked", F.lit(True))

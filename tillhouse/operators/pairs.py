@@ -24,12 +24,12 @@ def frequent_pairs(members: DataFrame, min_count: int, block_size: int = BLOCK_S
         return _count_meetings(members.withColumn("blocks", F.lit(1))).where(F.col("pair_count") >= min_count)
 
     in_small = skew_join(members, large_sizes, ["group"], "left_anti").withColumn("blocks", F.lit(1))
-    in_large = skew_join(members, large_sizes, ["group"])
+    in_large = materialize(skew_join(members, large_sizes, ["group"]), "in-large-groups")
     largest = top_per_key(in_large, ["item"], [F.desc("size"), "group"], min_count - 1, "place")
-    sat_out = materialize(largest.select("group", "item"), "sat-out")
+    sat_out = largest.select("group", "item")
     active = materialize(in_large.select("group", "item").join(sat_out, ["group", "item"], "anti"), "active")
     blocks = active.groupBy("group").agg(F.ceil(F.count("*") / block_size).cast("int").alias("blocks"))
-    met = _count_meetings(in_small.unionByName(skew_join(active, blocks, ["group"])))
+    met = materialize(_count_meetings(in_small.unionByName(skew_join(active, blocks, ["group"]))), "meetings")
     return _add_groups_sat_out(met, sat_out, active, min_count)
 
 
@@ -58,14 +58,15 @@ def _add_groups_sat_out(met: DataFrame, sat_out: DataFrame, active: DataFrame, m
     """Complete the counts with the groups that both items sat out, or that one sat out and the other was in."""
     # An item's list has fewer than min_count groups.
     lists = sat_out.groupBy("item").agg(F.collect_list("group").alias("groups"))
+    with_lists = met
     for side in ("a", "b"):
-        met = skew_join(met, lists.toDF(side, f"out_{side}"), [side], "left")
+        with_lists = skew_join(with_lists, lists.toDF(side, f"out_{side}"), [side], "left", like=met)
 
     def lookups(of: str, other: str) -> Column:
         only_its = F.array_except(f"out_{of}", f"out_{other}")
         return F.transform(only_its, lambda group: F.struct(group.alias("group"), F.col(other).alias("item")))
 
-    candidates = met.select(
+    candidates = with_lists.select(
         "a",
         "b",
         (F.col("pair_count") + F.zeroifnull(F.array_size(F.array_intersect("out_a", "out_b")))).alias("pair_count"),

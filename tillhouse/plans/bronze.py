@@ -11,7 +11,7 @@ from tillhouse.dates import Dates, date_list
 from tillhouse.plans.stage import Counts, RunReport, Step, run_stage
 from tillhouse.schemas import ORIGIN, RAW, TEXT, columns
 from tillhouse.sources import files, raw
-from tillhouse.sources.frames import small_frame
+from tillhouse.sources.scratch import cached
 from tillhouse.sources.tables import REPLACE, SchemaConflict, Table, conflicting_columns, open_table
 
 BAD_LINE = columns(*columns(line_text=TEXT, reason=TEXT), *ORIGIN)
@@ -26,16 +26,15 @@ class BronzeTable:
     quarantine: Table
 
     def store(self, parsed: DataFrame, dates: Dates, mode: str = REPLACE) -> dict[str, Counts]:
-        """Send each parsed line to the table or to the quarantine.
-
-        Faults are counted while the good lines are written, so files without any are read only once.
-        """
-        is_faulty = F.col("reason").isNotNull()
-        seen = Observation()
-        good = parsed.observe(seen, F.count_if(is_faulty).alias("faults")).where(~is_faulty)
-        kept = self.rows.write(good.drop("line_text", "reason"), dates, mode)
-        bad = parsed.where(is_faulty) if seen.get["faults"] else small_frame(parsed.sparkSession, BAD_LINE)
-        refused = self.quarantine.write(bad.select(*BAD_LINE.names), dates, mode)
+        """Send each line to the table or to the quarantine, reading and parsing the files only once."""
+        with cached(parsed):
+            seen = Observation()
+            good = parsed.observe(seen, F.count("reason").alias("faults")).where("reason IS NULL")
+            kept = self.rows.write(good.drop("line_text", "reason"), dates, mode)
+            if seen.get["faults"]:
+                refused = self.quarantine.write(parsed.where("reason IS NOT NULL").select(*BAD_LINE.names), dates, mode)
+            else:
+                refused = self.quarantine.write_nothing(dates, mode)
         return {date: Counts(kept[date] + refused[date], kept[date]) for date in kept}
 
     def ingest(self, raw_path: str, dates: Dates, raw_format: str = "csv", mode: str = REPLACE) -> dict[str, Counts]:

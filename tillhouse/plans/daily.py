@@ -13,7 +13,8 @@ from tillhouse.plans.export import run_export
 from tillhouse.plans.gold import run_gold
 from tillhouse.plans.silver import CLEANINGS, Cleaning, run_silver
 from tillhouse.plans.stage import RunFailed, RunReport
-from tillhouse.sources.tables import REPLACE
+from tillhouse.schemas import BRONZE, SILVER
+from tillhouse.sources.tables import REPLACE, Table, open_table
 from tillhouse.sources.warehouse import FolderWarehouse, Warehouse
 
 STAGES = ("bronze", "silver", "gold", "export")
@@ -38,6 +39,11 @@ class Lake:
         folders = {layer: f"{root}/{layer}" for layer in ("raw", "bronze", "silver", "gold", "audit")}
         return cls(**(folders | {"warehouse": FolderWarehouse(f"{root}/warehouse")} | choices))
 
+    def table(self, spark: SparkSession, name: str) -> Table:
+        """A bronze, silver or gold table by name."""
+        layer = self.bronze if name in BRONZE else self.silver if name in SILVER else self.gold
+        return open_table(spark, layer, name, self.table_format)
+
 
 def run_daily(
     spark: SparkSession,

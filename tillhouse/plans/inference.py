@@ -82,7 +82,7 @@ def infer_types(spark: SparkSession, delivered: Sequence[CsvFile]) -> DataFrame:
     ]
     width = max([1, *(len(file.column_names) for file in delivered)])
     narrower = [kind for kind in FIELD_TYPES if kind.pattern]
-    all_fit = [F.when(F.every(kind.parse(F.col("text")).isNotNull()), kind.name) for kind in narrower]
+    all_fit = [F.when(F.expr(f"every({kind.parse('text')} IS NOT NULL)"), kind.name) for kind in narrower]
     observed = (
         _data_lines(spark, delivered)
         .select(*_FILE.names, split_fields(F.col("line_text"), width))
@@ -138,9 +138,9 @@ def _inferred_schemas(spark: SparkSession, delivered: Sequence[CsvFile]) -> dict
 
 def _data_lines(spark: SparkSession, delivered: Sequence[CsvFile]) -> DataFrame:
     """The files' lines with their table's name, less those that repeat their file's header."""
-    headers = [(file.ingest_date, file.table, file.header) for file in delivered]
-    lines = raw.read_lines(spark, [file.path for file in delivered])
-    return lines.join(small_frame(spark, columns(*_FILE, line_text=TEXT), headers), [*_FILE.names, "line_text"], "anti")
+    one_per_file = [(file.ingest_date, file.table, file.header) for file in delivered]
+    headers = small_frame(spark, columns(*_FILE, line_text=TEXT), one_per_file)
+    return raw.read_lines(spark, [file.path for file in delivered]).join(F.broadcast(headers), headers.columns, "anti")
 
 
 def _drifted() -> Column:

@@ -16,12 +16,12 @@ from tillhouse.plans.daily import Lake, run_daily
 from tillhouse.plans.enriched import ORDER_DETAILS, OrdersByBusinessDate, order_details
 from tillhouse.plans.export import EXPORTS, run_export
 from tillhouse.plans.gold import MODELS, run_gold, write_snapshot
-from tillhouse.plans.shop import MONTH_END, PREVIOUS_RUN_DATE, QUARTER_END, RUN_DATE, Shop, scratch_lake
+from tillhouse.plans.shop import MONTH_END, PREVIOUS_RUN_DATE, QUARTER_END, RUN_DATE, Archive, scratch_lake
 from tillhouse.plans.stage import RunReport
 from tillhouse.schemas import BRONZE, GOLD, RAW, SILVER, TEXT, columns, id_column
 from tillhouse.session import concurrently
 from tillhouse.sources.frames import small_frame
-from tillhouse.sources.tables import delivery_dates, open_table
+from tillhouse.sources.tables import delivery_dates, grouped_by_date, open_table
 
 
 def bronze_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,13 +55,13 @@ def bronze_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each CSV delivery's column types and compare them with the declared ones."""
     lake = scratch_lake(spark)
-    dates = Shop(spark, data_dir).unpack_into(lake)
+    dates = Archive(spark, data_dir).unpack_into(lake)
     return inference.infer_types(spark, inference.find_files(spark, lake.raw, dates))
 
 
 def schema_enforced_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer each CSV delivery, under its inferred schema, to a bronze layer that holds the history."""
-    shop, lake = Shop(spark, data_dir), scratch_lake(spark)
+    shop, lake = Archive(spark, data_dir), scratch_lake(spark)
     shop.import_into(lake, BRONZE)
     return inference.append_inferred(spark, lake.raw, lake.bronze, shop.unpack_into(lake))
 
@@ -96,7 +96,7 @@ def silver_inventory(
 def silver_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every date of a stored bronze layer and report what each table kept."""
     lake = scratch_lake(spark)
-    Shop(spark, data_dir).import_into(lake, BRONZE)
+    Archive(spark, data_dir).import_into(lake, BRONZE)
     dates = {date for table in BRONZE for date in open_table(spark, lake.bronze, table).dates()}
     outcomes = silver.run_silver(spark, lake.bronze, lake.silver, dates, allow_missing=True).to_frame(spark)
     return outcomes.where("NOT failed").selectExpr(
@@ -106,11 +106,11 @@ def silver_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every row that cleaning drops, with its reasons, and list them across the five tables."""
-    shop, lake = Shop(spark, data_dir), scratch_lake(spark)
+    shop, lake = Archive(spark, data_dir), scratch_lake(spark)
 
     def store_rejects(cleaning: silver.Cleaning) -> DataFrame:
         quarantine = silver.open_rejects(spark, lake.silver, cleaning.source)
-        quarantine.rebuild(cleaning.rejects(shop[cleaning.source]))
+        quarantine.create_from(cleaning.regroup(cleaning.rejects(shop[cleaning.source])))
         table_name, record_id = F.lit(cleaning.source), F.col(id_column(cleaning.source))
         return quarantine.read().select(
             table_name.alias("table_name"), "ingest_date", "line_no", record_id.alias("record_id"), "reasons"
@@ -121,15 +121,16 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each cleaned order with its customer and a summary of its items."""
-    shop = Shop(spark, data_dir)
+    shop = Archive(spark, data_dir)
     details = open_table(spark, scratch_lake(spark).silver, "order_details", schema=ORDER_DETAILS)
-    details.rebuild(order_details(shop["orders_cleaned"], shop["order_items_cleaned"], shop["dim_customers"]))
+    enriched = order_details(shop["orders_cleaned"], shop["order_items_cleaned"], shop["dim_customers"])
+    details.create_from(grouped_by_date(enriched))
     return details.read()
 
 
 def silver_orders_by_business_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store orders by order date, the open month's load being retried, and describe each date's rows."""
-    closed_months, open_month = Shop(spark, data_dir).periods(MONTH_END)
+    closed_months, open_month = Archive(spark, data_dir).periods(MONTH_END)
     table = OrdersByBusinessDate(spark, f"{scratch_lake(spark).silver}/orders_by_date")
     for period in (closed_months, open_month, open_month):
         table.load(period["orders_cleaned"])
@@ -146,7 +147,7 @@ def backfill_date_range(
     spark: SparkSession, data_dir: str, first_date: str = "2025-03-01", last_date: str = RUN_DATE
 ) -> DataFrame:
     """Backfill the orders of a lake whose silver runs stopped at the end of the quarter."""
-    shop, lake = Shop(spark, data_dir), scratch_lake(spark)
+    shop, lake = Archive(spark, data_dir), scratch_lake(spark)
     shop.import_into(lake, ["orders"])
     finished = delivery_dates(shop.periods(QUARTER_END)[0]["orders"])
     silver.run_silver(spark, lake.bronze, lake.silver, finished, cleanings=[silver.ORDERS])
@@ -177,7 +178,7 @@ def gold_current_inventory(spark: SparkSession, data_dir: str, run_date: str = R
 def gold_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold from stored silver on the last two run dates, and count the rows that remain."""
     lake = scratch_lake(spark)
-    Shop(spark, data_dir).import_into(lake, SILVER)
+    Archive(spark, data_dir).import_into(lake, SILVER)
     for run_date in (PREVIOUS_RUN_DATE, RUN_DATE):
         run_gold(spark, lake.silver, lake.gold, run_date)
     rows = stack({name: open_table(spark, lake.gold, name).read().select("ingest_date") for name in GOLD})
@@ -187,7 +188,7 @@ def gold_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and export the last two run dates, ask for the idle day between, and total what the warehouse holds."""
     lake = scratch_lake(spark)
-    Shop(spark, data_dir).import_into(lake, [source for table in EXPORTS for source in MODELS[table].sources])
+    Archive(spark, data_dir).import_into(lake, [source for table in EXPORTS for source in MODELS[table].sources])
     for run_date in (PREVIOUS_RUN_DATE, RUN_DATE):
         run_gold(spark, lake.silver, lake.gold, run_date, delivered_by=run_date, tables=EXPORTS)
         run_export(spark, lake.gold, lake.warehouse, run_date)
@@ -208,14 +209,14 @@ def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each CSV delivery from an empty lake to the warehouse, and return the sales of all its snapshots."""
     lake = scratch_lake(spark)
-    for date in Shop(spark, data_dir).unpack_into(lake):
+    for date in Archive(spark, data_dir).unpack_into(lake):
         run_daily(spark, lake, date)
     return read_exported(spark, lake, "fact_sales")
 
 
 def daily_run_on_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each CSV delivery on top of a lake that holds the history, and return the customer dimension."""
-    shop, lake = Shop(spark, data_dir), scratch_lake(spark)
+    shop, lake = Archive(spark, data_dir), scratch_lake(spark)
     shop.import_into(lake, BRONZE | SILVER)
     for date in shop.unpack_into(lake):
         run_daily(spark, lake, date, stages=("bronze", "silver", "gold"))
@@ -225,7 +226,7 @@ def daily_run_on_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run bronze and silver for each CSV delivery and return the audit table."""
     lake = scratch_lake(spark)
-    for date in Shop(spark, data_dir).unpack_into(lake):
+    for date in Archive(spark, data_dir).unpack_into(lake):
         run_daily(spark, lake, date, stages=("bronze", "silver"))
     runs = open_audit(spark, lake.audit).read().withColumnRenamed("source", "table_name")
     return runs.select("ingest_date", "stage", "table_name", "rows_in", "rows_kept", "rows_rejected", "failed", "error")
@@ -238,22 +239,22 @@ def read_exported(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
 
 def _ingest_landing(spark: SparkSession, data_dir: str) -> tuple[list[BronzeTable], RunReport]:
     lake = scratch_lake(spark)
-    report = run_bronze(spark, lake.raw, lake.bronze, Shop(spark, data_dir).unpack_into(lake), allow_missing=True)
+    report = run_bronze(spark, lake.raw, lake.bronze, Archive(spark, data_dir).unpack_into(lake), allow_missing=True)
     loaded = {outcome.target for outcome in report.outcomes if not outcome.failed}
     return [open_bronze(spark, lake.bronze, name) for name in sorted(loaded)], report
 
 
 def _store_cleaned(spark: SparkSession, data_dir: str, cleaning: silver.Cleaning, date: str | None) -> DataFrame:
-    bronze = Shop(spark, data_dir)[cleaning.source]
+    bronze = Archive(spark, data_dir)[cleaning.source]
     target = open_table(spark, scratch_lake(spark).silver, cleaning.target)
     if date:
         target.write(cleaning.clean(bronze.where(F.col("ingest_date") == date)), date)
     else:
-        target.rebuild(cleaning.clean(bronze))
+        target.create_from(cleaning.regroup(cleaning.clean(bronze)))
     return target.read()
 
 
 def _store_snapshot(spark: SparkSession, data_dir: str, name: str, run_date: str) -> DataFrame:
     target = open_table(spark, scratch_lake(spark).gold, name)
-    write_snapshot(target, Shop(spark, data_dir)[name], run_date)
+    write_snapshot(target, Archive(spark, data_dir)[name], run_date)
     return target.read()

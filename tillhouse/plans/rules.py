@@ -17,14 +17,14 @@ class Rule:
     null_passes: bool = False
 
     @property
-    def holds(self) -> Column:
-        """True for a good row. Left unwrapped where possible, so that file readers can apply it."""
-        return F.expr(f"({self.requires}) IS NOT FALSE" if self.null_passes else self.requires)
+    def holds(self) -> str:
+        """SQL that is true for a good row. Left unwrapped where possible, so that file readers can apply it."""
+        return f"(({self.requires}) IS NOT FALSE)" if self.null_passes else f"({self.requires})"
 
     @property
     def broken(self) -> Column:
         """True for a bad row and false for a good one, never null."""
-        return ~self.holds.eqNullSafe(True)
+        return F.expr(f"{self.holds} IS NOT TRUE")
 
 
 HAS_EMAIL = Rule("email_missing", "email IS NOT NULL")
@@ -54,10 +54,7 @@ def moved_by(as_of: datetime | None) -> Rule:
 
 def all_hold(rules: Iterable[Rule]) -> Column:
     """True for a row that meets every rule."""
-    condition = F.lit(True)
-    for rule in rules:
-        condition &= rule.holds
-    return condition
+    return F.expr(" AND ".join(rule.holds for rule in rules) or "true")
 
 
 def broken_names(rules: Iterable[Rule]) -> Column:

@@ -1,40 +1,90 @@
-"""Any layer's table, worked out on demand from a shop's archive. The ready-made queries start here."""
+"""A shop's tables by name, read from a lake or worked out from an archive. The ready-made queries start here."""
+
+from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans.daily import Lake
-from tillhouse.plans.gold import MODELS
+from tillhouse.plans.gold import MODELS, write_snapshot
 from tillhouse.plans.silver import CLEANINGS
-from tillhouse.schemas import BRONZE, SILVER
+from tillhouse.schemas import BRONZE, GOLD, SILVER
 from tillhouse.session import concurrently
 from tillhouse.sources import archive
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import open_table
 
-# The reporting calendar of the ready-made queries: the last two runs, and the last month and quarter closed.
+# The reporting calendar of an archive: the last two runs, and the last month and quarter closed.
 RUN_DATE = "2025-06-11"
 PREVIOUS_RUN_DATE = "2025-06-09"
 MONTH_END = "2025-05-31"
 QUARTER_END = "2025-03-31"
 
+# What a report reads: the folder of an archive, or a lake.
+Source = str | Lake
+
 _CLEANING_OF = {cleaning.target: cleaning for cleaning in CLEANINGS}
 
 
+class Shop(Protocol):
+    """The tables of all three layers, wherever they come from."""
+
+    @property
+    def run_date(self) -> str:
+        """The date of the latest run, which reports take as today."""
+
+    def __getitem__(self, table: str) -> DataFrame:
+        """A bronze, silver or gold table by name. Gold tables come without their run date."""
+
+    def stored(self, tables: Iterable[str]) -> Lake:
+        """A lake that holds the given tables as files."""
+
+
+@dataclass(frozen=True)
+class StoredShop:
+    """The tables that the daily runs have left in a lake."""
+
+    spark: SparkSession
+    lake: Lake
+
+    @property
+    def run_date(self) -> str:
+        """The date that the sales fact is stamped with."""
+        if not (finished := self.lake.table(self.spark, "fact_sales").finished_dates()):
+            raise LookupError(f"no run has finished the sales fact in {self.lake.gold}")
+        return finished[-1]
+
+    def __getitem__(self, table: str) -> DataFrame:
+        rows = self.lake.table(self.spark, table).read()
+        return rows.drop("ingest_date") if table in GOLD else rows
+
+    def stored(self, tables: Iterable[str]) -> Lake:
+        """The lake itself."""
+        return self.lake
+
+
 @dataclass(frozen=True)
-class Shop:
-    """An archive folder, or the part of it delivered after one date and up to another."""
+class Archive:
+    """An archive folder, or the part of it delivered after one date and up to another.
+
+    It holds only bronze rows, so silver and gold are worked out each time they are read.
+    """
 
     spark: SparkSession
     data_dir: str
     after: str | None = None
     through: str | None = None
 
+    @property
+    def run_date(self) -> str:
+        """The last day that this part of the archive covers."""
+        return self.through or RUN_DATE
+
     def __getitem__(self, table: str) -> DataFrame:
-        """A bronze, silver or gold table by name. Gold tables come without their run date."""
         if table in BRONZE:
             rows = archive.read_history(self.spark, self.data_dir, table)
             rows = rows.where(F.col("ingest_date") > self.after) if self.after else rows
@@ -43,18 +93,28 @@ class Shop:
             return _CLEANING_OF[table].clean(self[_CLEANING_OF[table].source])
         return MODELS[table].build(*(self[source] for source in MODELS[table].sources))
 
-    def periods(self, *cut_after: str) -> list["Shop"]:
+    def periods(self, *cut_after: str) -> list[Archive]:
         """The deliveries in consecutive periods, cut after each of the given dates."""
         bounds = [self.after, *cut_after, self.through]
-        return [Shop(self.spark, self.data_dir, *period) for period in zip(bounds, bounds[1:])]
+        return [Archive(self.spark, self.data_dir, *period) for period in pairwise(bounds)]
+
+    def stored(self, tables: Iterable[str]) -> Lake:
+        """A lake in a new working folder, started off with the given tables."""
+        lake = scratch_lake(self.spark)
+        self.import_into(lake, tables)
+        return lake
 
     def import_into(self, lake: Lake, tables: Iterable[str]) -> None:
-        """Start a lake's bronze or silver tables off with the archived deliveries."""
+        """Start tables that a lake does not have yet off with the archived deliveries."""
 
-        def copy(table: str) -> None:
-            open_table(self.spark, lake.bronze if table in BRONZE else lake.silver, table, lake.table_format).rebuild(
-                self[table]
-            )
+        def copy(name: str) -> None:
+            table, rows = lake.table(self.spark, name), self[name]
+            if table.exists():
+                raise FileExistsError(table.path)
+            if name in GOLD:
+                write_snapshot(table, rows, self.run_date)
+            else:
+                table.create_from(_CLEANING_OF[name].regroup(rows) if name in SILVER else rows)
 
         concurrently(self.spark, copy, tables)
 
@@ -63,6 +123,11 @@ class Shop:
         return archive.unpack_lines(archive.read_landing_lines(self.spark, self.data_dir), lake.raw)
 
 
+def open_shop(spark: SparkSession, source: Source) -> Shop:
+    """The tables of a lake, or those of the archive in a folder."""
+    return StoredShop(spark, source) if isinstance(source, Lake) else Archive(spark, source)
+
+
 def scratch_lake(spark: SparkSession, **choices) -> Lake:
     """An empty lake in a new working folder."""
     return Lake.under(scratch_folder(spark, "lake"), **choices)

@@ -38,7 +38,7 @@ class Cleaning:
         """The silver rows of any number of deliveries."""
         rows = self.eligible(bronze)
         if self.key:
-            rows = first_per_key(rows, ["ingest_date", self.key], ["line_no"])
+            rows = first_per_key(rows, self._record, ["line_no"])
         return self.repair(rows.where(all_hold(self.after))).drop("line_no")
 
     def eligible(self, bronze: DataFrame) -> DataFrame:
@@ -54,10 +54,19 @@ class Cleaning:
         ineligible = bronze.withColumn("reasons", broken_names(self.before))
         rows, reasons = self.eligible(bronze), broken_names(self.after)
         if self.key:
-            rows = mark_first(rows, ["ingest_date", self.key], ["line_no"], "is_first")
+            rows = mark_first(rows, self._record, ["line_no"], "is_first")
             reasons = F.when(F.col("is_first"), reasons).otherwise(DUPLICATE_KEY)
         return ineligible.unionByName(rows.withColumn("reasons", reasons).drop("is_first")).where("reasons <> ''")
 
+    def regroup(self, rows: DataFrame) -> DataFrame:
+        """Cleaned or rejected rows of several dates, ready to be written. Only a dedupe's shuffle mixes the dates."""
+        return grouped_by_date(rows) if self.key else rows
+
+    @property
+    def _record(self) -> list[str]:
+        # The id comes first: Spark sorts by the first eight bytes, in which the dates of a month are all alike.
+        return [self.key, "ingest_date"]
+
 
 CUSTOMERS = Cleaning(
     "customers",
@@ -77,7 +86,7 @@ ORDERS = Cleaning(
     "orders_cleaned",
     before=(rules.KEPT_STATUS,),
     key="order_id",
-    repairs={"order_date": "CAST(order_date AS DATE)"},
+    repairs={"order_date": "try_cast(order_date AS DATE)"},
 )
 ORDER_ITEMS = Cleaning(
     "order_items",
@@ -130,8 +139,7 @@ def run_silver(
             return {}
         bronze = source.read(delivered)
         rows_in = source.row_counts(delivered)
-        # Bronze is read date by date; only the shuffle of a dedupe mixes the dates.
-        arrange = grouped_by_date if cleaning.key and len(delivered) > 1 else lambda rows: rows
+        arrange = cleaning.regroup if len(delivered) > 1 else lambda rows: rows
         if keep_rejects:
             rejects = open_rejects(spark, silver_path, cleaning.source, table_format)
             rejects.write(arrange(cleaning.rejects(bronze)), delivered, mode)

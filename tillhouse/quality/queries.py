@@ -1,80 +1,79 @@
-"""Ready-made quality reports over a shop's archive."""
+"""Ready-made quality reports over a lake or an archive."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.joins import stack
-from tillhouse.plans.shop import Shop
+from tillhouse.plans.shop import Source, open_shop
 from tillhouse.quality import deliveries, profile, sales
 from tillhouse.schemas import RAW, id_column
 
 
-def dq_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_rule_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Violations of each quality rule, per table and delivery."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, source)
     return stack({table: deliveries.rule_counts(shop[table], rules) for table, rules in deliveries.RULES.items()})
 
 
-def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Ids that were delivered more than once, and whether their rows disagree."""
-    shop, with_own_ids = Shop(spark, data_dir), ("customers", "products", "orders", "inventory_updates")
+    shop, with_own_ids = open_shop(spark, source), ("customers", "products", "orders", "inventory_updates")
     return stack({table: deliveries.duplicate_keys(shop[table], id_column(table)) for table in with_own_ids})
 
 
-def dq_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_arrival_lag(spark: SparkSession, source: Source) -> DataFrame:
     """How late, or how far ahead of their date, orders and stock movements arrive."""
-    shop, business_times = Shop(spark, data_dir), {"orders": "order_date", "inventory_updates": "timestamp"}
+    shop, business_times = open_shop(spark, source), {"orders": "order_date", "inventory_updates": "timestamp"}
     return stack({table: deliveries.arrival_lag(shop[table], time) for table, time in business_times.items()})
 
 
-def dq_delivery_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_delivery_calendar(spark: SparkSession, source: Source) -> DataFrame:
     """Which table got no delivery on which day, and how stale it was."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, source)
     return deliveries.delivery_calendar({table: shop[table] for table in RAW})
 
 
-def dq_orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_orphan_items(spark: SparkSession, source: Source) -> DataFrame:
     """Cleaned order lines that never reach the fact table, and why."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, source)
     return sales.orphan_items(shop["order_items_cleaned"], shop["orders"])
 
 
-def dq_fact_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_fact_fanout(spark: SparkSession, source: Source) -> DataFrame:
     """Orders that the fact table counts more than once."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, source)
     return sales.fact_fanout(shop["orders_cleaned"], shop["order_items_cleaned"])
 
 
-def dq_missing_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_missing_dimensions(spark: SparkSession, source: Source) -> DataFrame:
     """Customers and products in the fact without a dimension row, and the revenue that hangs on them."""
-    shop = Shop(spark, data_dir)
-    fact = shop["fact_sales"]
-    missing = {
-        "customer": sales.missing_dimension(fact, shop["dim_customers"], shop["customers"], "customer_id"),
-        "product": sales.missing_dimension(fact, shop["dim_products"], shop["products"], "product_id"),
+    shop = open_shop(spark, source)
+    references = {
+        "customer": sales.Reference("customer_id", shop["dim_customers"], shop["customers"]),
+        "product": sales.Reference("product_id", shop["dim_products"], shop["products"]),
     }
-    return stack(missing, label="dimension")
+    return sales.missing_dimensions(shop["fact_sales"], references)
 
 
-def dq_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Per delivery, the gap between the line totals delivered and the revenue in the fact table."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, source)
     return sales.revenue_reconciliation(shop["order_items"], shop["orders_cleaned"])
 
 
-def dq_price_against_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_price_against_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """Per product, the order lines sold below, above or without a list price."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, source)
     return sales.price_against_catalog(shop["order_items_cleaned"], shop["products_cleaned"])
 
 
-def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls, text length and estimated distinct values of every delivered column."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, source)
     return stack({table: profile.column_profile(shop[table].select(*fields.names)) for table, fields in RAW.items()})
 
 
-def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The products and customers that hold at least 1% of a table's rows."""
-    shop = Shop(spark, data_dir)
+    shop = open_shop(spark, source)
     join_keys = {"order_items": "product_id", "orders": "customer_id", "inventory_updates": "product_id"}
     return stack({table: profile.hot_keys(shop[table], key) for table, key in join_keys.items()})

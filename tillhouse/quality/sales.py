@@ -1,12 +1,16 @@
 """Checks on the sales fact: lost lines, doubled orders, dangling ids and prices that differ from the catalogue."""
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import from_cents, line_cents, to_cents
-from tillhouse.operators.joins import as_of_join, skew_join
+from tillhouse.operators.joins import as_of_join, skew_join, union_all
 from tillhouse.plans.rules import all_hold
 from tillhouse.plans.silver import ORDER_ITEMS, ORDERS
+from tillhouse.sources.scratch import materialize
 
 
 def orphan_items(items: DataFrame, bronze_orders: DataFrame) -> DataFrame:
@@ -41,15 +45,35 @@ def fact_fanout(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def missing_dimension(sales: DataFrame, dimension: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
-    """The ids in the fact that a dimension lacks: null, rejected by cleaning, or not in the `delivered` rows."""
-    totals = sales.groupBy(key).agg(F.count("*").alias("fact_rows"), from_cents(F.sum(line_cents())).alias("revenue"))
-    known = delivered.select(key).distinct().withColumn("was_delivered", F.lit(True))
-    cause = F.when(F.isnull(key), "null_id").when(F.col("was_delivered"), "rejected").otherwise("never_delivered")
+class Reference(NamedTuple):
+    """A column of the fact, the dimension that it refers to, and the bronze rows that the dimension is made of."""
+
+    key: str
+    dimension: DataFrame
+    delivered: DataFrame
+
+
+def missing_dimensions(sales: DataFrame, references: Mapping[str, Reference]) -> DataFrame:
+    """The ids in the fact that a dimension lacks: null, rejected by cleaning or never delivered. One pass finds all."""
+    member = ["dimension", "missing_id"]
+    ids = [F.col(reference.key).alias(name) for name, reference in references.items()]
+    totals = (
+        sales.select(line_cents().alias("cents"), *ids)
+        .unpivot("cents", list(references), *member)
+        .groupBy(*member)
+        .agg(F.count("*").alias("fact_rows"), from_cents(F.sum("cents")).alias("revenue"))
+    )
+    sightings = union_all(
+        rows.select(F.lit(name).alias("dimension"), F.col(key).alias("missing_id"), F.lit(kept).alias("kept"))
+        for name, (key, dimension, delivered) in references.items()
+        for rows, kept in ((dimension, True), (delivered, False))
+    )
+    known = sightings.groupBy(*member).agg(F.bool_or("kept").alias("kept"))
+    cause = F.when(F.isnull("missing_id"), "null_id").when(F.isnull("kept"), "never_delivered").otherwise("rejected")
     return (
-        totals.join(dimension, key, "anti")
-        .join(known, key, "left")
-        .select(F.col(key).alias("missing_id"), cause.alias("cause"), "fact_rows", "revenue")
+        totals.join(known, member, "left")
+        .where("kept IS NOT TRUE")
+        .select(*member, cause.alias("cause"), "fact_rows", "revenue")
     )
 
 
@@ -86,7 +110,7 @@ def price_against_catalog(items: DataFrame, products: DataFrame) -> DataFrame:
     gap = F.col("paid") - F.col("listed")
     kinds = {"unlisted_rows": gap.isNull(), "below_rows": gap < 0, "above_rows": gap > 0}
     return (
-        as_of_join(prices_paid, list_prices, "product_id", "ingest_date")
+        as_of_join(materialize(prices_paid, "prices-paid"), list_prices, "product_id", "ingest_date")
         .groupBy("product_id")
         .agg(
             F.sum("lines").alias("item_rows"),

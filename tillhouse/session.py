@@ -18,6 +18,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sorting on long text ids once every partition is known to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task whose join multiplies its rows still writes files of a size that readers can handle.
+    "spark.sql.files.maxRecordsPerFile": "10000000",
     # Keep streaming state off the heap and save only what a batch changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

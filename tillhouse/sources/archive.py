@@ -16,7 +16,7 @@ from tillhouse.sources.raw import delivery_path
 
 LANDING_LINES = columns(ingest_date=TEXT, table_name=TEXT, line_no=BIGINT, line_text=TEXT)
 
-LINES_PER_PART = 2_000_000
+LINES_PER_PART = 500_000
 
 
 def read_history(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -5,6 +5,9 @@ from pyspark.sql import SparkSession
 # Written last into a folder whose rows are complete. Spark's readers skip names that start with "_".
 FINISHED = "_FINISHED"
 
+# The writer option for folders that have that marker, or need none, and so have no use for Hadoop's own.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
@@ -25,6 +28,12 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return [found for found in paths if not name_of(found).startswith(("_", "."))]
 
 
+def has_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists and holds anything that Spark would read."""
+    storage, visible = _locate(spark, f"{folder}/[^_.]*")
+    return bool(storage.globStatus(visible))
+
+
 def name_of(path: str, levels_up: int = 0) -> str:
     """The last name in a path, or that of a folder above it."""
     return path.split("/")[-1 - levels_up]

@@ -8,7 +8,7 @@ position of the split being read, so it has gaps, but it needs no shuffle and no
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -21,7 +21,12 @@ RAW_FORMATS = ("csv", "parquet")
 ANY_DATE = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
 _PART_NUMBER = r"([0-9]{1,6})"
-_DATE_AND_TABLE = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/(\w+)\.\w+(?:/[^/]+)?$"
+# The last three names in the path of the file being read. They are cut out for every row, where a regular
+# expression over the path would cost more than parsing the row does.
+_FILE, _FOLDER, _OUTER_FOLDER = (
+    f"substring_index(substring_index(_metadata.file_path, '/', -{depth}), '/', 1)" for depth in (1, 2, 3)
+)
+_IS_PART = f"contains({_FOLDER}, '.')"
 # A line number holds the part's number above this many bits for the position within the part.
 _POSITION_BITS = 43
 # The low bits of monotonically_increasing_id count the rows that a task has read.
@@ -61,40 +66,40 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str
 
 def number_lines(scanned: DataFrame) -> DataFrame:
     """Scanned lines, which must not have been shuffled, as line_text, line_no, ingest_date and table_name."""
-    position = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK)
-    table_name = F.regexp_extract("_metadata.file_path", _DATE_AND_TABLE, 2).alias("table_name")
-    return scanned.select("line_text", *_origin(position), table_name)
+    position = f"_metadata.file_block_start + (monotonically_increasing_id() & {_ROW_IN_TASK})"
+    table_name = f"substring_index(if({_IS_PART}, {_FOLDER}, {_FILE}), '.', 1) AS table_name"
+    return scanned.selectExpr("line_text", *_origin(position), table_name)
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the schema's typed columns to each line, and a `reason` that is null unless the line is faulty.
+    """Turn each line into the schema's typed columns. Only a faulty line keeps its `line_text` and gets a `reason`.
 
     Fields map to columns by position. Every field is checked whichever columns are read later, unlike the
     CSV reader's own corrupt-record column, which only sees the columns that a query happens to use.
     """
-    width = len(schema)
-    kinds = [field_type(field.dataType) for field in schema]
-    values = {name: kinds[position].parse(field_at(position)) for position, name in enumerate(schema.names)}
-    faults = [
-        F.when(field_at(position).isNotNull() & F.isnull(name), f"{name} is not a valid {kinds[position].name}")
-        for position, name in enumerate(schema.names)
-    ]
-    reason = F.coalesce(F.when(F.isnotnull(MISFIT), f"the line does not have {width} fields"), *faults)
+    values, faults = [], [f"WHEN {MISFIT} IS NOT NULL THEN 'the line does not have {len(schema)} fields'"]
+    for position, column in enumerate(schema):
+        name, kind, text = column.name, field_type(column.dataType), field_at(position)
+        values.append(f"{kind.parse(text)} AS `{name}`")
+        faults.append(f"WHEN {text} IS NOT NULL AND `{name}` IS NULL THEN '{name} is not a valid {kind.name}'")
     return (
-        lines.select("*", split_fields(F.col("line_text"), width))
-        .withColumns(values)
-        .select(*schema.names, "line_text", "line_no", "ingest_date", reason.alias("reason"))
+        lines.select("*", split_fields(F.col("line_text"), len(schema)))
+        .selectExpr("*", *values)
+        .selectExpr("*", f"CASE {' '.join(faults)} END AS reason")
+        .withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
+        .select(*schema.names, "line_text", "line_no", "ingest_date", "reason")
     )
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """The rows of Parquet deliveries under a declared schema, with line_no and ingest_date."""
-    return spark.read.schema(schema).parquet(*paths).select(*schema.names, *_origin(F.col("_metadata.row_index")))
+    return spark.read.schema(schema).parquet(*paths).selectExpr("*", *_origin("_metadata.row_index"))
 
 
-def _origin(position: Column) -> list[Column]:
-    part = F.coalesce(F.regexp_extract("_metadata.file_name", _PART_NUMBER, 1).try_cast("bigint"), F.lit(0))
+def _origin(position: str) -> list[str]:
+    """SQL for line_no and ingest_date, given that of a row's position in its file."""
+    part = f"if({_IS_PART}, try_cast(regexp_extract({_FILE}, '{_PART_NUMBER}') AS BIGINT), NULL)"
     return [
-        (F.shiftleft(part, _POSITION_BITS) + position).alias("line_no"),
-        F.regexp_extract("_metadata.file_path", _DATE_AND_TABLE, 1).alias("ingest_date"),
+        f"shiftleft(coalesce({part}, 0), {_POSITION_BITS}) + {position} AS line_no",
+        f"if({_IS_PART}, {_OUTER_FOLDER}, {_FOLDER}) AS ingest_date",
     ]

@@ -1,12 +1,16 @@
 """Working folders on the cluster's shared storage, where intermediate results outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.sources.files import NO_SUCCESS_FILE
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -23,7 +27,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """The same rows, computed once and read back from a scratch table, with their lineage cut."""
     path = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.options(**NO_SUCCESS_FILE).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -34,6 +38,15 @@ def materialize_and_count(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, computed once for all the actions of a block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="tillhouse-")

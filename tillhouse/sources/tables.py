@@ -74,10 +74,10 @@ class Table:
         return dict.fromkeys(dates, 0) | dict(self.read(dates).groupBy("ingest_date").count().collect())
 
     def stored_schema(self) -> StructType:
-        """The schema of the newest stored file, or the declared one if there is none."""
-        for date in reversed(self.dates()):
-            if stored := files.data_files(self.spark, self._folder(date)):
-                in_file = self.spark.read.format(self.format).load(stored[0]).schema
+        """The schema of the newest date's files, or the declared one if there are none."""
+        for folder in map(self._folder, reversed(self.dates())):
+            if files.has_data(self.spark, folder):
+                in_file = self.spark.read.format(self.format).load(folder).schema
                 return StructType([*in_file, self.schema["ingest_date"]])
         return self.schema
 
@@ -96,34 +96,50 @@ class Table:
         rows = self._conform(rows, self.schema if mode == OVERWRITE else self.stored_schema())
         rows, counted = _count_by_date(rows, dates)
         if mode == REPLACE:
-            self._replace(rows, dates, counted)
+            self._replace(rows, dates)
+            self._empty([date for date, count in counted.get.items() if count == 0])
         else:
             self._writer(rows).mode(mode).save(self.path)
-        for date in dates:
-            files.write_text(self.spark, f"{self._folder(date)}/{files.FINISHED}")
+        self._mark_finished(dates)
         return counted.get
 
-    def rebuild(self, rows: DataFrame) -> None:
-        """Make the rows the whole table, whichever dates they have."""
-        self._writer(grouped_by_date(self._conform(rows, self.schema))).mode("overwrite").save(self.path)
+    def write_nothing(self, dates: Dates, mode: str = REPLACE) -> dict[str, int]:
+        """Replace or append no rows. Unlike `write`, it starts no job unless there are old rows to replace."""
+        dates = date_list(dates)
+        if mode == REPLACE:
+            self._empty(dates)
+        self._mark_finished(dates)
+        return dict.fromkeys(dates, 0)
+
+    def create_from(self, rows: DataFrame) -> None:
+        """Make a new table of the rows, whichever dates they have. An existing one is refused."""
+        self._writer(self._conform(rows, self.schema)).mode("errorifexists").save(self.path)
 
-    def _replace(self, rows: DataFrame, dates: list[str], counted: Observation) -> None:
+    def _replace(self, rows: DataFrame, dates: list[str]) -> None:
         # The old files stay until the job commits, but they also stay for a date that has no new rows.
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-        for date, count in counted.get.items():
-            folder = self._folder(date)
-            if count == 0 and files.exists(self.spark, folder) and files.data_files(self.spark, folder):
-                nothing = small_frame(self.spark, self.schema).drop("ingest_date")
+
+    def _empty(self, dates: list[str]) -> None:
+        for folder in map(self._folder, dates):
+            if files.has_data(self.spark, folder):
+                nothing = small_frame(self.spark, self.stored_schema()).drop("ingest_date")
                 nothing.write.format(self.format).mode("overwrite").save(folder)
 
+    def _mark_finished(self, dates: list[str]) -> None:
+        for date in dates:
+            files.write_text(self.spark, f"{self._folder(date)}/{files.FINISHED}")
+
     def _conform(self, rows: DataFrame, accepted: StructType) -> DataFrame:
         if conflicts := conflicting_columns(rows.schema, accepted):
             raise SchemaConflict(self.path, conflicts)
+        if rows.columns == accepted.names:
+            return rows
         absent = {field.name: F.lit(None).cast(field.dataType) for field in accepted if field.name not in rows.columns}
         return rows.withColumns(absent).select(*accepted.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.format).partitionBy("ingest_date").option("partitionOverwriteMode", "static")
+        writer = rows.write.format(self.format).partitionBy("ingest_date")
+        return writer.options(partitionOverwriteMode="static", **files.NO_SUCCESS_FILE)
 
     def _folder(self, date: str) -> str:
         return f"{self.path}/ingest_date={date}"
@@ -145,10 +161,17 @@ class DeltaLakeTable(Table):
         """The schema in the table's log, or the declared one if the table is new."""
         return self.spark.read.format("delta").load(self.path).schema if self.exists() else self.schema
 
-    def _replace(self, rows: DataFrame, dates: list[str], counted: Observation) -> None:
+    def write_nothing(self, dates: Dates, mode: str = REPLACE) -> dict[str, int]:
+        """Replace or append no rows. That takes a commit, as it is the log that makes the table exist."""
+        return self.write(small_frame(self.spark, self.schema), dates, mode)
+
+    def _replace(self, rows: DataFrame, dates: list[str]) -> None:
         listed = ", ".join(f"'{date}'" for date in dates)
         self._writer(rows).mode("overwrite").option("replaceWhere", f"ingest_date IN ({listed})").save(self.path)
 
+    def _empty(self, dates: list[str]) -> None:
+        """replaceWhere has already taken out the rows of a date that got no new ones."""
+
 
 def open_table(
     spark: SparkSession, layer_path: str, name: str, table_format: str = "parquet", schema: StructType | None = None
@@ -170,9 +193,9 @@ def grouped_by_date(rows: DataFrame) -> DataFrame:
 
 def _count_by_date(rows: DataFrame, dates: list[str]) -> tuple[DataFrame, Observation]:
     """The rows, set up to be counted per date as they are written and to fail on any other date."""
-    own, counted = F.col("ingest_date"), Observation()
-    stray = F.raise_error(F.format_string("a row of %s is not of the dates being written", own))
-    rows = rows.withColumn("ingest_date", F.when(own.isin(dates), own).otherwise(stray))
-    rows = rows.observe(counted, *(F.count_if(own == date).alias(date) for date in dates))
+    counted, listed = Observation(), ", ".join(f"'{date}'" for date in dates)
+    stray = "raise_error(format_string('a row of %s is not of the dates being written', ingest_date))"
+    rows = rows.withColumn("ingest_date", F.expr(f"if(ingest_date IN ({listed}), ingest_date, {stray})"))
+    rows = rows.observe(counted, *(F.expr(f"count_if(ingest_date = '{date}') AS `{date}`") for date in dates))
     # Spark sorts a write by its partition column unless it can see that the column is constant.
     return rows.withColumn("ingest_date", F.lit(dates[0])) if len(dates) == 1 else rows, counted

@@ -54,7 +54,7 @@ class VersionedTable:
         version = self.next_version() if version is None else version
         if files.exists(self.spark, self._marker(version)):
             raise FileExistsError(f"version {version} of {self.path} is finished and cannot change")
-        rows.write.mode("overwrite").parquet(self._folder(version))
+        rows.write.mode("overwrite").options(**files.NO_SUCCESS_FILE).parquet(self._folder(version))
         draft = f"{self._marker(version)}.draft"
         files.write_text(self.spark, draft, json.dumps(deliveries or {}))
         files.move(self.spark, draft, self._marker(version))

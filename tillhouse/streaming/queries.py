@@ -9,7 +9,7 @@ from tillhouse.incremental.sales import GrowingSales
 from tillhouse.incremental.upserts import ProductDimension
 from tillhouse.operators.joins import stack
 from tillhouse.plans.bronze import open_bronze
-from tillhouse.plans.shop import MONTH_END, QUARTER_END, Shop, scratch_lake
+from tillhouse.plans.shop import MONTH_END, QUARTER_END, Archive, scratch_lake
 from tillhouse.schemas import RAW
 from tillhouse.session import concurrently
 from tillhouse.sources import archive
@@ -83,7 +83,7 @@ def stream_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and revenue per delivery and category, kept up from the stream of order lines."""
-    products = materialize(Shop(spark, data_dir)["dim_products"], "dim_products")
+    products = materialize(Archive(spark, data_dir)["dim_products"], "dim_products")
     revenue = CategoryRevenue(spark, scratch_folder(spark, "category_revenue"))
     for inbox in _arrivals(spark, data_dir, "order_items"):
         revenue.follow(inbox.stream("order_items"), products)
@@ -101,6 +101,6 @@ def stream_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _arrivals(spark: SparkSession, data_dir: str, *tables: str) -> Iterator[Inbox]:
     """One inbox, yielded each time another period of the archive has been delivered to it."""
     inbox = Inbox(spark, scratch_folder(spark, "inbox"))
-    for period in Shop(spark, data_dir).periods(QUARTER_END, MONTH_END):
+    for period in Archive(spark, data_dir).periods(QUARTER_END, MONTH_END):
         concurrently(spark, lambda arrival: inbox.deliver(*arrival), [(table, period[table]) for table in tables])
         yield inbox
