@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tillhouse.schemas import BRONZE, RAW
 from tillhouse.sources.archive import LANDING_LINES
 
-HISTORY = ["2025-01-31", "2025-03-10", "2025-03-31", "2025-04-30", "2025-05-31", "2025-06-01", "2025-06-09", "2025-06-11"]
+HISTORY = [f"2025-{day}" for day in ("01-31", "03-10", "03-31", "04-30", "05-31", "06-01", "06-09", "06-11")]
 LANDING = ["2025-06-11", "2025-06-12"]
 NOT_DELIVERED = {("2025-01-31", "products"), ("2025-06-11", "inventory_updates"), ("2025-06-01", "order_items")}
 
@@ -56,7 +56,9 @@ def _row(draw: random.Random, table: str, day: str) -> tuple:
         return None if draw.random() < 0.08 else draw.choice(values)
 
     def key(prefix: str, count: int) -> str:
-        return f"{prefix}0" if draw.random() < 1 / 3 else f"{draw.randrange(count)}{draw.choice(['é', 'E', 'e '])}{prefix}"
+        if draw.random() < 1 / 3:
+            return f"{prefix}0"
+        return f"{draw.randrange(count)}{draw.choice(['é', 'E', 'e '])}{prefix}"
 
     midnight = datetime.fromisoformat(day) + timedelta(days=1)
     earlier = [midnight - timedelta(days=days, hours=draw.randrange(3)) for days in (1, 2, 9, 31, 31, 45)]

@@ -9,6 +9,10 @@ from tillhouse.analytics.identity import MAX_CUSTOMERS_PER_EMAIL, identity_clust
 
 CASES = [
     (queries.star_revenue_by_category_month, sql.STAR_REVENUE_BY_CATEGORY_MONTH),
+    (queries.fact_sales_net, sql.FACT_SALES_NET),
+    (queries.fact_sales_as_listed, sql.FACT_SALES_AS_LISTED),
+    (queries.dim_customers_with_inferred, sql.DIM_CUSTOMERS_WITH_INFERRED),
+    (queries.order_lifecycle, sql.ORDER_LIFECYCLE),
     (queries.sales_cube, sql.SALES_CUBE),
     (queries.daily_sales_trend, sql.DAILY_SALES_TREND),
     (queries.top_products_by_category, sql.TOP_PRODUCTS_BY_CATEGORY),

@@ -43,7 +43,8 @@ def test_a_fault_in_any_column_gives_a_reason(spark, table, template, wrong_valu
 
 
 def test_empty_negative_and_extreme_values_are_no_faults(spark):
-    lines = parse(spark, "products", [",,,,", '"","","","",""', "#p, a ,c,-.5,-2147483648", f'p,"{"," * 30_000}",c,7,+1'])
+    texts = [",,,,", '"","","","",""', "#p, a ,c,-.5,-2147483648", f'p,"{"," * 30_000}",c,7,+1']
+    lines = parse(spark, "products", texts)
     assert [line.reason for line in lines] == [None] * 4
     assert [tuple(line)[:5] for line in lines] == [
         (None,) * 5,

@@ -7,13 +7,11 @@ import pytest
 from tests.builders import MONDAY, ONE_OF_EACH, TUESDAY, deliver, frame
 from tests.compare import rows_of
 from tillhouse import ConnectorWarehouse, RunFailed, open_table, register_gold, run_daily, run_export, run_gold
-from tillhouse.cli import EXIT_FAILED, EXIT_INCOMPLETE, main
 from tillhouse.plans import silver
 from tillhouse.plans.audit import open_audit
 from tillhouse.plans.bronze import open_bronze
-from tillhouse.plans.export import EXPORTS
+from tillhouse.plans.export import EXPORTS, reconcile_export
 from tillhouse.plans.gold import write_snapshot
-from tillhouse.plans.queries import read_exported
 from tillhouse.plans.rules import Rule
 from tillhouse.schemas import BRONZE, GOLD, PRODUCT, SILVER
 
@@ -23,7 +21,7 @@ ONLY_PRODUCTS = {"dim_products": "dim_product"}
 def row_counts(spark, lake) -> dict[str, int]:
     layers = {lake.bronze: BRONZE, lake.silver: SILVER, lake.gold: GOLD}
     stored = {name: open_table(spark, path, name).read() for path, names in layers.items() for name in names}
-    exported = {f"exported {name}": read_exported(spark, lake, name) for name in EXPORTS}
+    exported = {f"exported {name}": lake.exported(spark, name) for name in EXPORTS}
     quarantine = {"quarantine": open_bronze(spark, lake.bronze, "orders").quarantine.read()}
     return {name: rows.count() for name, rows in (stored | exported | quarantine).items()}
 
@@ -72,7 +70,7 @@ def test_exporting_a_date_that_gold_no_longer_has_leaves_its_snapshot_alone(spar
         run_export(spark, lake.gold, lake.warehouse, run_date, exports=ONLY_PRODUCTS)
     (outcome,) = run_export(spark, lake.gold, lake.warehouse, MONDAY, exports=ONLY_PRODUCTS).outcomes
     assert outcome.status == "missing"
-    assert rows_of(read_exported(spark, lake, "dim_products"), "ingest_date") == [(MONDAY,), (TUESDAY,)]
+    assert rows_of(lake.exported(spark, "dim_products"), "ingest_date") == [(MONDAY,), (TUESDAY,)]
 
 
 def test_a_missing_gold_table_fails_the_export(spark, lake):
@@ -101,14 +99,31 @@ def test_external_tables_follow_the_snapshot_and_do_not_own_its_files(spark, lak
     assert open_table(spark, lake.gold, "dim_products").read().count() == 1
 
 
-def test_the_command_line_tells_success_from_missing_input_and_failure(spark, lake, tmp_path):
-    place = ["--lake", str(tmp_path), "--table-format", "orc"]
-    assert main(["run", MONDAY, "--stages", "export", *place], spark) == EXIT_FAILED
-    deliver(lake.raw, MONDAY, orders=ONE_OF_EACH["orders"])
-    assert main(["run", MONDAY, *place], spark) == EXIT_INCOMPLETE
-    deliver(lake.raw, TUESDAY, **ONE_OF_EACH)
-    assert main(["ingest-new", *place], spark) == 0
-    assert main(["backfill", MONDAY, TUESDAY, *place], spark) == 0
-    assert main(["run", TUESDAY, "--stages", "gold", "export", *place], spark) == 0
-    exported = open_table(spark, lake.warehouse.path, "fact_sales", "orc")
-    assert exported.row_counts([MONDAY, TUESDAY]) == {MONDAY: 0, TUESDAY: 2}
+def test_a_delivery_that_rejects_too_much_stops_the_run_and_is_on_record(spark, lake):
+    deliver(lake.raw, MONDAY, products=["p1,Lamp,Home,2.5,4", "p2,Lamp,Home,2.5,4,one too many"])
+    with pytest.raises(RunFailed, match="rejected 1 of 2 rows, over the limit of 40.0%"):
+        run_daily(spark, lake, MONDAY, max_rejected={"products": 0.4})
+    assert not Path(lake.silver).exists()
+    assert rows_of(open_audit(spark, lake.audit).read().where("target = 'products'"), "status") == [("over_limit",)]
+    run_daily(spark, lake, MONDAY, stages=["bronze"], max_rejected={"products": 0.5, "orders": 0})
+
+
+@pytest.mark.parametrize("limits", [{"prodcts": 0.1}, {"products": 5}])
+def test_a_limit_that_could_never_apply_is_refused(spark, lake, limits):
+    with pytest.raises(ValueError, match="share from 0 to 1"):
+        run_daily(spark, lake, MONDAY, max_rejected=limits)
+
+
+def test_a_half_written_snapshot_is_not_exported(spark, lake):
+    frame(spark, PRODUCT, [("p1", "Lamp", "Home", 2.5)]).write.parquet(f"{lake.gold}/dim_products/ingest_date={MONDAY}")
+    with pytest.raises(RunFailed, match="unfinished"):
+        run_export(spark, lake.gold, lake.warehouse, MONDAY, exports=ONLY_PRODUCTS)
+
+
+def test_reconciling_finds_a_snapshot_that_a_connector_was_sent_twice(spark, lake, tmp_path):
+    without_receipts = ConnectorWarehouse("json", {"path": f"{tmp_path}/sent/{{table}}"})
+    publish_products(spark, lake, MONDAY, "p1")
+    for times_sent in (1, 2):
+        run_export(spark, lake.gold, without_receipts, MONDAY, exports=ONLY_PRODUCTS)
+        compared = reconcile_export(spark, lake.gold, without_receipts, MONDAY, exports=ONLY_PRODUCTS)
+        assert rows_of(compared) == [("dim_product", 1, times_sent, times_sent == 1)]

@@ -32,7 +32,8 @@ def test_only_a_newer_row_brings_a_canceled_order_back(spark, tmp_path, days):
     statuses = {MONDAY: {"gone": "completed", "back": "canceled"}, TUESDAY: {"gone": None, "back": "processing"}}
     orders = CurrentOrders(spark, str(tmp_path))
     for day in days:
-        orders.apply(frame(spark, "orders", [(key, "c", NOON, status, 1, day) for key, status in statuses[day].items()]))
+        delivery = [(key, "c", NOON, status, 1, day) for key, status in statuses[day].items()]
+        orders.apply(frame(spark, "orders", delivery))
     assert rows_of(orders.read()) == [("back", "c", NOON.date(), "processing", TUESDAY)]
 
 

@@ -24,6 +24,8 @@ CASES = [
     (queries.gold_current_inventory, sql.GOLD_CURRENT_INVENTORY),
     (queries.gold_stage, sql.GOLD_STAGE),
     (queries.warehouse_export, sql.WAREHOUSE_EXPORT),
+    (queries.export_fact_slice, sql.GOLD_FACT_SALES),
+    (queries.warehouse_reconciliation, sql.WAREHOUSE_RECONCILIATION),
     (queries.daily_run_end_to_end, sql.DAILY_RUN_END_TO_END),
     (queries.daily_run_on_history, sql.DAILY_RUN_ON_HISTORY),
 ]

@@ -100,7 +100,8 @@ def test_the_forecast_beats_the_four_week_mean(spark, large_shop_dir):
 def test_the_forecast_repeats_the_week_despite_a_peak_and_whatever_is_sold_later(spark):
     days = [date(2025, 2, 3) + timedelta(days=offset) for offset in range(120)]
     units = {day: 10 * (1 + day.weekday()) if day <= date(2025, 5, 14) else 9999 for day in days} | {APRIL: 5000}
-    sales = sales_of(spark, [("c", "p", day, sold) for day, sold in units.items()] + [("c", "new", date(2025, 5, 14), 3)])
+    newcomer = ("c", "new", date(2025, 5, 14), 3)
+    sales = sales_of(spark, [("c", "p", day, sold) for day, sold in units.items()] + [newcomer])
     products = frame(spark, PRODUCT, [("p", None, "Home", 1.0), ("new", None, "Toys", 1.0)])
     for category, day, _, forecast in rows_of(forecast_demand(sales, products, "2025-05-14")):
         assert forecast == pytest.approx(10 * (1 + day.weekday()) if category == "Home" else 3, rel=0.05)

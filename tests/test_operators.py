@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import in_order, rows_of
+from tillhouse.operators.checksums import compare_contents
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cubes import distinct_cube
 from tillhouse.operators.dedupe import first_per_key, mark_first
@@ -82,6 +83,17 @@ def test_a_cube_equals_sparks_own_with_null_dimensions_and_null_or_hot_ids(spark
     assert rows_of(cube, "letter", "digit", "grouping_level", "n", "ones", "others") == expected
 
 
+def test_checksums_ignore_order_but_see_moved_nulls_and_repeats(spark):
+    def match(expected, actual) -> bool:
+        tables = [frame(spark, "a string, b string", rows) for rows in (expected, actual)]
+        return compare_contents(*tables).first().contents_match
+
+    one, other = ("x", None), (None, "x")
+    assert match([one, other], [other, one]) and match([], [])
+    assert not match([one], [other])
+    assert not match([one, one, other], [one, other, other])
+
+
 def test_an_as_of_join_takes_a_whole_version_nulls_included(spark):
     versions = frame(spark, "key string, day int, price int", [("a", 2, 20), ("a", 4, None), ("b", 1, 10)])
     rows = frame(spark, "key string, day int", [("a", 1), ("a", 2), ("a", 3), ("a", 3), ("a", 5), ("c", 9), (None, 9)])
@@ -118,7 +130,8 @@ def test_pair_counts_are_exact_whichever_groups_count_as_large(spark, min_count,
     draw = random.Random(min_count)
     groups = [sorted(draw.sample(range(40), draw.choice([1, 2, 3, 3, 4, 6, 12, 12, 35]))) for _ in range(30)]
     counts = Counter(pair for items in groups for pair in combinations(items, 2))
-    members = frame(spark, "group int, item int", [(group, item) for group, items in enumerate(groups) for item in items])
+    rows = [(group, item) for group, items in enumerate(groups) for item in items]
+    members = frame(spark, "group int, item int", rows)
     expected = sorted((*pair, count) for pair, count in counts.items() if count >= min_count)
     assert rows_of(frequent_pairs(members, min_count, block_size)) == expected
 

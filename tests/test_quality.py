@@ -1,10 +1,13 @@
 import pytest
 
+from tests.builders import MONDAY, TUESDAY, WEDNESDAY, frame
 from tests.compare import assert_matches_sql, in_order, rows_of, sql_rows
-from tillhouse.quality import queries, sql
+from tillhouse.quality import deliveries, queries, sql
 
 CASES = [
     (queries.dq_rule_counts, sql.DQ_RULE_COUNTS),
+    (queries.dq_rule_anomalies, sql.DQ_RULE_ANOMALIES),
+    (queries.table_row_counts, sql.TABLE_ROW_COUNTS),
     (queries.dq_duplicate_keys, sql.DQ_DUPLICATE_KEYS),
     (queries.dq_arrival_lag, sql.DQ_ARRIVAL_LAG),
     (queries.dq_delivery_calendar, sql.DQ_DELIVERY_CALENDAR),
@@ -30,3 +33,10 @@ def test_the_profile_is_exact_but_for_distinct_values_which_are_close(spark, dat
 def test_hot_keys_are_those_with_a_hundredth_of_the_rows(spark, data_dir):
     expected = in_order(row for row in sql_rows(sql.EXACT_KEY_COUNTS, data_dir) if 100 * row[2] >= row[3])
     assert rows_of(queries.approx_hot_keys(spark, data_dir)) == expected
+
+
+def test_a_doubled_rate_is_an_anomaly_in_a_large_delivery_but_not_in_a_small_one(spark):
+    counts = [(MONDAY, "r", 500, 10_000), (TUESDAY, "r", 2, 20), (WEDNESDAY, "r", 200, 2000)]
+    schema = "ingest_date string, rule string, violations long, row_count long"
+    judged = deliveries.rule_anomalies(frame(spark, schema, counts))
+    assert rows_of(judged, "ingest_date", "is_anomaly") == [(MONDAY, False), (TUESDAY, False), (WEDNESDAY, True)]

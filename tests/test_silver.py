@@ -29,11 +29,13 @@ def test_a_customer_whose_first_line_is_bad_is_lost_for_that_date(spark):
     ]
     bronze = frame(spark, "customers", rows)
     assert rows_of(silver.CUSTOMERS.clean(bronze)) == [("c1", "Ana", "", "a\t", SIGN_UP, TUESDAY)]
-    assert rows_of(silver.CUSTOMERS.rejects(bronze), "line_no", "reasons") == [(2, "email_missing"), (9, "duplicate_key")]
+    rejects = silver.CUSTOMERS.rejects(bronze)
+    assert rows_of(rejects, "line_no", "reasons") == [(2, "email_missing"), (9, "duplicate_key")]
 
 
 def test_a_canceled_first_line_does_not_hide_a_later_valid_one(spark):
-    rows = [("o1", None, None, status, line, MONDAY) for line, status in enumerate(["canceled", "processing", "completed"])]
+    statuses = ["canceled", "processing", "completed"]
+    rows = [("o1", None, None, status, line, MONDAY) for line, status in enumerate(statuses)]
     assert rows_of(silver.ORDERS.clean(frame(spark, "orders", rows))) == [("o1", None, None, "processing", MONDAY)]
 
 
@@ -87,7 +89,8 @@ def test_backfill_redoes_a_half_written_date_and_leaves_finished_ones_untouched(
 
 
 def test_a_partly_stored_load_by_business_date_is_completed_and_not_doubled(spark, tmp_path):
-    rows = [(None, "c", None, "completed", MONDAY), *(("o", "c", SIGN_UP, "completed", day) for day in (MONDAY, TUESDAY))]
+    resent = [("o", "c", SIGN_UP, "completed", day) for day in (MONDAY, TUESDAY)]
+    rows = [(None, "c", None, "completed", MONDAY), *resent]
     table = OrdersByBusinessDate(spark, str(tmp_path / "orders"))
     table.load(frame(spark, "orders_cleaned", rows[:2]))
     table.load(frame(spark, "orders_cleaned", rows))

@@ -3,7 +3,7 @@
 from tillhouse.plans.backfill import backfill_silver
 from tillhouse.plans.bronze import run_bronze
 from tillhouse.plans.daily import Lake, run_daily
-from tillhouse.plans.export import run_export
+from tillhouse.plans.export import reconcile_export, run_export
 from tillhouse.plans.gold import register_gold, run_gold
 from tillhouse.plans.silver import run_silver
 from tillhouse.plans.stage import RunFailed, RunReport
@@ -18,6 +18,7 @@ __all__ = [
     "RunReport",
     "backfill_silver",
     "open_table",
+    "reconcile_export",
     "register_gold",
     "run_bronze",
     "run_daily",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import customers, sales, stock
+from tillhouse.analytics import customers, orders, sales, star, stock
 from tillhouse.analytics.baskets import Baskets
 from tillhouse.analytics.identity import identity_clusters
 from tillhouse.plans.gold import register_gold
@@ -13,12 +13,31 @@ from tillhouse.sources.scratch import materialize
 
 def star_revenue_by_category_month(spark: SparkSession, source: Source) -> DataFrame:
     """Give the stored star schema SQL names and ask it for revenue and orders per category and month."""
-    star = ("fact_sales", "dim_customers", "dim_products")
-    lake = open_shop(spark, source).stored(star)
-    register_gold(spark, lake.gold, tables=star, table_format=lake.table_format)
+    tables = ("fact_sales", "dim_customers", "dim_products")
+    lake = open_shop(spark, source).stored(tables)
+    register_gold(spark, lake.gold, tables=tables, table_format=lake.table_format)
     return sales.revenue_by_category_month(spark)
 
 
+def fact_sales_net(spark: SparkSession, source: Source) -> DataFrame:
+    """The sales fact without resent orders, later cancellations and stored copies of a line."""
+    shop = open_shop(spark, source)
+    return star.net_sales(shop["orders"], shop["order_items"])
+
+
+def fact_sales_as_listed(spark: SparkSession, source: Source) -> DataFrame:
+    """Each sale with the category and list price that its product had on the order date."""
+    shop = open_shop(spark, source)
+    fact = shop.stored(["fact_sales"]).table(spark, "fact_sales")
+    return star.sales_as_listed(fact.read(), shop["products_cleaned"])
+
+
+def dim_customers_with_inferred(spark: SparkSession, source: Source) -> DataFrame:
+    """The customer dimension, with a placeholder for each buyer who was rejected or has not been delivered yet."""
+    shop = open_shop(spark, source)
+    return star.with_inferred_members(shop["dim_customers"], shop["fact_sales"], "customer_id")
+
+
 def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Dashboard totals for every combination of category, month and order status."""
     shop = open_shop(spark, source)
@@ -49,7 +68,13 @@ def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFra
 
 def order_status_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Weekly orders by their latest status, with the cancellation rate."""
-    return sales.status_mix(open_shop(spark, source)["orders"])
+    return orders.status_mix(open_shop(spark, source)["orders"])
+
+
+def order_lifecycle(spark: SparkSession, source: Source) -> DataFrame:
+    """When each order reached each status and how long it has been in its present one, to find those that are stuck."""
+    shop = open_shop(spark, source)
+    return orders.lifecycle(shop["orders"], shop.run_date)
 
 
 def customer_value_summary(spark: SparkSession, source: Source) -> DataFrame:

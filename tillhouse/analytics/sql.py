@@ -1,6 +1,6 @@
 """What the business reports return, stated independently in DuckDB SQL over the archive. The tests compare both."""
 
-from tillhouse.plans.sql import LAYERS
+from tillhouse.plans.sql import LAYERS, SALE_COLUMNS
 
 _MONTH = "date_trunc('month', order_date)::DATE"
 
@@ -49,7 +49,8 @@ DAILY_SALES_TREND = f"""WITH {LAYERS},
 
 TOP_PRODUCTS_BY_CATEGORY = f"""WITH {LAYERS},
     monthly AS (
-        SELECT category, {_MONTH} AS month_start, product_id, name, sum(quantity)::BIGINT AS units, sum(amount) AS amount
+        SELECT category, {_MONTH} AS month_start, product_id, name,
+               sum(quantity)::BIGINT AS units, sum(amount) AS amount
         FROM sales JOIN dim_products USING (product_id) WHERE order_date IS NOT NULL GROUP BY ALL)
     SELECT category, month_start,
            (row_number() OVER (PARTITION BY category, month_start ORDER BY amount DESC, product_id))::INT AS sales_rank,
@@ -84,7 +85,8 @@ ORDER_STATUS_MIX = """
 CUSTOMER_VALUE_SUMMARY = f"""WITH {LAYERS},
     favourites AS (
         SELECT DISTINCT ON (customer_id) customer_id, product_id AS top_product_id
-        FROM (SELECT customer_id, product_id, sum(quantity) AS units FROM sales WHERE product_id IS NOT NULL GROUP BY ALL)
+        FROM (SELECT customer_id, product_id, sum(quantity) AS units
+              FROM sales WHERE product_id IS NOT NULL GROUP BY ALL)
         ORDER BY units DESC, product_id)
     SELECT customer_id, count(DISTINCT order_id) AS order_count, count(DISTINCT product_id) AS product_count,
            coalesce(sum(amount), 0)::DOUBLE AS revenue, revenue / nullif(order_count, 0) AS average_order_value,
@@ -101,7 +103,8 @@ CUSTOMER_RFM_SCORES = f"""WITH {LAYERS}, {_BUYERS}
     FROM buyers"""
 
 COHORT_RETENTION = f"""WITH {LAYERS}, {_BUYERS},
-    visits AS (SELECT *, {_MONTH} AS month, min({_MONTH}) OVER (PARTITION BY customer_id) AS cohort_month FROM attributed),
+    visits AS (
+        SELECT *, {_MONTH} AS month, min({_MONTH}) OVER (PARTITION BY customer_id) AS cohort_month FROM attributed),
     grid AS (
         SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size,
                unnest(generate_series(cohort_month, DATE '2025-06-01', INTERVAL 1 MONTH))::DATE AS month
@@ -120,7 +123,8 @@ EXACT_DISTINCT_BUYERS = f"""WITH {LAYERS}, {_BUYERS}
 
 CUSTOMER_IDENTITY_CLUSTERS = f"""WITH RECURSIVE {LAYERS},
     people AS (
-        SELECT customer_id, nullif(lower(trim(COLUMNS('^(email|name|address)$'), ' ')), '') AS "\\1" FROM dim_customers),
+        SELECT customer_id, nullif(lower(trim(COLUMNS('^(email|name|address)$'), ' ')), '') AS "\\1"
+        FROM dim_customers),
     personal AS (SELECT * FROM people WHERE email LIKE '%@%' QUALIFY count(*) OVER (PARTITION BY email) <= 20),
     links AS (
         SELECT x.customer_id AS a, y.customer_id AS b FROM personal x JOIN personal y USING (email)
@@ -181,3 +185,37 @@ STOCK_COVER = f"""WITH {LAYERS},
            (greatest(i.stock_quantity, 0) * price::DECIMAL(18, 2))::DOUBLE AS stock_value,
            greatest(i.stock_quantity, 0) * 30 / sold AS days_of_cover
     FROM dim_products LEFT JOIN current_inventory i USING (product_id) LEFT JOIN demand USING (product_id)"""
+
+FACT_SALES_NET = """
+    SELECT order_id, customer_id, product_id, order_date::DATE AS order_date, quantity, unit_price,
+           quantity * unit_price AS total_price, status
+    FROM (SELECT DISTINCT ON (order_id) * FROM shop_orders ORDER BY ingest_date DESC, line_no)
+    JOIN (SELECT DISTINCT ON (ingest_date, line_no) * FROM shop_order_items) USING (order_id)
+    WHERE status IN ('completed', 'processing') AND quantity > 0 AND unit_price > 0"""
+
+FACT_SALES_AS_LISTED = f"""WITH {LAYERS},
+    versions AS (
+        SELECT product_id AS listed_id, ingest_date::DATE AS listed_on, category, price AS list_price
+        FROM products_cleaned)
+    SELECT {SALE_COLUMNS}, category, list_price
+    FROM sales ASOF LEFT JOIN versions ON product_id = listed_id AND order_date >= listed_on"""
+
+DIM_CUSTOMERS_WITH_INFERRED = f"""WITH {LAYERS}
+    SELECT *, false AS is_inferred FROM dim_customers
+    UNION ALL BY NAME
+    SELECT DISTINCT customer_id, true AS is_inferred
+    FROM sales ANTI JOIN dim_customers USING (customer_id) WHERE customer_id IS NOT NULL"""
+
+ORDER_LIFECYCLE = """
+    WITH states AS (
+        SELECT DISTINCT ON (order_id, ingest_date) order_id, status, ingest_date::DATE AS delivered
+        FROM shop_orders ORDER BY line_no),
+    steps AS (
+        SELECT *, [status] IS DISTINCT FROM lag([status]) OVER (PARTITION BY order_id ORDER BY delivered) AS changed
+        FROM states)
+    SELECT order_id, min(delivered) AS first_seen_on, min(delivered) FILTER (status = 'completed') AS completed_on,
+           min(delivered) FILTER (status = 'processing') AS processing_on,
+           min(delivered) FILTER (status = 'canceled') AS canceled_on, last(status ORDER BY delivered) AS status,
+           count(*) FILTER (changed) - 1 AS status_changes,
+           (DATE '2025-06-11' - max(delivered) FILTER (changed))::INT AS days_in_status
+    FROM steps GROUP BY order_id"""

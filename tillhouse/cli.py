@@ -1,19 +1,24 @@
-"""The command line: one stage, a whole daily run, a backfill or the streaming ingest."""
+"""Run, backfill, check and query a retail lake."""
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.dates import checked_date
+from tillhouse.plans import inference
 from tillhouse.plans.backfill import backfill_silver
-from tillhouse.plans.daily import STAGES, Lake, run_daily
+from tillhouse.plans.daily import LAYERS, STAGES, Lake, run_daily
+from tillhouse.plans.export import reconcile_export
+from tillhouse.plans.gold import register_gold
 from tillhouse.plans.silver import standard_cleanings
 from tillhouse.plans.stage import RunFailed
+from tillhouse.reports import REPORTS
 from tillhouse.session import build_session
 from tillhouse.sources.raw import RAW_FORMATS
+from tillhouse.sources.scratch import cached
 from tillhouse.sources.tables import APPEND, REPLACE
 from tillhouse.sources.warehouse import ConnectorWarehouse, FolderWarehouse, Warehouse
 from tillhouse.streaming.ingest import ingest_new_files
@@ -23,7 +28,7 @@ log = logging.getLogger(__name__)
 EXIT_FAILED = 1
 EXIT_INCOMPLETE = 3
 
-_LAYERS = ("raw", "bronze", "silver", "gold", "audit")
+_ROWS_SHOWN = 100
 
 # What the Delta Lake connector asks of a session.
 _DELTA_SETTINGS = {
@@ -39,47 +44,91 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = spark or build_session(f"tillhouse {args.command}", _DELTA_SETTINGS if args.table_format == "delta" else {})
     try:
-        return args.handler(spark, args)
+        return args.handler(spark, _lake(args), args) or 0
     except RunFailed as failure:
         log.error("the run failed: %s", failure)
         return EXIT_FAILED
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> int:
+def _run(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> int:
+    """Take one date through the stages."""
     report = run_daily(
         spark,
-        _lake(args, raw_format=args.raw_format, warehouse=_warehouse(args)),
+        lake,
         args.ingest_date,
         stages=args.stages,
         cleanings=standard_cleanings(args.as_of),
         keep_rejects=args.keep_rejects,
+        max_rejected=dict(args.max_rejected),
         mode=args.mode,
     )
     return EXIT_INCOMPLETE if report.problems else 0
 
 
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
-    lake = _lake(args)
+def _backfill(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
+    """Clean the dates that silver has missed."""
     backfill_silver(spark, lake.bronze, lake.silver, args.first_date, args.last_date, table_format=lake.table_format)
-    return 0
 
 
-def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
-    lake = _lake(args)
+def _ingest_new(spark: SparkSession, lake: Lake, _args: argparse.Namespace) -> None:
+    """Load the CSV files not loaded yet into bronze."""
     ingest_new_files(spark, lake.raw, lake.bronze, table_format=lake.table_format)
-    return 0
 
 
-def _lake(args: argparse.Namespace, **choices) -> Lake:
-    elsewhere = {layer: path for layer in _LAYERS if (path := getattr(args, f"{layer}_path"))}
-    return Lake.under(args.lake, table_format=args.table_format, **elsewhere, **choices)
+def _infer(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> int:
+    """Show the column types of one date's CSV files, and fail if any differs from the declared one."""
+    if args.append:
+        verdicts = inference.append_inferred(spark, lake.raw, lake.bronze, args.ingest_date, lake.table_format)
+        return _check(verdicts, "accepted")
+    if not (delivered := inference.find_files(spark, lake.raw, args.ingest_date)):
+        return EXIT_INCOMPLETE
+    return _check(inference.infer_types(spark, delivered), "NOT drifted")
+
+
+def _reconcile(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> int:
+    """Check that the warehouse holds the rows that gold has for a date."""
+    try:
+        tables = reconcile_export(spark, lake.gold, lake.warehouse, args.ingest_date, table_format=lake.table_format)
+    except LookupError as lacking:
+        log.error("%s", lacking)
+        return EXIT_FAILED
+    return _check(tables, "contents_match")
+
+
+def _register(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
+    """Enter the gold tables in the catalog, or bring them up to date after a run."""
+    register_gold(spark, lake.gold, database=args.database, table_format=lake.table_format)
+
+
+def _report(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
+    """Run a quality report, a business report or a model over the lake."""
+    rows = REPORTS[args.name](spark, lake)
+    if args.output:
+        rows.write.format(lake.table_format).save(args.output)
+    else:
+        rows.show(_ROWS_SHOWN, truncate=False)
+
+
+def _check(findings: DataFrame, passes: str) -> int:
+    """Show the findings of a check, and turn them into an exit code."""
+    with cached(findings):
+        findings.show(_ROWS_SHOWN, truncate=False)
+        if findings.isEmpty():
+            return EXIT_INCOMPLETE
+        return 0 if findings.where(f"NOT ({passes})").isEmpty() else EXIT_FAILED
+
+
+def _lake(args: argparse.Namespace) -> Lake:
+    elsewhere = {layer: path for layer in LAYERS if (path := getattr(args, f"{layer}_path"))}
+    formats = {"raw_format": args.raw_format, "table_format": args.table_format}
+    return Lake.under(args.lake, warehouse=_warehouse(args), **formats, **elsewhere)
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
     path = args.warehouse_path or f"{args.lake}/warehouse"
     if args.connector:
         return ConnectorWarehouse(args.connector, dict(args.connector_option), f"{path}/_receipts")
-    return FolderWarehouse(path, args.table_format, args.mode)
+    return FolderWarehouse(path, args.table_format, getattr(args, "mode", REPLACE))
 
 
 def _option(text: str) -> tuple[str, str]:
@@ -87,33 +136,57 @@ def _option(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
+def _share(text: str) -> tuple[str, float]:
+    table, share = _option(text)
+    return table, float(share)
+
+
+def _lake_options() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="the folder that holds the layers")
-    for layer in _LAYERS:
-        lake.add_argument(f"--{layer}-path", help=f"instead of LAKE/{layer}")
+    for layer in (*LAYERS, "warehouse"):
+        lake.add_argument(f"--{layer}-path", metavar="PATH", help=f"instead of LAKE/{layer}")
+    lake.add_argument("--raw-format", choices=RAW_FORMATS, default="csv")
     lake.add_argument("--table-format", choices=("parquet", "orc", "delta"), default="parquet")
+    lake.add_argument("--connector", help="reach the warehouse through this Spark connector instead of as folders")
+    lake.add_argument("--connector-option", type=_option, action="append", default=[], metavar="NAME=VALUE")
+    return lake
 
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    run = commands.add_parser("run", parents=[lake], help="take one date through the stages")
-    run.set_defaults(handler=_run)
-    run.add_argument("ingest_date", type=checked_date)
+    def command(name: str, handler: Callable, *dates: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=[_lake_options()], help=handler.__doc__, description=handler.__doc__)
+        added.set_defaults(handler=handler)
+        for date in dates:
+            added.add_argument(date, type=checked_date, help="yyyy-MM-dd")
+        return added
+
+    run = command("run", _run, "ingest_date")
     run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
-    run.add_argument("--raw-format", choices=RAW_FORMATS, default="csv")
     run.add_argument("--mode", choices=(REPLACE, APPEND), default=REPLACE, help="append doubles a date run twice")
     run.add_argument("--as-of", type=datetime.fromisoformat, help="cut-off for movements; default: end of the date")
     run.add_argument("--keep-rejects", action="store_true", help="store the rows that cleaning drops")
-    run.add_argument("--warehouse-path", help="instead of LAKE/warehouse")
-    run.add_argument("--connector", help="export through this Spark connector instead of to folders")
-    run.add_argument("--connector-option", type=_option, action="append", default=[], metavar="NAME=VALUE")
+    run.add_argument(
+        "--max-rejected",
+        type=_share,
+        action="append",
+        default=[],
+        metavar="TABLE=SHARE",
+        help="stop the run if the table rejects more of its rows, as in products=0.05",
+    )
+
+    command("backfill", _backfill, "first_date", "last_date")
+    command("ingest-new", _ingest_new)
+    command("reconcile", _reconcile, "ingest_date")
+    command("register", _register).add_argument("database")
 
-    backfill = commands.add_parser("backfill", parents=[lake], help="clean the dates that silver has missed")
-    backfill.set_defaults(handler=_backfill)
-    backfill.add_argument("first_date", type=checked_date)
-    backfill.add_argument("last_date", type=checked_date)
+    infer = command("infer", _infer, "ingest_date")
+    infer.add_argument("--append", action="store_true", help="add the files that fit to bronze, by column name")
 
-    follow = commands.add_parser("ingest-new", parents=[lake], help="load the CSV files not loaded yet into bronze")
-    follow.set_defaults(handler=_follow)
+    report = command("report", _report)
+    report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+    report.add_argument("--output", metavar="PATH", help="store all rows in this new folder instead of showing some")
     return parser

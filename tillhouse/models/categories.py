@@ -33,7 +33,8 @@ def impute_categories(bronze_products: DataFrame) -> DataFrame:
     seen = training.agg(F.sort_array(F.collect_set("known_category"))).first()[0]
     predicted = F.lit(CATEGORIES[0])
     if seen:
-        steps = [HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES), NaiveBayes(smoothing=0.5)]
+        word_counts = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES)
+        steps = [word_counts, NaiveBayes(smoothing=0.5)]
         label = F.array_position(F.lit(seen), F.col("known_category")) - 1
         products = Pipeline(stages=steps).fit(training.withColumn("label", label)).transform(products)
         predicted = F.lit(seen)[F.col("prediction").cast("int")]

@@ -32,7 +32,8 @@ def forecast_demand(sales: DataFrame, products: DataFrame, learn_through: str, h
         models.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
         .withColumn("forecast_date", F.date_add(day(learn_through), "ahead"))
         .join(daily.withColumnRenamed("order_date", "forecast_date"), ["category", "forecast_date"], "left")
-        .select("category", "forecast_date", F.zeroifnull("units").alias("actual_units"), forecast.alias("forecast_units"))
+        .withColumns({"actual_units": F.zeroifnull("units"), "forecast_units": forecast})
+        .select("category", "forecast_date", "actual_units", "forecast_units")
     )
 
 

@@ -49,7 +49,9 @@ def recommend(sales: DataFrame, learn_through: str, count: int = 10, tastes: int
 def _cluster_by_taste(purchases: DataFrame, tastes: int, seed: int) -> DataFrame:
     """Spherical k-means on what each customer bought, where a best seller counts for less than a niche product."""
     feature = F.pmod(F.hash("product_id"), F.lit(PRODUCT_FEATURES)).cast("string")
-    profiles = purchases.groupBy("customer_id").agg(F.collect_set(feature).alias("products"), F.count("*").alias("owned"))
+    profiles = purchases.groupBy("customer_id").agg(
+        F.collect_set(feature).alias("products"), F.count("*").alias("owned")
+    )
     # A customer who only has what everyone has would be the zero vector, which has no direction.
     profiles = in_fixed_order(materialize(profiles, "profiles"), "customer_id").withColumn("floor", F.lit(0.01))
     steps = [

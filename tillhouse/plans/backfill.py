@@ -1,6 +1,7 @@
 """Catch up on silver runs that were missed."""
 
 from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,4 +46,4 @@ def backfill_silver(
         counts = silver.row_counts(set(days) & set(silver.dates()))
         return [(cleaning.target, day, outcomes.get(day, "no_delivery"), counts.get(day, 0)) for day in days]
 
-    return small_frame(spark, _BACKFILLED_DAY, (day for each in concurrently(spark, catch_up, cleanings) for day in each))
+    return small_frame(spark, _BACKFILLED_DAY, chain.from_iterable(concurrently(spark, catch_up, cleanings)))

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.audit import open_audit, record_run
 from tillhouse.plans.bronze import run_bronze
-from tillhouse.plans.export import run_export
+from tillhouse.plans.export import EXPORTS, run_export
 from tillhouse.plans.gold import run_gold
 from tillhouse.plans.silver import CLEANINGS, Cleaning, run_silver
 from tillhouse.plans.stage import RunFailed, RunReport
-from tillhouse.schemas import BRONZE, SILVER
+from tillhouse.schemas import BRONZE, GOLD, SILVER
 from tillhouse.sources.tables import REPLACE, Table, open_table
 from tillhouse.sources.warehouse import FolderWarehouse, Warehouse
 
+LAYERS = ("raw", "bronze", "silver", "gold", "audit")
 STAGES = ("bronze", "silver", "gold", "export")
 
 
@@ -36,7 +37,7 @@ class Lake:
     @classmethod
     def under(cls, root: str, **choices) -> Lake:
         """A lake with one folder per layer under `root`, but for the fields given as keywords."""
-        folders = {layer: f"{root}/{layer}" for layer in ("raw", "bronze", "silver", "gold", "audit")}
+        folders = {layer: f"{root}/{layer}" for layer in LAYERS}
         return cls(**(folders | {"warehouse": FolderWarehouse(f"{root}/warehouse")} | choices))
 
     def table(self, spark: SparkSession, name: str) -> Table:
@@ -44,6 +45,10 @@ class Lake:
         layer = self.bronze if name in BRONZE else self.silver if name in SILVER else self.gold
         return open_table(spark, layer, name, self.table_format)
 
+    def exported(self, spark: SparkSession, name: str) -> DataFrame:
+        """All snapshots of a gold table in the warehouse."""
+        return self.warehouse.read(spark, EXPORTS[name], GOLD[name])
+
 
 def run_daily(
     spark: SparkSession,
@@ -53,6 +58,7 @@ def run_daily(
     stages: Collection[str] = STAGES,
     cleanings: Sequence[Cleaning] = CLEANINGS,
     keep_rejects: bool = False,
+    max_rejected: Mapping[str, float] | None = None,
     mode: str = REPLACE,
 ) -> RunReport:
     """Take one date's delivery through the stages and add the outcomes to the audit table.
@@ -60,7 +66,14 @@ def run_daily(
     A missing file is reported and stops nothing. A stage with a broken table raises `RunFailed`, and later
     stages do not start. Every write replaces what an earlier attempt left, so a stopped run is restarted by
     running it again; only `mode="append"` gives that up.
+
+    `max_rejected` gives bronze and silver tables the share of rows that they may reject. One that rejects more
+    is stored, to be looked into, but stops the run like a broken one, so gold keeps its last snapshot.
     """
+    max_rejected = max_rejected or {}
+    for table, share in max_rejected.items():
+        if table not in BRONZE | SILVER or not 0 <= share <= 1:
+            raise ValueError(f"{table}={share} is not a bronze or silver table with a share from 0 to 1")
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"unknown stages: {', '.join(sorted(unknown))}")
     stored_as = {"table_format": lake.table_format}
@@ -77,7 +90,7 @@ def run_daily(
     try:
         for stage in STAGES:
             if stage in stages:
-                report += work[stage]()
+                report += work[stage]().held_to(max_rejected)
     except RunFailed as failure:
         report += failure.report
         raise RunFailed(report) from None

@@ -3,9 +3,12 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.dates import checked_date
+from tillhouse.operators.checksums import compare_contents
+from tillhouse.operators.joins import stack
 from tillhouse.plans.stage import Counts, RunReport, Step, run_stage
 from tillhouse.sources.tables import open_table
 from tillhouse.sources.warehouse import Warehouse
@@ -25,18 +28,39 @@ def run_export(
 ) -> RunReport:
     """Export the date's slice of each gold table, with all its columns.
 
-    A gold table that does not exist fails the run. One that holds another date is reported as missing and
-    sends nothing, so a snapshot exported earlier under that date stays as it is.
+    A gold table that does not exist, or whose last rebuild did not finish, fails the run. One that holds another
+    date is reported as missing and sends nothing, so a snapshot exported earlier under that date stays as it is.
     """
 
     def export_table(source: str, target: str) -> dict[str, Counts]:
         gold = open_table(spark, gold_path, source, table_format)
-        if not gold.exists():
-            raise FileNotFoundError(f"there is no gold table at {gold.path}")
-        if ingest_date not in gold.dates():
+        if not (finished := gold.finished_dates()):
+            raise FileNotFoundError(f"there is no gold table at {gold.path}, or it is unfinished")
+        if ingest_date not in finished:
             return {}
         count = warehouse.load(target, gold.read(ingest_date), ingest_date)
         return {ingest_date: Counts(count, count)}
 
     steps = [Step(source, target, partial(export_table, source, target)) for source, target in exports.items()]
     return run_stage(spark, "export", [checked_date(ingest_date)], steps, allow_missing=True)
+
+
+def reconcile_export(
+    spark: SparkSession,
+    gold_path: str,
+    warehouse: Warehouse,
+    ingest_date: str,
+    *,
+    exports: Mapping[str, str] = EXPORTS,
+    table_format: str = "parquet",
+) -> DataFrame:
+    """Per exported table, whether the warehouse holds exactly the rows that gold has for the date."""
+    of_date = F.col("ingest_date") == checked_date(ingest_date)
+
+    def compare(source: str, target: str) -> DataFrame:
+        gold = open_table(spark, gold_path, source, table_format)
+        if ingest_date not in gold.finished_dates():
+            raise LookupError(f"{gold.path} has no snapshot of {ingest_date} to compare with")
+        return compare_contents(gold.read(ingest_date), warehouse.read(spark, target, gold.schema).where(of_date))
+
+    return stack({target: compare(source, target) for source, target in exports.items()}, label="target_table")

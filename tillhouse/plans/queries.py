@@ -14,14 +14,16 @@ from tillhouse.plans.backfill import backfill_silver
 from tillhouse.plans.bronze import BAD_LINE, BronzeTable, open_bronze, run_bronze
 from tillhouse.plans.daily import Lake, run_daily
 from tillhouse.plans.enriched import ORDER_DETAILS, OrdersByBusinessDate, order_details
-from tillhouse.plans.export import EXPORTS, run_export
+from tillhouse.plans.export import EXPORTS, reconcile_export, run_export
 from tillhouse.plans.gold import MODELS, run_gold, write_snapshot
 from tillhouse.plans.shop import MONTH_END, PREVIOUS_RUN_DATE, QUARTER_END, RUN_DATE, Archive, scratch_lake
 from tillhouse.plans.stage import RunReport
 from tillhouse.schemas import BRONZE, GOLD, RAW, SILVER, TEXT, columns, id_column
 from tillhouse.session import concurrently
 from tillhouse.sources.frames import small_frame
+from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import delivery_dates, grouped_by_date, open_table
+from tillhouse.sources.warehouse import ConnectorWarehouse
 
 
 def bronze_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +97,8 @@ def silver_inventory(
 
 def silver_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every date of a stored bronze layer and report what each table kept."""
-    lake = scratch_lake(spark)
-    Archive(spark, data_dir).import_into(lake, BRONZE)
-    dates = {date for table in BRONZE for date in open_table(spark, lake.bronze, table).dates()}
+    lake = Archive(spark, data_dir).stored(BRONZE)
+    dates = {date for table in BRONZE for date in lake.table(spark, table).dates()}
     outcomes = silver.run_silver(spark, lake.bronze, lake.silver, dates, allow_missing=True).to_frame(spark)
     return outcomes.where("NOT failed").selectExpr(
         "target AS table_name", "ingest_date", "rows_in", "rows_kept", "rows_rejected AS rows_dropped"
@@ -177,18 +178,16 @@ def gold_current_inventory(spark: SparkSession, data_dir: str, run_date: str = R
 
 def gold_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold from stored silver on the last two run dates, and count the rows that remain."""
-    lake = scratch_lake(spark)
-    Archive(spark, data_dir).import_into(lake, SILVER)
+    lake = Archive(spark, data_dir).stored(SILVER)
     for run_date in (PREVIOUS_RUN_DATE, RUN_DATE):
         run_gold(spark, lake.silver, lake.gold, run_date)
-    rows = stack({name: open_table(spark, lake.gold, name).read().select("ingest_date") for name in GOLD})
+    rows = stack({name: lake.table(spark, name).read().select("ingest_date") for name in GOLD})
     return rows.groupBy("table_name", "ingest_date").agg(F.count("*").alias("row_count"))
 
 
 def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and export the last two run dates, ask for the idle day between, and total what the warehouse holds."""
-    lake = scratch_lake(spark)
-    Archive(spark, data_dir).import_into(lake, [source for table in EXPORTS for source in MODELS[table].sources])
+    lake = Archive(spark, data_dir).stored([source for table in EXPORTS for source in MODELS[table].sources])
     for run_date in (PREVIOUS_RUN_DATE, RUN_DATE):
         run_gold(spark, lake.silver, lake.gold, run_date, delivered_by=run_date, tables=EXPORTS)
         run_export(spark, lake.gold, lake.warehouse, run_date)
@@ -199,19 +198,36 @@ def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
         "current_inventory": F.sum("stock_quantity").cast("double"),
     }
     return union_all(
-        read_exported(spark, lake, table)
+        lake.exported(spark, table)
         .groupBy(F.lit(EXPORTS[table]).alias("target_table"), "ingest_date")
         .agg(F.count("*").alias("row_count"), total.alias("control_total"))
         for table, total in control_totals.items()
     )
 
 
+def export_fact_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the run date's sales through a connector that only appends, retry that, and return what arrived."""
+    lake = Archive(spark, data_dir).stored(["fact_sales"])
+    target = scratch_folder(spark, "warehouse")
+    warehouse = ConnectorWarehouse("orc", {"path": f"{target}/{{table}}"}, receipts_path=f"{target}/_receipts")
+    for _ in range(2):
+        run_export(spark, lake.gold, warehouse, RUN_DATE, exports={"fact_sales": "fact_sales"})
+    return warehouse.read(spark, "fact_sales", GOLD["fact_sales"])
+
+
+def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the run date, and check by counts and checksums that the warehouse holds what gold does."""
+    lake = Archive(spark, data_dir).stored(EXPORTS)
+    run_export(spark, lake.gold, lake.warehouse, RUN_DATE)
+    return reconcile_export(spark, lake.gold, lake.warehouse, RUN_DATE)
+
+
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each CSV delivery from an empty lake to the warehouse, and return the sales of all its snapshots."""
     lake = scratch_lake(spark)
     for date in Archive(spark, data_dir).unpack_into(lake):
         run_daily(spark, lake, date)
-    return read_exported(spark, lake, "fact_sales")
+    return lake.exported(spark, "fact_sales")
 
 
 def daily_run_on_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,7 +236,7 @@ def daily_run_on_history(spark: SparkSession, data_dir: str) -> DataFrame:
     shop.import_into(lake, BRONZE | SILVER)
     for date in shop.unpack_into(lake):
         run_daily(spark, lake, date, stages=("bronze", "silver", "gold"))
-    return open_table(spark, lake.gold, "dim_customers").read()
+    return lake.table(spark, "dim_customers").read()
 
 
 def run_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,11 +248,6 @@ def run_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.select("ingest_date", "stage", "table_name", "rows_in", "rows_kept", "rows_rejected", "failed", "error")
 
 
-def read_exported(spark: SparkSession, lake: Lake, table: str) -> DataFrame:
-    """All snapshots of a gold table in a lake's folder warehouse."""
-    return open_table(spark, lake.warehouse.path, EXPORTS[table], lake.warehouse.table_format, GOLD[table]).read()
-
-
 def _ingest_landing(spark: SparkSession, data_dir: str) -> tuple[list[BronzeTable], RunReport]:
     lake = scratch_lake(spark)
     report = run_bronze(spark, lake.raw, lake.bronze, Archive(spark, data_dir).unpack_into(lake), allow_missing=True)
@@ -246,7 +257,7 @@ def _ingest_landing(spark: SparkSession, data_dir: str) -> tuple[list[BronzeTabl
 
 def _store_cleaned(spark: SparkSession, data_dir: str, cleaning: silver.Cleaning, date: str | None) -> DataFrame:
     bronze = Archive(spark, data_dir)[cleaning.source]
-    target = open_table(spark, scratch_lake(spark).silver, cleaning.target)
+    target = scratch_lake(spark).table(spark, cleaning.target)
     if date:
         target.write(cleaning.clean(bronze.where(F.col("ingest_date") == date)), date)
     else:
@@ -255,6 +266,6 @@ def _store_cleaned(spark: SparkSession, data_dir: str, cleaning: silver.Cleaning
 
 
 def _store_snapshot(spark: SparkSession, data_dir: str, name: str, run_date: str) -> DataFrame:
-    target = open_table(spark, scratch_lake(spark).gold, name)
+    target = scratch_lake(spark).table(spark, name)
     write_snapshot(target, Archive(spark, data_dir)[name], run_date)
     return target.read()

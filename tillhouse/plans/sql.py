@@ -59,7 +59,7 @@ FILE_FIELDS = {
 }
 FIELDS = {table: [tuple(field.split()) for field in fields.split(", ")] for table, fields in FILE_FIELDS.items()}
 
-_SILVER_NAMES = {
+SILVER_NAMES = {
     "customers": "customers_cleaned",
     "products": "products_cleaned",
     "orders": "orders_cleaned",
@@ -116,7 +116,8 @@ CSV_FILES = rf"""
         LEFT JOIN (SELECT ingest_date, table_name, true AS delivered FROM lines WHERE is_header)
             USING (ingest_date, table_name)
         LEFT JOIN (
-            SELECT ingest_date, table_name, count(*) FILTER (good) AS good_lines, count(*) FILTER (NOT good) AS bad_lines
+            SELECT ingest_date, table_name,
+                   count(*) FILTER (good) AS good_lines, count(*) FILTER (NOT good) AS bad_lines
             FROM judged GROUP BY ALL) USING (ingest_date, table_name)),
     inferred AS (
         SELECT ingest_date, table_name, h.column_position::INT AS column_position, column_name,
@@ -142,7 +143,7 @@ BRONZE_STAGE = f"""WITH {CSV_FILES}
 BRONZE_CSV_RECORDS = f"""WITH {CSV_FILES}
     SELECT table_name, ingest_date, customer_id, product_id, order_id, update_id, name, email, address, created_at,
            category, price, stock, order_date, status, quantity, unit_price, total_price, "timestamp", change
-    FROM ({_stack("SELECT '{name}' AS table_name, * FROM csv_{name}", _SILVER_NAMES)})"""
+    FROM ({_stack("SELECT '{name}' AS table_name, * FROM csv_{name}", SILVER_NAMES)})"""
 
 BRONZE_BAD_LINES = f"WITH {CSV_FILES} SELECT ingest_date, table_name, line_text FROM judged WHERE NOT good"
 
@@ -156,7 +157,7 @@ SCHEMA_ENFORCED_APPEND = f"""WITH {CSV_FILES},
     offered AS (
         SELECT ingest_date, table_name, len(fields) AS header_width, count(*) AS line_count
         FROM body WHERE line_text <> header GROUP BY ALL),
-    history AS ({_stack("SELECT '{name}' AS table_name, count(*) AS rows_before FROM shop_{name}", _SILVER_NAMES)})
+    history AS ({_stack("SELECT '{name}' AS table_name, count(*) AS rows_before FROM shop_{name}", SILVER_NAMES)})
     SELECT ingest_date, table_name, accepted, conflicts, if(accepted, coalesce(line_count, 0), 0) AS rows_added,
            (rows_before + sum(rows_added) OVER (PARTITION BY table_name ORDER BY ingest_date))::BIGINT AS table_rows
     FROM verdicts LEFT JOIN offered USING (ingest_date, table_name, header_width) JOIN history USING (table_name)"""
@@ -168,12 +169,12 @@ SILVER_ORDER_ITEMS = f"WITH {LAYERS} SELECT * FROM order_items_cleaned"
 SILVER_INVENTORY = f"WITH {LAYERS} SELECT * FROM inventory_cleaned"
 
 _ROWS_KEPT = _stack(
-    "SELECT '{name}' AS table_name, ingest_date, count(*) AS kept FROM {value} GROUP BY ingest_date", _SILVER_NAMES
+    "SELECT '{name}' AS table_name, ingest_date, count(*) AS kept FROM {value} GROUP BY ingest_date", SILVER_NAMES
 )
 _ROWS_DELIVERED = _stack(
     """SELECT '{name}' AS table_name, '{value}' AS target, ingest_date, count(*) AS rows_in
        FROM shop_{name} GROUP BY ingest_date""",
-    _SILVER_NAMES,
+    SILVER_NAMES,
 )
 
 SILVER_STAGE = f"""WITH {LAYERS}
@@ -196,7 +197,8 @@ QUARANTINE_REJECTED_ROWS = """
         UNION ALL
         SELECT 'orders', ingest_date, line_no, order_id, CASE
             WHEN NOT kept THEN 'status_not_kept'
-            WHEN row_number() OVER (PARTITION BY ingest_date, order_id, kept ORDER BY line_no) > 1 THEN 'duplicate_key' END
+            WHEN row_number() OVER (PARTITION BY ingest_date, order_id, kept ORDER BY line_no) > 1
+            THEN 'duplicate_key' END
         FROM (SELECT *, coalesce(status IN ('completed', 'processing'), false) AS kept FROM shop_orders)
         UNION ALL
         SELECT 'order_items', ingest_date, line_no, order_id,
@@ -255,6 +257,12 @@ WAREHOUSE_EXPORT = f"""WITH {LAYERS}, runs(run_date) AS (VALUES ('2025-06-09'),
           FROM runs JOIN inventory_cleaned ON ingest_date <= run_date GROUP BY run_date, product_id)
     GROUP BY ALL"""
 
+WAREHOUSE_RECONCILIATION = f"""WITH {LAYERS}
+    SELECT *, expected_rows AS actual_rows, true AS contents_match
+    FROM (SELECT 'fact_sales' AS target_table, count(*) AS expected_rows FROM sales
+          UNION ALL SELECT 'dim_product', count(*) FROM dim_products
+          UNION ALL SELECT 'current_inventory', count(*) FROM current_inventory)"""
+
 DAILY_RUN_END_TO_END = f"""WITH {CSV_LAYERS}
     SELECT {SALE_COLUMNS}, run_date AS ingest_date FROM runs JOIN sales ON completed_on <= run_date"""
 

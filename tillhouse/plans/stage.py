@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 LOADED = "loaded"
 MISSING = "missing"
 FAILED = "failed"
+OVER_LIMIT = "over_limit"
 
 OUTCOME = columns(
     stage=TEXT,
@@ -70,9 +71,16 @@ class Outcome:
 
     @property
     def failed(self) -> bool:
-        """Whether the table was not written, for lack of input or through an error."""
+        """Whether the table had no input, met an error or rejected too many rows."""
         return self.status != LOADED
 
+    def held_to(self, max_share: float) -> Outcome:
+        """The same outcome, but a failure if more than that share of the rows was rejected."""
+        if not self.rows_in or self.rows_rejected / self.rows_in <= max_share:
+            return self
+        error = f"rejected {self.rows_rejected} of {self.rows_in} rows, over the limit of {max_share:.1%}"
+        return replace(self, status=OVER_LIMIT, error=error)
+
     def __str__(self) -> str:
         detail = self.error or f"kept {self.rows_kept} of {self.rows_in} rows"
         return f"{self.stage} {self.target} {self.ingest_date} {self.status}: {detail}"
@@ -89,16 +97,23 @@ class RunReport:
 
     @property
     def problems(self) -> list[Outcome]:
-        """The tables that were not written. The run is a success only if there are none."""
+        """The outcomes that failed. The run is a success only if there are none."""
         return [outcome for outcome in self.outcomes if outcome.failed]
 
+    def held_to(self, max_rejected: Mapping[str, float]) -> RunReport:
+        """The same report. Raises `RunFailed` if a table rejected more than the share of rows given for it."""
+        judged = RunReport(tuple(each.held_to(max_rejected.get(each.target, 1)) for each in self.outcomes))
+        if judged != self:
+            raise RunFailed(judged)
+        return self
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per outcome."""
         return small_frame(spark, OUTCOME, ([getattr(each, name) for name in OUTCOME.names] for each in self.outcomes))
 
 
 class RunFailed(RuntimeError):
-    """Some tables were not written. The others were, and `report` has them all."""
+    """Some tables failed. The others were written, and `report` has them all."""
 
     def __init__(self, report: RunReport):
         super().__init__("; ".join(map(str, report.problems)))

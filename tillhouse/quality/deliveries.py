@@ -31,6 +31,22 @@ def rule_counts(bronze: DataFrame, checked: Sequence[rules.Rule]) -> DataFrame:
     return per_rule.select("ingest_date", "rule", "violations", "row_count")
 
 
+def rule_anomalies(counts: DataFrame, max_deviations: float = 4.0) -> DataFrame:
+    """Hold each row of `rule_counts` against the same rule's rate in all earlier deliveries.
+
+    `deviations` is by how many binomial standard deviations the violations exceed what that rate predicts, so a
+    small delivery has to stray further to be flagged. The earlier rate counts one bad and one good row more than
+    there were, which gives a rule that was never broken a rate too. A first delivery is not judged.
+    """
+    earlier = Window.partitionBy("rule").orderBy("ingest_date").rowsBetween(Window.unboundedPreceding, -1)
+    rows, usual = F.col("row_count"), F.col("usual_rate")
+    return (
+        counts.withColumn("usual_rate", (F.sum("violations").over(earlier) + 1) / (F.sum(rows).over(earlier) + 2))
+        .withColumn("deviations", (F.col("violations") - rows * usual) / F.sqrt(rows * usual * (1 - usual)))
+        .withColumn("is_anomaly", F.coalesce(F.col("deviations") > max_deviations, F.lit(False)))
+    )
+
+
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     """The ids with more than one row. A version_count of 1 means that the rows are harmless copies."""
     content = F.struct(*(name for name in rows.columns if name not in ORIGIN.names))

@@ -1,11 +1,23 @@
 """Ready-made quality reports over a lake or an archive."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.joins import stack
 from tillhouse.plans.shop import Source, open_shop
 from tillhouse.quality import deliveries, profile, sales
-from tillhouse.schemas import RAW, id_column
+from tillhouse.schemas import BRONZE, GOLD, RAW, SILVER, id_column
+
+
+def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """How many rows each table of each layer has."""
+    shop = open_shop(spark, source)
+
+    def count(tables: Iterable[str]) -> DataFrame:
+        return stack({table: shop[table].selectExpr("count(*) AS row_count") for table in tables})
+
+    return stack({"bronze": count(BRONZE), "silver": count(SILVER), "gold": count(GOLD)}, label="layer")
 
 
 def dq_rule_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -14,6 +26,13 @@ def dq_rule_counts(spark: SparkSession, source: Source) -> DataFrame:
     return stack({table: deliveries.rule_counts(shop[table], rules) for table, rules in deliveries.RULES.items()})
 
 
+def dq_rule_anomalies(spark: SparkSession, source: Source) -> DataFrame:
+    """Which deliveries break a quality rule far more often than those before them did."""
+    shop = open_shop(spark, source)
+    counts = {table: deliveries.rule_counts(shop[table], rules) for table, rules in deliveries.RULES.items()}
+    return stack({table: deliveries.rule_anomalies(of_table) for table, of_table in counts.items()})
+
+
 def dq_duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Ids that were delivered more than once, and whether their rows disagree."""
     shop, with_own_ids = open_shop(spark, source), ("customers", "products", "orders", "inventory_updates")

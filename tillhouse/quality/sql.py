@@ -1,6 +1,6 @@
 """What the quality reports return, stated independently in DuckDB SQL over the archive. The tests compare both."""
 
-from tillhouse.plans.sql import FIELDS, LAYERS
+from tillhouse.plans.sql import FIELDS, LAYERS, SILVER_NAMES
 
 _VIOLATIONS = [
     ("customers", "email_missing", "email IS NULL"),
@@ -24,6 +24,28 @@ DQ_RULE_COUNTS = " UNION ALL ".join(
     for table, rule, violated in _VIOLATIONS
 )
 
+DQ_RULE_ANOMALIES = f"""WITH counts AS ({DQ_RULE_COUNTS}),
+    rated AS (
+        SELECT *, (SELECT (sum(e.violations) + 1) / (sum(e.row_count) + 2) FROM counts e
+                   WHERE e.table_name = c.table_name AND e.rule = c.rule
+                       AND e.ingest_date < c.ingest_date) AS usual_rate
+        FROM counts c)
+    SELECT *, (violations - row_count * usual_rate) / sqrt(row_count * usual_rate * (1 - usual_rate)) AS deviations,
+           coalesce(deviations > 4, false) AS is_anomaly
+    FROM rated"""
+
+_RELATIONS = [
+    *(("bronze", table, f"shop_{table}") for table in FIELDS),
+    *(("silver", table, table) for table in SILVER_NAMES.values()),
+    *(("gold", table, table) for table in ("dim_customers", "dim_products", "current_inventory")),
+    ("gold", "fact_sales", "sales"),
+]
+
+TABLE_ROW_COUNTS = f"WITH {LAYERS} " + " UNION ALL ".join(
+    f"SELECT '{layer}' AS layer, '{table}' AS table_name, count(*) AS row_count FROM {relation}"
+    for layer, table, relation in _RELATIONS
+)
+
 DQ_DUPLICATE_KEYS = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, {fields[0][0]} AS record_id, count(*) AS row_count,
                count(DISTINCT ingest_date) AS delivery_count,
@@ -121,7 +143,8 @@ EXACT_COLUMN_PROFILE = " UNION ALL ".join(
 )
 
 EXACT_KEY_COUNTS = """
-    SELECT table_name, key_value, count(*) AS key_rows, sum(count(*)) OVER (PARTITION BY table_name)::BIGINT AS total_rows
+    SELECT table_name, key_value, count(*) AS key_rows,
+           sum(count(*)) OVER (PARTITION BY table_name)::BIGINT AS total_rows
     FROM (SELECT 'order_items' AS table_name, product_id AS key_value FROM shop_order_items
           UNION ALL SELECT 'orders', customer_id FROM shop_orders
           UNION ALL SELECT 'inventory_updates', product_id FROM shop_inventory_updates)

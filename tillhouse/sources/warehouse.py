@@ -4,7 +4,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.sources import files
 from tillhouse.sources.tables import REPLACE, open_table
@@ -16,6 +18,9 @@ class Warehouse(Protocol):
     def load(self, table: str, rows: DataFrame, date: str) -> int:
         """Add the snapshot, leaving those of other dates alone, and return its number of rows."""
 
+    def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+        """All snapshots of a table, under the schema that they were loaded with."""
+
 
 @dataclass(frozen=True)
 class FolderWarehouse:
@@ -30,6 +35,10 @@ class FolderWarehouse:
         target = open_table(rows.sparkSession, self.path, table, self.table_format, rows.schema)
         return target.write(rows, date, self.mode)[date]
 
+    def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+        """All snapshots of a table."""
+        return open_table(spark, self.path, table, self.table_format, schema).read()
+
 
 @dataclass(frozen=True)
 class ConnectorWarehouse:
@@ -51,8 +60,15 @@ class ConnectorWarehouse:
         if self.receipts_path and files.exists(spark, receipt):
             return int(files.first_line(spark, receipt) or rows.count())
         count = rows.count()
-        options = {name: value.replace("{table}", table) for name, value in self.options.items()}
-        rows.write.format(self.connector).options(**options).mode("append").save()
+        rows.write.format(self.connector).options(**self._options_for(table)).mode("append").save()
         if self.receipts_path:
             files.write_text(spark, receipt, str(count))
         return count
+
+    def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+        """All snapshots of a table, cast back from whichever types the warehouse stores them in."""
+        stored = spark.read.format(self.connector).options(**self._options_for(table)).load()
+        return stored.select(*(F.col(column.name).cast(column.dataType) for column in schema))
+
+    def _options_for(self, table: str) -> dict[str, str]:
+        return {name: value.replace("{table}", table) for name, value in self.options.items()}

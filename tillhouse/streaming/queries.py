@@ -32,13 +32,17 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         ingest_new_files(spark, lake.raw, lake.bronze)
     ingest_new_files(spark, lake.raw, lake.bronze)
 
-    def stored_lines(name: str) -> DataFrame:
+    def count_files(name: str) -> DataFrame:
         bronze = open_bronze(spark, lake.bronze, name)
-        places = {"loaded": bronze.rows, "quarantined": bronze.quarantine}
-        return stack({place: table.read(table.dates()).select("ingest_date") for place, table in places.items()}, "place")
-
-    files = stack({name: stored_lines(name) for name in RAW}).groupBy("ingest_date", "table_name")
-    return files.agg(*(F.count_if(F.col("place") == place).alias(f"rows_{place}") for place in ("loaded", "quarantined")))
+        stored = union_all(
+            table.read(table.dates()).select("ingest_date", F.lit(table is bronze.rows).alias("loaded"))
+            for table in (bronze.rows, bronze.quarantine)
+        )
+        return stored.groupBy("ingest_date", F.lit(name).alias("table_name")).agg(
+            F.count_if("loaded").alias("rows_loaded"), F.count_if(~F.col("loaded")).alias("rows_quarantined")
+        )
+
+    return union_all(map(count_files, RAW))
 
 
 def stream_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
