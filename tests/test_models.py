@@ -1,5 +1,6 @@
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -54,6 +55,12 @@ def checked_offers(recommendations, owned) -> set[tuple[str, str]]:
     return {(customer, product) for customer, offers in lists.items() for _, product, _ in offers}
 
 
+def best_seller_offers(owned) -> set[tuple[str, str]]:
+    buyers = Counter(product for products in owned.values() for product in products)
+    popular = sorted(buyers, key=lambda product: (-buyers[product], product))
+    return {(who, offer) for who, has in owned.items() for offer in islice((p for p in popular if p not in has), 10)}
+
+
 def test_segments_are_tight_and_numbered_by_spending(spark, shop_dir):
     result = queries.customer_segments(spark, shop_dir)
     assert_matches_sql(result.drop("segment"), BUYER_MEASURES, shop_dir)
@@ -75,10 +82,7 @@ def test_customers_who_are_all_alike_share_one_segment(spark):
 def test_recommendations_beat_the_best_sellers_without_seeing_later_sales(spark, shop_dir):
     owned, later = purchases_by_period(shop_dir)
     offers = checked_offers(queries.product_recommendations(spark, shop_dir), owned)
-    buyers = Counter(product for products in owned.values() for product in products)
-    popular = sorted(buyers, key=lambda product: (-buyers[product], product))
-    baseline = {(who, product) for who, has in owned.items() for product in [p for p in popular if p not in has][:10]}
-    assert len(offers & later) > 1.3 * len(baseline & later) >= 130
+    assert len(offers & later) > 1.3 * len(best_seller_offers(owned) & later) >= 130
 
     only_training = Archive(spark, shop_dir)["fact_sales"].where("order_date <= '2025-04-30'").repartition(3)
     assert checked_offers(recommend(only_training, "2025-04-30"), owned) == offers

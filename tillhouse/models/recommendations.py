@@ -5,25 +5,28 @@ offers are the best of that ranking that they do not have. No customer is scored
 products are paired, so the work grows with the purchases, yet the offers are exactly the best under the model.
 """
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import attributed_sales
-from tillhouse.models.training import in_fixed_order
+from tillhouse.models.training import in_fixed_order, training_tasks
 from tillhouse.operators.dedupe import top_per_key
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.series import OrderedRows
 from tillhouse.schemas import DOUBLE, INT, TEXT, columns
 from tillhouse.sources.frames import small_frame
-from tillhouse.sources.scratch import cached, materialize, materialize_and_count
+from tillhouse.sources.scratch import materialize, materialize_and_count
 
 OFFER = columns(customer_id=TEXT, rec_rank=INT, product_id=TEXT, score=DOUBLE)
 
-# Products are hashed to this many features, which bounds the model and the largest account's vector.
-PRODUCT_FEATURES = 2**15
+# Products are hashed to this many features, which bounds what the largest account brings to one task.
+PRODUCT_FEATURES = 2**20
+# The taste of customers who have bought nothing but best sellers.
+NO_TASTE = -1
 # Every cluster is blended with this many average customers, so a small one falls back on what is popular.
 PRIOR_CUSTOMERS = 10
 # A ranking is searched for a customer's free places in pages of this length.
@@ -39,30 +42,47 @@ def recommend(sales: DataFrame, learn_through: str, count: int = 10, tastes: int
     purchases, any_purchases = materialize_and_count(bought, "purchases")
     if not any_purchases:
         return small_frame(sales.sparkSession, OFFER)
-    customers = _cluster_by_taste(purchases, tastes, seed)
+    customers = materialize(_cluster_by_taste(purchases, count, tastes, seed), "tastes")
     purchases = materialize(skew_join(purchases, customers, ["customer_id"]), "purchases-by-taste")
     rankings = materialize(_rank_products(purchases, dict(customers.groupBy("taste").count().collect())), "rankings")
     places = _best_free_places(customers, skew_join(purchases, rankings, ["product_id", "taste"]), count)
     return skew_join(materialize(places, "free-places"), rankings, ["place", "taste"]).select(*OFFER.names)
 
 
-def _cluster_by_taste(purchases: DataFrame, tastes: int, seed: int) -> DataFrame:
-    """Spherical k-means on what each customer bought, where a best seller counts for less than a niche product."""
-    feature = F.pmod(F.hash("product_id"), F.lit(PRODUCT_FEATURES)).cast("string")
-    profiles = purchases.groupBy("customer_id").agg(
-        F.collect_set(feature).alias("products"), F.count("*").alias("owned")
+def _cluster_by_taste(purchases: DataFrame, best_sellers: int, tastes: int, seed: int) -> DataFrame:
+    """Each customer's taste and number of products.
+
+    The best sellers play no part in it. Clusters would form of their owners, and all other clusters would then
+    seem not to want them.
+    """
+    popular = purchases.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").take(best_sellers)
+    user, item = F.hash("customer_id"), F.pmod(F.hash("product_id"), F.lit(PRODUCT_FEATURES))
+    telling = purchases.where(~F.col("product_id").isin([row.product_id for row in popular]))
+    likes = telling.select(user.alias("user"), item.alias("item"), F.lit(1).alias("rating")).distinct()
+    return (
+        purchases.groupBy("customer_id", user.alias("user"))
+        .agg(F.count("*").alias("owned"))
+        .join(_cluster_users(likes, tastes, seed), "user", "left")
+        .select("customer_id", F.coalesce("taste", F.lit(NO_TASTE)).alias("taste"), "owned")
     )
-    # A customer who only has what everyone has would be the zero vector, which has no direction.
-    profiles = in_fixed_order(materialize(profiles, "profiles"), "customer_id").withColumn("floor", F.lit(0.01))
-    steps = [
-        CountVectorizer(inputCol="products", outputCol="has", vocabSize=PRODUCT_FEATURES),
-        IDF(inputCol="has", outputCol="weights"),
-        VectorAssembler(inputCols=["weights", "floor"], outputCol="features"),
-        KMeans(k=tastes, seed=seed, maxIter=15, distanceMeasure="cosine", initMode="random", predictionCol="taste"),
-    ]
-    with cached(profiles):
-        clustered = Pipeline(stages=steps).fit(profiles).transform(profiles)
-        return materialize(clustered.select("customer_id", "taste", "owned"), "tastes")
+
+
+def _cluster_users(likes: DataFrame, tastes: int, seed: int) -> DataFrame:
+    """k-means on the directions of the users' ALS factors.
+
+    In a large catalogue two customers of one taste seldom share a product, so their baskets cannot be clustered
+    as they are. Their factors are close all the same.
+    """
+    likes, count = materialize_and_count(likes, "likes")
+    if not count:
+        return small_frame(likes.sparkSession, columns(user=INT, taste=INT))
+    als = ALS(rank=tastes, maxIter=6, regParam=0.1, implicitPrefs=True, alpha=10.0, seed=seed)
+    factors = als.setNumBlocks(training_tasks(likes.sparkSession, count)).fit(likes).userFactors
+    users, count = materialize_and_count(factors.toDF("user", "factors"), "factors")
+    vectors = users.withColumn("factors", array_to_vector("factors"))
+    directions = Normalizer(inputCol="factors", outputCol="features").transform(vectors)
+    k_means = KMeans(k=tastes, maxIter=10, seed=seed, predictionCol="taste")
+    return k_means.fit(in_fixed_order(directions, "user", count)).transform(directions).select("user", "taste")
 
 
 def _rank_products(purchases: DataFrame, members: dict[int, int]) -> DataFrame:

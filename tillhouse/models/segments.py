@@ -27,7 +27,7 @@ def segment_customers(sales: DataFrame, run_date: str, segments: int = 5, seed:
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
         KMeans(k=segments, seed=seed, maxIter=50, tol=0.005),
     ]
-    model = Pipeline(stages=steps).fit(in_fixed_order(points, "customer_id"))
+    model = Pipeline(stages=steps).fit(in_fixed_order(points, "customer_id", count))
     centres = model.stages[-1].clusterCenters()
     by_spending = sorted(range(len(centres)), key=lambda cluster: centres[cluster][-1])
     segment = F.array_position(F.lit(by_spending), F.col("prediction")) - 1

@@ -1,12 +1,22 @@
 """What the models share."""
 
-from pyspark.sql import DataFrame
+import math
 
+from pyspark.sql import DataFrame, SparkSession
 
-def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
+# Training passes over its rows many times, and a task with fewer than this would spend its time starting.
+_MIN_ROWS_PER_TASK = 10_000
+
+
+def training_tasks(spark: SparkSession, row_count: int) -> int:
+    """Over how many tasks to spread that many training rows."""
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(most, math.ceil(row_count / _MIN_ROWS_PER_TASK)))
+
+
+def in_fixed_order(rows: DataFrame, key: str, row_count: int) -> DataFrame:
     """The rows partitioned and sorted by a unique key.
 
     MLlib draws its starting points per partition, so a seed alone does not make training repeatable.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, key).sortWithinPartitions(key)
+    return rows.repartition(training_tasks(rows.sparkSession, row_count), key).sortWithinPartitions(key)

@@ -12,7 +12,7 @@ from tillhouse.plans import inference, silver
 from tillhouse.plans.audit import open_audit
 from tillhouse.plans.backfill import backfill_silver
 from tillhouse.plans.bronze import BAD_LINE, BronzeTable, open_bronze, run_bronze
-from tillhouse.plans.daily import Lake, run_daily
+from tillhouse.plans.daily import run_daily
 from tillhouse.plans.enriched import ORDER_DETAILS, OrdersByBusinessDate, order_details
 from tillhouse.plans.export import EXPORTS, reconcile_export, run_export
 from tillhouse.plans.gold import MODELS, run_gold, write_snapshot

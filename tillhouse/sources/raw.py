@@ -80,14 +80,13 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     values, faults = [], [f"WHEN {MISFIT} IS NOT NULL THEN 'the line does not have {len(schema)} fields'"]
     for position, column in enumerate(schema):
         name, kind, text = column.name, field_type(column.dataType), field_at(position)
-        values.append(f"{kind.parse(text)} AS `{name}`")
-        faults.append(f"WHEN {text} IS NOT NULL AND `{name}` IS NULL THEN '{name} is not a valid {kind.name}'")
+        values.append(f"{kind.parse(text)} AS {name}")
+        faults.append(f"WHEN {text} IS NOT NULL AND {name} IS NULL THEN '{name} is not a valid {kind.name}'")
     return (
         lines.select("*", split_fields(F.col("line_text"), len(schema)))
         .selectExpr("*", *values)
         .selectExpr("*", f"CASE {' '.join(faults)} END AS reason")
-        .withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
-        .select(*schema.names, "line_text", "line_no", "ingest_date", "reason")
+        .selectExpr(*schema.names, "nvl2(reason, line_text, NULL) AS line_text", "line_no", "ingest_date", "reason")
     )
 
 

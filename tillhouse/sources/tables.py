@@ -64,9 +64,9 @@ class Table:
         """All rows, or those of some dates. Other dates' folders are not even listed."""
         reader = self.spark.read.format(self.format).schema(self.schema).option("basePath", self.path)
         if dates is None:
-            return reader.load(self.path).select(*self.schema.names)
+            return reader.load(self.path).to(self.schema)
         folders = [folder for folder in map(self._folder, date_list(dates)) if files.exists(self.spark, folder)]
-        return reader.load(folders).select(*self.schema.names) if folders else small_frame(self.spark, self.schema)
+        return reader.load(folders).to(self.schema) if folders else small_frame(self.spark, self.schema)
 
     def row_counts(self, dates: Dates) -> dict[str, int]:
         """The number of stored rows of each date. Columnar files answer this without reading a column."""
@@ -154,7 +154,7 @@ class DeltaLakeTable(Table):
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """All rows, or those of some dates."""
-        rows = self.spark.read.format("delta").load(self.path).select(*self.schema.names)
+        rows = self.spark.read.format("delta").load(self.path).to(self.schema)
         return rows if dates is None else rows.where(F.col("ingest_date").isin(date_list(dates)))
 
     def stored_schema(self) -> StructType:
