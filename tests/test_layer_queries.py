@@ -1,6 +1,7 @@
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.odd_shop import write_shop
 from tillhouse.plans import queries, sql
 
 CASES = [
@@ -46,6 +47,11 @@ def test_audit_has_the_counts_and_an_error_for_exactly_the_failures(spark, data_
     assert_matches_sql(audit.where("failed = isnotnull(error)").drop("error"), sql.RUN_METRICS, data_dir)
 
 
+@pytest.mark.parametrize("query", [queries.daily_run_end_to_end, queries.daily_run_on_history, queries.run_metrics_log])
+def test_an_archive_without_deliveries_gives_no_rows(spark, tmp_path, query):
+    assert query(spark, write_shop(tmp_path)).isEmpty()
+
+
 def test_cleaning_can_run_for_one_date(spark, shop_dir):
     one_date = f"SELECT * FROM ({sql.SILVER_ORDERS}) WHERE ingest_date = '2025-06-09'"
     assert_matches_sql(queries.silver_orders(spark, shop_dir, "2025-06-09"), one_date, shop_dir)

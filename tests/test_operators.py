@@ -14,6 +14,7 @@ from tillhouse.operators.checksums import compare_contents
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.cubes import distinct_cube
 from tillhouse.operators.dedupe import first_per_key, mark_first
+from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.joins import as_of_join, skew_join
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.series import OrderedRows, fill_calendar
@@ -29,6 +30,10 @@ def skewed(spark):
     return spark.range(0, ROWS, 1, 64).select(key.alias("key"), F.coalesce(key, F.lit(0)).alias("line"))
 
 
+def members_of(spark, groups):
+    return frame(spark, "group int, item int", [(group, item) for group, items in enumerate(groups) for item in items])
+
+
 def largest_share(rows) -> float:
     """The share of the rows that the fullest task of the last step produces."""
     sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
@@ -130,10 +135,8 @@ def test_pair_counts_are_exact_whichever_groups_count_as_large(spark, min_count,
     draw = random.Random(min_count)
     groups = [sorted(draw.sample(range(40), draw.choice([1, 2, 3, 3, 4, 6, 12, 12, 35]))) for _ in range(30)]
     counts = Counter(pair for items in groups for pair in combinations(items, 2))
-    rows = [(group, item) for group, items in enumerate(groups) for item in items]
-    members = frame(spark, "group int, item int", rows)
     expected = sorted((*pair, count) for pair, count in counts.items() if count >= min_count)
-    assert rows_of(frequent_pairs(members, min_count, block_size)) == expected
+    assert rows_of(frequent_pairs(members_of(spark, groups), min_count, block_size)) == expected
 
 
 def test_huge_groups_are_counted_without_listing_their_billions_of_pairs(spark):
@@ -142,6 +145,21 @@ def test_huge_groups_are_counted_without_listing_their_billions_of_pairs(spark):
     assert rows_of(frequent_pairs(huge.union(small), 3)) == [(1, 2, 3), (100_001, 100_002, 3)]
 
 
+def test_itemsets_of_every_size_are_counted_exactly(spark):
+    draw = random.Random(4)
+    groups = [sorted(draw.sample(range(9), draw.randint(1, 5))) for _ in range(40)] + [[1, 3, 5, 7, 8]] * 3
+    subsets = Counter(subset for items in groups for size in range(1, 6) for subset in combinations(items, size))
+    expected = sorted((list(subset), count) for subset, count in subsets.items() if count >= 3)
+    assert rows_of(frequent_itemsets(members_of(spark, groups), 3)) == expected
+
+
+def test_a_group_with_a_thousand_frequent_items_counts_like_any_other(spark):
+    everything = list(range(1000))
+    groups = [everything, [0, 999], *([item] for item in everything)]
+    found = rows_of(frequent_itemsets(members_of(spark, groups), 2), "items")
+    assert found == sorted([([0, 999],), *(([item],) for item in everything)])
+
+
 def test_components_follow_long_chains_stars_and_cycles(spark):
     chain = [(node, node + 1) for node in range(60)]
     star = [(leaf, 100) for leaf in range(101, 400)]

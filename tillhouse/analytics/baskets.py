@@ -6,13 +6,13 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.pairs import frequent_pairs
-from tillhouse.sources.scratch import materialize, materialize_and_count
+from tillhouse.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -48,21 +48,11 @@ class Baskets:
         )
 
     def frequent_sets(self, min_support: Fraction = Fraction(1, 1000), min_baskets: int = 5) -> DataFrame:
-        """Every set of products, of any size, that is in at least that share and that number of baskets.
-
-        Rare products are taken out before baskets are gathered for FP-growth. What is left of even the
-        largest basket is at most the mean basket size divided by `min_support`, however large the data.
-        """
+        """Every set of products, of any size, that is in at least that share and that number of baskets."""
         needed = max(min_baskets, math.ceil(min_support * self.count))
-        frequent = self.contents.groupBy("product_id").count().where(F.col("count") >= needed)
-        trimmed = skew_join(self.contents, frequent, ["product_id"], "left_semi").groupBy("order_id")
-        gathered = trimmed.agg(F.collect_list("product_id").alias("items")).select("items")
-        baskets, remaining = materialize_and_count(gathered, "trimmed-baskets")
-        # FP-growth takes a share and turns it back into a count; half a basket less makes that exact.
-        miner = FPGrowth(minSupport=(needed - 0.5) / max(remaining, needed))
-        return miner.fit(baskets).freqItemsets.select(
-            F.array_join(F.sort_array("items"), ",").alias("product_set"),
+        return frequent_itemsets(self.contents.toDF("group", "item"), needed).select(
+            F.array_join("items", ",").alias("product_set"),
             F.size("items").alias("set_size"),
-            F.col("freq").alias("basket_count"),
-            F.try_divide("freq", F.lit(self.count)).alias("support"),
+            F.col("count").alias("basket_count"),
+            F.try_divide("count", F.lit(self.count)).alias("support"),
         )

@@ -81,7 +81,8 @@ def _cluster_users(likes: DataFrame, tastes: int, seed: int) -> DataFrame:
     users, count = materialize_and_count(factors.toDF("user", "factors"), "factors")
     vectors = users.withColumn("factors", array_to_vector("factors"))
     directions = Normalizer(inputCol="factors", outputCol="features").transform(vectors)
-    k_means = KMeans(k=tastes, maxIter=10, seed=seed, predictionCol="taste")
+    # The block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(k=tastes, maxIter=10, solver="row", seed=seed, predictionCol="taste")
     return k_means.fit(in_fixed_order(directions, "user", count)).transform(directions).select("user", "taste")
 
 

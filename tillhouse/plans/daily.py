@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.dates import Dates
 from tillhouse.plans.audit import open_audit, record_run
 from tillhouse.plans.bronze import run_bronze
 from tillhouse.plans.export import EXPORTS, run_export
@@ -45,9 +46,9 @@ class Lake:
         layer = self.bronze if name in BRONZE else self.silver if name in SILVER else self.gold
         return open_table(spark, layer, name, self.table_format)
 
-    def exported(self, spark: SparkSession, name: str) -> DataFrame:
-        """All snapshots of a gold table in the warehouse."""
-        return self.warehouse.read(spark, EXPORTS[name], GOLD[name])
+    def exported(self, spark: SparkSession, name: str, dates: Dates | None = None) -> DataFrame:
+        """The warehouse's snapshots of a gold table, of all run dates or of some."""
+        return self.warehouse.read(spark, EXPORTS[name], GOLD[name], dates)
 
 
 def run_daily(

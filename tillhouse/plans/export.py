@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.dates import checked_date
 from tillhouse.operators.checksums import compare_contents
@@ -55,12 +54,11 @@ def reconcile_export(
     table_format: str = "parquet",
 ) -> DataFrame:
     """Per exported table, whether the warehouse holds exactly the rows that gold has for the date."""
-    of_date = F.col("ingest_date") == checked_date(ingest_date)
 
     def compare(source: str, target: str) -> DataFrame:
         gold = open_table(spark, gold_path, source, table_format)
         if ingest_date not in gold.finished_dates():
             raise LookupError(f"{gold.path} has no snapshot of {ingest_date} to compare with")
-        return compare_contents(gold.read(ingest_date), warehouse.read(spark, target, gold.schema).where(of_date))
+        return compare_contents(gold.read(ingest_date), warehouse.read(spark, target, gold.schema, ingest_date))
 
     return stack({target: compare(source, target) for source, target in exports.items()}, label="target_table")

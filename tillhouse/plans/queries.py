@@ -1,5 +1,6 @@
 """Ready-made runs of the layers over a shop's archive. Each works in a new lake and returns what it stored."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from tillhouse.plans import inference, silver
 from tillhouse.plans.audit import open_audit
 from tillhouse.plans.backfill import backfill_silver
 from tillhouse.plans.bronze import BAD_LINE, BronzeTable, open_bronze, run_bronze
-from tillhouse.plans.daily import run_daily
+from tillhouse.plans.daily import STAGES, Lake, run_daily
 from tillhouse.plans.enriched import ORDER_DETAILS, OrdersByBusinessDate, order_details
 from tillhouse.plans.export import EXPORTS, reconcile_export, run_export
 from tillhouse.plans.gold import MODELS, run_gold, write_snapshot
@@ -225,27 +226,29 @@ def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each CSV delivery from an empty lake to the warehouse, and return the sales of all its snapshots."""
     lake = scratch_lake(spark)
-    for date in Archive(spark, data_dir).unpack_into(lake):
-        run_daily(spark, lake, date)
-    return lake.exported(spark, "fact_sales")
+    return lake.exported(spark, "fact_sales", _run_landing(spark, data_dir, lake, STAGES))
 
 
 def daily_run_on_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each CSV delivery on top of a lake that holds the history, and return the customer dimension."""
-    shop, lake = Archive(spark, data_dir), scratch_lake(spark)
-    shop.import_into(lake, BRONZE | SILVER)
-    for date in shop.unpack_into(lake):
-        run_daily(spark, lake, date, stages=("bronze", "silver", "gold"))
-    return lake.table(spark, "dim_customers").read()
+    lake = Archive(spark, data_dir).stored(BRONZE | SILVER)
+    return lake.table(spark, "dim_customers").read(_run_landing(spark, data_dir, lake, ("bronze", "silver", "gold")))
 
 
 def run_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run bronze and silver for each CSV delivery and return the audit table."""
     lake = scratch_lake(spark)
-    for date in Archive(spark, data_dir).unpack_into(lake):
-        run_daily(spark, lake, date, stages=("bronze", "silver"))
-    runs = open_audit(spark, lake.audit).read().withColumnRenamed("source", "table_name")
-    return runs.select("ingest_date", "stage", "table_name", "rows_in", "rows_kept", "rows_rejected", "failed", "error")
+    runs = open_audit(spark, lake.audit).read(_run_landing(spark, data_dir, lake, ("bronze", "silver")))
+    return runs.selectExpr(
+        "ingest_date", "stage", "source AS table_name", "rows_in", "rows_kept", "rows_rejected", "failed", "error"
+    )
+
+
+def _run_landing(spark: SparkSession, data_dir: str, lake: Lake, stages: Collection[str]) -> list[str]:
+    dates = Archive(spark, data_dir).unpack_into(lake)
+    for date in dates:
+        run_daily(spark, lake, date, stages=stages)
+    return dates
 
 
 def _ingest_landing(spark: SparkSession, data_dir: str) -> tuple[list[BronzeTable], RunReport]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.dates import Dates, date_list
 from tillhouse.sources import files
 from tillhouse.sources.tables import REPLACE, open_table
 
@@ -18,8 +19,8 @@ class Warehouse(Protocol):
     def load(self, table: str, rows: DataFrame, date: str) -> int:
         """Add the snapshot, leaving those of other dates alone, and return its number of rows."""
 
-    def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        """All snapshots of a table, under the schema that they were loaded with."""
+    def read(self, spark: SparkSession, table: str, schema: StructType, dates: Dates | None = None) -> DataFrame:
+        """A table's snapshots of all dates or of some, under the schema that they were loaded with."""
 
 
 @dataclass(frozen=True)
@@ -35,9 +36,9 @@ class FolderWarehouse:
         target = open_table(rows.sparkSession, self.path, table, self.table_format, rows.schema)
         return target.write(rows, date, self.mode)[date]
 
-    def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        """All snapshots of a table."""
-        return open_table(spark, self.path, table, self.table_format, schema).read()
+    def read(self, spark: SparkSession, table: str, schema: StructType, dates: Dates | None = None) -> DataFrame:
+        """The table's partitions."""
+        return open_table(spark, self.path, table, self.table_format, schema).read(dates)
 
 
 @dataclass(frozen=True)
@@ -65,10 +66,11 @@ class ConnectorWarehouse:
             files.write_text(spark, receipt, str(count))
         return count
 
-    def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        """All snapshots of a table, cast back from whichever types the warehouse stores them in."""
+    def read(self, spark: SparkSession, table: str, schema: StructType, dates: Dates | None = None) -> DataFrame:
+        """The snapshots, cast back from whichever types the warehouse stores them in."""
         stored = spark.read.format(self.connector).options(**self._options_for(table)).load()
-        return stored.select(*(F.col(column.name).cast(column.dataType) for column in schema))
+        rows = stored.select(*(F.col(column.name).cast(column.dataType) for column in schema))
+        return rows if dates is None else rows.where(F.col("ingest_date").isin(date_list(dates)))
 
     def _options_for(self, table: str) -> dict[str, str]:
         return {name: value.replace("{table}", table) for name, value in self.options.items()}
