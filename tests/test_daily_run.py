@@ -10,6 +10,7 @@ from tillhouse import ConnectorWarehouse, RunFailed, open_table, register_gold,
 from tillhouse.plans import silver
 from tillhouse.plans.audit import open_audit
 from tillhouse.plans.bronze import open_bronze
+from tillhouse.plans.enriched import ORDER_DETAILS, OrdersByBusinessDate
 from tillhouse.plans.export import EXPORTS, reconcile_export
 from tillhouse.plans.gold import write_snapshot
 from tillhouse.plans.rules import Rule
@@ -55,6 +56,25 @@ def test_append_mode_multiplies_a_date_that_is_run_twice(spark, lake):
     assert expected.items() <= row_counts(spark, lake).items()
 
 
+def test_enrichment_catches_up_with_lines_and_customers_that_come_later(spark, lake):
+    deliver(lake.raw, MONDAY, orders=ONE_OF_EACH["orders"])
+    deliver(lake.raw, TUESDAY, customers=ONE_OF_EACH["customers"], order_items=ONE_OF_EACH["order_items"])
+    details = open_table(spark, lake.silver, "order_details", schema=ORDER_DETAILS)
+    for day, expected in ((MONDAY, (MONDAY, None, 0.0)), (TUESDAY, (MONDAY, "Ana", 5.0))):
+        run_daily(spark, lake, day, stages=["bronze", "silver", "enrich"])
+        assert rows_of(details.read(), "ingest_date", "customer_name", "order_total") == [expected]
+    assert rows_of(OrdersByBusinessDate(spark, f"{lake.silver}/orders_by_date").read(), "order_id") == [("o1",)]
+
+
+def test_a_past_snapshot_can_be_redone_without_what_came_since(spark, lake):
+    repriced = [("p1", "Lamp", "Home", price, 4, day) for price, day in ((2.5, MONDAY), (9.0, TUESDAY))]
+    for name in SILVER:
+        rows = frame(spark, name, repriced if name == "products_cleaned" else [])
+        lake.table(spark, name).write(rows, [MONDAY, TUESDAY])
+    run_daily(spark, lake, MONDAY, stages=["gold"], ignore_later=True)
+    assert rows_of(lake.table(spark, "dim_products").read(), "price", "ingest_date") == [(2.5, MONDAY)]
+
+
 def test_gold_fails_without_silver_and_keeps_its_last_snapshot(spark, lake):
     publish_products(spark, lake, MONDAY, "p1")
     open_table(spark, lake.silver, "inventory_cleaned").create()

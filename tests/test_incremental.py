@@ -3,11 +3,13 @@ from itertools import permutations
 
 import pytest
 
-from tests.builders import MONDAY, NOON, TUESDAY, WEDNESDAY, frame, stored_files
+from tests.builders import MONDAY, NOON, ONE_OF_EACH, TUESDAY, WEDNESDAY, deliver, frame, stored_files
 from tests.compare import assert_matches_sql, rows_of
 from tests.crashes import Crash, crash_when_publishing
+from tillhouse import run_bronze
 from tillhouse.incremental import queries, sql
 from tillhouse.incremental.history import ProductHistory, snapshot_changes
+from tillhouse.incremental.loads import INCREMENTAL_TABLES, merge_deliveries
 from tillhouse.incremental.sales import GrowingSales
 from tillhouse.incremental.stock import StockTotals
 from tillhouse.incremental.upserts import CurrentOrders
@@ -85,3 +87,10 @@ def test_sales_survive_a_crash_after_their_inputs_were_stored(spark, tmp_path):
     sales.apply(*batch(MONDAY))
     assert rows_of(sales.read(), "ingest_date") == [(MONDAY,), (TUESDAY,), (TUESDAY,), (TUESDAY,)]
     assert earlier.items() < stored_files(sales.table.path).items()
+
+
+def test_every_table_can_be_fed_from_a_lake_also_over_a_day_without_a_delivery(spark, lake, tmp_path):
+    deliver(lake.raw, MONDAY, **ONE_OF_EACH)
+    run_bronze(spark, lake.raw, lake.bronze, MONDAY)
+    for name in INCREMENTAL_TABLES:
+        assert merge_deliveries(spark, lake, name, str(tmp_path / name), [MONDAY, TUESDAY]).count() == 1

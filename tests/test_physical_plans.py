@@ -4,12 +4,13 @@ import re
 
 import pytest
 
-from tests.builders import MONDAY, frame
+from tests.builders import MONDAY, frame, settings
 from tillhouse import open_table
 from tillhouse.analytics import queries as analytics
+from tillhouse.plans.gold import write_snapshot
 from tillhouse.plans.shop import Archive
 from tillhouse.quality import queries as quality
-from tillhouse.schemas import RAW
+from tillhouse.schemas import GOLD, RAW
 from tillhouse.sources import raw
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -55,6 +56,24 @@ def test_a_line_is_split_once_however_it_is_filtered(spark, lake, shop_dir, expl
     assert shuffles(plan) == 0
 
 
+def test_spark_splits_both_skewed_joins_of_the_star_query(spark, lake, explain):
+    hot_or_own = "CAST(if(id % 3 = 0, 0, id % 2000) AS STRING)"
+    values = {"order_id": "md5(CAST(id AS STRING))", "customer_id": hot_or_own, "product_id": hot_or_own}
+    for name, size in (("fact_sales", 60_000), ("dim_customers", 2000), ("dim_products", 2000)):
+        ids = [f"{value} AS {column}" for column, value in values.items() if column in GOLD[name].names]
+        write_snapshot(lake.table(spark, name), spark.range(size).selectExpr(*ids).distinct(), MONDAY)
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with settings(spark, scaled_down):
+        revenue = analytics.star_revenue_by_category_month(spark, lake)
+        revenue.collect()
+        assert len(re.findall(r"^\(\d+\) \w+Join\(skew=true\)", explain(revenue), re.MULTILINE)) == 2
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -9,7 +9,7 @@ from tests.compare import rows_of
 from tillhouse import open_table
 from tillhouse.schemas import INT, TEXT, columns
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import APPEND, OVERWRITE, SchemaConflict
+from tillhouse.sources.tables import APPEND, OVERWRITE, DeltaLakeTable, SchemaConflict
 from tillhouse.sources.versions import Increments, Snapshots
 
 SCHEMA = columns(n=INT, ingest_date=TEXT)
@@ -65,6 +65,16 @@ def test_only_a_real_date_can_name_a_folder(spark, tmp_path, text):
         open_table(spark, str(tmp_path), "numbers", schema=SCHEMA).write(frame(spark, SCHEMA, []), text)
 
 
+def test_a_delta_table_takes_its_dates_from_its_rows_and_writes_and_not_from_its_folders(spark, tmp_path):
+    # Parquet stands in for the connector, so this covers the bookkeeping and not the commits.
+    table = DeltaLakeTable(spark, str(tmp_path / "numbers"), SCHEMA, "parquet")
+    with settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
+        table.write(frame(spark, SCHEMA, [(1, TUESDAY)]), TUESDAY, OVERWRITE)
+        Path(table.path, f"ingest_date={MONDAY}").mkdir()
+        table.write_nothing(WEDNESDAY, APPEND)
+        assert table.finished_dates() == [TUESDAY, WEDNESDAY]
+
+
 def test_readers_never_see_an_unfinished_version(spark, tmp_path):
     snapshots = Snapshots(spark, str(tmp_path), SCHEMA)
     assert rows_of(snapshots.read()) == []

@@ -8,9 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.dates import checked_date
+from tillhouse.incremental.loads import INCREMENTAL_TABLES, merge_deliveries
 from tillhouse.plans import inference
 from tillhouse.plans.backfill import backfill_silver
-from tillhouse.plans.daily import LAYERS, STAGES, Lake, run_daily
+from tillhouse.plans.daily import DEFAULT_STAGES, LAYERS, STAGES, Lake, run_daily
 from tillhouse.plans.export import reconcile_export
 from tillhouse.plans.gold import register_gold
 from tillhouse.plans.silver import standard_cleanings
@@ -60,6 +61,7 @@ def _run(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> int:
         cleanings=standard_cleanings(args.as_of),
         keep_rejects=args.keep_rejects,
         max_rejected=dict(args.max_rejected),
+        ignore_later=args.ignore_later,
         mode=args.mode,
     )
     return EXIT_INCOMPLETE if report.problems else 0
@@ -75,6 +77,11 @@ def _ingest_new(spark: SparkSession, lake: Lake, _args: argparse.Namespace) -> N
     ingest_new_files(spark, lake.raw, lake.bronze, table_format=lake.table_format)
 
 
+def _merge(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
+    """Merge some dates of bronze into a table under LAKE/incremental, instead of rebuilding it."""
+    merge_deliveries(spark, lake, args.table, f"{args.lake}/incremental/{args.table}", args.dates)
+
+
 def _infer(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> int:
     """Show the column types of one date's CSV files, and fail if any differs from the declared one."""
     if args.append:
@@ -165,10 +172,11 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     run = command("run", _run, "ingest_date")
-    run.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
+    run.add_argument("--stages", nargs="+", choices=STAGES, default=DEFAULT_STAGES, help="default: all but enrich")
     run.add_argument("--mode", choices=(REPLACE, APPEND), default=REPLACE, help="append doubles a date run twice")
     run.add_argument("--as-of", type=datetime.fromisoformat, help="cut-off for movements; default: end of the date")
     run.add_argument("--keep-rejects", action="store_true", help="store the rows that cleaning drops")
+    run.add_argument("--ignore-later", action="store_true", help="build gold without the deliveries of later dates")
     run.add_argument(
         "--max-rejected",
         type=_share,
@@ -183,6 +191,10 @@ def _parser() -> argparse.ArgumentParser:
     command("reconcile", _reconcile, "ingest_date")
     command("register", _register).add_argument("database")
 
+    merge = command("merge", _merge)
+    merge.add_argument("table", choices=INCREMENTAL_TABLES)
+    merge.add_argument("dates", nargs="+", type=checked_date, help="yyyy-MM-dd")
+
     infer = command("infer", _infer, "ingest_date")
     infer.add_argument("--append", action="store_true", help="add the files that fit to bronze, by column name")
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.dates import Dates
 from tillhouse.plans.audit import open_audit, record_run
 from tillhouse.plans.bronze import run_bronze
+from tillhouse.plans.enriched import run_enrichment
 from tillhouse.plans.export import EXPORTS, run_export
 from tillhouse.plans.gold import run_gold
 from tillhouse.plans.silver import CLEANINGS, Cleaning, run_silver
@@ -19,7 +20,8 @@ from tillhouse.sources.tables import REPLACE, Table, open_table
 from tillhouse.sources.warehouse import FolderWarehouse, Warehouse
 
 LAYERS = ("raw", "bronze", "silver", "gold", "audit")
-STAGES = ("bronze", "silver", "gold", "export")
+STAGES = ("bronze", "silver", "enrich", "gold", "export")
+DEFAULT_STAGES = ("bronze", "silver", "gold", "export")
 
 
 @dataclass(frozen=True)
@@ -56,10 +58,11 @@ def run_daily(
     lake: Lake,
     ingest_date: str,
     *,
-    stages: Collection[str] = STAGES,
+    stages: Collection[str] = DEFAULT_STAGES,
     cleanings: Sequence[Cleaning] = CLEANINGS,
     keep_rejects: bool = False,
     max_rejected: Mapping[str, float] | None = None,
+    ignore_later: bool = False,
     mode: str = REPLACE,
 ) -> RunReport:
     """Take one date's delivery through the stages and add the outcomes to the audit table.
@@ -70,6 +73,8 @@ def run_daily(
 
     `max_rejected` gives bronze and silver tables the share of rows that they may reject. One that rejects more
     is stored, to be looked into, but stops the run like a broken one, so gold keeps its last snapshot.
+
+    Gold is built from all of silver. To redo a past date's snapshot without what came since, set `ignore_later`.
     """
     max_rejected = max_rejected or {}
     for table, share in max_rejected.items():
@@ -84,7 +89,10 @@ def run_daily(
         "silver": lambda: run_silver(
             spark, lake.bronze, lake.silver, ingest_date, cleanings=cleanings, keep_rejects=keep_rejects, **by_date
         ),
-        "gold": lambda: run_gold(spark, lake.silver, lake.gold, ingest_date, **stored_as),
+        "enrich": lambda: run_enrichment(spark, lake.silver, ingest_date, **stored_as),
+        "gold": lambda: run_gold(
+            spark, lake.silver, lake.gold, ingest_date, delivered_by=ingest_date if ignore_later else None, **stored_as
+        ),
         "export": lambda: run_export(spark, lake.gold, lake.warehouse, ingest_date, **stored_as),
     }
     report = RunReport()

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillhouse.dates import checked_date
 from tillhouse.functions.money import from_cents, line_cents
 from tillhouse.operators.joins import skew_join
+from tillhouse.plans.gold import dim_customers
+from tillhouse.plans.stage import Counts, RunReport, Step, run_stage
 from tillhouse.schemas import BIGINT, DATE, DOUBLE, SILVER, TEXT, columns
 from tillhouse.sources import files
+from tillhouse.sources.tables import grouped_by_date, open_table
 
 ORDER_DETAILS = columns(
     order_id=TEXT,
@@ -74,3 +78,32 @@ class OrdersByBusinessDate:
         days, deliveries = orders.agg(F.collect_set("order_date"), F.collect_set("ingest_date")).first()
         same_day = F.col("order_date").isin(days) | F.col("order_date").isNull()
         return self.read().where(same_day & F.col("ingest_date").isin(deliveries))
+
+
+def run_enrichment(
+    spark: SparkSession, silver_path: str, ingest_date: str, *, table_format: str = "parquet"
+) -> RunReport:
+    """Add a date's cleaned orders to `orders_by_date`, and work out `order_details` anew.
+
+    The details of all dates are redone, since an order's lines and its customer may come in any later delivery.
+    """
+    orders, items, customers = (
+        open_table(spark, silver_path, name, table_format)
+        for name in ("orders_cleaned", "order_items_cleaned", "customers_cleaned")
+    )
+
+    def store_details() -> dict[str, Counts]:
+        details = order_details(orders.read(), items.read(), dim_customers(customers.read()))
+        target = open_table(spark, silver_path, "order_details", table_format, ORDER_DETAILS)
+        count = sum(target.write(grouped_by_date(details), orders.dates()).values())
+        return {ingest_date: Counts(count, count)}
+
+    def store_by_business_date() -> dict[str, Counts]:
+        OrdersByBusinessDate(spark, f"{silver_path}/orders_by_date").load(orders.read(ingest_date))
+        return {date: Counts(count, count) for date, count in orders.row_counts(ingest_date).items()}
+
+    steps = [
+        Step("orders_cleaned", "order_details", store_details),
+        Step("orders_cleaned", "orders_by_date", store_by_business_date),
+    ]
+    return run_stage(spark, "enrich", [checked_date(ingest_date)], steps)

@@ -13,7 +13,7 @@ from tillhouse.plans import inference, silver
 from tillhouse.plans.audit import open_audit
 from tillhouse.plans.backfill import backfill_silver
 from tillhouse.plans.bronze import BAD_LINE, BronzeTable, open_bronze, run_bronze
-from tillhouse.plans.daily import STAGES, Lake, run_daily
+from tillhouse.plans.daily import DEFAULT_STAGES, Lake, run_daily
 from tillhouse.plans.enriched import ORDER_DETAILS, OrdersByBusinessDate, order_details
 from tillhouse.plans.export import EXPORTS, reconcile_export, run_export
 from tillhouse.plans.gold import MODELS, run_gold, write_snapshot
@@ -226,7 +226,7 @@ def warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each CSV delivery from an empty lake to the warehouse, and return the sales of all its snapshots."""
     lake = scratch_lake(spark)
-    return lake.exported(spark, "fact_sales", _run_landing(spark, data_dir, lake, STAGES))
+    return lake.exported(spark, "fact_sales", _run_landing(spark, data_dir, lake, DEFAULT_STAGES))
 
 
 def daily_run_on_history(spark: SparkSession, data_dir: str) -> DataFrame:

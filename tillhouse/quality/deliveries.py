@@ -49,12 +49,12 @@ def rule_anomalies(counts: DataFrame, max_deviations: float = 4.0) -> DataFrame:
 
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     """The ids with more than one row. A version_count of 1 means that the rows are harmless copies."""
-    content = F.struct(*(name for name in rows.columns if name not in ORIGIN.names))
-    per_id = rows.groupBy(F.col(key).alias("record_id")).agg(
-        F.count("*").alias("row_count"),
-        # A set of dates is no larger than the calendar; a second distinct count would triple the shuffle.
-        F.size(F.collect_set("ingest_date")).cast("bigint").alias("delivery_count"),
-        F.count_distinct(content).alias("version_count"),
+    version, delivery = [name for name in rows.columns if name not in ORIGIN.names], [key, "ingest_date"]
+    sightings = rows.groupingSets([version, delivery], *version, "ingest_date").count()
+    per_id = sightings.groupBy(F.col(key).alias("record_id")).agg(
+        F.sum(F.when(F.isnotnull("ingest_date"), F.col("count"))).alias("row_count"),
+        F.count("ingest_date").alias("delivery_count"),
+        F.count_if(F.isnull("ingest_date")).alias("version_count"),
         F.min(date_of("ingest_date")).cast("string").alias("first_ingest_date"),
         F.max(date_of("ingest_date")).cast("string").alias("last_ingest_date"),
     )

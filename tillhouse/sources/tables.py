@@ -100,7 +100,7 @@ class Table:
             self._empty([date for date, count in counted.get.items() if count == 0])
         else:
             self._writer(rows).mode(mode).save(self.path)
-        self._mark_finished(dates)
+        self._mark_finished(dates, mode)
         return counted.get
 
     def write_nothing(self, dates: Dates, mode: str = REPLACE) -> dict[str, int]:
@@ -108,7 +108,7 @@ class Table:
         dates = date_list(dates)
         if mode == REPLACE:
             self._empty(dates)
-        self._mark_finished(dates)
+        self._mark_finished(dates, mode)
         return dict.fromkeys(dates, 0)
 
     def create_from(self, rows: DataFrame) -> None:
@@ -125,7 +125,7 @@ class Table:
                 nothing = small_frame(self.spark, self.stored_schema()).drop("ingest_date")
                 nothing.write.format(self.format).mode("overwrite").save(folder)
 
-    def _mark_finished(self, dates: list[str]) -> None:
+    def _mark_finished(self, dates: list[str], mode: str) -> None:
         for date in dates:
             files.write_text(self.spark, f"{self._folder(date)}/{files.FINISHED}")
 
@@ -150,21 +150,35 @@ class Table:
 
 
 class DeltaLakeTable(Table):
-    """The same table kept by the Delta Lake connector, which must be on the classpath."""
+    """The same table kept by the Delta Lake connector, which must be on the classpath.
+
+    Its folders outlive the rows that were overwritten, so they do not tell which dates it has.
+    """
+
+    def dates(self) -> list[str]:
+        """The dates that have rows, and those written without any since the last overwrite."""
+        return sorted({*delivery_dates(self.read()), *self._written_dates()}) if self.exists() else []
+
+    def finished_dates(self) -> list[str]:
+        """All of its dates, as a write is committed whole or not at all."""
+        return self.dates()
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """All rows, or those of some dates."""
-        rows = self.spark.read.format("delta").load(self.path).to(self.schema)
+        rows = self._load().to(self.schema)
         return rows if dates is None else rows.where(F.col("ingest_date").isin(date_list(dates)))
 
     def stored_schema(self) -> StructType:
         """The schema in the table's log, or the declared one if the table is new."""
-        return self.spark.read.format("delta").load(self.path).schema if self.exists() else self.schema
+        return self._load().schema if self.exists() else self.schema
 
     def write_nothing(self, dates: Dates, mode: str = REPLACE) -> dict[str, int]:
         """Replace or append no rows. That takes a commit, as it is the log that makes the table exist."""
         return self.write(small_frame(self.spark, self.schema), dates, mode)
 
+    def _load(self) -> DataFrame:
+        return self.spark.read.format(self.format).load(self.path)
+
     def _replace(self, rows: DataFrame, dates: list[str]) -> None:
         listed = ", ".join(f"'{date}'" for date in dates)
         self._writer(rows).mode("overwrite").option("replaceWhere", f"ingest_date IN ({listed})").save(self.path)
@@ -172,6 +186,14 @@ class DeltaLakeTable(Table):
     def _empty(self, dates: list[str]) -> None:
         """replaceWhere has already taken out the rows of a date that got no new ones."""
 
+    def _mark_finished(self, dates: list[str], mode: str) -> None:
+        earlier = [] if mode == OVERWRITE else self._written_dates()
+        files.write_text(self.spark, f"{self.path}/{files.FINISHED}", " ".join(sorted({*earlier, *dates})))
+
+    def _written_dates(self) -> list[str]:
+        marker = f"{self.path}/{files.FINISHED}"
+        return files.first_line(self.spark, marker).split() if files.exists(self.spark, marker) else []
+
 
 def open_table(
     spark: SparkSession, layer_path: str, name: str, table_format: str = "parquet", schema: StructType | None = None
