@@ -54,4 +54,7 @@ def settings(spark: SparkSession, changes: dict[str, str]):
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -85,6 +85,26 @@ def test_line_numbers_follow_the_file_across_splits_and_parts(spark, lake, lines
     assert outcome.rows_rejected == 0
 
 
+def test_only_the_first_line_and_lines_of_spaces_are_skipped(spark, lake):
+    contents = {MONDAY: ["", "p1,n,c,1,1", "", "  ", "\t", "\0"], TUESDAY: ["p2,n,c,1,1", "p3,n,c,1,1", PRODUCT_HEADER]}
+    for day, lines in contents.items():
+        write_lines(Path(lake.raw, day, "products.csv"), lines)
+    with settings(spark, {"spark.sql.files.openCostInBytes": "0", "spark.sql.files.minPartitionNum": "1"}):
+        run_bronze(spark, lake.raw, lake.bronze, contents, tables=["products"])
+    bronze = open_bronze(spark, lake.bronze, "products")
+    assert rows_of(bronze.rows.read(), "product_id") == [("p1",), ("p3",)]
+    assert rows_of(bronze.quarantine.read(), "line_text") == [("\0",), ("\t",), (PRODUCT_HEADER,)]
+
+
+@pytest.mark.parametrize("content, faults", [(b"", 0), (PRODUCT_HEADER.encode(), 0), (b"header\n\xff\xfe", 1)])
+def test_a_file_without_a_good_line_is_delivered_and_empty(spark, lake, content, faults):
+    Path(lake.raw, MONDAY).mkdir(parents=True)
+    Path(lake.raw, MONDAY, "products.csv").write_bytes(content)
+    (outcome,) = run_bronze(spark, lake.raw, lake.bronze, MONDAY, tables=["products"]).outcomes
+    assert (outcome.status, outcome.rows_kept, outcome.rows_rejected) == ("loaded", 0, faults)
+    assert len(open_bronze(spark, lake.bronze, "products").quarantine.read().toArrow().to_pylist()) == faults
+
+
 def test_parts_without_an_order_are_refused(spark, lake):
     for name in ("a.csv", "b.csv"):
         write_lines(Path(lake.raw, MONDAY, "products.csv", name), [PRODUCT_HEADER, "p,n,c,1,1"])

@@ -11,7 +11,6 @@ from tillhouse.dates import Dates, date_list
 from tillhouse.plans.stage import Counts, RunReport, Step, run_stage
 from tillhouse.schemas import ORIGIN, RAW, TEXT, columns
 from tillhouse.sources import files, raw
-from tillhouse.sources.scratch import cached
 from tillhouse.sources.tables import REPLACE, SchemaConflict, Table, conflicting_columns, open_table
 
 BAD_LINE = columns(*columns(line_text=TEXT, reason=TEXT), *ORIGIN)
@@ -26,15 +25,16 @@ class BronzeTable:
     quarantine: Table
 
     def store(self, parsed: DataFrame, dates: Dates, mode: str = REPLACE) -> dict[str, Counts]:
-        """Send each line to the table or to the quarantine, reading and parsing the files only once."""
-        with cached(parsed):
-            seen = Observation()
-            good = parsed.observe(seen, F.count("reason").alias("faults")).where("reason IS NULL")
-            kept = self.rows.write(good.drop("line_text", "reason"), dates, mode)
-            if seen.get["faults"]:
-                refused = self.quarantine.write(parsed.where("reason IS NOT NULL").select(*BAD_LINE.names), dates, mode)
-            else:
-                refused = self.quarantine.write_nothing(dates, mode)
+        """Send each parsed line to the table or to the quarantine. They are used twice, so they should be cached."""
+        if not (dates := date_list(dates)):
+            return {}
+        seen = Observation()
+        good = parsed.observe(seen, F.count("reason").alias("faults")).where("reason IS NULL")
+        kept = self.rows.write(good.drop("line_text", "reason"), dates, mode)
+        if seen.get["faults"]:
+            refused = self.quarantine.write(parsed.where("reason IS NOT NULL").to(BAD_LINE), dates, mode)
+        else:
+            refused = self.quarantine.write_nothing(dates, mode)
         return {date: Counts(kept[date] + refused[date], kept[date]) for date in kept}
 
     def ingest(self, raw_path: str, dates: Dates, raw_format: str = "csv", mode: str = REPLACE) -> dict[str, Counts]:
@@ -47,7 +47,8 @@ class BronzeTable:
         for path in paths.values():
             raw.check_parts(spark, path)
         if raw_format == "csv":
-            return self.store(raw.parse_lines(raw.read_lines(spark, list(paths.values())), schema), paths, mode)
+            with raw.parsed_records(raw.read_lines(spark, list(paths.values())), schema) as records:
+                return self.store(records, paths, mode)
         delivered = spark.read.parquet(*paths.values(), mergeSchema=True).schema
         if conflicts := conflicting_columns(delivered, schema):
             raise SchemaConflict(self.rows.path, conflicts)

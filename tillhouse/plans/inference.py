@@ -21,6 +21,7 @@ from tillhouse.schemas import BIGINT, INT, ORIGIN, RAW, TEXT, columns
 from tillhouse.session import concurrently
 from tillhouse.sources import files, raw
 from tillhouse.sources.frames import small_frame
+from tillhouse.sources.scratch import cached
 from tillhouse.sources.tables import APPEND, conflicting_columns
 
 _FILE = columns(ingest_date=TEXT, table_name=TEXT)
@@ -123,8 +124,8 @@ def _offer(target: BronzeTable, file: CsvFile, schema: StructType) -> Verdict:
     conflicts = conflicting_columns(schema, data_columns)
     added = 0
     if schema.names and not conflicts:
-        lines = _data_lines(target.rows.spark, [file])
-        added = target.store(raw.parse_lines(lines, schema), file.ingest_date, APPEND)[file.ingest_date].rows_kept
+        with cached(raw.parse_lines(_data_lines(target.rows.spark, [file]), schema)) as records:
+            added = target.store(records, file.ingest_date, APPEND)[file.ingest_date].rows_kept
     return Verdict(file.ingest_date, file.table, not conflicts, ",".join(conflicts), added, target.rows.read().count())
 
 
@@ -137,10 +138,11 @@ def _inferred_schemas(spark: SparkSession, delivered: Sequence[CsvFile]) -> dict
 
 
 def _data_lines(spark: SparkSession, delivered: Sequence[CsvFile]) -> DataFrame:
-    """The files' lines with their table's name, less those that repeat their file's header."""
+    """The files' lines with their table's name, less blank ones and those equal to their file's header."""
     one_per_file = [(file.ingest_date, file.table, file.header) for file in delivered]
     headers = small_frame(spark, columns(*_FILE, line_text=TEXT), one_per_file)
-    return raw.read_lines(spark, [file.path for file in delivered]).join(F.broadcast(headers), headers.columns, "anti")
+    lines = raw.without_blanks(raw.read_lines(spark, [file.path for file in delivered]))
+    return lines.join(F.broadcast(headers), headers.columns, "anti")
 
 
 def _drifted() -> Column:

@@ -66,11 +66,11 @@ def dq_fact_fanout(spark: SparkSession, source: Source) -> DataFrame:
 def dq_missing_dimensions(spark: SparkSession, source: Source) -> DataFrame:
     """Customers and products in the fact without a dimension row, and the revenue that hangs on them."""
     shop = open_shop(spark, source)
-    references = {
-        "customer": sales.Reference("customer_id", shop["dim_customers"], shop["customers"]),
-        "product": sales.Reference("product_id", shop["dim_products"], shop["products"]),
+    foreign_keys = {
+        "customer": sales.ForeignKey("customer_id", shop["dim_customers"], shop["customers"]),
+        "product": sales.ForeignKey("product_id", shop["dim_products"], shop["products"]),
     }
-    return sales.missing_dimensions(shop["fact_sales"], references)
+    return sales.missing_dimensions(shop["fact_sales"], foreign_keys)
 
 
 def dq_revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:

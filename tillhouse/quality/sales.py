@@ -45,7 +45,7 @@ def fact_fanout(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-class Reference(NamedTuple):
+class ForeignKey(NamedTuple):
     """A column of the fact, the dimension that it refers to, and the bronze rows that the dimension is made of."""
 
     key: str
@@ -53,19 +53,19 @@ class Reference(NamedTuple):
     delivered: DataFrame
 
 
-def missing_dimensions(sales: DataFrame, references: Mapping[str, Reference]) -> DataFrame:
+def missing_dimensions(sales: DataFrame, foreign_keys: Mapping[str, ForeignKey]) -> DataFrame:
     """The ids in the fact that a dimension lacks: null, rejected by cleaning or never delivered. One pass finds all."""
     member = ["dimension", "missing_id"]
-    ids = [F.col(reference.key).alias(name) for name, reference in references.items()]
+    ids = [F.col(each.key).alias(name) for name, each in foreign_keys.items()]
     totals = (
         sales.select(line_cents().alias("cents"), *ids)
-        .unpivot("cents", list(references), *member)
+        .unpivot("cents", list(foreign_keys), *member)
         .groupBy(*member)
         .agg(F.count("*").alias("fact_rows"), from_cents(F.sum("cents")).alias("revenue"))
     )
     sightings = union_all(
         rows.select(F.lit(name).alias("dimension"), F.col(key).alias("missing_id"), F.lit(kept).alias("kept"))
-        for name, (key, dimension, delivered) in references.items()
+        for name, (key, dimension, delivered) in foreign_keys.items()
         for rows, kept in ((dimension, True), (delivered, False))
     )
     known = sightings.groupBy(*member).agg(F.bool_or("kept").alias("kept"))

@@ -36,20 +36,21 @@ def unpack_lines(lines: DataFrame, raw_path: str, lines_per_part: int = LINES_PE
     """
     spark = lines.sparkSession
     file, part = ["ingest_date", "table_name"], ["ingest_date", "table_name", "part"]
-    lines = lines.withColumn("part", F.expr(f"line_no div {lines_per_part}"))
-    parts_in_order = Window.partitionBy(*file).orderBy("part")
-    repeated_headers = (
-        lines.groupBy(*part)
-        .agg(F.min_by("line_text", "line_no").alias("line_text"))
-        .withColumns({"line_text": F.first("line_text").over(parts_in_order), "place": F.rank().over(parts_in_order)})
-        .where("place > 1")
-        .drop("place")
+    in_parts = lines.withColumn("part", F.expr(f"line_no div {lines_per_part}"))
+    later_parts = (
+        in_parts.groupBy(*part)
+        .agg(F.min("line_no").alias("start"))
+        .withColumn("line_no", F.min("start").over(Window.partitionBy(*file)))
+        .where("start > line_no")
+        .drop("start")
     )
+    # The broadcast has one row per part to be written.
+    repeated_headers = lines.join(F.broadcast(later_parts), [*file, "line_no"])
     unsorted = f"{raw_path}/_unpacking/{uuid4().hex}"
     (
-        lines.unionByName(repeated_headers, allowMissingColumns=True)
+        in_parts.unionByName(repeated_headers)
         .repartition(*part)
-        .sortWithinPartitions(*part, F.asc_nulls_first("line_no"))
+        .sortWithinPartitions(*part, "line_no")
         .select(*part, "line_text")
         .write.partitionBy(*part)
         .options(maxRecordsPerFile=0, compression="none")

@@ -6,16 +6,19 @@ position of the split being read, so it has gaps, but it needs no shuffle and no
 """
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tillhouse.dates import is_ingest_date
+from tillhouse.dates import checked_date, is_ingest_date
 from tillhouse.functions.csv_text import MISFIT, field_at, field_type, split_fields
 from tillhouse.sources import files
+from tillhouse.sources.scratch import cached
 
 RAW_FORMATS = ("csv", "parquet")
 ANY_DATE = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
@@ -31,8 +34,6 @@ _IS_PART = f"contains({_FOLDER}, '.')"
 _POSITION_BITS = 43
 # The low bits of monotonically_increasing_id count the rows that a task has read.
 _ROW_IN_TASK = (1 << 33) - 1
-# No line contains a line end, so with these as separator and quote the CSV reader yields whole lines.
-_WHOLE_LINES = {"header": "true", "sep": "\n", "quote": "\r"}
 
 
 def delivery_path(raw_path: str, date: str, table: str, raw_format: str = "csv") -> str:
@@ -54,14 +55,13 @@ def check_parts(spark: SparkSession, path: str) -> None:
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The numbered lines of CSV deliveries."""
+    """The numbered lines of CSV deliveries, headers and blank lines included."""
     return number_lines(scan_lines(spark.read, list(paths)))
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    """The text of CSV files, without headers and blank lines, with the metadata that `number_lines` needs."""
-    lines = reader.format("csv").schema("line_text string").options(**_WHOLE_LINES).load(paths)
-    return lines.select("line_text", "_metadata")
+    """Every line of the files, with the metadata that `number_lines` needs."""
+    return reader.format("text").load(paths).selectExpr("value AS line_text", "_metadata")
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
@@ -77,19 +77,38 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Fields map to columns by position. Every field is checked whichever columns are read later, unlike the
     CSV reader's own corrupt-record column, which only sees the columns that a query happens to use.
     """
-    values, faults = [], [f"WHEN {MISFIT} IS NOT NULL THEN 'the line does not have {len(schema)} fields'"]
+    values = []
+    faults = [f"WHEN {MISFIT} IS NOT NULL OR trim(line_text) = '' THEN 'the line does not have {len(schema)} fields'"]
     for position, column in enumerate(schema):
         name, kind, text = column.name, field_type(column.dataType), field_at(position)
         values.append(f"{kind.parse(text)} AS {name}")
         faults.append(f"WHEN {text} IS NOT NULL AND {name} IS NULL THEN '{name} is not a valid {kind.name}'")
+    faulty_text = "nvl2(reason, make_valid_utf8(line_text), NULL) AS line_text"
     return (
         lines.select("*", split_fields(F.col("line_text"), len(schema)))
         .selectExpr("*", *values)
         .selectExpr("*", f"CASE {' '.join(faults)} END AS reason")
-        .selectExpr(*schema.names, "nvl2(reason, line_text, NULL) AS line_text", "line_no", "ingest_date", "reason")
+        .selectExpr(*schema.names, faulty_text, "line_no", "ingest_date", "reason")
     )
 
 
+def without_blanks(lines: DataFrame) -> DataFrame:
+    """The lines, parsed or not, less those that are empty or all spaces."""
+    return lines.where("trim(line_text) IS DISTINCT FROM ''")
+
+
+@contextmanager
+def parsed_records(lines: DataFrame, schema: StructType) -> Iterator[DataFrame]:
+    """The parsed lines of whole files, less headers and blanks. However often a block uses them, they are read once."""
+    with cached(parse_lines(lines, schema)) as parsed:
+        per_file = parsed.groupBy("ingest_date", F.shiftright("line_no", _POSITION_BITS))
+        headers = defaultdict(list)
+        for date, _, first_line in per_file.min("line_no").collect():
+            headers[checked_date(date)].append(str(first_line))
+        is_header = [f"ingest_date = '{date}' AND line_no IN ({', '.join(found)})" for date, found in headers.items()]
+        yield without_blanks(parsed).where(f"NOT ({' OR '.join(is_header) or 'false'})")
+
+
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """The rows of Parquet deliveries under a declared schema, with line_no and ingest_date."""
     return spark.read.schema(schema).parquet(*paths).selectExpr("*", *_origin("_metadata.row_index"))

@@ -30,11 +30,10 @@ def ingest_new_files(
     def follow(name: str) -> None:
         def load(batch: DataFrame, _number: int) -> None:
             target = open_bronze(batch.sparkSession, bronze_path, name, table_format)
-            lines = raw.number_lines(batch)
-            arrived, stored = set(delivery_dates(lines)), set(target.rows.dates())
-            fresh = sorted(arrived - stored)
-            if fresh:
-                target.store(raw.parse_lines(lines.where(F.col("ingest_date").isin(fresh)), RAW[name]), fresh)
+            with raw.parsed_records(raw.number_lines(batch), RAW[name]) as records:
+                arrived, stored = set(delivery_dates(records)), set(target.rows.dates())
+                fresh = sorted(arrived - stored)
+                target.store(records.where(F.col("ingest_date").isin(fresh)), fresh)
             target.ingest(raw_path, arrived & stored)
 
         stream = raw.scan_lines(file_stream(spark), raw.delivery_path(raw_path, raw.ANY_DATE, name))
