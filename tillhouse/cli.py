@@ -43,7 +43,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    spark = spark or build_session(f"tillhouse {args.command}", _DELTA_SETTINGS if args.table_format == "delta" else {})
+    settings = (_DELTA_SETTINGS if args.table_format == "delta" else {}) | dict(args.conf)
+    spark = spark or build_session(f"tillhouse {args.command}", settings)
     try:
         return args.handler(spark, _lake(args), args) or 0
     except RunFailed as failure:
@@ -157,6 +158,7 @@ def _lake_options() -> argparse.ArgumentParser:
     lake.add_argument("--table-format", choices=("parquet", "orc", "delta"), default="parquet")
     lake.add_argument("--connector", help="reach the warehouse through this Spark connector instead of as folders")
     lake.add_argument("--connector-option", type=_option, action="append", default=[], metavar="NAME=VALUE")
+    lake.add_argument("--conf", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     return lake
 
 

@@ -27,16 +27,17 @@ TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Fixed when the session starts. A run is many short jobs, so the cost of planning each one counts.
+# Fixed when the session starts. A run is many short, unattended jobs, so the cost of planning each one counts.
 STARTUP = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with `settings`, tuned wherever neither they nor the cluster decide."""
+    """A session with `settings` on top of `STARTUP`, and with `TUNING` where neither they nor the cluster decide."""
     spark = SparkSession.builder.appName(name).config(map={**STARTUP, **(settings or {})}).getOrCreate()
     decided = spark.conf.getAll
     for key, value in TUNING.items():
