@@ -7,6 +7,7 @@ import pytest
 from tests.builders import MONDAY, frame, settings
 from tillhouse import open_table
 from tillhouse.analytics import queries as analytics
+from tillhouse.operators.joins import skew_join
 from tillhouse.plans.gold import write_snapshot
 from tillhouse.plans.shop import Archive
 from tillhouse.quality import queries as quality
@@ -56,6 +57,15 @@ def test_a_line_is_split_once_however_it_is_filtered(spark, lake, shop_dir, expl
     assert shuffles(plan) == 0
 
 
+@pytest.mark.parametrize("size, join", [(100, "BroadcastHash"), (900, "ShuffledHash"), (5000, "SortMerge")])
+def test_a_side_is_held_in_memory_only_as_far_as_its_size_allows(spark, explain, size, join):
+    many = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        joined = skew_join(many, spark.range(size), ["id"])
+        assert f"{join}Join" in explain(joined)
+        assert joined.count() == 10_000 + sum(number % 3 != 0 for number in range(size))
+
+
 def test_spark_splits_both_skewed_joins_of_the_star_query(spark, lake, explain):
     hot_or_own = "CAST(if(id % 3 = 0, 0, id % 2000) AS STRING)"
     values = {"order_id": "md5(CAST(id AS STRING))", "customer_id": hot_or_own, "product_id": hot_or_own}

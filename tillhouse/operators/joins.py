@@ -39,14 +39,20 @@ def skew_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated rows of a hot key")
     like = many if like is None else like
-    hot = [] if _within_broadcast_limit(few) or _within_broadcast_limit(like) else _hot_key_hashes(like, keys)
-    if not hot:
+    settings = many.sparkSession._jsparkSession.sessionState().conf()
+    limit, tasks = settings.autoBroadcastJoinThreshold(), settings.numShufflePartitions()
+    few_bytes = _estimated_bytes(few)
+    if few_bytes <= limit or _estimated_bytes(like) <= limit:
+        return many.join(few, list(keys), how)
+    if few_bytes <= limit * tasks:
+        # `few` spreads evenly, so each task's share is small enough to hash, which saves sorting `many`.
+        few = few.hint("shuffle_hash")
+    if not (hot := _hot_key_hashes(like, keys)):
         return many.join(few, list(keys), how)
-    salts = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.xxhash64(*keys).isin(hot)
-    salted = many.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    salted = many.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0))
     same_types = [F.col(key).try_cast(many.schema[key].dataType) for key in keys]
-    last_salt = F.when(F.xxhash64(*same_types).isin(hot), salts - 1).otherwise(0)
+    last_salt = F.when(F.xxhash64(*same_types).isin(hot), tasks - 1).otherwise(0)
     repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
@@ -70,9 +76,8 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, date: str) -> Dat
     return skew_join(rows, answers, [key, date], "left")
 
 
-def _within_broadcast_limit(rows: DataFrame) -> bool:
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
