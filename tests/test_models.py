@@ -74,6 +74,13 @@ def test_segments_are_tight_and_numbered_by_spending(spark, shop_dir):
     assert (np.diff(means[:, 2]) > 0).all()
 
 
+def test_an_account_with_a_third_of_the_orders_gets_no_segment_to_itself(spark, shop_dir):
+    buyer = F.expr("if(pmod(hash(order_id), 3) = 0, 'wholesaler', customer_id)")
+    segments = segment_customers(Archive(spark, shop_dir)["fact_sales"].withColumn("customer_id", buyer), RUN_DATE)
+    sizes = Counter(rows_of(segments, "segment"))
+    assert len(sizes) == 5 and min(sizes.values()) > 1
+
+
 def test_customers_who_are_all_alike_share_one_segment(spark):
     alike = sales_of(spark, [(customer, "p", APRIL, 1) for customer in "abc"])
     assert rows_of(segment_customers(alike, RUN_DATE), "segment") == [(0,)] * 3

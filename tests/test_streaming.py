@@ -51,6 +51,7 @@ def test_the_ingest_takes_old_files_and_late_parts_but_nothing_twice(spark, lake
     ingest_new_files(spark, lake.raw, lake.bronze, tables=["products"])
     write_lines(parts / "part-2.csv", ["header", "p2,n,c,1,1"])
     deliver(lake.raw, MONDAY, products=["p0,n,c,1,1"])
+    deliver(lake.raw, "2025-02-30", products=["p9,n,c,1,1"])
     os.utime(Path(lake.raw, MONDAY, "products.csv"), (10**9, 10**9))
     ingest_new_files(spark, lake.raw, lake.bronze, tables=["products"])
     before = stored_files(lake.bronze)

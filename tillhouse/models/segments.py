@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.customers import recency_frequency_money
 from tillhouse.functions.money import from_cents
 from tillhouse.models.training import in_fixed_order
+from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize_and_count
 
+# The tighter result of two starts is kept. The first seeks out distant points, so it may spend a segment on one huge
+# account; the second does not, but may draw the same point twice.
+STARTS = ("k-means||", "random")
+
 
 def segment_customers(sales: DataFrame, run_date: str, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each buyer's measures and segment. Segments are numbered from 0, the lowest spenders, upwards.
@@ -22,13 +27,16 @@ def segment_customers(sales: DataFrame, run_date: str, segments: int = 5, seed:
     if not count:
         return buyers.select(*measures, F.lit(0).alias("segment"))
     points = buyers.withColumns({"frequency": F.log("order_count"), "spending": F.log(F.greatest("cents", F.lit(1)))})
-    steps = [
+    scaling = [
         VectorAssembler(inputCols=["recency_days", "frequency", "spending"], outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, maxIter=50, tol=0.005),
     ]
-    model = Pipeline(stages=steps).fit(in_fixed_order(points, "customer_id", count))
-    centres = model.stages[-1].clusterCenters()
+    points = Pipeline(stages=scaling).fit(points).transform(points)
+    training = in_fixed_order(points, "customer_id", count)
+    attempts = [KMeans(k=segments, initMode=start, seed=seed, maxIter=50, tol=0.005) for start in STARTS]
+    fitted = concurrently(sales.sparkSession, lambda attempt: attempt.fit(training), attempts)
+    model = min(fitted, key=lambda each: each.summary.trainingCost)
+    centres = model.clusterCenters()
     by_spending = sorted(range(len(centres)), key=lambda cluster: centres[cluster][-1])
     segment = F.array_position(F.lit(by_spending), F.col("prediction")) - 1
     return model.transform(points).select(*measures, segment.cast("int").alias("segment"))

@@ -24,13 +24,15 @@ def ingest_new_files(
     """Add the CSV files that came since the last start to bronze and its quarantine, one stream per table.
 
     If bronze already has a file's date, because the batch is a replay or a further part came late, that date
-    is replaced from the whole delivery. Either way no line is stored twice.
+    is replaced from the whole delivery. Either way no line is stored twice. A folder that is not named for a real
+    date is no delivery.
     """
 
     def follow(name: str) -> None:
         def load(batch: DataFrame, _number: int) -> None:
             target = open_bronze(batch.sparkSession, bronze_path, name, table_format)
-            with raw.parsed_records(raw.number_lines(batch), RAW[name]) as records:
+            lines = raw.number_lines(batch).where("try_cast(ingest_date AS DATE) >= DATE '0001-01-01'")
+            with raw.parsed_records(lines, RAW[name]) as records:
                 arrived, stored = set(delivery_dates(records)), set(target.rows.dates())
                 fresh = sorted(arrived - stored)
                 target.store(records.where(F.col("ingest_date").isin(fresh)), fresh)
