@@ -3,10 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.decontamination import find_leaks
+from tillhouse.llm.expressions import text_or_empty
+from tillhouse.llm.html_extraction import extract_main_text, fit_weights
+from tillhouse.llm.language_id import identify_languages, train_language_model
 from tillhouse.llm.license_templates import FAMILY_NAMES, TEMPLATES
 from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.line_dedup import remove_repeated_chunks
+from tillhouse.llm.near_dedup import near_duplicate_groups
+from tillhouse.llm.piece_codec import decode_documents, encode_documents
 from tillhouse.llm.quality import assess_quality
+from tillhouse.llm.token_counts import count_tokens
+
+CONTEXT_TOKENS = 4_096
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,6 +27,21 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_chunks(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language and its probability, by a model that has not seen the fifth that is `held_out`."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = train_language_model(docs.where(~held_out))
+    marked = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
+    return identify_languages(marked, model).drop("text")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it overflows a context of `CONTEXT_TOKENS`."""
+    counts = count_tokens(read_table(spark, folder, "documents"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the licenses that it names or quotes.
 
@@ -45,3 +69,31 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its counts, its distances from its language's usual text, and whether it is kept."""
     return assess_quality(read_table(spark, folder, "documents"))
+
+
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, by weights learned from the pages that mark their article."""
+    pages = read_table(spark, folder, "pages")
+    return extract_main_text(pages, fit_weights(pages))
+
+
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, whether it holds a benchmark item, exactly or lightly edited, and where."""
+    return find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids, and whether decoding them gives its text back."""
+    digest = F.sha2(text_or_empty(), 256)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", digest.alias("original"))
+    return decode_documents(encode_documents(docs)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids",
+        (digest == F.col("original")).alias("round_trip"),
+    )
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the group of near copies that it belongs to, and whether it is the one that is kept."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"))
