@@ -32,7 +32,9 @@ _PRIOR_WEIGHTS = {
 _PRIOR_TAG_WEIGHT = -3.0
 _PRIOR_OBSERVATIONS = 20
 # The share of labels taken to be wrong. It keeps the ratio finite for a feature that was seen on one side only.
-_LABEL_NOISE = 0.02
+_LABEL_NOISE = 0.005
+# A tag within a line ends no block. It must not split a sentence just because the labelled articles had no links.
+_MOST_INLINE_COST = 0.25
 # HTML has under 150 elements. Invented ones beyond this many features keep the prior weight.
 _MAX_FEATURES = 1_000
 
@@ -53,8 +55,7 @@ def fit_weights(pages: DataFrame, sample_pages: int = 5_000) -> dict[str, float]
         ratio = math.log((inside + _LABEL_NOISE * outside) / (outside + _LABEL_NOISE * inside))
         trust = total / (total + _PRIOR_OBSERVATIONS)
         weight = trust * ratio + (1 - trust) * weights.get(feature, _PRIOR_TAG_WEIGHT)
-        is_word = feature in _PRIOR_WORD_WEIGHTS
-        weights[feature] = max(weight, _LEAST_WORD_WEIGHT) if is_word else min(weight, -_LEAST_TAG_COST)
+        weights[feature] = _within_bounds(feature, weight)
     return weights
 
 
@@ -90,6 +91,13 @@ def best_region(scores: Sequence[float]) -> slice:
     return best
 
 
+def _within_bounds(feature: str, weight: float) -> float:
+    if feature in _PRIOR_WORD_WEIGHTS:
+        return max(weight, _LEAST_WORD_WEIGHT)
+    most_cost = _MOST_INLINE_COST if feature.strip("</>") in INLINE_TAGS else math.inf
+    return min(max(weight, -most_cost), -_LEAST_TAG_COST)
+
+
 def _plain_feature(token: Token) -> str:
     """What any page can tell of a token."""
     return f"<{token.tag}>" if token.tag else LINK_WORD if token.in_link else WORD

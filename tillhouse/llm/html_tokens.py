@@ -22,6 +22,7 @@ FURNITURE_NAMES = frozenset(
 )
 # Class names such as "has-sidebar" or "tag-social" describe a wrapper or a topic.
 _DESCRIBES = re.compile(r"(has|with|no|tag|category)[-_]")
+_CONTROLS = frozenset("button input label select textarea".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 
 
@@ -71,7 +72,8 @@ class _Tokenizer(HTMLParser):
         self._open_names = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in INLINE_TAGS and tag not in INVISIBLE_TAGS and not self._open[-1].invisible:
+        is_block = tag not in INLINE_TAGS and tag not in INVISIBLE_TAGS and tag not in _CONTROLS
+        if is_block and (self._open[-1].name == "p" or not self._open[-1].invisible):
             self._close("p")
         if tag == "a" or (tag in _CLOSED_BY_SIBLING and self._open[-1].name == tag):
             self._close(tag)
@@ -88,8 +90,9 @@ class _Tokenizer(HTMLParser):
             self._open_names[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        closed = self._close(tag)
-        if tag not in VOID_TAGS and not (closed or self._open[-1]).invisible:
+        """As in a browser, an end tag that closes nothing is ignored, unless it is a paragraph's."""
+        closed = self._close(tag) or (tag == "p" and self._open[-1])
+        if closed and not closed.invisible:
             self._add(f"/{tag}", "")
 
     def handle_data(self, data: str) -> None:
