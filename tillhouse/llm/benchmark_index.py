@@ -93,7 +93,8 @@ class BenchmarkIndex:
 
     def search(self, texts: list[str | None]) -> list[list[Leak]]:
         """Per text, the closest copy of each item that it holds."""
-        coded = [np.fromiter(map(self._symbols.get, words_of(text), repeat(_FOREIGN_WORD)), np.uint32) for text in texts]
+        foreign = repeat(_FOREIGN_WORD)
+        coded = [np.fromiter(map(self._symbols.get, words_of(text), foreign), np.uint32) for text in texts]
         # Gaps keep the texts apart, and let a window overhang a text that has lost an item's first or last words.
         gap = np.full(MAX_WINDOW_WORDS, _FOREIGN_WORD, np.uint32)
         stream = np.concatenate([gap, *(piece for symbols in coded for piece in (symbols, gap))])

@@ -154,7 +154,8 @@ def _align(votes: Column, peak: Column) -> Column:
     def extend(so_far: Column, pair: Column) -> Column:
         first = F.when(so_far["n_aligned"] > 0, so_far["first_word"]).otherwise(pair["position"])
         in_order = (pair["place"] > so_far["place"]) & (pair["position"] > so_far["last_word"])
-        return F.when(in_order, chain(so_far["n_aligned"] + 1, pair["place"], first, pair["position"])).otherwise(so_far)
+        extended = chain(so_far["n_aligned"] + 1, pair["place"], first, pair["position"])
+        return F.when(in_order, extended).otherwise(so_far)
 
     nothing = chain(F.lit(0), F.lit(-1), F.lit(-1), F.lit(-1))
     return F.aggregate(F.sort_array(F.flatten(F.transform(votes, equal_words))), nothing, extend)
