@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame
+from tests.builders import frame, settings
 from tests.compare import assert_matches_sql, in_order, rows_of, sql_rows
 from tillhouse.analytics.sql import BUYER_MEASURES
 from tillhouse.models import queries, sql
@@ -156,3 +156,15 @@ def test_odd_rows_get_valid_predictions(spark, odd_dir, as_if_large):
     forecast = queries.demand_forecast(spark, odd_dir).where("forecast_units BETWEEN 0 AND 1e12").drop("forecast_units")
     assert rows_of(forecast) == in_order(row[:3] for row in sql_rows(sql.DEMAND_AND_FOUR_WEEK_MEAN, odd_dir))
     checked_offers(queries.product_recommendations(spark, odd_dir), purchases_by_period(odd_dir)[0])
+
+
+@pytest.mark.parametrize(
+    "query", [queries.product_recommendations, queries.customer_segments, queries.product_category_imputation]
+)
+def test_a_model_does_not_depend_on_the_sessions_partitions(spark, shop_dir, query):
+    results = []
+    for partitions in ("1", "5"):
+        uncoalesced = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": "false"}
+        with settings(spark, uncoalesced):
+            results.append(rows_of(query(spark, shop_dir)))
+    assert results[0] == results[1]

@@ -1,12 +1,12 @@
 """Recover missing product categories from names and prices, by naive Bayes."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import latest_per_key
+from tillhouse.operators.joins import skew_join
 from tillhouse.sources.scratch import materialize
 
 # The categories of the shop's catalogue.
@@ -15,7 +15,10 @@ CATEGORIES = ["Electronics", "Books", "Clothing", "Home", "Beauty"]
 # Labelled products whose id starts with one of these are predicted without being learned from.
 HOLDOUT_INITIALS = ["0", "1", "2"]
 
-WORD_FEATURES = 2**16
+SMOOTHING = 0.5
+# Log-probabilities are summed as whole numbers of this unit, so that no result depends on the order of the rows.
+_LOG_UNIT = 1e-9
+_KNOWN = ("product_id", "known_category", "split")
 
 
 def impute_categories(bronze_products: DataFrame) -> DataFrame:
@@ -30,15 +33,32 @@ def impute_categories(bronze_products: DataFrame) -> DataFrame:
     )
     products = materialize(described, "catalogue")
     training = products.where("split = 'train'")
-    seen = training.agg(F.sort_array(F.collect_set("known_category"))).first()[0]
-    predicted = F.lit(CATEGORIES[0])
-    if seen:
-        word_counts = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES)
-        steps = [word_counts, NaiveBayes(smoothing=0.5)]
-        label = F.array_position(F.lit(seen), F.col("known_category")) - 1
-        products = Pipeline(stages=steps).fit(training.withColumn("label", label)).transform(products)
-        predicted = F.lit(seen)[F.col("prediction").cast("int")]
-    return products.select("product_id", "known_category", "split", predicted.alias("predicted_category"))
+    predicted = products.withColumn("predicted_category", F.lit(CATEGORIES[0]))
+    if sizes := dict(sorted(training.groupBy("known_category").count().collect())):
+        predicted = _classify(products, _count_words(training, list(sizes)), sizes)
+    return predicted.select(*_KNOWN, "predicted_category")
+
+
+def _count_words(training: DataFrame, categories: list[str]) -> DataFrame:
+    """One row per word, with a column for each category: the number of its products that have the word."""
+    words = training.select("known_category", F.explode("words").alias("word")).groupBy("word")
+    counts = (F.count_if(F.col("known_category") == each).alias(each) for each in categories)
+    return materialize(words.agg(*counts), "word-counts")
+
+
+def _classify(products: DataFrame, word_counts: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """The likeliest category, or the first by name of equals. Words that training never saw say nothing."""
+    vocabulary, *totals = word_counts.agg(F.count("*"), *(F.zeroifnull(F.sum(each)) for each in sizes)).first()
+
+    def log_posterior(category: str, total: int) -> Column:
+        likelihood = F.try_divide(F.col(category) + SMOOTHING, F.lit(total + SMOOTHING * vocabulary))
+        evidence = F.zeroifnull(F.sum((F.log(likelihood) / _LOG_UNIT).cast("long")))
+        return evidence + round(math.log(sizes[category]) / _LOG_UNIT)
+
+    words = skew_join(products.select(*_KNOWN, F.explode_outer("words").alias("word")), word_counts, ["word"], "left")
+    scored = words.groupBy(*_KNOWN).agg(F.array(*map(log_posterior, sizes, totals)).alias("scores"))
+    best = F.array_position("scores", F.array_max("scores")).cast("int")
+    return scored.withColumn("predicted_category", F.element_at(F.lit(list(sizes)), best))
 
 
 def _words() -> Column:

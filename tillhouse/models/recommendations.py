@@ -9,11 +9,11 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import attributed_sales
-from tillhouse.models.training import in_fixed_order, training_tasks
+from tillhouse.models.training import TRAINING_PARTITIONS, in_fixed_order
 from tillhouse.operators.dedupe import top_per_key
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.series import OrderedRows
@@ -23,17 +23,24 @@ from tillhouse.sources.scratch import materialize, materialize_and_count
 
 OFFER = columns(customer_id=TEXT, rec_rank=INT, product_id=TEXT, score=DOUBLE)
 
-# Products are hashed to this many features, which bounds what the largest account brings to one task.
-PRODUCT_FEATURES = 2**20
-# The taste of customers who have bought nothing but best sellers.
-NO_TASTE = -1
+# An account with more products is factorised in shares of about this many, which bounds what one task gets.
+SHARE_PRODUCTS = 100_000
+# A purchase counts in full up to this many times the buyers of the average product, and in inverse proportion beyond.
+FULL_WEIGHT_POPULARITY = 3
 # Every cluster is blended with this many average customers, so a small one falls back on what is popular.
 PRIOR_CUSTOMERS = 10
 # A ranking is searched for a customer's free places in pages of this length.
 _PAGE = 1024
 
 
-def recommend(sales: DataFrame, learn_through: str, count: int = 10, tastes: int = 32, seed: int = 1) -> DataFrame:
+def recommend(
+    sales: DataFrame,
+    learn_through: str,
+    count: int = 10,
+    tastes: int = 32,
+    seed: int = 1,
+    partitions: int = TRAINING_PARTITIONS,
+) -> DataFrame:
     """The `count` best unbought products per customer, learned from the sales dated up to `learn_through`.
 
     The score is the estimated share of like-minded customers who buy the product.
@@ -42,48 +49,50 @@ def recommend(sales: DataFrame, learn_through: str, count: int = 10, tastes: int
     purchases, any_purchases = materialize_and_count(bought, "purchases")
     if not any_purchases:
         return small_frame(sales.sparkSession, OFFER)
-    customers = materialize(_cluster_by_taste(purchases, count, tastes, seed), "tastes")
+    customers = materialize(_cluster_by_taste(purchases, tastes, seed, partitions), "tastes")
     purchases = materialize(skew_join(purchases, customers, ["customer_id"]), "purchases-by-taste")
     rankings = materialize(_rank_products(purchases, dict(customers.groupBy("taste").count().collect())), "rankings")
     places = _best_free_places(customers, skew_join(purchases, rankings, ["product_id", "taste"]), count)
     return skew_join(materialize(places, "free-places"), rankings, ["place", "taste"]).select(*OFFER.names)
 
 
-def _cluster_by_taste(purchases: DataFrame, best_sellers: int, tastes: int, seed: int) -> DataFrame:
+def _cluster_by_taste(purchases: DataFrame, tastes: int, seed: int, partitions: int) -> DataFrame:
     """Each customer's taste and number of products.
 
-    The best sellers play no part in it. Clusters would form of their owners, and all other clusters would then
+    Best sellers weigh little in it. Clusters would otherwise form of their owners, and all other clusters would then
     seem not to want them.
     """
-    popular = purchases.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").take(best_sellers)
-    user, item = F.hash("customer_id"), F.pmod(F.hash("product_id"), F.lit(PRODUCT_FEATURES))
-    telling = purchases.where(~F.col("product_id").isin([row.product_id for row in popular]))
-    likes = telling.select(user.alias("user"), item.alias("item"), F.lit(1).alias("rating")).distinct()
-    return (
-        purchases.groupBy("customer_id", user.alias("user"))
-        .agg(F.count("*").alias("owned"))
-        .join(_cluster_users(likes, tastes, seed), "user", "left")
-        .select("customer_id", F.coalesce("taste", F.lit(NO_TASTE)).alias("taste"), "owned")
+    n_shares = F.ceil(F.col("owned") / SHARE_PRODUCTS)
+    accounts = _numbered(purchases.groupBy("customer_id").agg(F.count("*").alias("owned")), "user", n_shares)
+    products = _numbered(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")), "item", F.lit(1))
+    popular_from = FULL_WEIGHT_POPULARITY * products.agg(F.avg("buyers")).first()[0]
+    likes = skew_join(skew_join(purchases, accounts, ["customer_id"]), products, ["product_id"], like=purchases).select(
+        (F.col("user") - F.pmod("item", n_shares)).cast("int").alias("user"),
+        F.col("item").cast("int"),
+        F.least(F.lit(1.0), popular_from / F.col("buyers")).alias("rating"),
     )
+    clustered = _cluster_users(materialize(likes, "likes"), tastes, seed, partitions)
+    return accounts.join(clustered, "user").select("customer_id", "taste", "owned")
 
 
-def _cluster_users(likes: DataFrame, tastes: int, seed: int) -> DataFrame:
+def _numbered(rows: DataFrame, name: str, step: Column) -> DataFrame:
+    """Dense ids in the order of the first column. Each row gets the last of the `step` ids that it takes up."""
+    return materialize(OrderedRows.of(rows, [], rows.columns[:1]).with_running_total(name, step).rows, f"{name}-ids")
+
+
+def _cluster_users(likes: DataFrame, tastes: int, seed: int, partitions: int) -> DataFrame:
     """k-means on the directions of the users' ALS factors.
 
     In a large catalogue two customers of one taste seldom share a product, so their baskets cannot be clustered
     as they are. Their factors are close all the same.
     """
-    likes, count = materialize_and_count(likes, "likes")
-    if not count:
-        return small_frame(likes.sparkSession, columns(user=INT, taste=INT))
-    als = ALS(rank=tastes, maxIter=6, regParam=0.1, implicitPrefs=True, alpha=10.0, seed=seed)
-    factors = als.setNumBlocks(training_tasks(likes.sparkSession, count)).fit(likes).userFactors
-    users, count = materialize_and_count(factors.toDF("user", "factors"), "factors")
-    vectors = users.withColumn("factors", array_to_vector("factors"))
+    als = ALS(rank=tastes, maxIter=6, regParam=0.1, implicitPrefs=True, alpha=10.0, seed=seed).setNumBlocks(partitions)
+    factors = als.fit(in_fixed_order(likes, partitions, "user", "item")).userFactors
+    vectors = materialize(factors.toDF("user", "factors"), "factors").withColumn("factors", array_to_vector("factors"))
     directions = Normalizer(inputCol="factors", outputCol="features").transform(vectors)
     # The block solver fails when there are fewer distinct points than clusters.
     k_means = KMeans(k=tastes, maxIter=10, solver="row", seed=seed, predictionCol="taste")
-    return k_means.fit(in_fixed_order(directions, "user", count)).transform(directions).select("user", "taste")
+    return k_means.fit(in_fixed_order(directions, partitions, "user")).transform(directions).select("user", "taste")
 
 
 def _rank_products(purchases: DataFrame, members: dict[int, int]) -> DataFrame:

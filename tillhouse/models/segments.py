@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import recency_frequency_money
 from tillhouse.functions.money import from_cents
-from tillhouse.models.training import in_fixed_order
+from tillhouse.models.training import TRAINING_PARTITIONS, in_fixed_order
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import materialize_and_count
 
@@ -17,7 +17,9 @@ from tillhouse.sources.scratch import materialize_and_count
 STARTS = ("k-means||", "random")
 
 
-def segment_customers(sales: DataFrame, run_date: str, segments: int = 5, seed: int = 1) -> DataFrame:
+def segment_customers(
+    sales: DataFrame, run_date: str, segments: int = 5, seed: int = 1, partitions: int = TRAINING_PARTITIONS
+) -> DataFrame:
     """Each buyer's measures and segment. Segments are numbered from 0, the lowest spenders, upwards.
 
     Orders and spending are taken as logarithms, so that a few very large accounts do not claim segments.
@@ -32,7 +34,7 @@ def segment_customers(sales: DataFrame, run_date: str, segments: int = 5, seed:
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
     ]
     points = Pipeline(stages=scaling).fit(points).transform(points)
-    training = in_fixed_order(points, "customer_id", count)
+    training = in_fixed_order(points, partitions, "customer_id")
     attempts = [KMeans(k=segments, initMode=start, seed=seed, maxIter=50, tol=0.005) for start in STARTS]
     fitted = concurrently(sales.sparkSession, lambda attempt: attempt.fit(training), attempts)
     model = min(fitted, key=lambda each: each.summary.trainingCost)

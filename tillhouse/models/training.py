@@ -1,22 +1,12 @@
 """What the models share."""
 
-import math
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
+# MLlib draws its starting points per partition, so their number is a parameter of a model, like its seed. The same
+# value gives the same model in any session. Raise it for large data, to about one for every few million rows.
+TRAINING_PARTITIONS = 4
 
-# Training passes over its rows many times, and a task with fewer than this would spend its time starting.
-_MIN_ROWS_PER_TASK = 10_000
 
-
-def training_tasks(spark: SparkSession, row_count: int) -> int:
-    """Over how many tasks to spread that many training rows."""
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(most, math.ceil(row_count / _MIN_ROWS_PER_TASK)))
-
-
-def in_fixed_order(rows: DataFrame, key: str, row_count: int) -> DataFrame:
-    """The rows partitioned and sorted by a unique key.
-
-    MLlib draws its starting points per partition, so a seed alone does not make training repeatable.
-    """
-    return rows.repartition(training_tasks(rows.sparkSession, row_count), key).sortWithinPartitions(key)
+def in_fixed_order(rows: DataFrame, partitions: int, *key: str) -> DataFrame:
+    """The rows partitioned and sorted by a unique key, as a seed alone does not make training repeatable."""
+    return rows.repartition(partitions, *key).sortWithinPartitions(*key)
