@@ -35,10 +35,13 @@ def revenue_by_category_month(spark: SparkSession) -> DataFrame:
     return spark.sql(_REVENUE_BY_CATEGORY_MONTH)
 
 
-def cube(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Totals for all subsets of category, month and status; grouping_level has a bit for each one totalled over."""
+def cube(sales: DataFrame, products: DataFrame, items: DataFrame | None = None) -> DataFrame:
+    """Totals for all subsets of category, month and status; grouping_level has a bit for each one totalled over.
+
+    If `sales` is a join that has not been stored, pass its `items`, and the hot products are looked for there.
+    """
     dimensions = ("category", "month_start", "status")
-    categorized = skew_join(sales, products.select("product_id", "category"), ["product_id"], "left")
+    categorized = skew_join(sales, products.select("product_id", "category"), ["product_id"], "left", like=items)
     measured = categorized.withColumns(
         {"month_start": month_start("order_date"), "cents": line_cents(), "units": F.col("quantity")}
     )

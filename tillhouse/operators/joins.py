@@ -1,9 +1,10 @@
 """Joins for a side that may have hot keys, and stacking of tables."""
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Hot keys are spotted in a sample. It only decides where rows are joined, never which rows are returned.
@@ -32,7 +33,8 @@ def skew_join(
     salted over all shuffle partitions and its rows in `few` are repeated once per salt. Adaptive execution
     alone is not enough: it cannot split a join whose other side comes straight from an aggregate or window.
 
-    The salt is the row's input partition. That spreads identical rows too, and a retried task draws it again.
+    The salt is a hash of the row's place in its file. That spreads identical rows too, a retried task draws it
+    again, and later filters still reach the scan. Rows that have no such place are salted by their values.
     Hot keys are found in an extra pass over `many`. If that is costly to compute, pass as `like` stored rows that
     are about as many and have the same hot keys.
     """
@@ -50,7 +52,8 @@ def skew_join(
     if not (hot := _hot_key_hashes(like, keys)):
         return many.join(few, list(keys), how)
     is_hot = F.xxhash64(*keys).isin(hot)
-    salted = many.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0))
+    salt = F.pmod(F.xxhash64(*_row_identity(many)), tasks).cast("int")
+    salted = many.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     same_types = [F.col(key).try_cast(many.schema[key].dataType) for key in keys]
     last_salt = F.when(F.xxhash64(*same_types).isin(hot), tasks - 1).otherwise(0)
     repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
@@ -76,6 +79,17 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: str, date: str) -> Dat
     return skew_join(rows, answers, [key, date], "left")
 
 
+def _row_identity(rows: DataFrame) -> list[Column]:
+    """What tells a row from the others of its key, and is the same in every attempt of a task."""
+    plan = rows._jdf.queryExecution().analyzed()
+    metadata = plan.metadataOutput()
+    if plan.collectLeaves().size() == 1 and metadata.nonEmpty() and "row_index" in metadata.head().dataType().sql():
+        return [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    values = [rows[number] for number, (_, kind) in enumerate(rows.dtypes) if not re.search(r"map<|variant", kind)]
+    # The partition's number stops filters from being pushed down, which only matters above files.
+    return values if rows.inputFiles() else [*values, F.spark_partition_id()]
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
