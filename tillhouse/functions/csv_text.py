@@ -13,8 +13,10 @@ MISFIT = "_misfit"
 # A doubled quote is the only escape. The parser's second escape character is set to one that no line contains.
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": "\r", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MISFIT}
 
-# Spark's CSV parser fails the whole job on a line with more than 20,480 fields.
-_MAX_FIELDS = 20_000
+# Spark's CSV parser fails the whole job on a line with too many fields. A line of more bytes than this might have
+# them, so it is first cut off after the fields that are asked for.
+_SAFE_LINE_BYTES = 20_000
+_FIELD = r'(?>"(?:[^"]++|"")*+"(?![^,])|[^,]*+)'
 
 _INTEGER = r"[+-]?[0-9]+"
 _DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
@@ -68,8 +70,8 @@ def split_fields(line: Column, width: int) -> Column:
     it, where each would parse the line again.
     """
     layout = ", ".join(f"{name} string" for name in [*map(field_at, range(width)), MISFIT])
-    unquoted = F.regexp_replace(line, r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])', "")
-    overflows = (F.octet_length(line) > _MAX_FIELDS) & (F.regexp_count(unquoted, F.lit(",")) > _MAX_FIELDS)
-    one_field_too_many = "," * width
-    fields = F.from_csv(F.when(overflows, one_field_too_many).otherwise(line), layout, _DIALECT)
+    # The last comma stays, so a line that had more fields still has one too many.
+    leading = F.nullif(F.regexp_extract(line, rf"\A(?:{_FIELD},){{{width}}}+", 0), F.lit(""))
+    shortened = F.coalesce(F.when(F.octet_length(line) > _SAFE_LINE_BYTES, leading), line)
+    fields = F.from_csv(shortened, layout, _DIALECT | {"maxColumns": str(_SAFE_LINE_BYTES + width + 1)})
     return F.inline(F.array(fields))
