@@ -28,6 +28,7 @@ CASES = [
     (queries.inventory_weekly_position, sql.INVENTORY_WEEKLY_POSITION),
     (queries.stockout_periods, sql.STOCKOUT_PERIODS),
     (queries.stock_cover, sql.STOCK_COVER),
+    (queries.stock_sales_reconciliation, sql.STOCK_SALES_RECONCILIATION),
 ]
 
 

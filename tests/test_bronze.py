@@ -105,13 +105,6 @@ def test_a_file_without_a_good_line_is_delivered_and_empty(spark, lake, content,
     assert len(open_bronze(spark, lake.bronze, "products").quarantine.read().toArrow().to_pylist()) == faults
 
 
-def test_parts_without_an_order_are_refused(spark, lake):
-    for name in ("a.csv", "b.csv"):
-        write_lines(Path(lake.raw, MONDAY, "products.csv", name), [PRODUCT_HEADER, "p,n,c,1,1"])
-    with pytest.raises(RunFailed, match="distinct numbers"):
-        run_bronze(spark, lake.raw, lake.bronze, MONDAY, tables=["products"])
-
-
 def test_a_missing_file_is_named_after_the_others_are_loaded(spark, lake):
     deliver(lake.raw, MONDAY, **{table: lines for table, lines in ONE_OF_EACH.items() if table != "products"})
     with pytest.raises(RunFailed, match="products") as failure:
@@ -172,3 +165,41 @@ def test_inferred_files_map_by_name_and_a_refusal_leaves_the_table_alone(spark,
     assert stored_files(lake.bronze) == before
     stored = open_table(spark, lake.bronze, "products").read().drop("line_no")
     assert rows_of(stored) == [("p1", "Lamp", None, None, None, MONDAY)]
+
+
+@pytest.mark.parametrize("extra_fields", [100, 20_001, 50_000])
+def test_a_bad_value_on_a_line_of_any_width_refuses_its_file(spark, lake, extra_fields):
+    deliver(lake.raw, MONDAY, products=["p1,Lamp,Home,2.5,4", 'p2,"a, b",Home,BAD,4' + ",x" * extra_fields])
+    verdicts = inference.append_inferred(spark, lake.raw, lake.bronze, MONDAY)
+    assert rows_of(verdicts, "accepted", "conflicts", "rows_added") == [(False, "price", 0)]
+
+
+def test_a_blank_first_line_is_the_header_to_inference_too(spark, lake):
+    write_lines(Path(lake.raw, MONDAY, "products.csv"), ["", PRODUCT_HEADER, "p1,Lamp,Home,2.5,4"])
+    inferred = inference.infer_types(spark, inference.find_files(spark, lake.raw, MONDAY))
+    assert rows_of(inferred, "column_name", "drifted") == [("", True)]
+    assert rows_of(inference.append_inferred(spark, lake.raw, lake.bronze, MONDAY), "accepted") == [(False,)]
+
+
+@pytest.mark.parametrize(
+    "names",
+    [
+        ["part-9.csv", "part-500000.csv", "part-1000000.csv"],
+        ["part-00000-3f2a-c000.csv", "part-00000-3f2a-c001.csv", "part-00001-3f2a-c000.csv"],
+        ["east.csv", "north+south 5%.csv", "wést.csv"],
+    ],
+)
+def test_parts_load_in_the_order_of_their_whole_names(spark, lake, names):
+    for number, name in enumerate(names):
+        lines = [f"p,Lamp,Home,2.5,{number}"] * (1 + 5 * number)
+        write_lines(Path(lake.raw, MONDAY, "products.csv", name), [PRODUCT_HEADER, *lines])
+    run_bronze(spark, lake.raw, lake.bronze, MONDAY, tables=["products"])
+    loaded = lake.table(spark, "products").read().orderBy("line_no").collect()
+    assert [row.stock for row in loaded] == [0] + [1] * 6 + [2] * 11
+
+
+@pytest.mark.parametrize("lines_per_part, n_files", [(500_000, 1), (25, 3)])
+def test_sparse_line_numbers_give_few_files(spark, lake, lines_per_part, n_files):
+    lines = frame(spark, LANDING_LINES, [(MONDAY, "products", n * 1_000_000, str(n)) for n in range(61)])
+    unpack_lines(lines, lake.raw, lines_per_part)
+    assert len(raw.parts_in_order(spark, raw.delivery_path(lake.raw, MONDAY, "products"))) == n_files

@@ -9,6 +9,7 @@ from tillhouse.plans import sql as layers_sql
 from tillhouse.plans.shop import Archive
 from tillhouse.quality import sql as quality_sql
 from tillhouse.schemas import TABLES
+from tillhouse.sources import catalog
 
 
 @pytest.fixture(scope="module")
@@ -59,12 +60,13 @@ def test_a_report_reads_the_stored_tables(spark, odd_dir, stored_shop, tmp_path,
     assert_matches_sql(spark.read.parquet(output), expected, odd_dir)
 
 
-def test_a_report_needs_a_finished_run_to_know_its_date(spark, lake, tmp_path):
+def test_a_report_needs_a_finished_run_to_know_its_date(spark, lake, tmp_path, caplog):
     lake.table(spark, "orders").create()
-    with pytest.raises(LookupError, match="no run has finished"):
-        main(["report", "order_lifecycle", "--lake", str(tmp_path)], spark)
+    assert main(["report", "order_lifecycle", "--lake", str(tmp_path)], spark) == EXIT_FAILED
+    assert "no run has finished" in caplog.text
 
 
-def test_registered_tables_answer_sql(spark, odd_dir, stored_shop):
+def test_registered_tables_answer_sql(spark, odd_dir, stored_shop, monkeypatch):
+    monkeypatch.setattr(catalog, "outlives_session", lambda _: True)
     assert main(["register", "star", "--lake", stored_shop], spark) == 0
     assert_matches_sql(spark.sql("SELECT * FROM star.current_inventory"), layers_sql.GOLD_CURRENT_INVENTORY, odd_dir)

@@ -140,10 +140,15 @@ def test_a_half_written_snapshot_is_not_exported(spark, lake):
         run_export(spark, lake.gold, lake.warehouse, MONDAY, exports=ONLY_PRODUCTS)
 
 
-def test_reconciling_finds_a_snapshot_that_a_connector_was_sent_twice(spark, lake, tmp_path):
+def test_a_retry_needs_no_receipt_and_reconciling_finds_rows_that_someone_else_doubled(spark, lake, tmp_path):
     without_receipts = ConnectorWarehouse("json", {"path": f"{tmp_path}/sent/{{table}}"})
+
+    def compared() -> list[tuple]:
+        return rows_of(reconcile_export(spark, lake.gold, without_receipts, MONDAY, exports=ONLY_PRODUCTS))
+
     publish_products(spark, lake, MONDAY, "p1")
-    for times_sent in (1, 2):
+    for _ in range(2):
         run_export(spark, lake.gold, without_receipts, MONDAY, exports=ONLY_PRODUCTS)
-        compared = reconcile_export(spark, lake.gold, without_receipts, MONDAY, exports=ONLY_PRODUCTS)
-        assert rows_of(compared) == [("dim_product", 1, times_sent, times_sent == 1)]
+    assert compared() == [("dim_product", 1, 1, True)]
+    lake.table(spark, "dim_products").read().write.json(f"{tmp_path}/sent/dim_product", "append")
+    assert compared() == [("dim_product", 1, 2, False)]

@@ -1,18 +1,20 @@
 from datetime import date
 from itertools import permutations
+from pathlib import Path
 
 import pytest
 
 from tests.builders import MONDAY, NOON, ONE_OF_EACH, TUESDAY, WEDNESDAY, deliver, frame, stored_files
 from tests.compare import assert_matches_sql, rows_of
 from tests.crashes import Crash, crash_when_publishing
-from tillhouse import run_bronze
+from tillhouse import Lake, run_bronze
 from tillhouse.incremental import queries, sql
 from tillhouse.incremental.history import ProductHistory, snapshot_changes
 from tillhouse.incremental.loads import INCREMENTAL_TABLES, merge_deliveries
 from tillhouse.incremental.sales import GrowingSales
 from tillhouse.incremental.stock import StockTotals
 from tillhouse.incremental.upserts import CurrentOrders
+from tillhouse.operators.checksums import ContentsDiffer
 
 CASES = [
     (queries.dim_customers_upsert, sql.DIM_CUSTOMERS_UPSERT),
@@ -68,7 +70,7 @@ def test_a_diff_tells_a_row_of_nulls_from_no_row(spark):
 def test_stock_survives_a_crash_between_its_ledger_and_its_totals(spark, tmp_path):
     stock = StockTotals(spark, str(tmp_path))
     batch = frame(spark, "inventory_updates", [("u1", "p", NOON, 10, 1, MONDAY), (None, "p", NOON, 5, 2, MONDAY)])
-    with crash_when_publishing(stock.totals), pytest.raises(Crash):
+    with crash_when_publishing(stock.table), pytest.raises(Crash):
         stock.apply(batch)
     stock.apply(batch)
     assert rows_of(stock.read()) == [("p", 15, 2, NOON)]
@@ -93,4 +95,25 @@ def test_every_table_can_be_fed_from_a_lake_also_over_a_day_without_a_delivery(s
     deliver(lake.raw, MONDAY, **ONE_OF_EACH)
     run_bronze(spark, lake.raw, lake.bronze, MONDAY)
     for name in INCREMENTAL_TABLES:
-        assert merge_deliveries(spark, lake, name, str(tmp_path / name), [MONDAY, TUESDAY]).count() == 1
+        assert merge_deliveries(spark, lake, name, [MONDAY, TUESDAY]).read().count() == 1
+
+
+@pytest.mark.parametrize("name", INCREMENTAL_TABLES)
+def test_in_orc_a_repeated_delivery_writes_nothing_and_a_changed_one_fails(spark, tmp_path, name):
+    lake = Lake.under(str(tmp_path), table_format="orc")
+
+    def ingest(day: str, copies: int = 1) -> None:
+        deliver(lake.raw, day, **{table: ONE_OF_EACH[table] * copies for table in INCREMENTAL_TABLES[name][1]})
+        run_bronze(spark, lake.raw, lake.bronze, day, table_format="orc", allow_missing=True)
+
+    for day in (MONDAY, TUESDAY):
+        ingest(day)
+        table = merge_deliveries(spark, lake, name, day)
+    rows, written = rows_of(table.read()), sorted(Path(table.path).rglob("*.orc"))
+    merge_deliveries(spark, lake, name, [MONDAY, TUESDAY])
+    assert rows and written == sorted(Path(table.path).rglob("*.orc")) and not stored_files(table.path)
+    ingest(MONDAY, copies=2)
+    with pytest.raises(ContentsDiffer, match=MONDAY):
+        merge_deliveries(spark, lake, name, MONDAY)
+    table.compact()
+    assert rows_of(table.read()) == rows

@@ -1,17 +1,22 @@
 """The properties of the physical plans that decide how the jobs behave on large data."""
 
 import re
+from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import MONDAY, frame, settings
+from tests.builders import MONDAY, TUESDAY, frame, settings
 from tillhouse import open_table
 from tillhouse.analytics import queries as analytics
+from tillhouse.incremental.loads import INCREMENTAL_TABLES
 from tillhouse.operators.joins import skew_join
+from tillhouse.plans import queries as layers
+from tillhouse.plans import silver
 from tillhouse.plans.gold import write_snapshot
 from tillhouse.plans.shop import Archive
 from tillhouse.quality import queries as quality
-from tillhouse.schemas import GOLD, RAW
+from tillhouse.schemas import BRONZE, GOLD, RAW
 from tillhouse.sources import raw
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -100,3 +105,59 @@ def test_spark_splits_both_skewed_joins_of_the_star_query(spark, lake, explain):
 )
 def test_growing_tables_are_never_forced_through_one_task_or_python(spark, shop_dir, explain, query):
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python|Pandas", explain(query(spark, shop_dir)))
+
+
+def shuffled_rows(spark, job) -> int:
+    """How many rows the stages that `job` starts write to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for each in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(each).stageIds}
+    # Stages that were skipped are the first that Spark forgets.
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
+def test_storing_a_keyed_silver_table_shuffles_each_row_at_most_once(spark, shop_dir):
+    eligible = silver.ORDERS.eligible(Archive(spark, shop_dir)["orders"]).count()
+    assert 0 < shuffled_rows(spark, lambda: layers.silver_orders(spark, shop_dir)) <= eligible
+
+
+def test_the_cube_does_not_work_out_the_fact_before_it_is_asked_for(spark, shop_dir):
+    items = Archive(spark, shop_dir)["order_items"].count()
+    assert shuffled_rows(spark, lambda: analytics.sales_cube(spark, shop_dir)) < items / 20
+
+
+def test_a_salted_join_spreads_copies_in_one_file_and_lets_filters_reach_it(spark, tmp_path, explain):
+    copies = spark.range(0, 30_000, 1, 1).selectExpr("if(id % 3 = 0, 0, id) AS id", "5 AS quantity")
+    copies.write.parquet(str(tmp_path / "many"))
+    joined = skew_join(spark.read.parquet(str(tmp_path / "many")), spark.range(100), ["id"])
+    assert re.search(r"PushedFilters: .*GreaterThan\(quantity,3\)", explain(joined.where("quantity > 3")))
+    per_task = joined.select("id", F.spark_partition_id().alias("task")).where("id = 0").groupBy("task").count()
+    counts = [count for _, count in per_task.collect()]
+    assert sum(counts) == 10_000 and max(counts) < 5_000
+
+
+@pytest.mark.parametrize("name", INCREMENTAL_TABLES)
+def test_a_small_batch_shuffles_none_of_the_stored_rows_that_it_does_not_touch(spark, tmp_path, name):
+    def batch(source: str, ids: range, day: str):
+        values = {"string": "string(id)", "int": "1", "double": f"{len(ids)}D", "bigint": "id"}
+        given = {"status": "'completed'", "created_at": "DATE '2025-01-01'", "ingest_date": f"'{day}'"}
+        cells = {
+            each.name: given.get(each.name) or values.get(each.dataType.simpleString(), "TIMESTAMP_NTZ '2025-01-01'")
+            for each in BRONZE[source]
+        }
+        return spark.range(ids.start, ids.stop).select(*(F.expr(cell).alias(column) for column, cell in cells.items()))
+
+    def apply_and_read(ids: range, day: str) -> None:
+        table.apply(*(batch(source, ids, day) for source in sources))
+        table.read().write.format("noop").mode("append").save()
+
+    kind, sources = INCREMENTAL_TABLES[name]
+    table = kind(spark, str(tmp_path))
+    apply_and_read(range(20_000), MONDAY)
+    assert shuffled_rows(spark, lambda: apply_and_read(range(19_990, 20_010), TUESDAY)) < 500

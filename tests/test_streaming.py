@@ -116,6 +116,6 @@ def test_an_order_waits_while_the_items_lag_and_is_let_go_once_they_pass(spark,
 
 def test_a_stream_refuses_a_table_whose_versions_it_did_not_write(spark, tmp_path, inbox):
     dimension = ProductDimension(spark, str(tmp_path / "products"))
-    dimension.apply(frame(spark, "products", []))
+    dimension.apply(frame(spark, "products", [("p", "Lamp", "Home", 2.5, 1, 1, "2025-06-02")]))
     with pytest.raises(ValueError, match="no stream wrote"):
         follow_products(inbox.stream("products"), dimension)

@@ -26,10 +26,10 @@ def fact_sales_net(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def fact_sales_as_listed(spark: SparkSession, source: Source) -> DataFrame:
-    """Each sale with the category and list price that its product had on the order date."""
+    """Each sale with the category and list price that its product had on the order date, or why there is none."""
     shop = open_shop(spark, source)
     fact = shop.stored(["fact_sales"]).table(spark, "fact_sales")
-    return star.sales_as_listed(fact.read(), shop["products_cleaned"])
+    return star.sales_as_listed(fact.read(), shop["products"])
 
 
 def dim_customers_with_inferred(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,12 +41,12 @@ def dim_customers_with_inferred(spark: SparkSession, source: Source) -> DataFram
 def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Dashboard totals for every combination of category, month and order status."""
     shop = open_shop(spark, source)
-    return sales.cube(shop["fact_sales"], shop["dim_products"])
+    return sales.cube(shop["fact_sales"], shop["dim_products"], shop["order_items_cleaned"])
 
 
-def daily_sales_trend(spark: SparkSession, source: Source) -> DataFrame:
+def daily_sales_trend(spark: SparkSession, source: Source, run_date: str | None = None) -> DataFrame:
     """Daily revenue on a calendar without gaps, with its trailing week and month to date."""
-    shop = open_shop(spark, source)
+    shop = open_shop(spark, source, run_date)
     return sales.daily_trend(shop["fact_sales"], shop.run_date)
 
 
@@ -71,9 +71,9 @@ def order_status_mix(spark: SparkSession, source: Source) -> DataFrame:
     return orders.status_mix(open_shop(spark, source)["orders"])
 
 
-def order_lifecycle(spark: SparkSession, source: Source) -> DataFrame:
+def order_lifecycle(spark: SparkSession, source: Source, run_date: str | None = None) -> DataFrame:
     """When each order reached each status and how long it has been in its present one, to find those that are stuck."""
-    shop = open_shop(spark, source)
+    shop = open_shop(spark, source, run_date)
     return orders.lifecycle(shop["orders"], shop.run_date)
 
 
@@ -83,21 +83,21 @@ def customer_value_summary(spark: SparkSession, source: Source) -> DataFrame:
     return customers.value_summary(shop["fact_sales"], shop["dim_customers"])
 
 
-def customer_rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
+def customer_rfm_scores(spark: SparkSession, source: Source, run_date: str | None = None) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and money spent."""
-    shop = open_shop(spark, source)
+    shop = open_shop(spark, source, run_date)
     return customers.rfm_scores(shop["fact_sales"], shop.run_date)
 
 
-def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
+def cohort_retention(spark: SparkSession, source: Source, run_date: str | None = None) -> DataFrame:
     """Each month's first-time buyers, followed through the months after."""
-    shop = open_shop(spark, source)
+    shop = open_shop(spark, source, run_date)
     return customers.cohort_retention(shop["fact_sales"], shop.run_date)
 
 
-def approx_distinct_buyers(spark: SparkSession, source: Source) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, source: Source, run_date: str | None = None) -> DataFrame:
     """Store a sketch of each day's buyers, and estimate longer spans from the stored sketches."""
-    shop = open_shop(spark, source)
+    shop = open_shop(spark, source, run_date)
     sketches = customers.daily_buyer_sketches(shop["fact_sales"], shop.run_date)
     return customers.distinct_buyers(materialize(sketches, "daily-buyers"))
 
@@ -122,9 +122,9 @@ def inventory_running_balance(spark: SparkSession, source: Source) -> DataFrame:
     return stock.running_balance(open_shop(spark, source)["inventory_cleaned"])
 
 
-def inventory_weekly_position(spark: SparkSession, source: Source) -> DataFrame:
+def inventory_weekly_position(spark: SparkSession, source: Source, run_date: str | None = None) -> DataFrame:
     """Stock per product and week, carried through quiet weeks."""
-    shop = open_shop(spark, source)
+    shop = open_shop(spark, source, run_date)
     return stock.weekly_position(shop["inventory_cleaned"], shop.run_date)
 
 
@@ -133,11 +133,18 @@ def stockout_periods(spark: SparkSession, source: Source) -> DataFrame:
     return stock.stockout_periods(open_shop(spark, source)["inventory_cleaned"])
 
 
-def stock_cover(spark: SparkSession, source: Source) -> DataFrame:
+def stock_cover(spark: SparkSession, source: Source, run_date: str | None = None) -> DataFrame:
     """Stock value and days of cover per product."""
-    shop = open_shop(spark, source)
+    shop = open_shop(spark, source, run_date)
     return stock.stock_cover(shop["dim_products"], shop["current_inventory"], shop["fact_sales"], shop.run_date)
 
 
+def stock_sales_reconciliation(spark: SparkSession, source: Source, run_date: str | None = None) -> DataFrame:
+    """Per product and week, the units booked out of stock against those really sold, and the gap so far."""
+    shop = open_shop(spark, source, run_date)
+    sold = star.net_sales(shop["orders"], shop["order_items"])
+    return stock.outflows_against_sales(shop["inventory_updates"], sold, shop.run_date)
+
+
 def _baskets(shop: Shop) -> Baskets:
     return Baskets.of(ORDERS.eligible(shop["orders"]), shop["order_items_cleaned"])

@@ -194,11 +194,38 @@ FACT_SALES_NET = """
     WHERE status IN ('completed', 'processing') AND quantity > 0 AND unit_price > 0"""
 
 FACT_SALES_AS_LISTED = f"""WITH {LAYERS},
+    listings AS (SELECT DISTINCT ON (ingest_date, product_id) * FROM shop_products ORDER BY line_no),
     versions AS (
-        SELECT product_id AS listed_id, ingest_date::DATE AS listed_on, category, price AS list_price
-        FROM products_cleaned)
-    SELECT {SALE_COLUMNS}, category, list_price
-    FROM sales ASOF LEFT JOIN versions ON product_id = listed_id AND order_date >= listed_on"""
+        SELECT product_id AS listed_id, this.ingest_date::DATE AS listed_on,
+               arg_max(past.category, past.ingest_date) FILTER (past.category <> '') AS category,
+               arg_max(past.price, past.ingest_date) FILTER (past.price > 0) AS list_price
+        FROM listings this JOIN listings past USING (product_id)
+        WHERE past.ingest_date <= this.ingest_date GROUP BY ALL),
+    matched AS (
+        SELECT *, CASE WHEN product_id IS NULL THEN 'no_product_id' WHEN order_date IS NULL THEN 'no_order_date'
+                       WHEN product_id NOT IN (SELECT listed_id FROM versions) THEN 'never_listed'
+                       WHEN listed_on IS NULL THEN 'not_yet_listed' END AS no_version
+        FROM sales ASOF LEFT JOIN versions ON product_id = listed_id AND order_date >= listed_on)
+    SELECT {SALE_COLUMNS}, category, list_price, listed_on,
+           if(category IS NULL, coalesce(no_version, 'listed_without_category'), NULL) AS no_category_reason,
+           if(list_price IS NULL, coalesce(no_version, 'listed_without_price'), NULL) AS no_price_reason
+    FROM matched"""
+
+STOCK_SALES_RECONCILIATION = f"""WITH
+    movements AS (
+        SELECT DISTINCT ON (update_id) * FROM shop_inventory_updates
+        WHERE change <> 0 AND "timestamp"::DATE <= ingest_date::DATE ORDER BY ingest_date, line_no),
+    events(product_id, day, sold, booked) AS (
+        SELECT product_id, order_date, quantity, 0 FROM ({FACT_SALES_NET})
+        UNION ALL SELECT product_id, "timestamp"::DATE, 0, -change::BIGINT FROM movements WHERE change < 0),
+    weeks AS (
+        SELECT product_id, date_trunc('week', day)::DATE AS week_start, sum(sold)::BIGINT AS units_sold,
+               sum(booked)::BIGINT AS units_out, units_out - units_sold AS gap
+        FROM events WHERE product_id IS NOT NULL AND day <= DATE '2025-06-11' GROUP BY 1, 2)
+    SELECT *, CASE sign(cumulative_gap) WHEN 0 THEN 'balanced' WHEN -1 THEN 'unbooked_sales'
+                   ELSE 'unexplained_outflow' END AS finding
+    FROM (SELECT *, (sum(gap) OVER (PARTITION BY product_id ORDER BY week_start))::BIGINT AS cumulative_gap
+          FROM weeks)"""
 
 DIM_CUSTOMERS_WITH_INFERRED = f"""WITH {LAYERS}
     SELECT *, false AS is_inferred FROM dim_customers

@@ -1,11 +1,12 @@
 """Variants of the star schema's tables that correct for what the quality reports find in it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import date_of
-from tillhouse.operators.dedupe import latest_per_key
+from tillhouse.functions.times import date_of, day
+from tillhouse.operators.dedupe import first_per_key, latest_per_key
 from tillhouse.operators.joins import as_of_join, skew_join
+from tillhouse.plans.rules import HAS_CATEGORY, POSITIVE_PRICE, Rule, all_hold
 from tillhouse.plans.silver import ORDER_ITEMS, ORDERS
 from tillhouse.schemas import SALE
 
@@ -21,16 +22,42 @@ def net_sales(bronze_orders: DataFrame, bronze_items: DataFrame) -> DataFrame:
     return skew_join(lines, live.drop("ingest_date"), ["order_id"], like=bronze_items).select(*SALE.names)
 
 
-def sales_as_listed(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Each sale with its product's category and list price on the order date, from the silver products.
+def sales_as_listed(sales: DataFrame, bronze_products: DataFrame) -> DataFrame:
+    """Each sale with its product's category and list price on the order date, or the reason why one is unknown.
 
     The dimension has only today's values, which rewrite past months whenever a product is repriced or moved.
-    Both are null for a sale without a date or from before the product's first delivery.
+    `listed_on` is the product's latest delivery by the order date. Price and category are each the last good one up
+    to then, so a catalogue row that lacks one still gives the other.
     """
-    versions = products.select(
-        "product_id", date_of("ingest_date").alias("order_date"), "category", F.col("price").alias("list_price")
+    so_far = Window.partitionBy("product_id").orderBy("ingest_date")
+
+    def last_good(name: str, rule: Rule) -> Column:
+        return F.last(F.when(all_hold([rule]), F.col(name)), ignorenulls=True).over(so_far)
+
+    versions = first_per_key(bronze_products, ["product_id", "ingest_date"], ["line_no"]).select(
+        "product_id",
+        date_of("ingest_date").alias("order_date"),
+        date_of("ingest_date").alias("listed_on"),
+        last_good("category", HAS_CATEGORY).alias("category"),
+        last_good("price", POSITIVE_PRICE).alias("list_price"),
+    )
+    # An empty version at the start of time tells a product that is listed later from one that never is.
+    announced = bronze_products.select("product_id", day("0001-01-01").alias("order_date")).distinct()
+    versions = versions.unionByName(announced, allowMissingColumns=True).withColumn("is_known", F.lit(True))
+    no_version = (
+        F.when(F.isnull("product_id"), "no_product_id")
+        .when(F.isnull("order_date"), "no_order_date")
+        .when(F.isnull("is_known"), "never_listed")
+        .when(F.isnull("listed_on"), "not_yet_listed")
+    )
+    return as_of_join(sales, versions, "product_id", "order_date").select(
+        *SALE.names,
+        "category",
+        "list_price",
+        "listed_on",
+        no_version.when(F.isnull("category"), "listed_without_category").alias("no_category_reason"),
+        no_version.when(F.isnull("list_price"), "listed_without_price").alias("no_price_reason"),
     )
-    return as_of_join(sales, versions, "product_id", "order_date").select(*SALE.names, "category", "list_price")
 
 
 def with_inferred_members(dimension: DataFrame, fact: DataFrame, key: str) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tillhouse.dates import add_days
 from tillhouse.functions.money import from_cents, to_cents
 from tillhouse.functions.times import date_of, day, seconds_between, week_start
+from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.series import OrderedRows, fill_calendar
+from tillhouse.plans.silver import INVENTORY
 
 DEMAND_DAYS = 30
 
@@ -75,6 +77,30 @@ def stock_cover(products: DataFrame, inventory: DataFrame, sales: DataFrame, run
     )
 
 
+def outflows_against_sales(bronze_updates: DataFrame, sales: DataFrame, run_date: str) -> DataFrame:
+    """Units sold and units booked out per product and week. The running gap lets a late booking even out.
+
+    A resent update counts once. Both sides are summed before the window, which is no longer than the calendar.
+    """
+    movements = first_per_key(INVENTORY.eligible(bronze_updates), ["update_id"], ["ingest_date", "line_no"])
+    outflows = movements.where("`change` < 0").select(
+        "product_id", date_of("timestamp").alias("day"), (-F.col("change").cast("long")).alias("units_out")
+    )
+    sold = sales.selectExpr("product_id", "order_date AS day", "quantity AS units_sold")
+    so_far = Window.partitionBy("product_id").orderBy("week_start")
+    gap = F.col("cumulative_gap")
+    finding = F.when(gap == 0, "balanced").when(gap < 0, "unbooked_sales").otherwise("unexplained_outflow")
+    return (
+        sold.unionByName(outflows, allowMissingColumns=True)
+        .where(F.isnotnull("product_id") & (F.col("day") <= day(run_date)))
+        .groupBy("product_id", week_start("day").alias("week_start"))
+        .agg(*(F.zeroifnull(F.sum(units)).alias(units) for units in ("units_sold", "units_out")))
+        .withColumn("gap", F.col("units_out") - F.col("units_sold"))
+        .withColumn("cumulative_gap", F.sum("gap").over(so_far))
+        .withColumn("finding", finding)
+    )
+
+
 def _ledger(movements: DataFrame) -> OrderedRows:
     moments = (
         movements.dropna(subset="product_id")

@@ -1,26 +1,39 @@
 """Run, backfill, check and query a retail lake."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse.dates import checked_date
 from tillhouse.incremental.loads import INCREMENTAL_TABLES, merge_deliveries
+from tillhouse.maintenance.compaction import TARGET_FILE_BYTES, compact
+from tillhouse.maintenance.corrections import correct_deliveries
+from tillhouse.maintenance.erasure import erase_customers
+from tillhouse.maintenance.inventory import existing_tables
+from tillhouse.maintenance.migration import migrate_lake
+from tillhouse.maintenance.replay import Settlement, replay_quarantine
+from tillhouse.operators.checksums import ContentsDiffer
 from tillhouse.plans import inference
 from tillhouse.plans.backfill import backfill_silver
+from tillhouse.plans.bronze import open_bronze
 from tillhouse.plans.daily import DEFAULT_STAGES, LAYERS, STAGES, Lake, run_daily
 from tillhouse.plans.export import reconcile_export
 from tillhouse.plans.gold import register_gold
+from tillhouse.plans.shop import open_shop
 from tillhouse.plans.silver import standard_cleanings
 from tillhouse.plans.stage import RunFailed
 from tillhouse.reports import REPORTS
+from tillhouse.schemas import RAW
 from tillhouse.session import build_session
+from tillhouse.sources import catalog
 from tillhouse.sources.raw import RAW_FORMATS
 from tillhouse.sources.scratch import cached
-from tillhouse.sources.tables import APPEND, REPLACE
+from tillhouse.sources.tables import APPEND, REPLACE, NoSnapshot
 from tillhouse.sources.warehouse import ConnectorWarehouse, FolderWarehouse, Warehouse
 from tillhouse.streaming.ingest import ingest_new_files
 
@@ -30,6 +43,7 @@ EXIT_FAILED = 1
 EXIT_INCOMPLETE = 3
 
 _ROWS_SHOWN = 100
+_TABLE_FORMATS = ("parquet", "orc", "delta")
 
 # What the Delta Lake connector asks of a session.
 _DELTA_SETTINGS = {
@@ -47,8 +61,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session(f"tillhouse {args.command}", settings)
     try:
         return args.handler(spark, _lake(args), args) or 0
-    except RunFailed as failure:
-        log.error("the run failed: %s", failure)
+    except (RunFailed, ContentsDiffer, NoSnapshot) as failure:
+        log.error("%s failed: %s", args.command, failure)
         return EXIT_FAILED
 
 
@@ -60,6 +74,7 @@ def _run(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> int:
         args.ingest_date,
         stages=args.stages,
         cleanings=standard_cleanings(args.as_of),
+        by_header=args.by_header,
         keep_rejects=args.keep_rejects,
         max_rejected=dict(args.max_rejected),
         ignore_later=args.ignore_later,
@@ -73,14 +88,47 @@ def _backfill(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None
     backfill_silver(spark, lake.bronze, lake.silver, args.first_date, args.last_date, table_format=lake.table_format)
 
 
-def _ingest_new(spark: SparkSession, lake: Lake, _args: argparse.Namespace) -> None:
+def _ingest_new(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
     """Load the CSV files not loaded yet into bronze."""
-    ingest_new_files(spark, lake.raw, lake.bronze, table_format=lake.table_format)
+    ingest_new_files(spark, lake.raw, lake.bronze, table_format=lake.table_format, max_batch_bytes=args.max_batch_bytes)
 
 
 def _merge(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
     """Merge some dates of bronze into a table under LAKE/incremental, instead of rebuilding it."""
-    merge_deliveries(spark, lake, args.table, f"{args.lake}/incremental/{args.table}", args.dates)
+    table = merge_deliveries(spark, lake, args.table, args.dates)
+    if args.compact:
+        table.compact()
+
+
+def _replay(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
+    """Load a table's quarantined lines that fit once columns are added or another separator is allowed."""
+    added = {args.table: StructType.fromDDL(args.add_columns)} if args.add_columns else {}
+    bronze = open_bronze(spark, lake.bronze, args.table, lake.table_format)
+    for date, count in replay_quarantine(bronze, lake.raw, Settlement(added, args.separator)).items():
+        log.info("%s gained %d rows on %s; run silver for that date again", args.table, count, date)
+
+
+def _withdraw(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
+    """Take whole deliveries out of bronze and silver, and restate the latest snapshot without them."""
+    correct_deliveries(spark, lake, open_shop(spark, lake).run_date, withdrawn=args.dates)
+
+
+def _erase(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
+    """Erase the customers whose ids are listed in text files, one to a line."""
+    erased = erase_customers(spark, lake, spark.read.text(args.ids).toDF("customer_id"))
+    erased.groupBy("table_name").sum("rows_erased").show(_ROWS_SHOWN, truncate=False)
+
+
+def _compact(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
+    """Merge the small files of every dated table."""
+    for name, table in existing_tables(spark, lake).items():
+        dates = compact(table, args.file_bytes)
+        log.info("%s has %d files fewer", name, sum(date.files_before - date.files_after for date in dates))
+
+
+def _migrate(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
+    """Convert the whole lake to another table format in a new folder."""
+    migrate_lake(spark, lake, args.target, args.target_format)
 
 
 def _infer(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> int:
@@ -95,22 +143,24 @@ def _infer(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> int:
 
 def _reconcile(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> int:
     """Check that the warehouse holds the rows that gold has for a date."""
-    try:
-        tables = reconcile_export(spark, lake.gold, lake.warehouse, args.ingest_date, table_format=lake.table_format)
-    except LookupError as lacking:
-        log.error("%s", lacking)
-        return EXIT_FAILED
+    tables = reconcile_export(spark, lake.gold, lake.warehouse, args.ingest_date, table_format=lake.table_format)
     return _check(tables, "contents_match")
 
 
-def _register(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
-    """Enter the gold tables in the catalog, or bring them up to date after a run."""
+def _register(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> int:
+    """Enter the gold tables in a lasting catalog, or bring them up to date after a run."""
+    if not catalog.outlives_session(spark):
+        log.error("the catalog ends with this command; set spark.sql.catalogImplementation or spark.sql.defaultCatalog")
+        return EXIT_FAILED
     register_gold(spark, lake.gold, database=args.database, table_format=lake.table_format)
+    return 0
 
 
 def _report(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> None:
     """Run a quality report, a business report or a model over the lake."""
-    rows = REPORTS[args.name](spark, lake)
+    report = REPORTS[args.name]
+    is_dated = "run_date" in inspect.signature(report).parameters
+    rows = report(spark, lake, run_date=args.run_date) if is_dated else report(spark, lake)
     if args.output:
         rows.write.format(lake.table_format).save(args.output)
     else:
@@ -155,7 +205,7 @@ def _lake_options() -> argparse.ArgumentParser:
     for layer in (*LAYERS, "warehouse"):
         lake.add_argument(f"--{layer}-path", metavar="PATH", help=f"instead of LAKE/{layer}")
     lake.add_argument("--raw-format", choices=RAW_FORMATS, default="csv")
-    lake.add_argument("--table-format", choices=("parquet", "orc", "delta"), default="parquet")
+    lake.add_argument("--table-format", choices=_TABLE_FORMATS, default="parquet")
     lake.add_argument("--connector", help="reach the warehouse through this Spark connector instead of as folders")
     lake.add_argument("--connector-option", type=_option, action="append", default=[], metavar="NAME=VALUE")
     lake.add_argument("--conf", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
@@ -177,6 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stages", nargs="+", choices=STAGES, default=DEFAULT_STAGES, help="default: all but enrich")
     run.add_argument("--mode", choices=(REPLACE, APPEND), default=REPLACE, help="append doubles a date run twice")
     run.add_argument("--as-of", type=datetime.fromisoformat, help="cut-off for movements; default: end of the date")
+    run.add_argument("--by-header", action="store_true", help="map CSV fields by name instead of by position")
     run.add_argument("--keep-rejects", action="store_true", help="store the rows that cleaning drops")
     run.add_argument("--ignore-later", action="store_true", help="build gold without the deliveries of later dates")
     run.add_argument(
@@ -189,18 +240,33 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     command("backfill", _backfill, "first_date", "last_date")
-    command("ingest-new", _ingest_new)
+    command("ingest-new", _ingest_new).add_argument("--max-batch-bytes", type=int, help="default: all at once")
     command("reconcile", _reconcile, "ingest_date")
     command("register", _register).add_argument("database")
 
     merge = command("merge", _merge)
     merge.add_argument("table", choices=INCREMENTAL_TABLES)
     merge.add_argument("dates", nargs="+", type=checked_date, help="yyyy-MM-dd")
+    merge.add_argument("--compact", action="store_true", help="then fold all batches into one copy, for faster reads")
+
+    replay = command("replay", _replay)
+    replay.add_argument("table", choices=RAW)
+    replay.add_argument("--add-columns", metavar="DDL", help="fields after the declared ones, as in 'weight_g int'")
+    replay.add_argument("--separator", help="read this as a comma in lines that have none")
+
+    command("withdraw", _withdraw).add_argument("dates", nargs="+", type=checked_date, help="yyyy-MM-dd")
+    command("erase", _erase).add_argument("ids", help="a text file or a folder of them")
+    command("compact", _compact).add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES)
+
+    migrate = command("migrate", _migrate)
+    migrate.add_argument("target", help="the folder of the new lake")
+    migrate.add_argument("target_format", choices=_TABLE_FORMATS)
 
     infer = command("infer", _infer, "ingest_date")
     infer.add_argument("--append", action="store_true", help="add the files that fit to bronze, by column name")
 
     report = command("report", _report)
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+    report.add_argument("--run-date", type=checked_date, help="today, for reports that need it; default: the last run")
     report.add_argument("--output", metavar="PATH", help="store all rows in this new folder instead of showing some")
     return parser

@@ -1,4 +1,5 @@
 """Tables kept up by merging each batch of deliveries into stored state, instead of rebuilding from all of silver.
 
-A batch is the bronze rows of one or more whole deliveries. Applying a batch again changes nothing.
+A batch is the bronze rows of one or more whole deliveries. Applying a delivery again writes nothing, and applying
+one that has changed since fails.
 """

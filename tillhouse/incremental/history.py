@@ -1,17 +1,18 @@
 """How dimensions change: versions with validity dates, and the differences between two snapshots."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from tillhouse.functions.times import date_of
+from tillhouse.functions.times import date_of, day
+from tillhouse.incremental.batches import IncrementalTable, new_deliveries
+from tillhouse.operators.dedupe import first_per_key
+from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.plans import silver
 from tillhouse.schemas import DATE, DOUBLE, INT, TEXT, columns
-from tillhouse.sources.tables import delivery_dates
-from tillhouse.sources.versions import Snapshots
+from tillhouse.sources.versions import Upserts
 
 TRACKED = ("name", "category", "price")
 
@@ -27,37 +28,29 @@ PRODUCT_VERSION = columns(
 )
 
 
-@dataclass(frozen=True)
-class ProductHistory:
+class ProductHistory(IncrementalTable):
     """A slowly changing product dimension: each change of a tracked column closes a version and opens the next."""
 
-    spark: SparkSession
-    path: str
-
     @property
-    def table(self) -> Snapshots:
+    def table(self) -> Upserts:
         """The stored history. valid_to is exclusive, and null while a version is current."""
-        return Snapshots(self.spark, self.path, PRODUCT_VERSION)
+        return Upserts(self.spark, self.path, PRODUCT_VERSION, self.table_format, key="product_id", merge=_closed_wins)
 
     def apply(self, batch: DataFrame) -> None:
-        """Merge the deliveries that were not merged before.
+        """Store the versions that the new deliveries open or close. Other products are neither shuffled nor written.
 
-        One older than the history is refused: unchanged rows are not kept, so it could not be placed rightly.
+        A delivery older than the history is refused: unchanged rows are not kept, so it could not be placed rightly.
         """
-        merged = self.table.deliveries().get("products", [])
-        fresh = sorted(set(delivery_dates(batch)) - set(merged))
-        if not fresh:
+        arrival = new_deliveries(batch, "products", self.table)
+        if not arrival.dates:
             return
-        if merged and fresh[0] < merged[-1]:
-            raise ValueError(f"the history reaches {merged[-1]}; build a new one to include {fresh[0]}")
-        stored = self.table.read()
-        arrived = silver.PRODUCTS.clean(batch.where(F.col("ingest_date").isin(fresh)))
-        history = stored.where("NOT is_current").unionByName(_continue_versions(stored.where("is_current"), arrived))
-        self.table.publish(history, deliveries={"products": [*merged, *fresh]})
-
-    def read(self) -> DataFrame:
-        """All versions of all products."""
-        return self.table.read()
+        reached = max(arrival.checksums.keys() - arrival.dates, default="")
+        if arrival.dates[0] < reached:
+            raise ValueError(f"the history reaches {reached}; build a new one to include {arrival.dates[0]}")
+        current = self.table.read(near=KeyFilter.of(arrival.rows, "product_id")).where("is_current")
+        versions = _continue_versions(current, silver.PRODUCTS.clean(arrival.rows))
+        changed = versions.where(~F.col("is_current") | (F.col("valid_from") >= day(arrival.dates[0])))
+        self.table.publish(changed, deliveries={"products": arrival.checksums})
 
 
 def snapshot_changes(old: DataFrame, new: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
@@ -74,6 +67,10 @@ def snapshot_changes(old: DataFrame, new: DataFrame, key: str, compared: Sequenc
     )
 
 
+def _closed_wins(versions: DataFrame) -> DataFrame:
+    return first_per_key(versions, ["product_id", "version"], ["is_current"])
+
+
 def _continue_versions(current: DataFrame, arrived: DataFrame) -> DataFrame:
     """The current versions and those that follow them. A product has at most one row per delivery."""
     in_time = Window.partitionBy("product_id").orderBy("valid_from")

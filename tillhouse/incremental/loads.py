@@ -1,8 +1,9 @@
 """Feed the incremental tables from a lake's bronze layer."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tillhouse.dates import Dates, date_list
+from tillhouse.incremental.batches import IncrementalTable
 from tillhouse.incremental.history import ProductHistory
 from tillhouse.incremental.sales import GrowingSales
 from tillhouse.incremental.stock import StockTotals
@@ -20,9 +21,15 @@ INCREMENTAL_TABLES = {
 }
 
 
-def merge_deliveries(spark: SparkSession, lake: Lake, name: str, path: str, dates: Dates) -> DataFrame:
-    """Apply some dates of bronze as one batch to the named table, kept at `path`, and return that table."""
-    kind, sources = INCREMENTAL_TABLES[name]
-    table, dates = kind(spark, path), date_list(dates)
+def open_incremental(spark: SparkSession, lake: Lake, name: str) -> IncrementalTable:
+    """One of a lake's incremental tables, in the lake's format."""
+    kind, _ = INCREMENTAL_TABLES[name]
+    return kind(spark, f"{lake.incremental}/{name}", lake.table_format)
+
+
+def merge_deliveries(spark: SparkSession, lake: Lake, name: str, dates: Dates) -> IncrementalTable:
+    """Apply some dates of bronze as one batch to the named table, and return that table."""
+    _, sources = INCREMENTAL_TABLES[name]
+    table, dates = open_incremental(spark, lake, name), date_list(dates)
     table.apply(*(lake.table(spark, source).read(dates) for source in sources))
-    return table.read()
+    return table

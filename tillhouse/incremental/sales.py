@@ -1,18 +1,21 @@
 """A sales fact that only ever grows, by the order-item pairs that each batch completes."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.dates import add_days
+from tillhouse.incremental.batches import Arrival, IncrementalTable, new_deliveries
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.plans.silver import ORDER_ITEMS, ORDERS, Cleaning
 from tillhouse.schemas import GOLD, SALE
 from tillhouse.session import concurrently
-from tillhouse.sources.tables import Table, delivery_dates, open_table
-from tillhouse.sources.versions import Increments
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import Table, open_table
+from tillhouse.sources.versions import Increments, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -21,15 +24,23 @@ class _Side:
 
     table: Table
     waiting: Sequence[str]
-    fresh: Sequence[str]
+    arrival: Arrival
 
     @property
     def dates(self) -> list[str]:
-        return sorted([*self.waiting, *self.fresh])
+        return sorted([*self.waiting, *self.arrival.dates])
+
+    @property
+    def fresh(self) -> DataFrame:
+        return self.table.read(self.arrival.dates)
+
+    def waiting_for(self, counterparts: DataFrame) -> DataFrame:
+        """The waiting rows that the counterparts may complete. The others are left where they are scanned."""
+        return KeyFilter.of(counterparts, "order_id").touched(self.table.read(self.waiting))
 
 
 @dataclass(frozen=True)
-class GrowingSales:
+class GrowingSales(IncrementalTable):
     """The fact, beside the cleaned orders and items that wait for counterparts in later batches.
 
     They wait for ever, and batches may come in any order, unless `max_days_apart` is set. Then only rows
@@ -37,14 +48,17 @@ class GrowingSales:
     delivery stops waiting, never to be read again, once the other input is out of its reach.
     """
 
-    spark: SparkSession
-    path: str
-    max_days_apart: int | None = None
+    max_days_apart: int | None = field(default=None, kw_only=True)
 
     @property
     def table(self) -> Increments:
         """The stored sales. ingest_date is the later of the order's and the item's."""
-        return Increments(self.spark, f"{self.path}/fact_sales", GOLD["fact_sales"])
+        return Increments(self.spark, f"{self.path}/fact_sales", GOLD["fact_sales"], self.table_format)
+
+    @property
+    def stores(self) -> list[Table | VersionedTable]:
+        """The sales and the waiting orders and items."""
+        return [self.table, *map(self._cleaned, (ORDERS, ORDER_ITEMS))]
 
     def apply(self, orders: DataFrame, items: DataFrame, version: int | None = None) -> None:
         """Append the sales that these deliveries complete. Deliveries that were applied before are passed over.
@@ -54,27 +68,26 @@ class GrowingSales:
         """
         before = self.table.deliveries()
 
-        def receive(arrival: tuple[Cleaning, DataFrame]) -> _Side:
-            cleaning, batch = arrival
-            table = open_table(self.spark, self.path, cleaning.target)
-            fresh = sorted(set(delivery_dates(batch)) - set(before.get(cleaning.source, [])))
-            table.write(cleaning.clean(batch.where(F.col("ingest_date").isin(fresh))), fresh)
-            return _Side(table, before.get(f"waiting_{cleaning.source}", []), fresh)
+        def receive(given: tuple[Cleaning, DataFrame]) -> _Side:
+            cleaning, batch = given
+            table, arrival = self._cleaned(cleaning), new_deliveries(batch, cleaning.source, self.table)
+            table.write(cleaning.clean(arrival.rows), arrival.dates)
+            return _Side(table, before.get(f"waiting_{cleaning.source}", []), arrival)
 
         order_side, item_side = concurrently(self.spark, receive, [(ORDERS, orders), (ORDER_ITEMS, items)])
-        if not order_side.fresh and not item_side.fresh:
+        if not order_side.arrival.dates and not item_side.arrival.dates:
             return
-        of_new_items = self._pair(order_side.table.read(order_side.dates), item_side.table.read(item_side.fresh))
-        of_old_items = self._pair(order_side.table.read(order_side.fresh), item_side.table.read(item_side.waiting))
+        new_orders, new_items = order_side.fresh, item_side.fresh
+        of_new_items = self._pair(new_orders.unionByName(order_side.waiting_for(new_items)), new_items)
+        of_old_items = self._pair(new_orders, materialize(item_side.waiting_for(new_orders), "waiting-items"))
         after = {}
         for name, side, other in ((ORDERS.source, order_side, item_side), (ORDER_ITEMS.source, item_side, order_side)):
-            after[name] = sorted([*before.get(name, []), *side.fresh])
+            after[name] = side.arrival.checksums
             after[f"waiting_{name}"] = self._within_reach(side, other)
         self.table.publish(of_new_items.unionByName(of_old_items), version, after)
 
-    def read(self) -> DataFrame:
-        """All sales so far."""
-        return self.table.read()
+    def _cleaned(self, cleaning: Cleaning) -> Table:
+        return open_table(self.spark, self.path, cleaning.target, self.table_format)
 
     def _pair(self, orders: DataFrame, items: DataFrame) -> DataFrame:
         pairs = skew_join(items, orders.withColumnRenamed("ingest_date", "order_delivery"), ["order_id"])

@@ -1,57 +1,58 @@
 """Stock totals that grow by each batch's movements, counting a resent update only once."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.incremental.batches import IncrementalTable, new_deliveries
 from tillhouse.operators.dedupe import first_per_key
+from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.plans import silver
 from tillhouse.schemas import BIGINT, SILVER, TEXT, TIME, columns
-from tillhouse.sources.versions import Increments, Snapshots
+from tillhouse.sources.versions import Increments, Upserts, VersionedTable
 
 STOCK_TOTAL = columns(product_id=TEXT, stock_quantity=BIGINT, update_count=BIGINT, last_updated=TIME)
 
 
-@dataclass(frozen=True)
-class StockTotals:
+class StockTotals(IncrementalTable):
     """Totals per product, beside a ledger of the updates that they include."""
 
-    spark: SparkSession
-    path: str
-
     @property
-    def totals(self) -> Snapshots:
-        """The stored totals. Publishing them is what completes a batch."""
-        return Snapshots(self.spark, f"{self.path}/totals", STOCK_TOTAL)
+    def table(self) -> Upserts:
+        """What each batch added to the totals."""
+        return Upserts(self.spark, f"{self.path}/totals", STOCK_TOTAL, self.table_format, key="product_id", merge=_add)
 
     @property
     def ledger(self) -> Increments:
         """The counted updates, in versions numbered like those of the totals."""
-        return Increments(self.spark, f"{self.path}/ledger", SILVER["inventory_cleaned"])
+        return Increments(self.spark, f"{self.path}/ledger", SILVER["inventory_cleaned"], self.table_format)
+
+    @property
+    def stores(self) -> list[VersionedTable]:
+        """The totals and the ledger."""
+        return [self.table, self.ledger]
 
     def apply(self, batch: DataFrame) -> None:
         """Count the first valid row of each update that the ledger lacks. Batches come in order of delivery."""
-        self._post_ledger()
-        updates = first_per_key(silver.INVENTORY.eligible(batch), ["update_id"], ["ingest_date", "line_no"])
-        counted = self.ledger.read().select(F.col("update_id").alias("counted_id"))
-        self.ledger.publish(updates.join(counted, F.col("update_id").eqNullSafe(F.col("counted_id")), "anti"))
+        arrival = new_deliveries(batch, "inventory_updates", self.ledger)
+        if arrival.dates:
+            updates = first_per_key(silver.INVENTORY.eligible(arrival.rows), ["update_id"], ["ingest_date", "line_no"])
+            counted = KeyFilter.of(arrival.rows, "update_id").touched(self.ledger.read().select("update_id"))
+            unseen = updates.join(counted.toDF("counted_id"), F.expr("update_id <=> counted_id"), "anti")
+            self.ledger.publish(unseen, deliveries={"inventory_updates": arrival.checksums})
         self._post_ledger()
 
-    def read(self) -> DataFrame:
-        """One row per product with a counted update."""
-        return self.totals.read()
-
     def _post_ledger(self) -> None:
         """Add to the totals what the ledger has beyond them, which after a crash may be an earlier batch."""
-        for version in range(self.totals.next_version(), self.ledger.next_version()):
+        for version in range(self.table.next_version(), self.ledger.next_version()):
             entries = self.ledger.read_version(version).selectExpr(
                 "product_id", "`change` AS stock_quantity", "1 AS update_count", "`timestamp` AS last_updated"
             )
-            products = self.totals.read().unionByName(entries).groupBy("product_id")
-            totals = products.agg(
-                F.sum("stock_quantity").alias("stock_quantity"),
-                F.sum("update_count").alias("update_count"),
-                F.max("last_updated").alias("last_updated"),
-            )
-            self.totals.publish(totals, version)
+            self.table.publish(_add(entries), version)
+
+
+def _add(amounts: DataFrame) -> DataFrame:
+    return amounts.groupBy("product_id").agg(
+        F.sum("stock_quantity").alias("stock_quantity"),
+        F.sum("update_count").alias("update_count"),
+        F.max("last_updated").alias("last_updated"),
+    )

@@ -1,83 +1,87 @@
-"""Tables in which each key's latest delivery wins, whatever the order in which the batches are applied."""
+"""Tables in which each key's latest delivery wins, whatever the order in which the batches are applied.
 
-from dataclasses import dataclass
+A batch is reduced to one row per key and appended. It does not read the stored rows at all.
+"""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from typing import ClassVar
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillhouse.incremental.batches import IncrementalTable, new_deliveries
 from tillhouse.operators.dedupe import latest_per_key
 from tillhouse.plans import silver
-from tillhouse.schemas import BRONZE, PRODUCT, RAW, TEXT, columns
-from tillhouse.sources.versions import Snapshots
+from tillhouse.schemas import BRONZE, PRODUCT, RAW, TEXT, columns, id_column
+from tillhouse.sources.versions import Upserts
 
 
-@dataclass(frozen=True)
-class CustomerDimension:
-    """The customer dimension, with the first and last delivery of each customer."""
+class LatestWins(IncrementalTable):
+    """One row per id of the bronze table `source`."""
 
-    spark: SparkSession
-    path: str
+    source: ClassVar[str]
+    schema: ClassVar[StructType]
 
     @property
-    def table(self) -> Snapshots:
-        """The stored versions."""
-        return Snapshots(self.spark, self.path, columns(*RAW["customers"], first_ingest_date=TEXT, ingest_date=TEXT))
+    def table(self) -> Upserts:
+        """The stored rows."""
+        return Upserts(self.spark, self.path, self.schema, self.table_format, key=self._key, merge=self._merge)
 
     def apply(self, batch: DataFrame, version: int | None = None) -> None:
-        """Insert new customers and replace known ones whole, but only by a later delivery."""
-        arrived = silver.CUSTOMERS.clean(batch).withColumn("first_ingest_date", F.col("ingest_date"))
-        # Silver has one row per customer and delivery, so the window is no longer than the batch has dates.
-        first_seen = F.min("first_ingest_date").over(Window.partitionBy("customer_id"))
-        candidates = self.table.read().unionByName(arrived).withColumn("first_ingest_date", first_seen)
-        self.table.publish(latest_per_key(candidates, "customer_id"), version)
+        """Insert new ids and replace known ones whole, but only by a later delivery."""
+        arrival = new_deliveries(batch, self.source, self.table)
+        if arrival.dates:
+            self.table.publish(self._merge(self._candidates(arrival.rows)), version, {self.source: arrival.checksums})
 
     def read(self) -> DataFrame:
-        """One row per customer."""
+        """One row per id, with the delivery that it came from."""
         return self.table.read().withColumnRenamed("ingest_date", "last_ingest_date")
 
+    @property
+    def _key(self) -> str:
+        return id_column(self.source)
 
-@dataclass(frozen=True)
-class ProductDimension:
-    """The product dimension, with the delivery that each row came from."""
+    def _candidates(self, batch: DataFrame) -> DataFrame:
+        return batch
 
-    spark: SparkSession
-    path: str
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self._key)
 
-    @property
-    def table(self) -> Snapshots:
-        """The stored versions."""
-        return Snapshots(self.spark, self.path, columns(*PRODUCT, ingest_date=TEXT))
 
-    def apply(self, batch: DataFrame, version: int | None = None) -> None:
-        """Insert new products and replace known ones by a later delivery. A rejected row deletes nothing."""
-        candidates = self.table.read().unionByName(silver.PRODUCTS.clean(batch).drop("stock"))
-        self.table.publish(latest_per_key(candidates, "product_id"), version)
+class CustomerDimension(LatestWins):
+    """The customer dimension, with the first and last delivery of each customer."""
 
-    def read(self) -> DataFrame:
-        """One row per product."""
-        return self.table.read().withColumnRenamed("ingest_date", "last_ingest_date")
+    source = "customers"
+    schema = columns(*RAW["customers"], first_ingest_date=TEXT, ingest_date=TEXT)
+
+    def _candidates(self, batch: DataFrame) -> DataFrame:
+        return silver.CUSTOMERS.clean(batch).withColumn("first_ingest_date", F.col("ingest_date"))
 
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        # Silver has one row per customer and delivery, so the window is no longer than the calendar.
+        first_seen = F.min("first_ingest_date").over(Window.partitionBy(self._key))
+        return super()._merge(rows.withColumn("first_ingest_date", first_seen))
 
-@dataclass(frozen=True)
-class CurrentOrders:
+
+class ProductDimension(LatestWins):
+    """The product dimension. A rejected row deletes nothing."""
+
+    source = "products"
+    schema = columns(*PRODUCT, ingest_date=TEXT)
+
+    def _candidates(self, batch: DataFrame) -> DataFrame:
+        return silver.PRODUCTS.clean(batch)
+
+
+class CurrentOrders(LatestWins):
     """One row per live order: a completion updates it and a cancellation deletes it.
 
     A deleted order stays in storage as a tombstone, so that an older delivery cannot bring it back.
     """
 
-    spark: SparkSession
-    path: str
-
-    @property
-    def table(self) -> Snapshots:
-        """The stored versions, tombstones included."""
-        return Snapshots(self.spark, self.path, BRONZE["orders"])
-
-    def apply(self, batch: DataFrame, version: int | None = None) -> None:
-        """Give each order the state of its latest delivery, whatever the status."""
-        self.table.publish(latest_per_key(self.table.read().unionByName(batch), "order_id"), version)
+    source = "orders"
+    schema = BRONZE["orders"]
 
     def read(self) -> DataFrame:
         """The orders whose latest status is one that silver keeps."""
-        live = silver.ORDERS.repair(silver.ORDERS.eligible(self.table.read()))
-        return live.drop("line_no").withColumnRenamed("ingest_date", "last_ingest_date")
+        return silver.ORDERS.repair(silver.ORDERS.eligible(super().read())).drop("line_no")

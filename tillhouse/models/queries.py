@@ -12,30 +12,43 @@ from tillhouse.models.demand import forecast_demand
 from tillhouse.models.propensity import repeat_propensity
 from tillhouse.models.recommendations import recommend
 from tillhouse.models.segments import segment_customers
+from tillhouse.models.training import TRAINING_PARTITIONS
 from tillhouse.plans.shop import Source, open_shop
 
 
-def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, source: Source, run_date: str | None = None, partitions: int = TRAINING_PARTITIONS
+) -> DataFrame:
     """Five segments of buyers by recency, frequency and spending."""
-    shop = open_shop(spark, source)
-    return segment_customers(shop["fact_sales"], shop.run_date)
+    shop = open_shop(spark, source, run_date)
+    return segment_customers(shop["fact_sales"], shop.run_date, partitions=partitions)
 
 
-def product_recommendations(spark: SparkSession, source: Source, holdout_days: int = 42) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession,
+    source: Source,
+    holdout_days: int = 42,
+    run_date: str | None = None,
+    partitions: int = TRAINING_PARTITIONS,
+) -> DataFrame:
     """Ten products to offer each customer that they have not bought yet."""
-    shop = open_shop(spark, source)
-    return recommend(shop["fact_sales"], add_days(shop.run_date, -holdout_days))
+    shop = open_shop(spark, source, run_date)
+    return recommend(shop["fact_sales"], add_days(shop.run_date, -holdout_days), partitions=partitions)
 
 
-def demand_forecast(spark: SparkSession, source: Source, holdout_days: int = 28) -> DataFrame:
+def demand_forecast(
+    spark: SparkSession, source: Source, holdout_days: int = 28, run_date: str | None = None
+) -> DataFrame:
     """Daily units per category two weeks ahead, beside what was sold."""
-    shop = open_shop(spark, source)
+    shop = open_shop(spark, source, run_date)
     return forecast_demand(shop["fact_sales"], shop["dim_products"], add_days(shop.run_date, -holdout_days))
 
 
-def repeat_purchase_propensity(spark: SparkSession, source: Source, holdout_days: int = 30) -> DataFrame:
+def repeat_purchase_propensity(
+    spark: SparkSession, source: Source, holdout_days: int = 30, run_date: str | None = None
+) -> DataFrame:
     """Each buyer's chance of buying again within 30 days, beside whether they did."""
-    shop = open_shop(spark, source)
+    shop = open_shop(spark, source, run_date)
     return repeat_propensity(shop["fact_sales"], add_days(shop.run_date, -holdout_days))
 
 

@@ -1,19 +1,52 @@
-"""Compare whole tables without joining them."""
+"""Compare whole tables without joining them, by sums of row hashes that depend on neither order nor partitioning."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+NO_ROWS = "0:0"
 
-def compare_contents(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """One row: expected_rows, actual_rows, and whether the tables hold the same rows equally often.
 
-    Each table is reduced to the sum of its rows' hashes, which depends on neither order nor partitioning.
-    """
-    # The hash passes over nulls, so on its own it would miss a value that moved to a null column.
-    row_hash = F.xxhash64(*expected.columns, *map(F.isnull, expected.columns)).cast("decimal(20, 0)")
+class ContentsDiffer(RuntimeError):
+    """Rows that should have been the same are not."""
+
+
+def checksum(names: Sequence[str]) -> Column:
+    """An aggregate of the named columns, written as the number of rows, a colon and the sum of their hashes."""
+    return F.concat_ws(":", F.count("*"), F.coalesce(F.sum(_row_hash(names)), F.lit(0)))
+
+
+def checksum_of(rows: DataFrame) -> str:
+    """The `checksum` of all rows and columns."""
+    return rows.agg(checksum(rows.columns)).first()[0]
+
+
+def checksums_by_date(rows: DataFrame) -> dict[str, str]:
+    """The `checksum` of each ingest date: at most one per calendar day."""
+    return dict(rows.groupBy("ingest_date").agg(checksum(rows.columns)).collect())
+
+
+def compare_contents(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """One row: expected_rows, actual_rows, and whether the tables hold the same rows equally often."""
+    row_hash = _row_hash(expected.columns)
     signed = expected.select(F.lit(1), row_hash).union(actual.select(F.lit(-1), row_hash)).toDF("sign", "hash")
     return signed.selectExpr(
         "count_if(sign > 0) AS expected_rows",
         "count_if(sign < 0) AS actual_rows",
         "coalesce(sum(sign) = 0 AND sum(sign * hash) = 0, true) AS contents_match",
     )
+
+
+def require_same_contents(expected: DataFrame, actual: DataFrame, name: str) -> None:
+    """Raise `ContentsDiffer`, naming the table, unless columns, types and rows are the same."""
+    if expected.dtypes != actual.dtypes:
+        raise ContentsDiffer(f"{name} has the columns {actual.dtypes} instead of {expected.dtypes}")
+    found = compare_contents(expected, actual).first()
+    if not found.contents_match:
+        raise ContentsDiffer(f"the {found.actual_rows} rows of {name} are not the {found.expected_rows} of its source")
+
+
+def _row_hash(names: Sequence[str]) -> Column:
+    # The hash passes over nulls, so on its own it would miss a value that moved to a null column.
+    return F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(20, 0)")

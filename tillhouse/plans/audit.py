@@ -22,4 +22,5 @@ def record_run(audit: Table, report: RunReport) -> None:
     """Append a run's outcomes under a new run id. A retry adds its own rows, so failures stay on record."""
     stamp = {"run_id": F.lit(uuid4().hex), "recorded_at": F.current_timestamp()}
     outcomes = report.to_frame(audit.spark).withColumns(stamp)
-    audit.write(outcomes.repartition("ingest_date"), [outcome.ingest_date for outcome in report.outcomes], APPEND)
+    dates = [outcome.ingest_date for outcome in report.outcomes]
+    audit.write(outcomes.repartition("ingest_date"), dates, APPEND, widen=True)

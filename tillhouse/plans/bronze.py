@@ -1,5 +1,6 @@
 """Raw to bronze: type each delivered file, stamp it with its date, and quarantine the lines that do not fit."""
 
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
@@ -11,6 +12,7 @@ from tillhouse.dates import Dates, date_list
 from tillhouse.plans.stage import Counts, RunReport, Step, run_stage
 from tillhouse.schemas import ORIGIN, RAW, TEXT, columns
 from tillhouse.sources import files, raw
+from tillhouse.sources.frames import small_frame
 from tillhouse.sources.tables import REPLACE, SchemaConflict, Table, conflicting_columns, open_table
 
 BAD_LINE = columns(*columns(line_text=TEXT, reason=TEXT), *ORIGIN)
@@ -37,17 +39,19 @@ class BronzeTable:
             refused = self.quarantine.write_nothing(dates, mode)
         return {date: Counts(kept[date] + refused[date], kept[date]) for date in kept}
 
-    def ingest(self, raw_path: str, dates: Dates, raw_format: str = "csv", mode: str = REPLACE) -> dict[str, Counts]:
+    def ingest(
+        self, raw_path: str, dates: Dates, raw_format: str = "csv", mode: str = REPLACE, by_header: bool = False
+    ) -> dict[str, Counts]:
         """Load the table's deliveries of the given dates. Dates without one are left as they are."""
         spark, schema = self.rows.spark, RAW[self.name]
         wanted = {date: raw.delivery_path(raw_path, date, self.name, raw_format) for date in date_list(dates)}
         paths = {date: path for date, path in wanted.items() if files.exists(spark, path)}
         if not paths:
             return {}
-        for path in paths.values():
-            raw.check_parts(spark, path)
+        if raw_format == "csv" and by_header:
+            return {date: self._ingest_by_header(date, path, mode) for date, path in paths.items()}
         if raw_format == "csv":
-            with raw.parsed_records(raw.read_lines(spark, list(paths.values())), schema) as records:
+            with raw.records_of(raw.parse_lines(raw.read_lines(spark, list(paths.values())), schema)) as records:
                 return self.store(records, paths, mode)
         delivered = spark.read.parquet(*paths.values(), mergeSchema=True).schema
         if conflicts := conflicting_columns(delivered, schema):
@@ -55,6 +59,23 @@ class BronzeTable:
         stored = self.rows.write(raw.read_parquet(spark, list(paths.values()), schema), paths, mode)
         return {date: Counts(count, count) for date, count in stored.items()}
 
+    def _ingest_by_header(self, date: str, path: str, mode: str) -> Counts:
+        """Read each part of a delivery under its own header, and quarantine all lines under one that is refused."""
+        spark, declared = self.rows.spark, RAW[self.name]
+        parsed, changed, refusal = small_frame(spark, columns(*declared, *BAD_LINE)), None, None
+        for header, parts in raw.read_headers(spark, path).items():
+            names, lines = [name.lower() for name in raw.header_names(header)], raw.read_lines(spark, [path], parts)
+            if strays := list(Counter(names) - Counter(declared.names)):
+                refusal = f"the header has undeclared or repeated names: {', '.join(map(repr, strays))}"
+                lines = lines.select(F.make_valid_utf8("line_text").alias("line_text"), *ORIGIN.names)
+                lines = lines.withColumn("reason", F.lit(refusal))
+            else:
+                lines = raw.parse_lines(lines, columns(*(declared[name] for name in names)))
+            parsed = parsed.unionByName(lines, allowMissingColumns=True)
+            changed = changed if names == declared.names else header
+        with raw.records_of(parsed) as records:
+            return self.store(records, date, mode)[date]._replace(changed_header=changed, refusal=refusal)
+
 
 def open_bronze(spark: SparkSession, bronze_path: str, name: str, table_format: str = "parquet") -> BronzeTable:
     """The named bronze table, whose quarantine lies in `{bronze_path}/_quarantine`."""
@@ -72,15 +93,19 @@ def run_bronze(
     raw_format: str = "csv",
     table_format: str = "parquet",
     mode: str = REPLACE,
+    by_header: bool = False,
     allow_missing: bool = False,
 ) -> RunReport:
     """Ingest `{raw_path}/{date}/{table}.{raw_format}` for one date, or for several in one job per table.
 
-    No business rule applies yet: negative prices and future dates load.
+    No business rule applies yet: negative prices and future dates load. CSV fields map to columns by position, or
+    with `by_header` by their names, ignoring case. Omitted columns are then null, a header that differs from the
+    declared one is reported, and one with an undeclared or repeated name refuses its file.
     """
     if raw_format not in raw.RAW_FORMATS:
         raise ValueError(f"raw files must be {' or '.join(raw.RAW_FORMATS)}, not {raw_format!r}")
     dates = date_list(ingest_date)
     targets = [open_bronze(spark, bronze_path, name, table_format) for name in tables]
-    steps = [Step(each.name, each.name, partial(each.ingest, raw_path, dates, raw_format, mode)) for each in targets]
+    how = (raw_path, dates, raw_format, mode, by_header)
+    steps = [Step(each.name, each.name, partial(each.ingest, *how)) for each in targets]
     return run_stage(spark, "bronze", dates, steps, allow_missing)

@@ -19,7 +19,7 @@ from tillhouse.schemas import BRONZE, GOLD, SILVER
 from tillhouse.sources.tables import REPLACE, Table, open_table
 from tillhouse.sources.warehouse import FolderWarehouse, Warehouse
 
-LAYERS = ("raw", "bronze", "silver", "gold", "audit")
+LAYERS = ("raw", "bronze", "silver", "gold", "incremental", "audit")
 STAGES = ("bronze", "silver", "enrich", "gold", "export")
 DEFAULT_STAGES = ("bronze", "silver", "gold", "export")
 
@@ -32,6 +32,7 @@ class Lake:
     bronze: str
     silver: str
     gold: str
+    incremental: str
     audit: str
     warehouse: Warehouse
     raw_format: str = "csv"
@@ -60,6 +61,7 @@ def run_daily(
     *,
     stages: Collection[str] = DEFAULT_STAGES,
     cleanings: Sequence[Cleaning] = CLEANINGS,
+    by_header: bool = False,
     keep_rejects: bool = False,
     max_rejected: Mapping[str, float] | None = None,
     ignore_later: bool = False,
@@ -71,6 +73,9 @@ def run_daily(
     stages do not start. Every write replaces what an earlier attempt left, so a stopped run is restarted by
     running it again; only `mode="append"` gives that up.
 
+    With `by_header`, CSV fields map to columns by name instead of by position. A changed header is kept in the
+    audit table, and a file that is refused for its header is reported like a missing one.
+
     `max_rejected` gives bronze and silver tables the share of rows that they may reject. One that rejects more
     is stored, to be looked into, but stops the run like a broken one, so gold keeps its last snapshot.
 
@@ -85,7 +90,9 @@ def run_daily(
     stored_as = {"table_format": lake.table_format}
     by_date = {"mode": mode, "allow_missing": True, **stored_as}
     work = {
-        "bronze": lambda: run_bronze(spark, lake.raw, lake.bronze, ingest_date, raw_format=lake.raw_format, **by_date),
+        "bronze": lambda: run_bronze(
+            spark, lake.raw, lake.bronze, ingest_date, raw_format=lake.raw_format, by_header=by_header, **by_date
+        ),
         "silver": lambda: run_silver(
             spark, lake.bronze, lake.silver, ingest_date, cleanings=cleanings, keep_rejects=keep_rejects, **by_date
         ),

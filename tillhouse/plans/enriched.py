@@ -1,19 +1,23 @@
 """Silver tables beyond the five cleaned ones: orders with their details, and orders by business date."""
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillhouse.dates import checked_date
+from tillhouse.dates import Dates, checked_date, date_list
 from tillhouse.functions.money import from_cents, line_cents
-from tillhouse.operators.joins import skew_join
+from tillhouse.operators.checksums import require_same_contents
+from tillhouse.operators.joins import skew_join, union_all
+from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.plans.gold import dim_customers
 from tillhouse.plans.stage import Counts, RunReport, Step, run_stage
 from tillhouse.schemas import BIGINT, DATE, DOUBLE, SILVER, TEXT, columns
 from tillhouse.sources import files
-from tillhouse.sources.tables import grouped_by_date, open_table
+from tillhouse.sources.tables import Table, delivery_dates, grouped_by_date, open_table
 
 ORDER_DETAILS = columns(
     order_id=TEXT,
@@ -56,11 +60,13 @@ class OrdersByBusinessDate:
 
     spark: SparkSession
     path: str
+    table_format: str = "parquet"
 
     def read(self) -> DataFrame:
         """All stored orders. Those without a date have a partition of their own."""
         schema = SILVER["orders_cleaned"]
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        declared = None if self.table_format == "delta" else schema
+        return self.spark.read.load(self.path, self.table_format, declared).select(*schema.names)
 
     def load(self, orders: DataFrame) -> None:
         """Append the orders that are not stored yet, so a late row rewrites nothing and a repeat adds nothing."""
@@ -70,8 +76,20 @@ class OrdersByBusinessDate:
                 F.expr("new.order_id <=> old.order_id AND new.ingest_date = old.ingest_date"),
                 "anti",
             )
+        self._write(orders, "append")
+
+    def replace_days(self, orders: DataFrame) -> None:
+        """Make the orders all that is stored for their order dates."""
+        self._write(orders, "overwrite", partitionOverwriteMode="dynamic")
+
+    def copy_to(self, target: OrdersByBusinessDate) -> None:
+        """Give a new table, of any format, all orders, and check that it has them."""
+        target.load(self.read())
+        require_same_contents(self.read(), target.read(), target.path)
+
+    def _write(self, orders: DataFrame, mode: str, **options: str) -> None:
         # Gives a date one file instead of one per task, and splits a date that is too large for one.
-        orders.hint("rebalance", "order_date").write.partitionBy("order_date").mode("append").parquet(self.path)
+        orders.hint("rebalance", "order_date").write.save(self.path, self.table_format, mode, "order_date", **options)
 
     def _stored_like(self, orders: DataFrame) -> DataFrame:
         """The stored rows of the same deliveries. Other order dates are pruned, other files skipped by footer."""
@@ -80,26 +98,60 @@ class OrdersByBusinessDate:
         return self.read().where(same_day & F.col("ingest_date").isin(deliveries))
 
 
+def open_order_details(spark: SparkSession, silver_path: str, table_format: str = "parquet") -> Table:
+    """The stored `order_details` of a silver layer."""
+    return open_table(spark, silver_path, "order_details", table_format, ORDER_DETAILS)
+
+
+def open_orders_by_date(spark: SparkSession, silver_path: str, table_format: str = "parquet") -> OrdersByBusinessDate:
+    """The stored `orders_by_date` of a silver layer."""
+    return OrdersByBusinessDate(spark, f"{silver_path}/orders_by_date", table_format)
+
+
+def refresh_order_details(
+    spark: SparkSession, silver_path: str, table_format: str = "parquet", arrived: Dates | None = None
+) -> int:
+    """Work out the details anew, and return how many rows were written.
+
+    That covers all dates, or if only the deliveries in `arrived` are new, those and the dates of the orders that they
+    bring lines or a customer for.
+    """
+    orders, items, customers = _detail_sources(spark, silver_path, table_format)
+    dates = orders.dates()
+    if arrived is not None:
+        arrived = date_list(arrived)
+        news = KeyFilter.of(items.read(arrived), "order_id"), KeyFilter.of(customers.read(arrived), "customer_id")
+        affected = delivery_dates(union_all(each.touched(orders.read()) for each in news))
+        dates = sorted(set(dates) & {*arrived, *affected})
+    target, redone = open_order_details(spark, silver_path, table_format), orders.read(dates)
+    target.create()
+    their_items = KeyFilter.of(redone, "order_id").touched(items.read())
+    their_customers = KeyFilter.of(redone, "customer_id").touched(customers.read())
+    details = order_details(redone, their_items, dim_customers(their_customers))
+    return sum(target.write(grouped_by_date(details), dates).values())
+
+
 def run_enrichment(
     spark: SparkSession, silver_path: str, ingest_date: str, *, table_format: str = "parquet"
 ) -> RunReport:
-    """Add a date's cleaned orders to `orders_by_date`, and work out `order_details` anew.
+    """Add a date's cleaned orders to `orders_by_date`, and bring `order_details` up to date.
 
-    The details of all dates are redone, since an order's lines and its customer may come in any later delivery.
+    Only the details that new deliveries affect are redone. Enriching a date a second time redoes all of them, since
+    nothing tells which lines a corrected delivery has lost.
     """
-    orders, items, customers = (
-        open_table(spark, silver_path, name, table_format)
-        for name in ("orders_cleaned", "order_items_cleaned", "customers_cleaned")
-    )
 
     def store_details() -> dict[str, Counts]:
-        details = order_details(orders.read(), items.read(), dim_customers(customers.read()))
-        target = open_table(spark, silver_path, "order_details", table_format, ORDER_DETAILS)
-        count = sum(target.write(grouped_by_date(details), orders.dates()).values())
+        record = f"{open_order_details(spark, silver_path).path}/_ENRICHED"
+        enriched = set((files.exists(spark, record) and files.first_line(spark, record) or "").split())
+        delivered = {date for table in _detail_sources(spark, silver_path, table_format) for date in table.dates()}
+        arrived = None if ingest_date in enriched else delivered - enriched
+        count = refresh_order_details(spark, silver_path, table_format, arrived)
+        files.write_text(spark, record, " ".join(sorted(delivered)))
         return {ingest_date: Counts(count, count)}
 
     def store_by_business_date() -> dict[str, Counts]:
-        OrdersByBusinessDate(spark, f"{silver_path}/orders_by_date").load(orders.read(ingest_date))
+        orders = open_table(spark, silver_path, "orders_cleaned", table_format)
+        open_orders_by_date(spark, silver_path, table_format).load(orders.read(ingest_date))
         return {date: Counts(count, count) for date, count in orders.row_counts(ingest_date).items()}
 
     steps = [
@@ -107,3 +159,8 @@ def run_enrichment(
         Step("orders_cleaned", "orders_by_date", store_by_business_date),
     ]
     return run_stage(spark, "enrich", [checked_date(ingest_date)], steps)
+
+
+def _detail_sources(spark: SparkSession, silver_path: str, table_format: str) -> list[Table]:
+    names = ("orders_cleaned", "order_items_cleaned", "customers_cleaned")
+    return [open_table(spark, silver_path, name, table_format) for name in names]

@@ -9,7 +9,7 @@ from tillhouse.dates import checked_date
 from tillhouse.operators.checksums import compare_contents
 from tillhouse.operators.joins import stack
 from tillhouse.plans.stage import Counts, RunReport, Step, run_stage
-from tillhouse.sources.tables import open_table
+from tillhouse.sources.tables import NoSnapshot, open_table
 from tillhouse.sources.warehouse import Warehouse
 
 # Gold tables and their names in the warehouse. Customers are personal data and leave only on request.
@@ -27,8 +27,8 @@ def run_export(
 ) -> RunReport:
     """Export the date's slice of each gold table, with all its columns.
 
-    A gold table that does not exist, or whose last rebuild did not finish, fails the run. One that holds another
-    date is reported as missing and sends nothing, so a snapshot exported earlier under that date stays as it is.
+    A gold table that has no finished snapshot fails the run. One that holds another date is reported as missing and
+    sends nothing, so a snapshot exported earlier under that date stays as it is.
     """
 
     def export_table(source: str, target: str) -> dict[str, Counts]:
@@ -58,7 +58,7 @@ def reconcile_export(
     def compare(source: str, target: str) -> DataFrame:
         gold = open_table(spark, gold_path, source, table_format)
         if ingest_date not in gold.finished_dates():
-            raise LookupError(f"{gold.path} has no snapshot of {ingest_date} to compare with")
+            raise NoSnapshot(f"{gold.path} has no snapshot of {ingest_date} to compare with")
         return compare_contents(gold.read(ingest_date), warehouse.read(spark, target, gold.schema, ingest_date))
 
     return stack({target: compare(source, target) for source, target in exports.items()}, label="target_table")

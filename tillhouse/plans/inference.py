@@ -4,7 +4,6 @@ Spark's inferSchema gives one schema for all the files of a read, and a repeated
 into text. Here any number of files are inferred separately in one aggregation.
 """
 
-import csv
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -41,7 +40,7 @@ class CsvFile:
     @property
     def column_names(self) -> list[str]:
         """The header's fields."""
-        return next(csv.reader([self.header]))
+        return raw.header_names(self.header)
 
     def declared_type(self, column: str) -> str | None:
         """The type that the file's table declares for a column, if it has that column."""
@@ -61,13 +60,13 @@ class Verdict(NamedTuple):
 
 
 def find_files(spark: SparkSession, raw_path: str, dates: Dates) -> list[CsvFile]:
-    """The CSV files that were delivered on the given dates, oldest first."""
+    """The CSV files that were delivered on the given dates and have a line, oldest first."""
     paths = {(date, table): raw.delivery_path(raw_path, date, table) for date in date_list(dates) for table in RAW}
     return [
-        CsvFile(date, table, path, files.first_line(spark, first_part))
+        CsvFile(date, table, path, header)
         for (date, table), path in paths.items()
         if files.exists(spark, path)
-        for first_part in files.data_files(spark, path)[:1]
+        for header in list(raw.read_headers(spark, path))[:1]
     ]
 
 
@@ -123,7 +122,7 @@ def _offer(target: BronzeTable, file: CsvFile, schema: StructType) -> Verdict:
     data_columns = StructType([field for field in target.rows.stored_schema() if field.name not in ORIGIN.names])
     conflicts = conflicting_columns(schema, data_columns)
     added = 0
-    if schema.names and not conflicts:
+    if not conflicts:
         with cached(raw.parse_lines(_data_lines(target.rows.spark, [file]), schema)) as records:
             added = target.store(records, file.ingest_date, APPEND)[file.ingest_date].rows_kept
     return Verdict(file.ingest_date, file.table, not conflicts, ",".join(conflicts), added, target.rows.read().count())

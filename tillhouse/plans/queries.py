@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.dates import add_days
@@ -14,16 +14,16 @@ from tillhouse.plans.audit import open_audit
 from tillhouse.plans.backfill import backfill_silver
 from tillhouse.plans.bronze import BAD_LINE, BronzeTable, open_bronze, run_bronze
 from tillhouse.plans.daily import DEFAULT_STAGES, Lake, run_daily
-from tillhouse.plans.enriched import ORDER_DETAILS, OrdersByBusinessDate, order_details
+from tillhouse.plans.enriched import open_order_details, open_orders_by_date, order_details
 from tillhouse.plans.export import EXPORTS, reconcile_export, run_export
 from tillhouse.plans.gold import MODELS, run_gold, write_snapshot
 from tillhouse.plans.shop import MONTH_END, PREVIOUS_RUN_DATE, QUARTER_END, RUN_DATE, Archive, scratch_lake
-from tillhouse.plans.stage import RunReport
+from tillhouse.plans.stage import MISSING, RunReport
 from tillhouse.schemas import BRONZE, GOLD, RAW, SILVER, TEXT, columns, id_column
 from tillhouse.session import concurrently
 from tillhouse.sources.frames import small_frame
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import delivery_dates, grouped_by_date, open_table
+from tillhouse.sources.tables import delivery_dates, grouped_by_date
 from tillhouse.sources.warehouse import ConnectorWarehouse
 
 
@@ -112,7 +112,7 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def store_rejects(cleaning: silver.Cleaning) -> DataFrame:
         quarantine = silver.open_rejects(spark, lake.silver, cleaning.source)
-        quarantine.create_from(cleaning.regroup(cleaning.rejects(shop[cleaning.source])))
+        quarantine.create_from(cleaning.rejects(shop[cleaning.source]))
         table_name, record_id = F.lit(cleaning.source), F.col(id_column(cleaning.source))
         return quarantine.read().select(
             table_name.alias("table_name"), "ingest_date", "line_no", record_id.alias("record_id"), "reasons"
@@ -124,7 +124,7 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each cleaned order with its customer and a summary of its items."""
     shop = Archive(spark, data_dir)
-    details = open_table(spark, scratch_lake(spark).silver, "order_details", schema=ORDER_DETAILS)
+    details = open_order_details(spark, scratch_lake(spark).silver)
     enriched = order_details(shop["orders_cleaned"], shop["order_items_cleaned"], shop["dim_customers"])
     details.create_from(grouped_by_date(enriched))
     return details.read()
@@ -133,7 +133,7 @@ def silver_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_orders_by_business_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store orders by order date, the open month's load being retried, and describe each date's rows."""
     closed_months, open_month = Archive(spark, data_dir).periods(MONTH_END)
-    table = OrdersByBusinessDate(spark, f"{scratch_lake(spark).silver}/orders_by_date")
+    table = open_orders_by_date(spark, scratch_lake(spark).silver)
     for period in (closed_months, open_month, open_month):
         table.load(period["orders_cleaned"])
     days = table.read().groupBy("order_date")
@@ -235,6 +235,27 @@ def daily_run_on_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.table(spark, "dim_customers").read(_run_landing(spark, data_dir, lake, ("bronze", "silver", "gold")))
 
 
+def daily_run_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run each CSV delivery with columns mapped by name, and tell from the audit table how far each file got."""
+    lake = scratch_lake(spark)
+    runs = open_audit(spark, lake.audit).read(_run_landing(spark, data_dir, lake, DEFAULT_STAGES, by_header=True))
+    delivered_as = F.create_map(*(F.lit(name) for each in silver.CLEANINGS for name in (each.target, each.source)))
+    steps = runs.where("stage <> 'export'").withColumn("input", F.explode(F.split("source", ",")))
+
+    def of_stage(stage: str, column: str) -> Column:
+        return F.max(F.when(F.col("stage") == stage, F.col(column)))
+
+    status = of_stage("bronze", "status")
+    return steps.groupBy("ingest_date", F.coalesce(delivered_as[F.col("input")], "input").alias("table_name")).agg(
+        status.alias("status"),
+        F.when(status != MISSING, F.count("changed_header") > 0).alias("header_changed"),
+        of_stage("bronze", "rows_kept").alias("rows_loaded"),
+        of_stage("bronze", "rows_rejected").alias("rows_quarantined"),
+        of_stage("silver", "rows_kept").alias("silver_rows"),
+        of_stage("gold", "rows_kept").alias("gold_rows"),
+    )
+
+
 def run_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run bronze and silver for each CSV delivery and return the audit table."""
     lake = scratch_lake(spark)
@@ -244,10 +265,10 @@ def run_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _run_landing(spark: SparkSession, data_dir: str, lake: Lake, stages: Collection[str]) -> list[str]:
+def _run_landing(spark: SparkSession, data_dir: str, lake: Lake, stages: Collection[str], **options) -> list[str]:
     dates = Archive(spark, data_dir).unpack_into(lake)
     for date in dates:
-        run_daily(spark, lake, date, stages=stages)
+        run_daily(spark, lake, date, stages=stages, **options)
     return dates
 
 
@@ -264,7 +285,7 @@ def _store_cleaned(spark: SparkSession, data_dir: str, cleaning: silver.Cleaning
     if date:
         target.write(cleaning.clean(bronze.where(F.col("ingest_date") == date)), date)
     else:
-        target.create_from(cleaning.regroup(cleaning.clean(bronze)))
+        target.create_from(cleaning.clean(bronze))
     return target.read()
 
 

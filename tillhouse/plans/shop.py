@@ -10,6 +10,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.dates import checked_date
+from tillhouse.operators.joins import union_all
 from tillhouse.plans.daily import Lake
 from tillhouse.plans.gold import MODELS, write_snapshot
 from tillhouse.plans.silver import CLEANINGS
@@ -17,6 +19,7 @@ from tillhouse.schemas import BRONZE, GOLD, SILVER
 from tillhouse.session import concurrently
 from tillhouse.sources import archive
 from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.tables import NoSnapshot, delivery_dates
 
 # The reporting calendar of an archive: the last two runs, and the last month and quarter closed.
 RUN_DATE = "2025-06-11"
@@ -24,6 +27,8 @@ PREVIOUS_RUN_DATE = "2025-06-09"
 MONTH_END = "2025-05-31"
 QUARTER_END = "2025-03-31"
 
+LATEST = "latest"
+
 # What a report reads: the folder of an archive, or a lake.
 Source = str | Lake
 
@@ -50,13 +55,14 @@ class StoredShop:
 
     spark: SparkSession
     lake: Lake
+    today: str | None = None
 
     @property
     def run_date(self) -> str:
-        """The date that the sales fact is stamped with."""
+        """The date that the sales fact is stamped with, unless another is taken as today."""
         if not (finished := self.lake.table(self.spark, "fact_sales").finished_dates()):
-            raise LookupError(f"no run has finished the sales fact in {self.lake.gold}")
-        return finished[-1]
+            raise NoSnapshot(f"no run has finished the sales fact in {self.lake.gold}")
+        return self.today or finished[-1]
 
     def __getitem__(self, table: str) -> DataFrame:
         rows = self.lake.table(self.spark, table).read()
@@ -78,11 +84,16 @@ class Archive:
     data_dir: str
     after: str | None = None
     through: str | None = None
+    today: str | None = None
 
     @property
     def run_date(self) -> str:
-        """The last day that this part of the archive covers."""
-        return self.through or RUN_DATE
+        """The last day that this part of the archive covers, unless another is taken as today."""
+        return self.today or self.through or RUN_DATE
+
+    def delivery_dates(self) -> list[str]:
+        """The dates on which any table was delivered."""
+        return delivery_dates(union_all(self[table].select("ingest_date") for table in BRONZE))
 
     def __getitem__(self, table: str) -> DataFrame:
         if table in BRONZE:
@@ -114,7 +125,7 @@ class Archive:
             if name in GOLD:
                 write_snapshot(table, rows, self.run_date)
             else:
-                table.create_from(_CLEANING_OF[name].regroup(rows) if name in SILVER else rows)
+                table.create_from(rows)
 
         concurrently(self.spark, copy, tables)
 
@@ -123,9 +134,18 @@ class Archive:
         return archive.unpack_lines(archive.read_landing_lines(self.spark, self.data_dir), lake.raw)
 
 
-def open_shop(spark: SparkSession, source: Source) -> Shop:
-    """The tables of a lake, or those of the archive in a folder."""
-    return StoredShop(spark, source) if isinstance(source, Lake) else Archive(spark, source)
+def open_shop(spark: SparkSession, source: Source, run_date: str | None = None) -> Shop:
+    """The tables of a lake, or those of the archive in a folder.
+
+    `run_date` is the day that reports take as today: a date, or `LATEST` for the last run or delivery. By default it
+    is a lake's last run, and for an archive `RUN_DATE`.
+    """
+    today = None if run_date in (None, LATEST) else checked_date(run_date)
+    if isinstance(source, Lake):
+        return StoredShop(spark, source, today)
+    if run_date == LATEST:
+        today = max(Archive(spark, source).delivery_dates(), default=None)
+    return Archive(spark, source, today=today)
 
 
 def scratch_lake(spark: SparkSession, **choices) -> Lake:

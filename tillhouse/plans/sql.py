@@ -9,7 +9,7 @@ def _stack(template: str, values: dict[str, str]) -> str:
     return " UNION ALL BY NAME ".join(template.format(name=name, value=value) for name, value in values.items())
 
 
-def _layers(bronze: str) -> str:
+def layers_over(bronze: str) -> str:
     """Silver and gold as common table expressions over the bronze tables `{bronze}_customers` and so on."""
     return f"""
     customers_cleaned AS (
@@ -45,7 +45,7 @@ def _layers(bronze: str) -> str:
         FROM inventory_cleaned GROUP BY product_id)"""
 
 
-LAYERS = _layers("shop")
+LAYERS = layers_over("shop")
 
 SALE_COLUMNS = "order_id, customer_id, product_id, order_date, quantity, unit_price, total_price, status"
 
@@ -133,7 +133,7 @@ CSV_FILES = rf"""
             FROM cells WHERE line_text <> header GROUP BY ALL) USING (ingest_date, table_name, column_position)
         LEFT JOIN declared USING (table_name, column_name))"""
 
-CSV_LAYERS = f"{CSV_FILES}, {_layers('csv')}"
+CSV_LAYERS = f"{CSV_FILES}, {layers_over('csv')}"
 
 BRONZE_STAGE = f"""WITH {CSV_FILES}
     SELECT ingest_date, table_name, if(delivered, 'loaded', 'missing') AS status,
@@ -274,7 +274,7 @@ _HISTORY_AND_CSV = ", ".join(
     for table in FIELDS
 )
 
-DAILY_RUN_ON_HISTORY = f"""WITH {CSV_FILES}, {_HISTORY_AND_CSV}, {_layers("lake")}
+DAILY_RUN_ON_HISTORY = f"""WITH {CSV_FILES}, {_HISTORY_AND_CSV}, {layers_over("lake")}
     SELECT *, (SELECT max(run_date) FROM runs) AS ingest_date FROM dim_customers"""
 
 RUN_METRICS = f"""WITH {CSV_LAYERS}

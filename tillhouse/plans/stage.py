@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 
 LOADED = "loaded"
 MISSING = "missing"
+REFUSED = "refused"
 FAILED = "failed"
 OVER_LIMIT = "over_limit"
 
@@ -31,15 +32,18 @@ OUTCOME = columns(
     rows_rejected=BIGINT,
     failed=BooleanType(),
     error=TEXT,
+    changed_header=TEXT,
     ingest_date=TEXT,
 )
 
 
 class Counts(NamedTuple):
-    """How many rows a step read and how many it stored."""
+    """How many rows a step read and how many it stored, and what it found wrong with a file's header."""
 
     rows_in: int
     rows_kept: int
+    refusal: str | None = None
+    changed_header: str | None = None
 
 
 @dataclass(frozen=True)
@@ -63,6 +67,7 @@ class Outcome:
     rows_in: int = 0
     rows_kept: int = 0
     error: str | None = None
+    changed_header: str | None = None
 
     @property
     def rows_rejected(self) -> int:
@@ -71,7 +76,7 @@ class Outcome:
 
     @property
     def failed(self) -> bool:
-        """Whether the table had no input, met an error or rejected too many rows."""
+        """Whether the table had no input or refused it, met an error or rejected too many rows."""
         return self.status != LOADED
 
     def held_to(self, max_share: float) -> Outcome:
@@ -123,7 +128,7 @@ class RunFailed(RuntimeError):
 def run_stage(
     spark: SparkSession, stage: str, dates: Sequence[str], steps: Iterable[Step], allow_missing: bool = False
 ) -> RunReport:
-    """Run every step to its end, then raise `RunFailed` if one broke or, unless allowed, had no input."""
+    """Run every step to its end, then raise `RunFailed` if one broke or, unless allowed, had no usable input."""
     outcomes = concurrently(spark, lambda step: _attempt(stage, dates, step), steps)
     report = RunReport(tuple(outcome for of_step in outcomes for outcome in of_step))
     for outcome in report.outcomes:
@@ -142,7 +147,7 @@ def _attempt(stage: str, dates: Sequence[str], step: Step) -> list[Outcome]:
         summary = " ".join(str(error).splitlines()[:2])
         return [Outcome(*table, date, FAILED, error=f"{type(error).__name__}: {summary}") for date in dates]
     return [
-        Outcome(*table, date, LOADED, *counts[date])
+        Outcome(*table, date, REFUSED if counts[date].refusal else LOADED, *counts[date])
         if date in counts
         else Outcome(*table, date, MISSING, error=f"there is no {step.source} for {date}")
         for date in dates

@@ -6,10 +6,12 @@
 from collections import defaultdict
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.dates import checked_date
+from tillhouse.operators.dedupe import first_per_key
+from tillhouse.operators.series import OrderedRows
 from tillhouse.schemas import BIGINT, BRONZE, TEXT, columns
 from tillhouse.sources import files
 from tillhouse.sources.raw import delivery_path
@@ -18,6 +20,8 @@ LANDING_LINES = columns(ingest_date=TEXT, table_name=TEXT, line_no=BIGINT, line_
 
 LINES_PER_PART = 500_000
 
+_FILE = ["ingest_date", "table_name"]
+
 
 def read_history(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """All archived bronze rows of a table."""
@@ -32,23 +36,12 @@ def read_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpack_lines(lines: DataFrame, raw_path: str, lines_per_part: int = LINES_PER_PART) -> list[str]:
     """Restore archived lines, unchanged and in order, as new CSV files of a raw zone. Returns their dates.
 
-    A file longer than `lines_per_part` is written by many tasks, as a folder of parts that repeat its header.
+    A file of more than `lines_per_part` lines is written by many tasks, as a folder of parts that repeat its header.
     """
-    spark = lines.sparkSession
-    file, part = ["ingest_date", "table_name"], ["ingest_date", "table_name", "part"]
-    in_parts = lines.withColumn("part", F.expr(f"line_no div {lines_per_part}"))
-    later_parts = (
-        in_parts.groupBy(*part)
-        .agg(F.min("line_no").alias("start"))
-        .withColumn("line_no", F.min("start").over(Window.partitionBy(*file)))
-        .where("start > line_no")
-        .drop("start")
-    )
-    # The broadcast has one row per part to be written.
-    repeated_headers = lines.join(F.broadcast(later_parts), [*file, "line_no"])
+    spark, part = lines.sparkSession, [*_FILE, "part"]
     unsorted = f"{raw_path}/_unpacking/{uuid4().hex}"
     (
-        in_parts.unionByName(repeated_headers)
+        _in_parts(lines, lines_per_part)
         .repartition(*part)
         .sortWithinPartitions(*part, "line_no")
         .select(*part, "line_text")
@@ -65,3 +58,16 @@ def unpack_lines(lines: DataFrame, raw_path: str, lines_per_part: int = LINES_PE
         for place, number in enumerate(sorted(parts)):
             files.move(spark, parts[number], f"{target}/part-{place:06}.csv" if len(parts) > 1 else target)
     return sorted({date for date, _ in written})
+
+
+def _in_parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
+    """The lines with their `part`, by their rank in the file, and a copy of the header for each later part."""
+    lengths = lines.groupBy(*_FILE).agg(F.floor((F.count("*") - 1) / lines_per_part).alias("last_part"))
+    long_files = lengths.where("last_part > 0")
+    if long_files.isEmpty():
+        return lines.withColumn("part", F.lit(0))
+    ranked = OrderedRows.of(lines, _FILE, ["line_no"]).with_running_total("rank", F.lit(1)).rows
+    headers = first_per_key(lines, _FILE, ["line_no"]).join(long_files, _FILE)
+    return ranked.select(*lines.columns, F.floor((F.col("rank") - 1) / lines_per_part).alias("part")).union(
+        headers.select(*lines.columns, F.explode(F.sequence(F.lit(1), "last_part")))
+    )

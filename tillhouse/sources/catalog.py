@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from tillhouse.dates import date_list
 from tillhouse.sources import files
 from tillhouse.sources.tables import Table
 
@@ -14,18 +15,47 @@ def register_view(table: Table) -> str:
 
 
 def register_external(table: Table, database: str) -> str:
-    """Enter the table in the catalog as an external table, or bring its partitions up to date."""
+    """Enter the table in the catalog as an external table, or bring its location and partitions up to date."""
     spark = table.spark
     name = f"{_quoted(database)}.{_quoted(files.name_of(table.path))}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    _forget_if_elsewhere(table, name)
     if table.format == "delta":
         _create(spark, f"{name} USING delta", table.path)
     else:
         _create(spark, f"{name} ({table.schema.toDDL()}) USING {table.format} PARTITIONED BY (ingest_date)", table.path)
-        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+        _sync_partitions(table, name)
     return name
 
 
+def outlives_session(spark: SparkSession) -> bool:
+    """Whether what is entered in the current catalog can be found by a later session."""
+    in_memory = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    return not in_memory or spark.catalog.currentCatalog() != "spark_catalog"
+
+
+def _forget_if_elsewhere(table: Table, name: str) -> None:
+    """Drop an entry that points at other files, which leaves those files alone if the entry is external."""
+    spark = table.spark
+    if not spark.catalog.tableExists(name):
+        return
+    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    if details["Type"] != "EXTERNAL":
+        raise ValueError(f"{name} exists and is not an external table")
+    same_files = files.glob(spark, details["Location"]) == files.glob(spark, table.path)
+    if not same_files or details["Provider"].lower() != table.format:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _sync_partitions(table: Table, name: str) -> None:
+    spark, stored = table.spark, set(table.dates())
+    listed = {row.partition.partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    for change, dates in (("ADD", stored - listed), ("DROP", listed - stored)):
+        for date in date_list(dates):
+            spark.sql(f"ALTER TABLE {name} {change} PARTITION (ingest_date = '{date}')")
+    spark.catalog.refreshTable(name)
+
+
 def _create(spark: SparkSession, definition: str, path: str) -> None:
     (location,) = files.glob(spark, path)
     literal = location.replace("\\", "\\\\").replace("'", "\\'")

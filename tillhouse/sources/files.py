@@ -23,9 +23,14 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """The files that Spark would read at a path: the file itself, or the visible files of the folder."""
+    return sorted(data_file_sizes(spark, path))
+
+
+def data_file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The bytes of each of the `data_files`."""
     storage, location = _locate(spark, path)
-    paths = sorted(status.getPath().toString() for status in storage.listStatus(location))
-    return [found for found in paths if not name_of(found).startswith(("_", "."))]
+    sizes = {status.getPath().toString(): status.getLen() for status in storage.listStatus(location)}
+    return {found: size for found, size in sizes.items() if not name_of(found).startswith(("_", "."))}
 
 
 def has_data(spark: SparkSession, folder: str) -> bool:
@@ -39,14 +44,14 @@ def name_of(path: str, levels_up: int = 0) -> str:
     return path.split("/")[-1 - levels_up]
 
 
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a UTF-8 file that is not blank, or "" if there is none. The rest is not read."""
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a UTF-8 file, blank or not; None if the file is empty. The rest is not read."""
     storage, location = _locate(spark, path)
     decoded = _java_class(spark, "java.io.InputStreamReader")(storage.open(location), "UTF-8")
     reader = _java_class(spark, "java.io.BufferedReader")(decoded)
     try:
-        lines = (line.removeprefix("\N{BYTE ORDER MARK}") for line in iter(reader.readLine, None))
-        return next((line for line in lines if line.strip()), "")
+        line = reader.readLine()
+        return line and line.removeprefix("\N{BYTE ORDER MARK}")
     finally:
         reader.close()
 

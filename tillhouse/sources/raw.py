@@ -1,10 +1,12 @@
 """The raw zone: `{raw}/{yyyy-MM-dd}/{table}.csv` or `.parquet`.
 
-A delivery too large for one file is a folder of that name holding numbered parts, each CSV part with its own
-header. Rows get a `line_no` that rises through the parts and through each file. It is worked out from the
-position of the split being read, so it has gaps, but it needs no shuffle and no pass over the file.
+A delivery too large for one file is a folder of that name holding parts, each CSV part with its own header.
+Parts are in the order of their names, with numbers of any length compared as numbers. Rows get a `line_no` that
+rises through the parts and through each file. It is worked out from the position of the split being read, so it has
+gaps, but it needs no shuffle and no pass over the file.
 """
 
+import csv
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -17,20 +19,22 @@ from pyspark.sql.types import StructType
 
 from tillhouse.dates import checked_date, is_ingest_date
 from tillhouse.functions.csv_text import MISFIT, field_at, field_type, split_fields
+from tillhouse.schemas import BIGINT, TEXT, columns
 from tillhouse.sources import files
+from tillhouse.sources.frames import small_frame
 from tillhouse.sources.scratch import cached
 
 RAW_FORMATS = ("csv", "parquet")
 ANY_DATE = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
-_PART_NUMBER = r"([0-9]{1,6})"
+_PART = columns(ingest_date=TEXT, _folder=TEXT, _file=TEXT, _part=BIGINT)
 # The last three names in the path of the file being read. They are cut out for every row, where a regular
 # expression over the path would cost more than parsing the row does.
 _FILE, _FOLDER, _OUTER_FOLDER = (
     f"substring_index(substring_index(_metadata.file_path, '/', -{depth}), '/', 1)" for depth in (1, 2, 3)
 )
 _IS_PART = f"contains({_FOLDER}, '.')"
-# A line number holds the part's number above this many bits for the position within the part.
+# A line number holds the part's rank above this many bits for the position within the part.
 _POSITION_BITS = 43
 # The low bits of monotonically_increasing_id count the rows that a task has read.
 _ROW_IN_TASK = (1 << 33) - 1
@@ -47,16 +51,32 @@ def delivered_dates(spark: SparkSession, raw_path: str, table: str = "*", raw_fo
     return sorted(filter(is_ingest_date, {files.name_of(path, 1) for path in found}))
 
 
-def check_parts(spark: SparkSession, path: str) -> None:
-    """Refuse a delivery whose parts have no order, since the first line of an id decides what is kept."""
-    numbers = [re.search(_PART_NUMBER, files.name_of(part)) for part in files.data_files(spark, path)]
-    if len({int(found[0]) if found else 0 for found in numbers}) < len(numbers):
-        raise ValueError(f"the names of the parts of {path} must begin with distinct numbers, as in part-00001")
+def parts_in_order(spark: SparkSession, path: str) -> list[str]:
+    """The files of a delivery. Their order matters, since the first line of an id decides what is kept."""
 
+    def natural(part: str) -> list[str | int]:
+        runs = re.split("([0-9]+)", files.name_of(part))
+        return [int(run) if place % 2 else run for place, run in enumerate(runs)]
 
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The numbered lines of CSV deliveries, headers and blank lines included."""
-    return number_lines(scan_lines(spark.read, list(paths)))
+    return sorted(files.data_files(spark, path), key=natural)
+
+
+def read_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The parts of a CSV delivery by their first line, in order. Empty parts have none."""
+    headers = defaultdict(list)
+    for part in parts_in_order(spark, path):
+        headers[files.first_line(spark, part)].append(part)
+    return {header: parts for header, parts in headers.items() if header is not None}
+
+
+def header_names(header: str) -> list[str]:
+    """A header's fields, untrimmed. An empty header has one, without a name."""
+    return next(csv.reader([header])) or [""]
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str], parts: Sequence[str] | None = None) -> DataFrame:
+    """The numbered lines of CSV deliveries, or of some of their `parts`, headers and blank lines included."""
+    return number_lines(scan_lines(spark.read, list(parts or paths)), paths)
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
@@ -64,14 +84,14 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str
     return reader.format("text").load(paths).selectExpr("value AS line_text", "_metadata")
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Scanned lines, which must not have been shuffled, as line_text, line_no, ingest_date and table_name."""
+def number_lines(scanned: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """Lines scanned from the deliveries at `paths`, not yet shuffled, with table_name, line_no and ingest_date."""
     position = f"_metadata.file_block_start + (monotonically_increasing_id() & {_ROW_IN_TASK})"
     table_name = f"substring_index(if({_IS_PART}, {_FOLDER}, {_FILE}), '.', 1) AS table_name"
-    return scanned.selectExpr("line_text", *_origin(position), table_name)
+    return _with_origin(scanned, ["line_text", table_name], position, paths)
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Turn each line into the schema's typed columns. Only a faulty line keeps its `line_text` and gets a `reason`.
 
     Fields map to columns by position. Every field is checked whichever columns are read later, unlike the
@@ -88,7 +108,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         lines.select("*", split_fields(F.col("line_text"), len(schema)))
         .selectExpr("*", *values)
         .selectExpr("*", f"CASE {' '.join(faults)} END AS reason")
-        .selectExpr(*schema.names, faulty_text, "line_no", "ingest_date", "reason")
+        .selectExpr(*schema.names, faulty_text, "line_no", "ingest_date", "reason", *keep)
     )
 
 
@@ -98,9 +118,9 @@ def without_blanks(lines: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def parsed_records(lines: DataFrame, schema: StructType) -> Iterator[DataFrame]:
+def records_of(parsed_lines: DataFrame) -> Iterator[DataFrame]:
     """The parsed lines of whole files, less headers and blanks. However often a block uses them, they are read once."""
-    with cached(parse_lines(lines, schema)) as parsed:
+    with cached(parsed_lines) as parsed:
         per_file = parsed.groupBy("ingest_date", F.shiftright("line_no", _POSITION_BITS))
         headers = defaultdict(list)
         for date, _, first_line in per_file.min("line_no").collect():
@@ -111,13 +131,23 @@ def parsed_records(lines: DataFrame, schema: StructType) -> Iterator[DataFrame]:
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """The rows of Parquet deliveries under a declared schema, with line_no and ingest_date."""
-    return spark.read.schema(schema).parquet(*paths).selectExpr("*", *_origin("_metadata.row_index"))
-
-
-def _origin(position: str) -> list[str]:
-    """SQL for line_no and ingest_date, given that of a row's position in its file."""
-    part = f"if({_IS_PART}, try_cast(regexp_extract({_FILE}, '{_PART_NUMBER}') AS BIGINT), NULL)"
-    return [
-        f"shiftleft(coalesce({part}, 0), {_POSITION_BITS}) + {position} AS line_no",
-        f"if({_IS_PART}, {_OUTER_FOLDER}, {_FOLDER}) AS ingest_date",
-    ]
+    return _with_origin(spark.read.schema(schema).parquet(*paths), ["*"], "_metadata.row_index", paths)
+
+
+def _with_origin(scanned: DataFrame, kept: Sequence[str], position: str, paths: Sequence[str]) -> DataFrame:
+    """The `kept` columns, line_no and ingest_date, given the SQL of a row's position in its file."""
+    origin = [f"{position} AS line_no", f"if({_IS_PART}, {_OUTER_FOLDER}, {_FOLDER}) AS ingest_date"]
+    spark, later_parts = scanned.sparkSession, []
+    for path in paths:
+        parts = parts_in_order(spark, path)
+        if len(parts) << _POSITION_BITS > 1 << 63:
+            raise ValueError(f"{path} has too many parts to number their lines")
+        later_parts += [(*part.split("/")[-3:], rank) for rank, part in enumerate(parts) if rank]
+    if not later_parts:
+        return scanned.selectExpr(*kept, *origin)
+    file = [f"{_FOLDER} AS _folder", f"url_decode(replace({_FILE}, '+', '%2B')) AS _file"]
+    # The broadcast is no larger than the list of files, which Spark holds in memory to plan the scan.
+    ranks = F.broadcast(small_frame(spark, _PART, later_parts))
+    ranked = scanned.selectExpr(*kept, *origin, *file).join(ranks, _PART.names[:-1], "left")
+    line_no = F.shiftleft(F.zeroifnull("_part"), _POSITION_BITS) + F.col("line_no")
+    return ranked.withColumn("line_no", line_no).drop(*_PART.names[1:])

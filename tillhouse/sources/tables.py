@@ -1,14 +1,17 @@
 """The tables of a layer: one folder each, partitioned by ingest date, in a format of the user's choice."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.dates import Dates, date_list, is_ingest_date
-from tillhouse.schemas import TABLES
+from tillhouse.operators.checksums import require_same_contents
+from tillhouse.schemas import GOLD, TABLES
 from tillhouse.sources import files
 from tillhouse.sources.frames import small_frame
 
@@ -25,6 +28,10 @@ class SchemaConflict(ValueError):
         self.columns = list(columns)
 
 
+class NoSnapshot(LookupError):
+    """A gold table has no finished snapshot, or not the one that was asked for."""
+
+
 def conflicting_columns(offered: StructType, stored: StructType) -> list[str]:
     """The offered columns, in order, that are unknown, repeated or of another type than the stored ones."""
     unclaimed = {field.name: field.dataType.simpleString() for field in stored}
@@ -53,12 +60,13 @@ class Table:
             self._writer(small_frame(self.spark, self.schema)).mode("ignore").save(self.path)
 
     def dates(self) -> list[str]:
-        """The dates that were written, including those that came without rows."""
-        return self._dates_matching("")
+        """The dates that were written and not withdrawn, including those that came without rows."""
+        finished = set(self._marked_dates())
+        return [date for date in self._dates_matching("") if date in finished or self._has_data(date)]
 
     def finished_dates(self) -> list[str]:
         """The dates for which a call to `write` ran to its end."""
-        return self._dates_matching(f"/{files.FINISHED}")
+        return self._marked_dates()
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """All rows, or those of some dates. Other dates' folders are not even listed."""
@@ -75,33 +83,51 @@ class Table:
 
     def stored_schema(self) -> StructType:
         """The schema of the newest date's files, or the declared one if there are none."""
-        for folder in map(self._folder, reversed(self.dates())):
-            if files.has_data(self.spark, folder):
-                in_file = self.spark.read.format(self.format).load(folder).schema
-                return StructType([*in_file, self.schema["ingest_date"]])
+        for date in filter(self._has_data, reversed(self._dates_matching(""))):
+            in_file = self.spark.read.format(self.format).load(self._folder(date)).schema
+            return StructType([*in_file, self.schema["ingest_date"]])
         return self.schema
 
-    def write(self, rows: DataFrame, dates: Dates, mode: str = REPLACE) -> dict[str, int]:
-        """Store the rows of the given dates, and return how many each had, counted during the write.
+    def with_all_columns(self) -> Table:
+        """The table under every column that any of its files has, so that rewriting it loses none."""
+        if not (folders := [self._folder(date) for date in self.dates() if self._has_data(date)]):
+            return self
+        in_files = self.spark.read.format(self.format).load(folders, mergeSchema=True, recursiveFileLookup=True).schema
+        return replace(self, schema=StructType([*in_files, self.schema["ingest_date"]]))
+
+    def file_sizes(self, date: str) -> list[int]:
+        """The bytes of each data file of a date."""
+        return list(files.data_file_sizes(self.spark, self._folder(date)).values())
+
+    def write(self, rows: DataFrame, dates: Dates, mode: str = REPLACE, widen: bool = False) -> dict[str, int]:
+        """Store the rows of the given dates, and return how many each had.
 
         `REPLACE` swaps those dates and no others, even for no rows, so it can be repeated. `APPEND` adds to
-        them. `OVERWRITE` makes them the whole table. Absent columns become null. A conflicting column, or a
-        row of another date, fails the write.
+        them. `OVERWRITE` makes them the whole table. In every mode the old rows stay until all new ones are
+        written. Absent columns become null. A conflicting column, or a row of another date, fails the write;
+        with `widen`, a declared column that the stored files lack is no conflict.
         """
         if mode not in (REPLACE, APPEND, OVERWRITE):
             raise ValueError(f"unknown write mode {mode!r}")
-        dates = date_list(dates)
-        if not dates:
+        if not (dates := date_list(dates)):
             return {}
-        rows = self._conform(rows, self.schema if mode == OVERWRITE else self.stored_schema())
-        rows, counted = _count_by_date(rows, dates)
-        if mode == REPLACE:
-            self._replace(rows, dates)
-            self._empty([date for date, count in counted.get.items() if count == 0])
+        is_new = not self.exists()
+        accepted = self.schema if is_new or mode == OVERWRITE else self.stored_schema()
+        if widen and not conflicting_columns(accepted, self.schema):
+            accepted = self.schema
+        rows, seen = _observed(self._conform(rows, accepted), dates)
+        before = self.row_counts(dates) if mode == APPEND and len(dates) > 1 and not is_new else {}
+        if is_new or mode == APPEND:
+            self._writer(rows).mode(APPEND).save(self.path)
         else:
-            self._writer(rows).mode(mode).save(self.path)
+            self._replace(rows, dates, mode)
+            self._empty(sorted(set(dates) - set(seen.get["dates"])))
         self._mark_finished(dates, mode)
-        return counted.get
+        if mode == OVERWRITE and not is_new:
+            self._empty(sorted(set(self._dates_matching("")) - set(dates)))
+        if len(dates) == 1:
+            return {dates[0]: seen.get["rows"]}
+        return {date: count - before.get(date, 0) for date, count in self.row_counts(dates).items()}
 
     def write_nothing(self, dates: Dates, mode: str = REPLACE) -> dict[str, int]:
         """Replace or append no rows. Unlike `write`, it starts no job unless there are old rows to replace."""
@@ -115,19 +141,30 @@ class Table:
         """Make a new table of the rows, whichever dates they have. An existing one is refused."""
         self._writer(self._conform(rows, self.schema)).mode("errorifexists").save(self.path)
 
-    def _replace(self, rows: DataFrame, dates: list[str]) -> None:
+    def withdraw(self, dates: Dates) -> None:
+        """Take dates out of the table, as if they had never been written."""
+        self._empty(date_list(dates))
+
+    def copy_to(self, target: Table) -> None:
+        """Give a new table, of any format, all columns, rows and finished dates, and check that it has them."""
+        source = self.with_all_columns()
+        target, dates = replace(target, schema=source.schema), source.dates()
+        target.create_from(source.read(dates))
+        target._mark_finished(source.finished_dates(), APPEND)
+        require_same_contents(source.read(dates), target.with_all_columns().read(dates), target.path)
+
+    def _replace(self, rows: DataFrame, dates: list[str], mode: str) -> None:
         # The old files stay until the job commits, but they also stay for a date that has no new rows.
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
 
     def _empty(self, dates: list[str]) -> None:
-        for folder in map(self._folder, dates):
-            if files.has_data(self.spark, folder):
-                nothing = small_frame(self.spark, self.stored_schema()).drop("ingest_date")
-                nothing.write.format(self.format).mode("overwrite").save(folder)
+        for date in dates:
+            if self._has_data(date) or files.exists(self.spark, self._marker(date)):
+                self._writer(small_frame(self.spark, self.schema)).mode("overwrite").save(self._folder(date))
 
     def _mark_finished(self, dates: list[str], mode: str) -> None:
         for date in dates:
-            files.write_text(self.spark, f"{self._folder(date)}/{files.FINISHED}")
+            files.write_text(self.spark, self._marker(date))
 
     def _conform(self, rows: DataFrame, accepted: StructType) -> DataFrame:
         if conflicts := conflicting_columns(rows.schema, accepted):
@@ -144,11 +181,52 @@ class Table:
     def _folder(self, date: str) -> str:
         return f"{self.path}/ingest_date={date}"
 
+    def _marker(self, date: str) -> str:
+        return f"{self._folder(date)}/{files.FINISHED}"
+
+    def _has_data(self, date: str) -> bool:
+        return files.has_data(self.spark, self._folder(date))
+
+    def _marked_dates(self) -> list[str]:
+        return self._dates_matching(f"/{files.FINISHED}")
+
     def _dates_matching(self, suffix: str) -> list[str]:
         matches = files.glob(self.spark, self._folder("*") + suffix)
         return list(filter(is_ingest_date, (match.removesuffix(suffix).rpartition("=")[2] for match in matches)))
 
 
+class SnapshotTable(Table):
+    """A table that holds one run date at a time, as gold does.
+
+    A rebuild is written beside the last one, and its marker, numbered one higher, switches readers over. Only
+    then is the old one emptied, so a rebuild that dies leaves the last good snapshot in force.
+    """
+
+    def dates(self) -> list[str]:
+        """The date of the snapshot in force, if there is one."""
+        return [date for _, date in self._snapshots()[-1:]]
+
+    def finished_dates(self) -> list[str]:
+        """The same date: unfinished snapshots are not part of the table."""
+        return self.dates()
+
+    def read(self, dates: Dates | None = None) -> DataFrame:
+        """The snapshot in force, or no rows if `dates` leaves it out. Reading all of an unfinished table fails."""
+        in_force = self.dates()
+        if dates is None and not in_force:
+            raise NoSnapshot(f"{self.path} has no finished snapshot")
+        return super().read(in_force if dates is None else set(in_force) & set(date_list(dates)))
+
+    def _snapshots(self) -> list[tuple[int, str]]:
+        numbers = {date: files.first_line(self.spark, self._marker(date)) for date in self._marked_dates()}
+        return sorted((int(number or 0), date) for date, number in numbers.items())
+
+    def _mark_finished(self, dates: list[str], mode: str) -> None:
+        for date in dates:
+            latest, _ = max(self._snapshots(), default=(0, None))
+            files.write_text(self.spark, self._marker(date), str(latest + 1))
+
+
 class DeltaLakeTable(Table):
     """The same table kept by the Delta Lake connector, which must be on the classpath.
 
@@ -176,12 +254,30 @@ class DeltaLakeTable(Table):
         """Replace or append no rows. That takes a commit, as it is the log that makes the table exist."""
         return self.write(small_frame(self.spark, self.schema), dates, mode)
 
+    def with_all_columns(self) -> Table:
+        """The table under the schema in its log."""
+        return replace(self, schema=self.stored_schema())
+
+    def file_sizes(self, date: str) -> list[int]:
+        """Only the log knows which files are live."""
+        raise NotImplementedError("the files of a Delta table are managed by its own OPTIMIZE and VACUUM")
+
+    def withdraw(self, dates: Dates) -> None:
+        """Take dates out of the table, as if they had never been written."""
+        if self.exists():
+            self.write_nothing(dates)
+            self._mark_finished(sorted(set(self._written_dates()) - set(date_list(dates))), OVERWRITE)
+
     def _load(self) -> DataFrame:
         return self.spark.read.format(self.format).load(self.path)
 
-    def _replace(self, rows: DataFrame, dates: list[str]) -> None:
-        listed = ", ".join(f"'{date}'" for date in dates)
-        self._writer(rows).mode("overwrite").option("replaceWhere", f"ingest_date IN ({listed})").save(self.path)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # By now the rows have no column that the table may not gain.
+        return super()._writer(rows).option("mergeSchema", True)
+
+    def _replace(self, rows: DataFrame, dates: list[str], mode: str) -> None:
+        scope = {} if mode == OVERWRITE else {"replaceWhere": _is_one_of(dates)}
+        self._writer(rows).mode("overwrite").options(**scope).save(self.path)
 
     def _empty(self, dates: list[str]) -> None:
         """replaceWhere has already taken out the rows of a date that got no new ones."""
@@ -192,14 +288,15 @@ class DeltaLakeTable(Table):
 
     def _written_dates(self) -> list[str]:
         marker = f"{self.path}/{files.FINISHED}"
-        return files.first_line(self.spark, marker).split() if files.exists(self.spark, marker) else []
+        return (files.first_line(self.spark, marker) or "").split() if files.exists(self.spark, marker) else []
 
 
 def open_table(
     spark: SparkSession, layer_path: str, name: str, table_format: str = "parquet", schema: StructType | None = None
 ) -> Table:
     """The named table of a layer. Bronze, silver and gold tables need no schema: theirs is declared."""
-    kind = DeltaLakeTable if table_format == "delta" else Table
+    is_gold = schema is None and name in GOLD
+    kind = DeltaLakeTable if table_format == "delta" else SnapshotTable if is_gold else Table
     return kind(spark, f"{layer_path.rstrip('/')}/{name}", schema or TABLES[name], table_format)
 
 
@@ -213,11 +310,16 @@ def grouped_by_date(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "ingest_date")
 
 
-def _count_by_date(rows: DataFrame, dates: list[str]) -> tuple[DataFrame, Observation]:
-    """The rows, set up to be counted per date as they are written and to fail on any other date."""
-    counted, listed = Observation(), ", ".join(f"'{date}'" for date in dates)
+def _observed(rows: DataFrame, dates: list[str]) -> tuple[DataFrame, Observation]:
+    """The rows, set up to report their number and dates as they are written, and to fail on any other date."""
+    seen = Observation()
     stray = "raise_error(format_string('a row of %s is not of the dates being written', ingest_date))"
-    rows = rows.withColumn("ingest_date", F.expr(f"if(ingest_date IN ({listed}), ingest_date, {stray})"))
-    rows = rows.observe(counted, *(F.expr(f"count_if(ingest_date = '{date}') AS `{date}`") for date in dates))
+    rows = rows.withColumn("ingest_date", F.expr(f"if({_is_one_of(dates)}, ingest_date, {stray})"))
+    rows = rows.observe(seen, F.expr("count(*) AS rows"), F.expr("collect_set(ingest_date) AS dates"))
     # Spark sorts a write by its partition column unless it can see that the column is constant.
-    return rows.withColumn("ingest_date", F.lit(dates[0])) if len(dates) == 1 else rows, counted
+    return rows.withColumn("ingest_date", F.lit(dates[0])) if len(dates) == 1 else rows, seen
+
+
+def _is_one_of(dates: list[str]) -> str:
+    listed = ", ".join(f"'{date}'" for date in dates)
+    return f"ingest_date IN ({listed})"

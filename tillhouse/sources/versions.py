@@ -4,41 +4,48 @@ A writer never touches what readers may be using, and a write that dies leaves a
 which the next attempt writes again. There is one writer per table at a time.
 """
 
+from __future__ import annotations
+
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.checksums import require_same_contents
+from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.sources import files
 from tillhouse.sources.frames import small_frame
 from tillhouse.sources.tables import SchemaConflict, conflicting_columns
 
-Deliveries = Mapping[str, Sequence[str]]
+# By source table, the ingest dates that a table holds, on their own or each with its checksum.
+Deliveries = Mapping[str, Sequence[str] | Mapping[str, str]]
+
+_VERSION, _COMPACTED = "version", "compacted"
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """What `Snapshots` and `Increments` share: numbering, publishing and the record of deliveries."""
+    """What all kinds share: numbering, publishing and the record of deliveries."""
 
     spark: SparkSession
     path: str
     schema: StructType
+    table_format: str = "parquet"
 
     def versions(self) -> list[int]:
         """The finished versions, oldest first."""
-        markers = files.glob(self.spark, f"{self._folder('*')}/{files.FINISHED}")
-        return sorted(int(files.name_of(marker, 1).partition("=")[2]) for marker in markers)
+        return self._finished(_VERSION)
 
     def next_version(self) -> int:
         """The number after the latest finished version; 0 for a new table."""
         return max(self.versions(), default=-1) + 1
 
     def deliveries(self) -> Deliveries:
-        """The ingest dates, by source table, that the latest version was published with."""
+        """What the latest version was published with."""
         finished = self.versions()
-        return json.loads(files.first_line(self.spark, self._marker(finished[-1]))) if finished else {}
+        return self._deliveries_of(finished[-1]) if finished else {}
 
     def read_version(self, version: int) -> DataFrame:
         """The rows that were published as one version."""
@@ -48,28 +55,47 @@ class VersionedTable:
 
     def publish(self, rows: DataFrame, version: int | None = None, deliveries: Deliveries | None = None) -> int:
         """Write the next version, or the given one, and make it visible together with `deliveries`."""
-        rows = rows.select(*self.schema.names)
-        if conflicts := conflicting_columns(rows.schema, self.schema):
-            raise SchemaConflict(self.path, conflicts)
         version = self.next_version() if version is None else version
-        if files.exists(self.spark, self._marker(version)):
-            raise FileExistsError(f"version {version} of {self.path} is finished and cannot change")
-        rows.write.mode("overwrite").options(**files.NO_SUCCESS_FILE).parquet(self._folder(version))
-        draft = f"{self._marker(version)}.draft"
-        files.write_text(self.spark, draft, json.dumps(deliveries or {}))
-        files.move(self.spark, draft, self._marker(version))
+        self._write(rows, self._folder(version), json.dumps(deliveries or {}))
         return version
 
-    def _read(self, versions: Sequence[int]) -> DataFrame:
+    def copy_to(self, target: VersionedTable) -> None:
+        """Give a new table, of any format, every version with its deliveries, and check that it has the rows."""
+        versions = self.versions()
+        for version in versions:
+            target.publish(self._read([version]), version, self._deliveries_of(version))
+        if versions:
+            require_same_contents(self._read(versions), target._read(versions), target.path)
+
+    @property
+    def _file_format(self) -> str:
+        """A version is written once and never changed, so a Delta log over its Parquet files would add nothing."""
+        return "parquet" if self.table_format == "delta" else self.table_format
+
+    def _write(self, rows: DataFrame, folder: str, note: str = "") -> None:
+        rows, marker = rows.select(*self.schema.names), f"{folder}/{files.FINISHED}"
+        if conflicts := conflicting_columns(rows.schema, self.schema):
+            raise SchemaConflict(self.path, conflicts)
+        if files.exists(self.spark, marker):
+            raise FileExistsError(f"{folder} is finished and cannot change")
+        rows.write.format(self._file_format).mode("overwrite").options(**files.NO_SUCCESS_FILE).save(folder)
+        files.write_text(self.spark, f"{marker}.draft", note)
+        files.move(self.spark, f"{marker}.draft", marker)
+
+    def _read(self, versions: Sequence[int], kind: str = _VERSION) -> DataFrame:
         if not versions:
             return small_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, versions))
+        return self.spark.read.load([self._folder(each, kind) for each in versions], self._file_format, self.schema)
+
+    def _finished(self, kind: str) -> list[int]:
+        markers = files.glob(self.spark, f"{self._folder('*', kind)}/{files.FINISHED}")
+        return sorted(int(files.name_of(marker, 1).partition("=")[2]) for marker in markers)
 
-    def _folder(self, version: int | str) -> str:
-        return f"{self.path}/version={version}"
+    def _deliveries_of(self, version: int) -> Deliveries:
+        return json.loads(files.first_line(self.spark, f"{self._folder(version)}/{files.FINISHED}"))
 
-    def _marker(self, version: int) -> str:
-        return f"{self._folder(version)}/{files.FINISHED}"
+    def _folder(self, version: int | str, kind: str = _VERSION) -> str:
+        return f"{self.path}/{kind}={version}"
 
 
 class Snapshots(VersionedTable):
@@ -86,3 +112,44 @@ class Increments(VersionedTable):
     def read(self) -> DataFrame:
         """The rows of all finished versions."""
         return self._read(self.versions())
+
+
+@dataclass(frozen=True)
+class Upserts(VersionedTable):
+    """Each version holds only what a batch changed, so writing it costs no more than the batch.
+
+    `merge` reduces the rows that several versions have for a `key` to those that count. It must give the same
+    result in any order and grouping, and leave the rows of a single version as they are.
+    """
+
+    key: str = field(kw_only=True)
+    merge: Callable[[DataFrame], DataFrame] = field(kw_only=True)
+
+    def read(self, near: KeyFilter | None = None) -> DataFrame:
+        """The merged table, or the part of it that `near` touches.
+
+        Only keys that changed since the last compaction are shuffled.
+        """
+        base, later = self._base_and_later_versions()
+        changes = self._read(later)
+        if near:
+            return self._merged(near.touched(base.unionByName(changes)))
+        if not later:
+            return base
+        changed = KeyFilter.of(changes, self.key)
+        return changed.untouched(base).unionByName(self._merged(changed.touched(base).unionByName(changes)))
+
+    def compact(self) -> None:
+        """Store the merged table, so that later reads start from it. Versions and their numbers stay as they are."""
+        _, later = self._base_and_later_versions()
+        if later:
+            self._write(self.read(), self._folder(later[-1], _COMPACTED))
+
+    def _base_and_later_versions(self) -> tuple[DataFrame, list[int]]:
+        versions, compacted = self.versions(), self._finished(_COMPACTED)[-1:]
+        if compacted:
+            return self._read(compacted, _COMPACTED), [version for version in versions if version > compacted[0]]
+        return self._read(versions[:1]), versions[1:]
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows).select(*self.schema.names)

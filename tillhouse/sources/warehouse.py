@@ -4,13 +4,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.dates import Dates, date_list
+from tillhouse.operators.checksums import NO_ROWS, ContentsDiffer, checksum, checksum_of
 from tillhouse.sources import files
-from tillhouse.sources.tables import REPLACE, open_table
+from tillhouse.sources.tables import REPLACE, Table, open_table
 
 
 class Warehouse(Protocol):
@@ -33,21 +34,24 @@ class FolderWarehouse:
 
     def load(self, table: str, rows: DataFrame, date: str) -> int:
         """Write the snapshot as the date's partition."""
-        target = open_table(rows.sparkSession, self.path, table, self.table_format, rows.schema)
-        return target.write(rows, date, self.mode)[date]
+        return self.table(rows.sparkSession, table, rows.schema).write(rows, date, self.mode)[date]
 
     def read(self, spark: SparkSession, table: str, schema: StructType, dates: Dates | None = None) -> DataFrame:
         """The table's partitions."""
-        return open_table(spark, self.path, table, self.table_format, schema).read(dates)
+        return self.table(spark, table, schema).read(dates)
+
+    def table(self, spark: SparkSession, name: str, schema: StructType) -> Table:
+        """The stored table behind a name."""
+        return open_table(spark, self.path, name, self.table_format, schema)
 
 
 @dataclass(frozen=True)
 class ConnectorWarehouse:
     """Any Spark connector that can append, such as "bigquery" or "jdbc".
 
-    "{table}" in an option stands for the target table's name. A connector cannot take an append back, so each
-    load leaves a receipt under `receipts_path` and is not sent again. Only a crash between the load and its
-    receipt can double a snapshot. Without that path every load is sent.
+    "{table}" in an option stands for the target table's name. A connector cannot take an append back, so a
+    snapshot is only sent to a target that has no rows of its date. A receipt under `receipts_path`, which holds the
+    count and checksum of what was sent, saves a retry from reading the target.
     """
 
     connector: str
@@ -55,22 +59,47 @@ class ConnectorWarehouse:
     receipts_path: str | None = None
 
     def load(self, table: str, rows: DataFrame, date: str) -> int:
-        """Append the snapshot unless it has a receipt, in which case the receipt's count is returned."""
-        spark = rows.sparkSession
-        receipt = f"{self.receipts_path}/{table}/{date}"
-        if self.receipts_path and files.exists(spark, receipt):
-            return int(files.first_line(spark, receipt) or rows.count())
-        count = rows.count()
-        rows.write.format(self.connector).options(**self._options_for(table)).mode("append").save()
-        if self.receipts_path:
-            files.write_text(spark, receipt, str(count))
-        return count
+        """Append the snapshot, unless the target has it already.
+
+        Raises `ContentsDiffer` if the target has other rows for the date, after a partial append or a correction.
+        """
+        spark, receipt = rows.sparkSession, f"{self.receipts_path}/{table}/{date}"
+        noted = self.receipts_path and files.exists(spark, receipt) and files.first_line(spark, receipt)
+        if not noted or noted != checksum_of(rows):
+            noted = self._send_unless_held(table, rows, date)
+            if self.receipts_path:
+                files.write_text(spark, receipt, noted)
+        return _row_count(noted)
 
     def read(self, spark: SparkSession, table: str, schema: StructType, dates: Dates | None = None) -> DataFrame:
         """The snapshots, cast back from whichever types the warehouse stores them in."""
-        stored = spark.read.format(self.connector).options(**self._options_for(table)).load()
+        reader = spark.read.format(self.connector).options(**self._options_for(table))
+        # Files may be too few to tell their schema, whereas a database refuses to be told one.
+        stored = reader.load(schema=schema if "path" in self.options and self.connector != "delta" else None)
         rows = stored.select(*(F.col(column.name).cast(column.dataType) for column in schema))
         return rows if dates is None else rows.where(F.col("ingest_date").isin(date_list(dates)))
 
+    def _send_unless_held(self, table: str, rows: DataFrame, date: str) -> str:
+        # Appending nothing creates a target that does not exist yet, so that it can be read.
+        self._append(table, rows.limit(0))
+        held = checksum_of(self.read(rows.sparkSession, table, rows.schema, date))
+        if held == NO_ROWS:
+            sent = Observation()
+            self._append(table, rows.observe(sent, checksum(rows.columns).alias("checksum")))
+            return sent.get["checksum"]
+        if held != (wanted := checksum_of(rows)):
+            raise ContentsDiffer(
+                f"{table} in the warehouse has {_row_count(held)} rows of {date} that are not the "
+                f"{_row_count(wanted)} of the snapshot; delete them there and export again"
+            )
+        return held
+
+    def _append(self, table: str, rows: DataFrame) -> None:
+        rows.write.format(self.connector).options(**self._options_for(table)).mode("append").save()
+
     def _options_for(self, table: str) -> dict[str, str]:
         return {name: value.replace("{table}", table) for name, value in self.options.items()}
+
+
+def _row_count(summed: str) -> int:
+    return int(summed.partition(":")[0])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.plans.bronze import open_bronze
 from tillhouse.schemas import RAW
 from tillhouse.session import concurrently
-from tillhouse.sources import raw
+from tillhouse.sources import files, raw
 from tillhouse.sources.tables import delivery_dates
 from tillhouse.streaming.runner import file_stream, run_available
 
@@ -20,25 +20,30 @@ def ingest_new_files(
     *,
     tables: Iterable[str] = tuple(RAW),
     table_format: str = "parquet",
+    max_batch_bytes: int | None = None,
 ) -> None:
     """Add the CSV files that came since the last start to bronze and its quarantine, one stream per table.
 
     If bronze already has a file's date, because the batch is a replay or a further part came late, that date
     is replaced from the whole delivery. Either way no line is stored twice. A folder that is not named for a real
-    date is no delivery.
+    date is no delivery. `max_batch_bytes` bounds how much of a backlog is cached at once; keep it well above the
+    size of a delivery, as one that spans two batches is read twice.
     """
 
     def follow(name: str) -> None:
+        deliveries = raw.delivery_path(raw_path, raw.ANY_DATE, name)
+
         def load(batch: DataFrame, _number: int) -> None:
             target = open_bronze(batch.sparkSession, bronze_path, name, table_format)
-            lines = raw.number_lines(batch).where("try_cast(ingest_date AS DATE) >= DATE '0001-01-01'")
-            with raw.parsed_records(lines, RAW[name]) as records:
+            numbered = raw.number_lines(batch, files.glob(spark, deliveries))
+            lines = numbered.where("try_cast(ingest_date AS DATE) >= DATE '0001-01-01'")
+            with raw.records_of(raw.parse_lines(lines, RAW[name])) as records:
                 arrived, stored = set(delivery_dates(records)), set(target.rows.dates())
                 fresh = sorted(arrived - stored)
                 target.store(records.where(F.col("ingest_date").isin(fresh)), fresh)
             target.ingest(raw_path, arrived & stored)
 
-        stream = raw.scan_lines(file_stream(spark), raw.delivery_path(raw_path, raw.ANY_DATE, name))
+        stream = raw.scan_lines(file_stream(spark, max_batch_bytes), deliveries)
         run_available(stream.writeStream.foreachBatch(load), f"{bronze_path}/_checkpoints/{name}")
 
     concurrently(spark, follow, tables)

@@ -21,6 +21,8 @@ from tillhouse.streaming.sales import CategoryRevenue, follow_products, follow_s
 from tillhouse.streaming.stock import LiveStock, StockAlerts
 
 MAX_DAYS_BETWEEN_ORDER_AND_ITEM = 31
+# Running totals work off a backlog in batches of this size. The other streams need whole deliveries.
+MAX_BATCH_BYTES = 64 << 30
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,7 @@ def stream_hourly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales whose order and line were delivered at most 31 days apart."""
-    sales = GrowingSales(spark, scratch_folder(spark, "sales"), MAX_DAYS_BETWEEN_ORDER_AND_ITEM)
+    sales = GrowingSales(spark, scratch_folder(spark, "sales"), max_days_apart=MAX_DAYS_BETWEEN_ORDER_AND_ITEM)
     for inbox in _arrivals(spark, data_dir, "orders", "order_items"):
         follow_sales(inbox.stream("orders"), inbox.stream("order_items"), sales)
     return sales.read()
@@ -73,7 +75,7 @@ def stream_current_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current stock per product, kept up from the stream of movements."""
     stock = LiveStock(spark, scratch_folder(spark, "current_inventory"))
     for inbox in _arrivals(spark, data_dir, "inventory_updates"):
-        stock.follow(inbox.stream("inventory_updates"))
+        stock.follow(inbox.stream("inventory_updates", MAX_BATCH_BYTES))
     return stock.table.read()
 
 
@@ -90,7 +92,7 @@ def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     products = materialize(Archive(spark, data_dir)["dim_products"], "dim_products")
     revenue = CategoryRevenue(spark, scratch_folder(spark, "category_revenue"))
     for inbox in _arrivals(spark, data_dir, "order_items"):
-        revenue.follow(inbox.stream("order_items"), products)
+        revenue.follow(inbox.stream("order_items", MAX_BATCH_BYTES), products)
     return revenue.read()
 
 

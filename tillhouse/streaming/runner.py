@@ -25,14 +25,16 @@ class Inbox:
         rows.select(*BRONZE[table].names).write.parquet(f"{self.path}/_arriving/{name}")
         files.move(self.spark, f"{self.path}/_arriving/{name}", f"{self.path}/{table}/{name}")
 
-    def stream(self, table: str) -> DataFrame:
-        """The table's rows as they arrive."""
-        return file_stream(self.spark).schema(BRONZE[table]).parquet(f"{self.path}/{table}/*")
+    def stream(self, table: str, max_batch_bytes: int | None = None) -> DataFrame:
+        """The table's rows as they arrive. A limit may split a delivery, which only running totals can bear."""
+        return file_stream(self.spark, max_batch_bytes).schema(BRONZE[table]).parquet(f"{self.path}/{table}/*")
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A stream reader that takes every new file. By default Spark ignores those modified over a week ago."""
-    return spark.readStream.option("maxFileAge", "36500d")
+def file_stream(spark: SparkSession, max_batch_bytes: int | None = None) -> DataStreamReader:
+    """A stream reader that takes every new file, in one batch or in several of about `max_batch_bytes`."""
+    # By default Spark ignores files modified over a week ago.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -1,15 +1,18 @@
 """Streams of stock movements: current stock, and alerts when it runs out or returns."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.operators.series import OrderedRows
 from tillhouse.plans.silver import INVENTORY
 from tillhouse.schemas import BIGINT, TEXT, TIME, columns
-from tillhouse.sources.versions import Increments, Snapshots
+from tillhouse.sources.versions import Increments, Upserts
 from tillhouse.streaming.runner import drain_into
 
 ARRIVAL = columns(ingest_date=TEXT, line_no=BIGINT)
@@ -26,9 +29,9 @@ class LiveStock:
     path: str
 
     @property
-    def table(self) -> Snapshots:
-        """The stock after each batch."""
-        return Snapshots(self.spark, self.path, STOCK)
+    def table(self) -> Upserts:
+        """The stock. Each batch stores only the products that it moved."""
+        return Upserts(self.spark, self.path, STOCK, key="product_id", merge=partial(_highest, "movement_count"))
 
     def follow(self, updates: DataFrame) -> None:
         """Add a stream of bronze movements in any order. There is no watermark, so none is ever too late."""
@@ -38,7 +41,7 @@ class LiveStock:
             F.count("*").alias("movement_count"),
             F.max("timestamp").alias("last_updated"),
         )
-        drain_into(self.table, stock, output_mode="complete")
+        drain_into(self.table, stock, output_mode="update")
 
 
 @dataclass(frozen=True)
@@ -54,9 +57,10 @@ class StockAlerts:
         return Increments(self.spark, f"{self.path}/alerts", ALERT)
 
     @property
-    def balances(self) -> Snapshots:
+    def balances(self) -> Upserts:
         """Each product's stock and the last line that it includes. Publishing them completes a batch."""
-        return Snapshots(self.spark, f"{self.path}/balances", BALANCE)
+        latest = partial(_highest, "last_arrival")
+        return Upserts(self.spark, f"{self.path}/balances", BALANCE, key="product_id", merge=latest)
 
     def follow(self, updates: DataFrame) -> None:
         """Take in a stream of bronze movements that arrive in order of delivery and line.
@@ -68,18 +72,21 @@ class StockAlerts:
         drain_into(self.balances, movements, self._apply)
 
     def _apply(self, batch: DataFrame, version: int) -> None:
-        opening, arrival = self.balances.read(), F.struct(*ARRIVAL.names)
+        opening, arrival = self.balances.read(near=KeyFilter.of(batch, "product_id")), F.struct(*ARRIVAL.names)
         unseen = F.isnull("last_arrival") | (arrival > F.col("last_arrival"))
         movements = skew_join(batch.distinct(), opening, ["product_id"], "left").where(unseen).drop("last_arrival")
         in_order = OrderedRows.of(movements, ["product_id"], ARRIVAL.names)
         if version >= self.alerts.next_version():
             self.alerts.publish(_crossings(in_order), version)
-        moved = in_order.rows.select("product_id", F.col("change").alias("stock"), arrival.alias("last_arrival"))
-        products = opening.unionByName(moved).groupBy("product_id")
-        closing = products.agg(F.sum("stock").alias("stock"), F.max("last_arrival").alias("last_arrival"))
+        stock = F.zeroifnull(F.max("stock")) + F.sum("change")
+        closing = in_order.rows.groupBy("product_id").agg(stock.alias("stock"), F.max(arrival).alias("last_arrival"))
         self.balances.publish(closing, version)
 
 
+def _highest(progress: str, states: DataFrame) -> DataFrame:
+    return first_per_key(states, ["product_id"], [F.desc(progress)])
+
+
 def _crossings(movements: OrderedRows) -> DataFrame:
     after, before = F.col("balance"), F.col("balance") - F.col("change")
     return (
