@@ -69,7 +69,8 @@ def _encode_in_chunks(texts: DataFrame, model: PieceModel, chunk_chars: int, mar
     cuts = map_groups(transfers, ["document"], ["chunk"], _scan, f"{_CHUNK_KEY}, start_offset int, stop_offset int")
     settled = chunks.join(cuts.hint("shuffle_hash"), ["document", "chunk"])
     paths = map_rows(settled, partial(_backtrace, model), f"{_CHUNK_KEY}, ids array<int>")
-    return map_groups(paths, ["document"], ["chunk"], _concatenate, "document string not null, ids array<int>")
+    in_order = F.sort_array(F.collect_list(F.struct("chunk", "ids")))["ids"]
+    return paths.groupBy("document").agg(F.flatten(in_order).alias("ids"))
 
 
 def _split(model: PieceModel, chunk_chars: int, margin: int, document: str, text: str) -> Iterator[tuple]:
@@ -106,7 +107,3 @@ def _backtrace(
     # Without byte fallback a run of unknown characters is one token, which belongs to the chunk where it begins.
     continues_unknown = start > 0 and ids[:1] == [model.verbatim.unk_id()] and text[start - 1] not in model.scores
     yield document, chunk, np.array(ids[continues_unknown:], np.int32)
-
-
-def _concatenate(key: tuple, paths: Iterator[tuple]) -> Iterator[tuple]:
-    yield *key, np.concatenate([np.asarray(ids, np.int32) for _, ids in paths])
