@@ -66,7 +66,10 @@ def test_weights_from_labelled_pages_find_the_text_of_unmarked_ones(spark):
         ("<body class=nav-open><form><main class=has-sidebar><p>a<aside>no no</aside></main></form>", "a"),
         ("<p class=cookie-notice>no no<p>a</b></div><![x]> < b", "a < b"),
         ("<nav><a href=/>no</a></nav>", ""),
+        ("<svg/><P TITLE='no > no'>a &#" + "9" * 5_000 + "; <!-- no", "a \N{REPLACEMENT CHARACTER}"),
+        ("a" + "<a " * 100_000, "a"),
     ],
+    ids=lambda value: value[:20],
 )
 def test_markup(weights, page, text):
     assert main_text(page, weights) == text

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # Elements as HTML defines them: without content, within a line, and not shown as text.
@@ -25,6 +25,18 @@ _DESCRIBES = re.compile(r"(has|with|no|tag|category)[-_]")
 _CONTROLS = frozenset("button input label select textarea".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 
+# Markup that is never closed runs to the end of the page, as in a browser. So no match backtracks, and the scan is
+# linear where the standard library's parser takes quadratic time.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z) | <(?:[!?]|/[^a-z>])[^>]*+>?
+      | <(?P<slash>/?)(?P<tag>[a-z][^\s/>]*+) (?P<attributes>(?:[^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | =)*+) >?""",
+    re.DOTALL | re.IGNORECASE | re.ASCII | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+# Far beyond the last code point, and too long for Python to convert to a number.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 
 class Token(NamedTuple):
     """A tag, named as in "p" or "/p", or a run of text with `tag` None. `article` numbers the enclosing article."""
@@ -47,10 +59,21 @@ class _Element(NamedTuple):
 
 def tokenize_page(html: str) -> list[Token]:
     """Comments and invisible elements are left out, references decoded, and unclosed elements tolerated."""
-    parser = _Tokenizer()
-    parser.feed(html)
-    parser.close()
-    return parser.tokens
+    page, at = _Page(), 0
+    while markup := _MARKUP.search(html, at):
+        page.add_text(html[at : markup.start()])
+        at, tag = markup.end(), (markup["tag"] or "").lower()
+        if markup["slash"]:
+            page.end(tag)
+        elif tag:
+            attributes = _ATTRIBUTE.findall(markup["attributes"].lower())
+            page.start(tag, {name: value.strip("\"'") for name, value in attributes})
+            if tag in _RAW_TEXT_ENDS:
+                at = _RAW_TEXT_ENDS[tag].search(html, at).start()
+            elif markup["attributes"].endswith("/") and tag in INVISIBLE_TAGS:
+                page.end(tag)
+    page.add_text(html[at:])
+    return page.tokens
 
 
 def main_article(tokens: list[Token]) -> int | None:
@@ -64,44 +87,41 @@ def main_article(tokens: list[Token]) -> int | None:
     return max(+words, key=lambda article: (article in headed, words[article]), default=None)
 
 
-class _Tokenizer(HTMLParser):
+class _Page:
+    """The tokens so far, and the elements that are open."""
+
     def __init__(self):
-        super().__init__()
         self.tokens: list[Token] = []
         self._open = [_Element("", False, False, False, None)]
         self._open_names = Counter()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         is_block = tag not in INLINE_TAGS and tag not in INVISIBLE_TAGS and tag not in _CONTROLS
         if is_block and (self._open[-1].name == "p" or not self._open[-1].invisible):
             self._close("p")
         if tag == "a" or (tag in _CLOSED_BY_SIBLING and self._open[-1].name == tag):
             self._close(tag)
         parent = self._open[-1]
-        named = {name: value or "" for name, value in attrs}
-        invisible = parent.invisible or tag in INVISIBLE_TAGS or _is_hidden(named)
+        invisible = parent.invisible or tag in INVISIBLE_TAGS or _is_hidden(attributes)
         if not invisible:
             self._add(tag, "")
         if tag not in VOID_TAGS:
-            furniture = tag != "main" and (parent.furniture or _is_furniture(tag, named, parent.article is not None))
+            in_article = parent.article is not None
+            furniture = tag != "main" and (parent.furniture or _is_furniture(tag, attributes, in_article))
             starts_article = tag == "article" and not furniture
             article = len(self.tokens) if starts_article else parent.article
             self._open.append(_Element(tag, invisible, parent.link or tag == "a", furniture, article))
             self._open_names[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         """As in a browser, an end tag that closes nothing is ignored, unless it is a paragraph's."""
         closed = self._close(tag) or (tag == "p" and self._open[-1])
         if closed and not closed.invisible:
             self._add(f"/{tag}", "")
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].invisible:
-            self._add(None, data)
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers skip any `<![...>`, where some versions of the base class raise an error."""
-        return self.parse_bogus_comment(i, report)
+    def add_text(self, text: str) -> None:
+        if text and not self._open[-1].invisible:
+            self._add(None, unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)))
 
     def _add(self, tag: str | None, text: str) -> None:
         within = self._open[-1]
@@ -127,5 +147,5 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
         return True
     if not attributes or tag in ("html", "body"):
         return False
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).lower().split()
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
     return any(FURNITURE_NAMES.intersection(re.findall("[a-z]+", name)) for name in names if not _DESCRIBES.match(name))
