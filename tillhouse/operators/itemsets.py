@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillhouse.operators.joins import skew_join, union_all
+from tillhouse.operators.pairs import BLOCK_SIZE
 from tillhouse.sources.scratch import materialize, materialize_and_count
 
 
@@ -32,13 +33,18 @@ def frequent_itemsets(members: DataFrame, min_count: int) -> DataFrame:
 
 
 def _extend(frequent_members: DataFrame) -> DataFrame:
-    """Move each item of a group into the prefix, leaving the later ones as a new group. Equal groups become one."""
-    later = F.slice("items", F.col("position") + 2, F.size("items"))
+    """Move each item of a group into the prefix, leaving the later ones as a new group. Equal groups become one.
+
+    A long group is dealt out first, so that each task takes on only one block of its items.
+    """
+    whole = frequent_members.groupBy("group", "prefix", "weight").agg(F.sort_array(F.collect_list("item")).alias("all"))
+    size, start = F.size("all"), F.col("start")
+    long = whole.where(size > BLOCK_SIZE).withColumn("start", F.explode(F.sequence(F.lit(1), size, F.lit(BLOCK_SIZE))))
+    blocks = whole.where(size <= BLOCK_SIZE).withColumn("start", F.lit(1)).union(long.repartition("group", "start"))
+    later = F.slice("all", start + F.col("offset") + 1, size)
     groups = (
-        frequent_members.groupBy("group", "prefix", "weight")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .select("*", F.posexplode("items").alias("position", "item"))
-        .where(F.col("position") < F.size("items") - 1)
+        blocks.select("*", F.posexplode(F.slice("all", start, BLOCK_SIZE)).alias("offset", "item"))
+        .where(start + F.col("offset") < size)
         .groupBy(F.array_append("prefix", F.col("item")).alias("prefix"), later.alias("later"))
         .agg(F.sum("weight").alias("weight"))
     )
