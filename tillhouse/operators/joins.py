@@ -84,7 +84,7 @@ def _row_identity(rows: DataFrame) -> list[Column]:
     plan = rows._jdf.queryExecution().analyzed()
     metadata = plan.metadataOutput()
     if plan.collectLeaves().size() == 1 and metadata.nonEmpty() and "row_index" in metadata.head().dataType().sql():
-        return [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+        return [rows.metadataColumn("_metadata")[field] for field in ("file_path", "row_index")]
     values = [rows[number] for number, (_, kind) in enumerate(rows.dtypes) if not re.search(r"map<|variant", kind)]
     # The partition's number stops filters from being pushed down, which only matters above files.
     return values if rows.inputFiles() else [*values, F.spark_partition_id()]

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from tillhouse.dates import checked_date, is_ingest_date
+from tillhouse.dates import is_ingest_date
 from tillhouse.functions.csv_text import MISFIT, field_at, field_type, split_fields
-from tillhouse.schemas import BIGINT, TEXT, columns
+from tillhouse.schemas import BIGINT, ORIGIN, TEXT, columns
 from tillhouse.sources import files
 from tillhouse.sources.frames import small_frame
 from tillhouse.sources.scratch import cached
@@ -122,11 +122,10 @@ def records_of(parsed_lines: DataFrame) -> Iterator[DataFrame]:
     """The parsed lines of whole files, less headers and blanks. However often a block uses them, they are read once."""
     with cached(parsed_lines) as parsed:
         per_file = parsed.groupBy("ingest_date", F.shiftright("line_no", _POSITION_BITS))
-        headers = defaultdict(list)
-        for date, _, first_line in per_file.min("line_no").collect():
-            headers[checked_date(date)].append(str(first_line))
-        is_header = [f"ingest_date = '{date}' AND line_no IN ({', '.join(found)})" for date, found in headers.items()]
-        yield without_blanks(parsed).where(f"NOT ({' OR '.join(is_header) or 'false'})")
+        first_lines = per_file.agg(F.min("line_no").alias("line_no")).select(*ORIGIN.names)
+        # One row per file, worked out once however often the records are used.
+        headers = small_frame(parsed.sparkSession, ORIGIN, first_lines.collect())
+        yield without_blanks(parsed).join(F.broadcast(headers), ORIGIN.names, "left_anti").select(*parsed.columns)
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
