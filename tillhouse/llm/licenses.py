@@ -6,28 +6,18 @@ diagonal, and each inserted or dropped word moves the rest to a neighbouring one
 merged, and the span that they cover is verified on the words themselves.
 """
 
-import re
 import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.llm.expressions import text_or_empty
 from tillhouse.llm.license_templates import TEMPLATES, Template
-from tillhouse.sources.frames import small_frame
 from tillhouse.sources.scratch import materialize
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# The templates are broadcast. This bound is some ten times all well-known licenses in full.
-MAX_TEMPLATE_WORDS = 1_000_000
-
-_LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-_GRAMS = (
-    "gram bigint, place int, expected array<string>, "
-    "template struct<number: int, label: string, n_words: int, min_similarity: double>"
-)
+# The templates are broadcast. This bound is room for some hundreds of licenses in full.
+MAX_TEMPLATE_CHARS = 5_000_000
 
 
 def scan_licenses(
@@ -46,7 +36,8 @@ def scan_licenses(
 
     The texts are read once and never shuffled; only hits are.
     """
-    grams, sizes = _template_grams(docs.sparkSession, templates, gram_words)
+    grams = _template_grams(docs.sparkSession, templates, gram_words)
+    sizes = sorted({gram_words, *grams.agg(F.collect_set(F.size("expected"))).first()[0]})
     hits = materialize(_hits(docs, grams, sizes), "license-hits")
     spans = _verify(_merge_diagonals(hits.where(F.col("template").isNotNull()), max_drift))
     per_row = spans.groupBy("row").agg(F.sort_array(F.collect_list("span")).alias("spans"))
@@ -55,27 +46,33 @@ def scan_licenses(
     return rows.join(per_row, "row", "left").select("doc_id", "n_words", F.coalesce("spans", none).alias("spans"))
 
 
-def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> tuple[DataFrame, list[int]]:
-    """Every k-gram of every template with its place, and the values of k in use."""
-    rows, sizes = [], {gram_words}
-    for number, (label, text, min_similarity) in enumerate(templates):
-        if not (words := re.findall(WORD, text.translate(_LOWER_CASE))):
-            raise ValueError(f"a template of {label} has no words")
-        sizes.add(size := min(gram_words, len(words)))
-        template = (number, label, len(words), min_similarity)
-        rows += [(None, place, words[place : place + size], template) for place in range(len(words) - size + 1)]
-    if len(rows) > MAX_TEMPLATE_WORDS:
-        raise ValueError(f"the templates have over {MAX_TEMPLATE_WORDS} words; scan for them in several runs")
-    # The hash skips nulls, so a short gram hashes as its words alone.
-    gram = F.xxhash64(*(F.get("expected", offset) for offset in range(gram_words)))
-    return small_frame(spark, StructType.fromDDL(_GRAMS), rows).withColumn("gram", gram), sorted(sizes)
+def _words(text: Column) -> Column:
+    # Java matches named classes many times faster than a negated list of ranges.
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(r"[\p{Alnum}\P{ASCII}]+"), 0)
+
+
+def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:
+    """Every k-gram of every template: its `expected` words, their hash as `gram`, and its `place`."""
+    if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
+        raise ValueError(f"the templates have over {MAX_TEMPLATE_CHARS} characters; scan for them in several runs")
+    listed = F.array(*(F.struct(*map(F.lit, template)) for template in templates))
+    rows = spark.range(1).select(F.posexplode(listed)).select("pos", "col.*").toDF("number", *Template._fields)
+    n_words, size = F.size("words"), F.least(F.size("words"), F.lit(gram_words))
+    template = F.struct("number", "label", n_words.alias("n_words"), "min_similarity")
+    return (
+        rows.withColumn("words", _words(F.col("text")))
+        .where(n_words > 0)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), n_words - size)))
+        .select("place", template.alias("template"), F.slice("words", F.col("place") + 1, size).alias("expected"))
+        # The hash skips nulls, so a short gram hashes as its words alone.
+        .withColumn("gram", F.xxhash64(*(F.get("expected", offset) for offset in range(gram_words))))
+    )
 
 
 def _hits(docs: DataFrame, grams: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """The k-grams that hash like one of a template, with their words, and the first position of every row."""
-    lowered = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
-    words = F.regexp_extract_all(lowered, F.lit(WORD), 0)
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", words.alias("words"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", _words(text_or_empty()).alias("words"))
     last = F.greatest(F.size("words") - 1, F.lit(0))
     positions = rows.withColumn("position", F.explode(F.sequence(F.lit(0), last)))
     ahead = [F.get("words", F.col("position") + offset) for offset in range(sizes[-1])]
