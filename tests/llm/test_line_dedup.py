@@ -1,4 +1,7 @@
 import random
+import struct
+from functools import reduce
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,22 +19,30 @@ def lines(seed: int, count: int) -> list[str]:
     return [" ".join(words[at : at + 4]) for at in range(0, len(words), 4)]
 
 
+def chained_hash(*values: bytes) -> int:
+    """Spark's xxhash64, unsigned."""
+    return reduce(lambda seed, value: xxh64_intdigest(value, seed), values, 42)
+
+
 def brute_force(texts: dict[int, str | None]) -> dict[int, str | None]:
     seen, cleaned = set(), dict(texts)
     for doc_id, text in sorted(texts.items()):
         if not text or "\n" not in text:
             continue
         parts = text.split("\n")
-        hashes = [0, *(xxh64_intdigest(line.encode(), seed=42) for line in parts)]
-        mixed = [(before << 1 | before >> 63) % 2**64 ^ after for before, after in zip(hashes, hashes[1:])]
-        gaps = [value ^ 2**63 for value in mixed]
-        cuts = [0, *(at for at in range(2, len(parts) - 1) if gaps[at - 1] > gaps[at] <= gaps[at + 1]), len(parts)]
-        kept = []
-        for chunk in (tuple(parts[start:stop]) for start, stop in zip(cuts, cuts[1:])):
-            if chunk not in seen or len("".join(chunk)) < 20:
-                kept += chunk
+        hashes = [0, *(chained_hash(line.encode()) for line in parts)]
+        mixed = [(before << 1 | before >> 63) % 2**64 ^ after for before, after in pairwise(hashes)]
+        ranges, removed = set(), set()
+        for cutting in range(4):
+            gaps = [chained_hash(struct.pack("<Q", value), struct.pack("<i", cutting)) ^ 2**63 for value in mixed]
+            cuts = [at for at in range(2, len(parts) - 1) if gaps[at - 1] > gaps[at] <= gaps[at + 1]]
+            ranges.update(pairwise([0, *cuts, len(parts)]))
+        for start, stop in sorted(ranges):
+            chunk = tuple(parts[start:stop])
+            if chunk in seen and len("".join(chunk)) >= 20:
+                removed.update(range(start, stop))
             seen.add(chunk)
-        cleaned[doc_id] = "\n".join(kept)
+        cleaned[doc_id] = "\n".join(line for number, line in enumerate(parts) if number not in removed)
     return cleaned
 
 
@@ -63,7 +74,7 @@ def test_a_passage_goes_at_any_offset_and_stays_in_the_first_document(spark):
     for n in range(1, 8):
         left = cleaned[n].split("\n")
         assert [line for line in left if line not in passage] == own[n][0] + own[n][1]
-        assert not set(left) & set(passage[8:-8])
+        assert not set(left) & set(passage[3:-3])
 
 
 def test_odd_rows_and_columns(spark):

@@ -18,3 +18,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def span(start: Column | int, stop: Column) -> Column:
     """The integers from `start` up to but without `stop`. Unlike `sequence`, it never counts down."""
     return F.when(stop > start, F.sequence(F.lit(start), stop - 1)).otherwise(F.array().cast("array<int>"))
+
+
+def part(values: Column, start: Column, stop: Column) -> Column:
+    """The elements [start, stop), null beyond the end. Inside a lambda, `slice` would copy the whole array first."""
+    return F.transform(span(start, stop), lambda at: F.get(values, at))

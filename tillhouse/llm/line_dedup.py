@@ -2,7 +2,8 @@
 
 Every gap between two lines gets a rolling hash of the lines around it, and a text is cut where that hash is lower
 than at both neighbouring gaps. A cut thus depends on a few nearby lines alone, so a passage is cut alike wherever
-it stands. Chunks have two lines or more, three on average.
+it stands. Chunks have two lines or more, three on average. As one cutting may fall badly for a short passage, texts
+are cut several times over, with independent hashes.
 """
 
 from functools import reduce
@@ -10,17 +11,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.expressions import let, span
+from tillhouse.llm.expressions import let, part, span
 from tillhouse.operators.joins import skew_join
 from tillhouse.sources.scratch import materialize
 
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_chars: int = 20) -> DataFrame:
+def remove_repeated_chunks(docs: DataFrame, window: int = 2, cuttings: int = 4, min_chars: int = 20) -> DataFrame:
     """Every row of `docs`, its `text` without the chunks that occur earlier in the corpus, byte for byte.
 
-    Adds `n_chunks_removed`, `n_lines_removed` and `removed`, the line ranges [start, stop) that went, counted from 0.
-    The occurrence in the lowest `doc_id`, and there the first, stays. `window` is the number of lines under the
-    rolling hash. Chunks with fewer than `min_chars` characters, such as blank lines, repeat by chance and stay.
+    Adds `n_chunks_removed`, `n_lines_removed` and `removed`, the chunks' line ranges [start, stop), which count from 0
+    and may overlap. A line's occurrence in the lowest `doc_id`, and there the first, always stays. `window` is the
+    number of lines under the rolling hash. More `cuttings` catch shorter passages, at the cost of more chunks. Chunks
+    with fewer than `min_chars` characters, such as blank lines, repeat by chance and stay.
 
     Null, empty and one-line texts come back unchanged, and the work on a text is linear in its length. Rows equal in
     id and text are one document and are all treated alike. Equal ids are ordered by a hash of the text, null ids
@@ -33,7 +35,11 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_chars: int = 20
     sealed = docs.select(_document_key().alias("document"), F.array(F.struct("*")).alias("row"))
     row = F.element_at("row", 1)
 
-    suspects = materialize(_chunks_with_repeated_fingerprint(docs, window, min_chars), "suspect-chunks")
+    # The key has a step of its own, or the whole text would be hashed again for each of its chunks.
+    keyed = docs.select(_document_key().alias("document"), "text")
+    chunks = keyed.select("document", F.inline(_chunks(F.col("text"), window, cuttings)))
+    chunks = materialize(chunks.where(F.col("chars") >= min_chars).drop("chars"), "chunks")
+    suspects = materialize(_with_repeated_fingerprint(chunks), "suspect-chunks")
     with_text = sealed.join(suspects.hint("shuffle_hash"), "document")
     originals = _first_occurrences(with_text.select("document", "chunks", row["text"].alias("text")))
     removals = suspects.join(originals, "document", "left").select(
@@ -51,9 +57,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, min_chars: int = 20
     return sealed.join(removals.hint("shuffle_hash"), "document", "left").select(F.inline(F.array(cleaned)))
 
 
-def _chunks_with_repeated_fingerprint(docs: DataFrame, window: int, min_chars: int) -> DataFrame:
-    chunks = docs.select(_document_key().alias("document"), F.inline(_chunks(F.col("text"), window)))
-    chunks = materialize(chunks.where(F.col("chars") >= min_chars).drop("chars"), "chunks")
+def _with_repeated_fingerprint(chunks: DataFrame) -> DataFrame:
     repeated = chunks.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     suspects = skew_join(chunks, materialize(repeated, "fingerprints"), ["fingerprint"], "left_semi")
     return suspects.groupBy("document").agg(F.collect_set("chunk").alias("chunks"))
@@ -63,54 +67,53 @@ def _first_occurrences(suspects: DataFrame) -> DataFrame:
     """Per document, those of its chunks that no earlier place equals in every byte."""
 
     def with_content(lines: Column) -> Column:
-        def content(chunk: Column) -> Column:
-            return F.array_join(F.slice(lines, _start(chunk) + 1, _stop(chunk) - _start(chunk)), "\n")
-
-        return F.transform("chunks", lambda chunk: F.struct(chunk.alias("chunk"), content(chunk).alias("content")))
+        return F.transform(
+            "chunks",
+            lambda chunk: F.struct(chunk.alias("chunk"), F.array_join(_covered(lines, chunk), "\n").alias("content")),
+        )
 
     contents = suspects.select("document", F.inline(let(F.split("text", "\n"), with_content)))
     firsts = contents.groupBy("content").agg(F.min(F.struct("document", "chunk")).alias("first")).select("first.*")
     return firsts.groupBy("document").agg(F.collect_list("chunk").alias("originals"))
 
 
-def _chunks(text: Column, window: int) -> Column:
-    """The text's chunks with their fingerprints and lengths; none for a single line."""
+def _chunks(text: Column, window: int, cuttings: int) -> Column:
+    """The text's distinct chunks with their fingerprints and lengths; none for a single line."""
 
-    def describe(lines: Column, hashes: Column, start: Column, stop: Column) -> Column:
-        chars = F.aggregate(F.slice(lines, start + 1, stop - start), F.lit(0), lambda n, line: n + F.length(line))
-        return F.struct(
-            _chunk(start, stop).alias("chunk"),
-            _fingerprint(F.slice(hashes, start + 1, stop - start)).alias("fingerprint"),
-            chars.alias("chars"),
-        )
+    def describe(lines: Column, hashes: Column, chunk: Column) -> Column:
+        chars = F.aggregate(_covered(lines, chunk), F.lit(0), lambda total, line: total + F.length(line))
+        fingerprint = _fingerprint(_covered(hashes, chunk))
+        return F.struct(chunk.alias("chunk"), fingerprint.alias("fingerprint"), chars.alias("chars"))
 
-    def cut(lines: Column, hashes: Column) -> Column:
-        return let(
-            _cuts(hashes, window),
-            lambda cuts: F.zip_with(
-                F.array_prepend(cuts, 0),
-                F.array_append(cuts, F.size(lines)),
-                lambda start, stop: describe(lines, hashes, start, stop),
-            ),
+    def cut_all_ways(gaps: Column) -> Column:
+        return F.transform(
+            F.lit(list(range(cuttings))), lambda seed: let(F.transform(gaps, lambda gap: F.xxhash64(gap, seed)), _cut)
         )
 
+    def chunks_of(lines: Column, hashes: Column) -> Column:
+        chunks = F.array_distinct(F.flatten(let(_rolling_hashes(hashes, window), cut_all_ways)))
+        return F.transform(chunks, lambda chunk: describe(lines, hashes, chunk))
+
     def hash_and_cut(lines: Column) -> Column:
-        return let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: cut(lines, hashes))
+        return let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: chunks_of(lines, hashes))
 
     return F.when(text.contains("\n"), let(F.split(text, "\n"), hash_and_cut))
 
 
-def _cuts(hashes: Column, window: int) -> Column:
-    """The lines that begin a chunk, but for the first. None leaves the first or last line on its own."""
+def _rolling_hashes(hashes: Column, window: int) -> Column:
+    """For the gap before each line, a cyclic polynomial of the hashes of the lines around it."""
 
     def rolling(gap: Column) -> Column:
         around = (F.coalesce(F.get(hashes, gap - window // 2 + place), F.lit(0)) for place in range(window))
         return reduce(lambda mixed, line: _rotate(mixed).bitwiseXOR(line), around)
 
-    def minima(at: Column) -> Column:
-        return F.filter(span(2, F.size(hashes) - 1), lambda gap: (at[gap] < at[gap - 1]) & (at[gap] <= at[gap + 1]))
+    return F.transform(hashes, lambda _, gap: rolling(gap))
 
-    return let(F.transform(hashes, lambda _, gap: rolling(gap)), minima)
+
+def _cut(gaps: Column) -> Column:
+    """The chunks between the gaps that are local minima. No cut leaves the first or last line on its own."""
+    cuts = F.filter(span(2, F.size(gaps) - 1), lambda at: (gaps[at] < gaps[at - 1]) & (gaps[at] <= gaps[at + 1]))
+    return let(cuts, lambda each: F.zip_with(F.array_prepend(each, 0), F.array_append(each, F.size(gaps)), _chunk))
 
 
 def _rotate(value: Column) -> Column:
@@ -129,7 +132,7 @@ def _cut_out(text: Column, chunks: Column) -> Column:
 
 
 def _lines_of(chunks: Column) -> Column:
-    return F.flatten(F.transform(chunks, lambda chunk: span(_start(chunk), _stop(chunk))))
+    return F.array_distinct(F.flatten(F.transform(chunks, lambda chunk: span(_start(chunk), _stop(chunk)))))
 
 
 def _without(chunks: Column, others: Column) -> Column:
@@ -142,8 +145,15 @@ def _document_key() -> Column:
 
 
 def _chunk(start: Column, stop: Column) -> Column:
-    """A line range as one number, because Spark's set functions are only linear on plain values."""
-    return F.shiftleft(start.cast("long"), 32) + stop
+    """A line range as one number, because Spark's set functions are only linear on plain values.
+
+    They hash a number by XOR of its halves. So the lower holds the length, as start and stop would cancel out.
+    """
+    return F.shiftleft(start.cast("long"), 32) + (stop - start)
+
+
+def _covered(per_line: Column, chunk: Column) -> Column:
+    return part(per_line, _start(chunk), _stop(chunk))
 
 
 def _start(chunk: Column) -> Column:
@@ -151,4 +161,4 @@ def _start(chunk: Column) -> Column:
 
 
 def _stop(chunk: Column) -> Column:
-    return chunk.bitwiseAND(0xFFFFFFFF).cast("int")
+    return _start(chunk) + chunk.bitwiseAND(0xFFFFFFFF).cast("int")
