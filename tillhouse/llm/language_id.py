@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.char_ngrams import NgramVocabulary
-from tillhouse.llm.tasks import map_groups, map_rows, per_value
-from tillhouse.sources.scratch import materialize
+from tillhouse.llm.tasks import map_partitions, map_rows, per_value
+from tillhouse.sources.scratch import cached, materialize
 
 UNDETERMINED = "und"
 # With `max_features`, this bounds the model that every task receives.
@@ -124,20 +124,20 @@ def _examples(rank: int, text: str) -> Iterator[str]:
 
 def _fit_weights(model: LanguageModel, sample: DataFrame, training: Training) -> np.ndarray:
     """The state holds, per weight, FTRL's adjusted sum of gradients and its sum of squared gradients."""
-    sharded = sample.withColumn("shard", F.col("rank") % training.shards)
     state = np.zeros((2, *model.weights.shape), np.float32)
-    for _ in range(training.passes):
-        learn = partial(_learn_shard, model, training, state)
-        learned = sorted(map_groups(sharded, ["shard"], ["rank", "lang"], learn, "shard int, state binary").collect())
-        state = sum(np.frombuffer(row.state, np.float32) for row in learned).reshape(state.shape) / len(learned)
+    with cached(sample.repartitionById(training.shards, "rank").sortWithinPartitions("rank", "lang")) as shards:
+        for _ in range(training.passes):
+            learn = partial(_learn_shard, model, training, state)
+            sizes, states = zip(*map_partitions(shards, learn, "n_texts int, state binary").collect())
+            states = [np.frombuffer(each, np.float32).reshape(state.shape) for each in states]
+            state = np.average(states, axis=0, weights=np.float32(sizes))
     return _weights(state, training)
 
 
-def _learn_shard(
-    model: LanguageModel, training: Training, state: np.ndarray, key: tuple, rows: Iterator[tuple]
-) -> Iterator[tuple]:
-    state = state.copy()
+def _learn_shard(model: LanguageModel, training: Training, state: np.ndarray, rows: Iterator[tuple]) -> Iterator[tuple]:
+    state, n_texts = state.copy(), 0
     for rank, lang, text in rows:
+        n_texts += 1
         for indices, values in map(model.vocabulary.vector, _examples(rank, text)):
             sums, squares = touched = state[:, indices]
             weights = _weights(touched, training)
@@ -147,7 +147,7 @@ def _learn_shard(
             grown = squares + gradient**2
             proximal = (np.sqrt(grown) - np.sqrt(squares)) / training.learning_rate
             state[:, indices] = sums + gradient - proximal * weights, grown
-    yield *key, state.tobytes()
+    yield n_texts, state.tobytes()
 
 
 def _weights(state: np.ndarray, training: Training) -> np.ndarray:
