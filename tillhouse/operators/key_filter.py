@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The bitmap has at most this many 64-bit words, however large the batch. Only words with a bit set are sent.
-BITMAP_WORDS = 1 << 22
+BITMAP_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
 class KeyFilter:
     """A broadcast bitmap of the hashes of some keys. Null is a key like any other.
 
-    It never misses one of them. Of all other keys it passes a few by chance: 0.4% for each million that it holds.
+    It never misses one of them. Of all other keys it passes a few by chance: 0.75% for each million that it holds.
     """
 
     key: str
