@@ -2,11 +2,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, rows_of
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
 from tillhouse.llm.minhash import MinHash
 from tillhouse.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from tillhouse.llm.near_tiles import open_tiles
 from tillhouse.llm.queries import near_dedup, read_table
 from tillhouse.llm.sql import NEAR_DUPLICATE_GROUPS
 
@@ -33,6 +35,20 @@ def test_crowded_buckets_chains_and_the_threshold_match_sql(spark, tmp_path):
     assert_groups_match_sql(spark, tmp_path, texts, tile_weight=3)
 
 
+def test_pages_that_share_only_boilerplate_are_never_paired(spark, tmp_path, monkeypatch):
+    tiled = []
+
+    def count_members(members, tile_weight):
+        tiled.append(members.groupBy("bucket").count().agg(F.max("count")).first()[0])
+        return open_tiles(members, tile_weight)
+
+    monkeypatch.setattr("tillhouse.llm.near_dedup.open_tiles", count_members)
+    pages = [prose(0, 100) + prose(seed, 25) for seed in range(1, 200)]
+    twins = [[*page[:-3], "changed"] for page in pages[:5]]
+    assert_groups_match_sql(spark, tmp_path, [" ".join(words) for words in pages + twins], tile_weight=16)
+    assert tiled[0] <= 20
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_rows_and_columns_match_sql(spark, tmp_path):
     very_long = prose(1, 30_000)

@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import accumulate
 
 import numpy as np
@@ -47,20 +47,22 @@ class MinHash:
         shared = len(first & second)
         return shared > 0 and 100 * shared >= self.min_percent * (len(first) + len(second) - shared)
 
-    def sketch(self, text: bytes) -> tuple[int, bytes | None]:
-        """The number of distinct shingles, told apart by 64-bit hashes, and their signature if there are any."""
+    def shingle_hashes(self, text: bytes) -> np.ndarray:
+        """The distinct 64-bit hashes of the `shingles`, worked out without building them."""
         words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)
-        if not len(words):
-            return 0, None
         width = min(self.shingle_words, len(words))
-        hashes = np.zeros(len(words) - width + 1, np.uint64)
+        hashes = np.zeros(width and len(words) - width + 1, np.uint64)
         for offset in range(width):
             hashes = (hashes ^ words[offset : offset + len(hashes)]) * _MIXER
         hashes.sort()
-        keys = (hashes >> 32).astype(np.uint32) | 1
+        return np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]).view(np.int64)
+
+    def sketch(self, text: bytes) -> tuple[int, bytes | None]:
+        """The number of distinct shingles, and their signature if there are any."""
+        keys = (self.shingle_hashes(text) >> 32).astype(np.uint32) | 1
         blocks = (keys[at : at + _SHINGLES_AT_ONCE] for at in range(0, len(keys), _SHINGLES_AT_ONCE))
-        signature = np.min([np.multiply.outer(self._permutations, block).min(axis=1) for block in blocks], axis=0)
-        return 1 + int(np.count_nonzero(hashes[1:] != hashes[:-1])), signature.tobytes()
+        minima = [np.multiply.outer(self._permutations, block).min(axis=1) for block in blocks]
+        return len(keys), reduce(np.minimum, minima).tobytes() if minima else None
 
     def survivors(self, signatures: np.ndarray, pairs: np.ndarray) -> np.ndarray:
         """Those `pairs` of rows of `signatures` that no batch of hashes proves too dissimilar."""

@@ -5,28 +5,26 @@ Exact copies become one node. Nodes that share a band meet in a bucket, and are
 1. Every member of a bucket with its pivot, the member that meets the most others. This is linear in the bucket, and
    joins up a flood of near copies.
 2. Whichever members of a bucket are then still in different components, with each other. So no candidate pair that
-   could change the result goes unchecked.
+   could change the result goes unchecked. A bucket that boilerplate has crowded with unrelated texts is first
+   cleared of those that have too many shingles of their own to link with anything.
 
 Both sweeps work in tiles of bounded size, and no table ever holds a bucket's pairs.
 """
 
-from collections.abc import Iterator
-from functools import lru_cache, partial
-
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import text_or_empty
 from tillhouse.llm.minhash import HASH_BYTES, MinHash
-from tillhouse.llm.tasks import map_groups, per_value
+from tillhouse.llm.near_tiles import open_buckets, open_tiles, pivot_tiles, verified_links
+from tillhouse.llm.tasks import per_value
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import skew_join
-from tillhouse.sources.scratch import materialize
+from tillhouse.operators.key_filter import KeyFilter
+from tillhouse.sources.scratch import materialize, materialize_and_count
 
 # A node weighs 1, and 1 more for this many shingles, so that a tile bounds both its pairs and its bytes.
 _SHINGLES_PER_WEIGHT = 2_000
-_CACHED_TEXT_BYTES = 4 << 20
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), tile_weight: int = 256) -> DataFrame:
@@ -57,9 +55,10 @@ def _groups(docs: DataFrame, minhash: MinHash, tile_weight: int) -> DataFrame:
     candidates = materialize(_with_text(_in_shared_buckets(nodes, minhash), docs), "candidates")
     followers = materialize(_follow_pivots(candidates), "bucket-members")
 
-    first = connected_components(_links(_pivot_tiles(followers, tile_weight), candidates, minhash))
-    open_tiles = _open_tiles(_labelled(followers.withColumn("component", F.col("node")), first), tile_weight)
-    second = connected_components(_links(open_tiles, candidates, minhash))
+    first = connected_components(verified_links(pivot_tiles(followers, tile_weight), candidates, minhash))
+    members = _labelled(followers.select("bucket", "band", "node", "weight", F.col("node").alias("component")), first)
+    members = _without_hopeless(members, candidates, minhash, tile_weight)
+    second = connected_components(verified_links(open_tiles(members, tile_weight), candidates, minhash))
 
     labelled = nodes.select("digest", "doc_id", "n_shingles", F.col("node").alias("component"))
     labelled = _labelled(_labelled(labelled, first), second)
@@ -111,7 +110,9 @@ def _in_shared_buckets(nodes: DataFrame, minhash: MinHash) -> DataFrame:
 def _with_text(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     texts = docs.select(_row_key(_digest()), F.col("text").cast("binary").alias("text"))
     keyed = nodes.select(_row_key(F.col("digest")), "node", "weight", "buckets", "centrality", "signature")
-    return texts.join(keyed.hint("shuffle_hash"), "key").dropDuplicates(["key"]).drop("key")
+    keyed = materialize(keyed, "bucketed-nodes")
+    wanted = KeyFilter.of(keyed, "key").touched(texts)
+    return wanted.join(keyed.hint("shuffle_hash"), "key").dropDuplicates(["key"]).drop("key")
 
 
 def _follow_pivots(candidates: DataFrame) -> DataFrame:
@@ -127,92 +128,32 @@ def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return materialize(joined.withColumn("component", F.coalesce("merged", "component")).drop("merged"), "labelled")
 
 
-def _pivot_tiles(followers: DataFrame, tile_weight: int) -> DataFrame:
-    """Tiles with a pivot on the left and a share of its followers on the right."""
-    shares = F.ceil(F.col("pivot.centrality") / (2 * tile_weight))
-    tile = F.xxhash64("pivot.node", F.pmod(F.xxhash64("node"), shares))
-    sides = followers.select(tile.alias("tile"), F.posexplode(F.array("pivot.node", "node")).alias("side", "node"))
-    return sides.distinct().selectExpr(
-        "tile", "node", "node AS component", "side = 0 AS is_left", "side = 1 AS is_right", "0 AS band"
-    )
-
+def _without_hopeless(members: DataFrame, candidates: DataFrame, minhash: MinHash, tile_weight: int) -> DataFrame:
+    """The members, less those of crowded buckets that cannot link with another component there.
 
-def _open_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
-    """Tiles over the buckets that still hold several components.
-
-    Those outside a bucket's largest component are dealt into outer blocks, and the rest into inner blocks. A tile is
-    a pair of blocks of which at least one is outer.
+    Sets of n and m shingles are t alike only if they share t n, and t (n + m) / (1 + t). So this loses no link.
     """
-    parts = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
-    buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("weight", "component")).alias("largest"), F.sum("weight").alias("total")
-    )
-    still_open = buckets.where("total > largest.weight").select(
-        "bucket",
-        F.col("largest.component").alias("inner_component"),
-        F.ceil((F.col("total") - F.col("largest.weight")) / tile_weight).alias("n_outer"),
-        F.ceil(F.col("largest.weight") / tile_weight).alias("n_inner"),
-    )
-    n_outer, n_inner, draw = F.col("n_outer"), F.col("n_inner"), F.xxhash64("node")
-    is_inner = F.col("component") == F.col("inner_component")
-    placed = skew_join(members, materialize(still_open, "open-buckets"), ["bucket"]).select(
-        "*",
-        F.when(is_inner, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer)).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.when(is_inner, n_outer).otherwise(n_outer + n_inner) - 1)).alias("other"),
-    )
-    return placed.selectExpr(
-        "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile",
-        "node",
-        "component",
-        "block <= other AS is_left",
-        "block >= other AS is_right",
-        "band",
-    )
-
-
-def _links(tiles: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """Verified links (a, b) between components. Texts travel only for nodes that have a surviving pair."""
-    signed = tiles.join(candidates.select("node", "signature"), "node")
-    pruned = "tile bigint, node bigint, component bigint, partners array<bigint>"
-    survivors = map_groups(signed, ["tile"], ["node"], partial(_prune_tile, minhash), pruned)
-    with_text = survivors.join(candidates.select("node", "text"), "node")
-    return map_groups(with_text, ["tile"], ["node"], partial(_verify_tile, minhash), "a bigint, b bigint")
-
-
-def _prune_tile(minhash: MinHash, key: tuple, members: Iterator[tuple]) -> Iterator[tuple]:
-    """The members that are in a surviving pair, each pair listed under its left member."""
-    *columns, signatures = zip(*members)
-    node, component, is_left, is_right, band = map(np.array, columns)
-    signatures = np.frombuffer(b"".join(signatures), np.uint32).reshape(len(node), -1)
-    left, right = np.flatnonzero(is_left)[:, None], np.flatnonzero(is_right)[None, :]
-    at_left, at_right = np.nonzero((component[left] != component[right]) & ((left < right) | ~is_left[right]))
-    pairs = np.column_stack([left[at_left, 0], right[0, at_right]])
-    # A pair that shares several bands belongs to the bucket of the first.
-    bands = signatures.view(f"V{HASH_BYTES * minhash.band_hashes}")
-    pairs = minhash.survivors(signatures, pairs)
-    for earlier in bands.T[: band.min() if len(pairs) else 0]:
-        pairs = pairs[earlier[pairs[:, 0]] != earlier[pairs[:, 1]]]
-    bounds = np.searchsorted(pairs[:, 0], np.arange(len(node) + 1))
-    for member in np.unique(pairs):
-        yield *key, node[member], component[member], node[pairs[bounds[member] : bounds[member + 1], 1]]
-
-
-def _verify_tile(minhash: MinHash, _key: tuple, members: Iterator[tuple]) -> Iterator[tuple]:
-    """A spanning forest of the true links. Pairs that earlier links already connect are skipped."""
-    nodes, components, partners, texts = zip(*members)
-    component_of, text_of, merged_into = dict(zip(nodes, components)), dict(zip(nodes, texts)), {}
-
-    @lru_cache(max(2, _CACHED_TEXT_BYTES // max(map(len, texts))))
-    def shingles(node: int) -> frozenset:
-        return minhash.shingles(text_of[node])
-
-    def root(node: int) -> int:
-        while component_of[node] in merged_into:
-            component_of[node] = merged_into[component_of[node]]
-        return component_of[node]
-
-    for node, others in zip(nodes, partners):
-        for other in others:
-            if root(node) != root(other) and minhash.are_similar(shingles(node), shingles(other)):
-                yield root(node), root(other)
-                merged_into[root(other)] = root(node)
+    crowded = open_buckets(members, tile_weight).where("n_outer > 1").select("bucket")
+    crowded, any_crowded = materialize_and_count(crowded, "crowded-buckets")
+    if not any_crowded:
+        return members
+    crowd = materialize(skew_join(members, crowded, ["bucket"], "left_semi"), "crowd")
+    t, shareable, size = minhash.min_percent, F.col("n_shareable"), F.col("n_shingles")
+    hopeful = _shareable_shingles(crowd.select("node", "component").distinct(), candidates, minhash)
+    hopeful = materialize(crowd.join(hopeful.where(100 * shareable >= t * size), "node"), "hopeful")
+    smallest = materialize(hopeful.groupBy("bucket").agg(F.min(size).alias("smallest")), "smallest-sets")
+    possible = skew_join(hopeful, smallest, ["bucket"]).where((100 + t) * shareable >= t * (size + F.col("smallest")))
+    others = skew_join(members, crowded, ["bucket"], "left_anti")
+    return materialize(others.unionByName(possible.select(*members.columns)), "open-members")
+
+
+def _shareable_shingles(nodes: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """Per node, how many of its shingles a node of another component has too. Nodes without any are left out."""
+    hashes = per_value(minhash.shingle_hashes, "array<bigint>")("text").alias("hashes")
+    sets = materialize(nodes.join(candidates, "node").select("node", "component", hashes), "shingle-sets")
+    sized = sets.withColumn("n_shingles", F.size("hashes").cast("long"))
+    shingles = sized.select("node", "component", "n_shingles", F.explode("hashes").alias("shingle"))
+    owners = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
+    shared = materialize(owners.where("is_shared").select("shingle"), "shared-shingles")
+    in_common = skew_join(shingles.drop("component"), shared, ["shingle"], "left_semi")
+    return in_common.groupBy("node", "n_shingles").agg(F.count("*").alias("n_shareable"))
