@@ -3,6 +3,7 @@ from tokenizers import Tokenizer
 
 from tests.compare import in_order, rows_of
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
+from tillhouse.llm.frequent import most_frequent
 from tillhouse.llm.queries import read_table, token_counts
 from tillhouse.llm.token_counts import count_tokens
 
@@ -38,3 +39,9 @@ def test_json_tokenizers_match_their_library(spark, tokenizer_dir, name):
     expected = [(doc_id, len(encode(text or "", add_special_tokens=False))) for doc_id, text in ROWS]
     counts = count_tokens(documents(spark, ROWS), f"{tokenizer_dir}/{name}")
     assert rows_of(counts, "doc_id", "n_tokens") == in_order(expected)
+
+
+@pytest.mark.parametrize("limit", [1, 40, 1_000])
+def test_the_histogram_cut_keeps_exactly_the_most_frequent(spark, limit):
+    counts = spark.range(1, 300).selectExpr("id", "1000 div id AS frequency")
+    assert rows_of(most_frequent(counts, "id", limit)) == rows_of(counts)[:limit]

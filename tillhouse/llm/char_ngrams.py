@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.frequent import most_frequent
 from tillhouse.llm.tasks import in_slices
 
 # Three code points of 21 bits fill a 64-bit number.
@@ -39,9 +40,9 @@ class NgramVocabulary:
     def fit(cls, texts: DataFrame, max_features: int) -> NgramVocabulary:
         """Count over all of the non-null `text`, and keep the n-grams that are in most texts; ties go by code."""
         counts = texts.select("text").mapInArrow(_document_frequencies, "code bigint, n_docs bigint")
-        totals = counts.groupBy("code").agg(F.sum("n_docs").alias("n_docs"))
-        kept = totals.orderBy(F.desc("n_docs"), "code").limit(max_features).toArrow().sort_by("code")
-        codes, n_docs = (kept[name].to_numpy() for name in ("code", "n_docs"))
+        totals = counts.groupBy("code").agg(F.sum("n_docs").alias("frequency"))
+        kept = most_frequent(totals, "code", max_features).toArrow().sort_by("code")
+        codes, n_docs = (kept[name].to_numpy() for name in ("code", "frequency"))
         if not len(codes):
             codes, n_docs = np.array([_SPACE]), np.array([0])
         unseen_idf = 1 + math.log(1 + n_docs.max())

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.expressions import text_or_empty
+from tillhouse.llm.frequent import most_frequent
 from tillhouse.llm.pre_tokens import PreTokenizer, load_pre_tokenizer
 from tillhouse.llm.tasks import in_slices, per_slice
 from tillhouse.operators.joins import skew_join
@@ -39,7 +40,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, max_frequen
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
 
     frequent = _frequent_pre_tokens(texts, tokenizer, max_frequent).select("pre_token", n_pieces).toArrow()
-    tallies = texts.mapInArrow(partial(_tally, tokenizer, frequent.combine_chunks()), _TALLIES)
+    tallies = texts.mapInArrow(partial(_tally, tokenizer, frequent), _TALLIES)
     tallies = materialize(tallies.withColumn("row", F.monotonically_increasing_id()), "pre-token-tallies")
 
     rare = tallies.select("row", F.inline("rare"))
@@ -62,7 +63,7 @@ def _frequent_pre_tokens(texts: DataFrame, tokenizer: PreTokenizer, count: int)
     sample = texts.sample(_SAMPLE_SHARE, seed=0).mapInArrow(frequencies, "pre_token string, frequency bigint")
     short = sample.where(F.octet_length("pre_token") <= _MAX_FREQUENT_BYTES)
     totals = short.groupBy("pre_token").agg(F.sum("frequency").alias("frequency")).where("frequency > 1")
-    return totals.orderBy(F.desc("frequency"), "pre_token").limit(count)
+    return most_frequent(totals, "pre_token", count)
 
 
 def _tally(tokenizer: PreTokenizer, frequent: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
