@@ -8,7 +8,7 @@ from tests.compare import in_order, rows_of
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
 from tillhouse.llm.benchmark_index import BenchmarkIndex, Matching, words_of
 from tillhouse.llm.cgk import CgkHasher, closest_span
-from tillhouse.llm.decontamination import drop_contaminated, find_leaks
+from tillhouse.llm.decontamination import drop_contaminated, find_leaks, with_long_lines
 from tillhouse.llm.queries import benchmark_decontamination, read_table
 
 ITEM = "item_id bigint, text string"
@@ -95,6 +95,13 @@ def test_odd_rows_and_columns_in_one_block_or_many(spark, block_words):
     assert clean.columns == docs.columns and rows_of(clean, "doc_id", "text") == list(enumerate(ODD_TEXTS))
 
 
+def test_a_long_line_of_an_item_can_count_on_its_own(spark):
+    long, short = " ".join(prose(1, 13)), " ".join(prose(2, 12))
+    items, docs = frame(spark, ITEM, [(1, f"{long}\n{short}")]), documents(spark, [long, short])
+    assert rows_of(drop_contaminated(docs, items), "doc_id") == [(0,), (1,)]
+    assert rows_of(drop_contaminated(docs, with_long_lines(items)), "doc_id") == [(1,)]
+
+
 def test_empty_tables(spark):
     assert rows_of(find_leaks(documents(spark, ["some words"]), frame(spark, ITEM, []))) == [(0, False, [])]
     assert find_leaks(documents(spark, []), frame(spark, ITEM, [(1, "a b c d e")])).collect() == []

@@ -42,6 +42,13 @@ def drop_contaminated(
     return _with_leaks(docs, benchmark, matching, block_words).where(F.size("leaks") == 0).select("row.*")
 
 
+def with_long_lines(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
+    """The items, and under the same ids their lines of `min_words` or more, for texts that may have lost lines."""
+    items = benchmark.select("item_id", "text")
+    lines = items.withColumn("text", F.explode(F.split("text", "\n")))
+    return items.union(lines.where(F.regexp_count("text", F.lit(r"\S+")) >= min_words))
+
+
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, block_words: int) -> DataFrame:
     """(row, leaks). The last block is searched as the result is read, so a single block needs no shuffle."""
 
