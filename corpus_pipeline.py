@@ -8,7 +8,7 @@ texts go in the first stage, and repeated rows in the third.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.decontamination import drop_contaminated
+from tillhouse.llm.decontamination import drop_contaminated, with_long_lines
 from tillhouse.llm.language_id import keep_identified, train_language_model
 from tillhouse.llm.line_dedup import remove_repeated_chunks
 from tillhouse.llm.near_dedup import drop_near_duplicates
@@ -37,8 +37,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark table."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a benchmark item, or a long line of one that line dedup has cut apart."""
+    return drop_contaminated(docs, with_long_lines(read_table(spark, sf_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
