@@ -1,10 +1,32 @@
 import os
+import subprocess
+import sys
+from unittest.mock import patch
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from sentencepiece import SentencePieceProcessor
 
 from tillhouse.llm.piece_model import default_model_path
 
+LOAD_ALL = "import pathlib, pickle; [pickle.loads(task.read_bytes()) for task in pathlib.Path().iterdir()]"
+
+
+@pytest.fixture(scope="package", autouse=True)
+def tasks_load_without_the_library(tmp_path_factory):
+    """Keeps every function that these tests send to executors, and at the end loads them where tillhouse is barred."""
+    folder, dumps = tmp_path_factory.mktemp("tasks"), CloudPickleSerializer.dumps
+
+    def keep(serializer, task) -> bytes:
+        pickled = dumps(serializer, task)
+        (folder / str(len(pickled))).write_bytes(pickled)
+        return pickled
+
+    with patch.object(CloudPickleSerializer, "dumps", keep):
+        yield
+    barred = f"import sys; sys.modules['tillhouse'] = None; {LOAD_ALL}"
+    subprocess.run([sys.executable, "-c", barred], cwd=folder, check=True)
+
 
 @pytest.fixture(scope="session")
 def corpus_dir(test_data) -> str:

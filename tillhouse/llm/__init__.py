@@ -9,5 +9,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task functions carry their code with them, so executors need not have this package installed.
+# Task functions carry their code with them, so executors need not have this package installed. They and the
+# classes that they use must therefore refer to nothing else in tillhouse.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

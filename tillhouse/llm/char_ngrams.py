@@ -1,7 +1,5 @@
 """TF-IDF vectors of character n-grams. An n-gram is coded as one exact number, so no two share a feature."""
 
-from __future__ import annotations
-
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -36,18 +34,6 @@ class NgramVocabulary:
     idf: np.ndarray
     unseen_idf: float
 
-    @classmethod
-    def fit(cls, texts: DataFrame, max_features: int) -> NgramVocabulary:
-        """Count over all of the non-null `text`, and keep the n-grams that are in most texts; ties go by code."""
-        counts = texts.select("text").mapInArrow(_document_frequencies, "code bigint, n_docs bigint")
-        totals = counts.groupBy("code").agg(F.sum("n_docs").alias("frequency"))
-        kept = most_frequent(totals, "code", max_features).toArrow().sort_by("code")
-        codes, n_docs = (kept[name].to_numpy() for name in ("code", "frequency"))
-        if not len(codes):
-            codes, n_docs = np.array([_SPACE]), np.array([0])
-        unseen_idf = 1 + math.log(1 + n_docs.max())
-        return cls(codes, unseen_idf - np.log1p(n_docs), unseen_idf)
-
     def vector(self, text: str) -> SparseVector:
         """Unknown n-grams count towards the unit length, so a text in a foreign script gets a short vector."""
         codes, counts = count_ngrams(text)
@@ -57,6 +43,18 @@ class NgramVocabulary:
         return SparseVector(at[known], values[known] / math.sqrt(np.square(values).sum()))
 
 
+def fit_vocabulary(texts: DataFrame, max_features: int) -> NgramVocabulary:
+    """Count over all of the non-null `text`, and keep the n-grams that are in most texts; ties go by code."""
+    counts = texts.select("text").mapInArrow(_document_frequencies, "code bigint, n_docs bigint")
+    totals = counts.groupBy("code").agg(F.sum("n_docs").alias("frequency"))
+    kept = most_frequent(totals, "code", max_features).toArrow().sort_by("code")
+    codes, n_docs = (kept[name].to_numpy() for name in ("code", "frequency"))
+    if not len(codes):
+        codes, n_docs = np.array([_SPACE]), np.array([0])
+    unseen_idf = 1 + math.log(1 + n_docs.max())
+    return NgramVocabulary(codes, unseen_idf - np.log1p(n_docs), unseen_idf)
+
+
 def count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The sorted codes of all 1- to 3-grams of the lower-cased text, and their counts."""
     padded = f" {text.lower()} ".replace("\n", " ")

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.char_ngrams import NgramVocabulary
+from tillhouse.llm.char_ngrams import NgramVocabulary, fit_vocabulary
 from tillhouse.llm.tasks import map_partitions, map_rows, per_value
 from tillhouse.sources.scratch import cached, materialize
 
@@ -72,7 +72,7 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text")).take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has over {MAX_LANGUAGES} values")
-    vocabulary = NgramVocabulary.fit(labelled, training.max_features)
+    vocabulary = fit_vocabulary(labelled, training.max_features)
     model = LanguageModel(tuple(sorted(dict(sizes))), vocabulary, np.zeros((len(vocabulary.codes), len(sizes))))
     if not sizes:
         return model
