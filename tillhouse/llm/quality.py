@@ -38,6 +38,10 @@ class QualityLimits:
     min_reference_docs: int = 10
     common_words: int = 24
 
+    def __post_init__(self):
+        if self.common_words > statistics.MAX_COMMON_WORDS:
+            raise ValueError(f"a word histogram has at most {statistics.MAX_COMMON_WORDS} common words")
+
 
 def assess_quality(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """One row per row of `docs` (`doc_id`, `text`, `lang`) with its counts, distances and verdict.
@@ -95,7 +99,7 @@ def jensen_shannon_distance(counts: Column, other_counts: Column) -> Column:
 
 def _common_words(texts: DataFrame, count: int) -> DataFrame:
     words = texts.where("lang <> ''").select("lang", F.explode(statistics.words_of(F.col("text"))).alias("word"))
-    frequencies = words.groupBy("lang", F.lower("word").alias("word")).count()
+    frequencies = words.groupBy("lang", "word").count()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     commonest = frequencies.withColumn("rank", rank).where(F.col("rank") <= count)
     by_rank = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
@@ -103,20 +107,25 @@ def _common_words(texts: DataFrame, count: int) -> DataFrame:
 
 
 def _profiles(texts: DataFrame, common_words: DataFrame, limits: QualityLimits) -> DataFrame:
-    text, words, characters = F.col("text"), F.col("words"), F.col("char_histogram")
-    split = skew_join(texts, common_words, ["lang"], "left").withColumns(
-        {"words": statistics.words_of(text), "char_histogram": statistics.character_histogram(text)}
-    )
-    counted = split.select(
-        "doc_id",
-        "lang",
-        F.size(words).cast("long").alias("n_words"),
-        (F.length(text) - statistics.class_count(characters, "space")).alias("word_chars"),
-        statistics.class_count(characters, "symbol").alias("n_symbols"),
-        statistics.duplicate_lines(text).alias("n_dup_lines"),
-        statistics.repeated_words(words).cast("long").alias("n_repeat_words"),
-        characters,
-        statistics.word_histogram(words, F.col("common")).alias("word_histogram"),
+    text = F.col("text")
+
+    def measure(words: Column) -> Column:
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            statistics.duplicate_lines(text).alias("n_dup_lines"),
+            statistics.repeated_words(words).cast("long").alias("n_repeat_words"),
+            statistics.character_histogram(text, words).alias("char_histogram"),
+            statistics.word_histogram(words, F.col("common")).alias("word_histogram"),
+        )
+
+    # The words stay inside one expression. As a column they would be packed, and unpacked again at every use.
+    measures = F.inline(F.array(let(statistics.words_of(text), measure)))
+    characters = F.col("char_histogram")
+    counted = (
+        skew_join(texts, common_words, ["lang"], "left")
+        .select("doc_id", "lang", measures)
+        .withColumn("word_chars", _total(characters) - statistics.class_count(characters, "space"))
+        .withColumn("n_symbols", statistics.class_count(characters, "symbol"))
     )
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     return counted.withColumn("base_failed", (F.col("n_words") < limits.min_words) | repetitive)

@@ -1,22 +1,24 @@
 """Counts that describe one text, as column expressions of built-in functions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.llm.expressions import let, span
+from tillhouse.llm.expressions import let, part
 
 REPEAT_WINDOW = 8
-# A character belongs to the first class that matches it. Those that match none form one more class.
+MAX_COMMON_WORDS = 256
+# A word's character belongs to the first class that matches it. Those that match none form one more class.
 CHARACTER_CLASSES = {
     "lower": r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]",
-    "space": r"[\x20\x09-\x0D]",
     "upper": r"\p{L}",
     "digit": r"\p{N}",
     "symbol": r"[#*$%&|<>]",
     "exclamation": r"[!?]",
     "punctuation": r"\p{P}",
 }
-_WORD = r"[^\x20\x09-\x0D]+"
+_WORD = r"\S+"
 
 
 def words_of(text: Column) -> Column:
@@ -24,8 +26,8 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def character_histogram(text: Column) -> Column:
-    """The number of characters per class. Each class is struck out in turn, so later ones scan little."""
+def character_histogram(text: Column, words: Column) -> Column:
+    """How many characters are white space, and then of each class. Each is struck out, so later ones scan little."""
 
     def count(rest: Column, patterns: list[str]) -> Column:
         if not patterns:
@@ -35,22 +37,34 @@ def character_histogram(text: Column) -> Column:
             lambda left: F.concat(F.array(F.length(rest) - F.length(left)), count(left, patterns[1:])),
         )
 
-    return count(text, list(CHARACTER_CLASSES.values()))
+    def with_spaces(squeezed: Column) -> Column:
+        return F.array_prepend(count(squeezed, list(CHARACTER_CLASSES.values())), F.length(text) - F.length(squeezed))
+
+    return let(F.concat_ws("", words), with_spaces)
 
 
 def class_count(histogram: Column, name: str) -> Column:
-    return histogram[list(CHARACTER_CLASSES).index(name)]
+    return histogram[["space", *CHARACTER_CLASSES].index(name)]
 
 
 def word_histogram(words: Column, common: Column) -> Column:
-    """How often each of the `common` words occurs, ignoring case, and last how many other words there are."""
+    """How often each of the `common` words occurs, and last how many other words there are.
+
+    Each common word is replaced by a character of its own, since a string is searched much faster than an array.
+    """
+
+    def count(marks: Column, marked: Column) -> Column:
+        def occurrences(mark: Column) -> Column:
+            return (F.octet_length(marked) - F.octet_length(F.replace(marked, mark))) / F.octet_length(mark)
+
+        return F.array_append(F.transform(marks, occurrences).cast("array<int>"), F.size(words) - F.length(marked))
 
-    def count(ranks: Column) -> Column:
-        each = F.transform(common, lambda _, rank: F.size(ranks) - F.size(F.array_remove(ranks, rank + 1)))
-        return F.array_append(each, F.size(words) - F.size(ranks))
+    def mark_and_count(mark_of: Column) -> Column:
+        marked = F.concat_ws("", F.transform(words, lambda word: mark_of[word]))
+        return let(marked, lambda each: count(F.map_values(mark_of), each))
 
-    ranks = F.transform(words, lambda word: F.array_position(common, F.lower(word)).cast("int"))
-    return F.when(common.isNotNull(), let(F.array_remove(ranks, 0), count))
+    mark_of = F.map_from_entries(F.transform(common, lambda word, rank: F.struct(word, F.char(rank))))
+    return F.when(common.isNotNull(), let(mark_of, mark_and_count))
 
 
 def duplicate_lines(text: Column) -> Column:
@@ -62,22 +76,21 @@ def duplicate_lines(text: Column) -> Column:
 def repeated_words(words: Column) -> Column:
     """The number of words within any run of `REPEAT_WINDOW` words that occurs twice or more.
 
-    Most texts have no such run, which hashes prove cheaply. The others are counted on the words themselves.
+    Hashes rule out most texts, and most windows of the others. What is left is compared on the words themselves.
     """
-    may_repeat = let(_window_hashes(words), lambda hashes: F.size(F.array_distinct(hashes)) < F.size(hashes))
-    covered = let(_repeated_windows(words), _covered_words)
-    return F.when(F.size(words) <= REPEAT_WINDOW, 0).when(may_repeat, covered).otherwise(0)
+
+    def count(hashes: Column) -> Column:
+        covered = let(_truly_repeated(words, _sharing_a_hash(hashes)), _covered_words)
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), covered).otherwise(0)
+
+    return let(_window_hashes(words), count)
 
 
 def _window_hashes(words: Column) -> Column:
-    """A hash per window, built from windows of half the width."""
+    """A hash of the window that starts at each word, built from windows of half the width. The last are shorter."""
 
     def doubled(halves: Column, width: int) -> Column:
-        def pair_up(each: Column) -> Column:
-            count = F.size(each) - width
-            return F.zip_with(F.slice(each, 1, count), F.slice(each, width + 1, count), lambda a, b: F.xxhash64(a, b))
-
-        return let(halves, pair_up)
+        return let(halves, lambda each: F.transform(each, lambda half, at: F.xxhash64(half, F.get(each, at + width))))
 
     hashes, width = words, 1
     while width < REPEAT_WINDOW:
@@ -85,20 +98,29 @@ def _window_hashes(words: Column) -> Column:
     return hashes
 
 
-def _repeated_windows(words: Column) -> Column:
-    """The sorted starts of the windows that have an equal."""
+def _sharing_a_hash(hashes: Column) -> Column:
+    """The starts of the windows whose hashes agree in the upper half. With the start in the lower, they sort fast."""
+    ordered = F.sort_array(F.transform(hashes, lambda each, start: F.shiftleft(F.shiftright(each, 32), 32) + start))
+    shared = _with_an_equal(ordered, lambda packed: F.shiftright(packed, 32))
+    return F.transform(shared, lambda packed: packed.bitwiseAND(0xFFFFFFFF).cast("int"))
+
+
+def _truly_repeated(words: Column, starts: Column) -> Column:
+    """Those starts, sorted, whose windows have an equal. A short window at the end has none."""
 
     def window(start: Column) -> Column:
-        content = F.array_join(F.slice(words, start + 1, REPEAT_WINDOW), " ")
+        content = F.array_join(part(words, start, start + REPEAT_WINDOW), " ")
         return F.struct(content.alias("content"), start.alias("start"))
 
-    def with_equal_neighbour(ordered: Column) -> Column:
-        def has_equal(each: Column, at: Column) -> Column:
-            return each["content"].isin(F.get(ordered, at - 1)["content"], F.get(ordered, at + 1)["content"])
+    repeated = _with_an_equal(F.sort_array(F.transform(starts, window)), lambda each: each["content"])
+    return F.sort_array(repeated["start"])
+
 
-        return F.sort_array(F.filter(ordered, has_equal)["start"])
+def _with_an_equal(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    def beside_an_equal(values: Column) -> Column:
+        return F.filter(values, lambda each, at: key(each).isin(key(F.get(values, at - 1)), key(F.get(values, at + 1))))
 
-    return let(F.sort_array(F.transform(span(0, F.size(words) - REPEAT_WINDOW + 1), window)), with_equal_neighbour)
+    return let(ordered, beside_an_equal)
 
 
 def _covered_words(starts: Column) -> Column:
