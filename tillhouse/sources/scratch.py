@@ -38,6 +38,11 @@ def materialize_and_count(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files of finished jobs now. It otherwise waits for the next garbage collection."""
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """The rows, computed once for all the actions of a block. What a lost executor held is computed again."""
