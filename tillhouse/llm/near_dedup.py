@@ -21,7 +21,7 @@ from tillhouse.llm.tasks import per_value
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.key_filter import KeyFilter
-from tillhouse.sources.scratch import materialize, materialize_and_count
+from tillhouse.sources.scratch import materialize, materialize_and_count, release_shuffles
 
 # A node weighs 1, and 1 more for this many shingles, so that a tile bounds both its pairs and its bytes.
 _SHINGLES_PER_WEIGHT = 2_000
@@ -54,16 +54,20 @@ def _groups(docs: DataFrame, minhash: MinHash, tile_weight: int) -> DataFrame:
     nodes = materialize(_distinct_texts(docs, minhash), "signatures")
     candidates = materialize(_with_text(_in_shared_buckets(nodes, minhash), docs), "candidates")
     followers = materialize(_follow_pivots(candidates), "bucket-members")
+    release_shuffles(docs.sparkSession)
 
     first = connected_components(verified_links(pivot_tiles(followers, tile_weight), candidates, minhash))
     members = _labelled(followers.select("bucket", "band", "node", "weight", F.col("node").alias("component")), first)
     members = _without_hopeless(members, candidates, minhash, tile_weight)
-    second = connected_components(verified_links(open_tiles(members, tile_weight), candidates, minhash))
+    release_shuffles(docs.sparkSession)
 
+    second = connected_components(verified_links(open_tiles(members, tile_weight), candidates, minhash))
     labelled = nodes.select("digest", "doc_id", "n_shingles", F.col("node").alias("component"))
     labelled = _labelled(_labelled(labelled, first), second)
     names = materialize(labelled.groupBy("component").agg(F.min("doc_id").alias("name")), "component-names")
     named = materialize(skew_join(labelled.drop("doc_id"), names, ["component"]), "named-texts")
+    release_shuffles(docs.sparkSession)
+
     component_id = F.when(F.col("n_shingles") > 0, F.col("name")).otherwise(F.col("doc_id"))
     return skew_join(docs.select("doc_id", _digest().alias("digest")), named, ["digest"]).select(
         "doc_id",
