@@ -4,6 +4,7 @@ import sys
 from unittest.mock import patch
 
 import pytest
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 from sentencepiece import SentencePieceProcessor
 
@@ -19,7 +20,9 @@ def tasks_load_without_the_library(tmp_path_factory):
 
     def keep(serializer, task) -> bytes:
         pickled = dumps(serializer, task)
-        (folder / str(len(pickled))).write_bytes(pickled)
+        # A large task is pickled first as it is, and then as a handle that only an executor can open.
+        if not isinstance(task, Broadcast):
+            (folder / str(len(pickled))).write_bytes(pickled)
         return pickled
 
     with patch.object(CloudPickleSerializer, "dumps", keep):
