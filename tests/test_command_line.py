@@ -70,3 +70,21 @@ def test_registered_tables_answer_sql(spark, odd_dir, stored_shop, monkeypatch):
     monkeypatch.setattr(catalog, "outlives_session", lambda _: True)
     assert main(["register", "star", "--lake", stored_shop], spark) == 0
     assert_matches_sql(spark.sql("SELECT * FROM star.current_inventory"), layers_sql.GOLD_CURRENT_INVENTORY, odd_dir)
+
+
+def test_a_backlog_is_ingested_in_batches_and_the_lake_then_maintained(spark, tmp_path):
+    def command(*words: str) -> int:
+        return main([*words, "--lake", str(tmp_path / "old")], spark)
+
+    lake = Lake.under(str(tmp_path / "old"))
+    for date in (MONDAY, TUESDAY):
+        deliver(lake.raw, date, **ONE_OF_EACH)
+    (tmp_path / "ids.txt").write_text("c1\n")
+    assert command("ingest-new", "--max-batch-bytes", "1") == 0
+    assert len(list(tmp_path.glob("old/bronze/_checkpoints/orders/commits/[0-9]*"))) == 2
+    assert command("backfill", MONDAY, MONDAY) == command("run", TUESDAY, "--by-header") == 0
+    assert lake.table(spark, "fact_sales").read().count() == 4
+    assert command("withdraw", MONDAY) == command("erase", str(tmp_path / "ids.txt")) == command("compact") == 0
+    assert command("migrate", str(tmp_path / "new"), "orc") == 0
+    sales = Lake.under(str(tmp_path / "new"), table_format="orc").table(spark, "fact_sales").read()
+    assert rows_of(sales, "order_id", "customer_id", "ingest_date") == [("o1", None, TUESDAY)]
