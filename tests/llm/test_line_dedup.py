@@ -1,5 +1,6 @@
 import random
 import struct
+from collections import Counter
 from functools import reduce
 from itertools import pairwise
 
@@ -24,19 +25,24 @@ def chained_hash(*values: bytes) -> int:
     return reduce(lambda seed, value: xxh64_intdigest(value, seed), values, 42)
 
 
-def brute_force(texts: dict[int, str | None]) -> dict[int, str | None]:
+def brute_force(texts: dict[int, str | None], line_hash=chained_hash) -> dict[int, str | None]:
+    def rolling_hashes(text: str) -> list[int]:
+        hashes = map(line_hash, text.encode().split(b"\n"))
+        return [(before << 1 | before >> 63) % 2**64 ^ after for before, after in pairwise(hashes)]
+
+    counts = Counter(value for text in texts.values() for value in rolling_hashes(text or ""))
     seen, cleaned = set(), dict(texts)
     for doc_id, text in sorted(texts.items()):
         if not text or "\n" not in text:
             continue
         parts = text.split("\n")
-        hashes = [0, *(chained_hash(line.encode()) for line in parts)]
-        mixed = [(before << 1 | before >> 63) % 2**64 ^ after for before, after in pairwise(hashes)]
+        repeated = {at: struct.pack("<Q", each) for at, each in enumerate(rolling_hashes(text), 1) if counts[each] > 1}
         ranges, removed = set(), set()
         for cutting in range(4):
-            gaps = [chained_hash(struct.pack("<Q", value), struct.pack("<i", cutting)) ^ 2**63 for value in mixed]
-            cuts = [at for at in range(2, len(parts) - 1) if gaps[at - 1] > gaps[at] <= gaps[at + 1]]
-            ranges.update(pairwise([0, *cuts, len(parts)]))
+            gaps = {at: chained_hash(value, struct.pack("<i", cutting)) ^ 2**63 for at, value in repeated.items()}
+            lowest = {at for at in gaps if gaps.get(at - 1, -1) > gaps[at] <= gaps.get(at + 1, -1)}
+            cuts = [at for at in range(len(parts) + 1) if at in lowest or at not in gaps]
+            ranges.update((start, stop) for start, stop in pairwise(cuts) if stop - start > 1)
         for start, stop in sorted(ranges):
             chunk = tuple(parts[start:stop])
             if chunk in seen and len("".join(chunk)) >= 20:
@@ -58,23 +64,32 @@ def test_the_sample_corpus_matches_brute_force(spark, corpus_dir):
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("colliding", [False, True])
-def test_bytes_decide_even_if_all_fingerprints_collide(spark, monkeypatch, colliding):
+def test_bytes_decide_even_if_all_hashes_collide(spark, monkeypatch, colliding):
     if colliding:
-        monkeypatch.setattr(line_dedup, "_fingerprint", lambda hashes: F.size(hashes) * 0)
+        monkeypatch.setattr(line_dedup, "_line_hash", lambda line: F.length(line).cast("long") * 0)
     draw, stock = random.Random(1), [*lines(0, 5), "", " ", "\r"]
     texts = [*ODD_TEXTS, *("\n".join(draw.choices(stock, k=draw.randint(1, 30))) for _ in range(60))]
-    assert cleaned_texts(documents(spark, texts)) == brute_force(dict(enumerate(texts)))
+    texts += texts[-5:]
+    expected = brute_force(dict(enumerate(texts)), (lambda _: 0) if colliding else chained_hash)
+    assert cleaned_texts(documents(spark, texts)) == expected != dict(enumerate(texts))
 
 
-def test_a_passage_goes_at_any_offset_and_stays_in_the_first_document(spark):
-    passage = lines(1, 40)
+@pytest.mark.parametrize("n_lines", [2, 3, 5, 40])
+def test_a_passage_goes_whole_at_any_offset_and_stays_in_the_first_document(spark, n_lines):
+    passage = lines(1, n_lines)
     own = [(lines(10 + n, n), lines(50 + n, 3)) for n in range(8)]
     cleaned = cleaned_texts(documents(spark, ["\n".join(before + passage + after) for before, after in own]))
     assert cleaned[0].split("\n") == passage + own[0][1]
     for n in range(1, 8):
-        left = cleaned[n].split("\n")
-        assert [line for line in left if line not in passage] == own[n][0] + own[n][1]
-        assert not set(left) & set(passage[3:-3])
+        assert cleaned[n].split("\n") == own[n][0] + own[n][1]
+
+
+def test_a_repeated_row_does_not_change_how_its_text_is_cut(spark):
+    passages = [lines(seed, 2) for seed in range(20)]
+    first = "\n".join(line for n, passage in enumerate(passages) for line in (*passage, *lines(100 + n, 2)))
+    later = [(1 + n, "\n".join([*passage, str(n)])) for n, passage in enumerate(passages)]
+    cleaned = cleaned_texts(documents(spark, [(0, first), (0, first), *later]))
+    assert cleaned == {0: first} | {1 + n: str(n) for n in range(20)}
 
 
 def test_odd_rows_and_columns(spark):

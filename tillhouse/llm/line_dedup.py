@@ -1,9 +1,12 @@
 """Removal of repeated runs of lines, cut into chunks by their content. Built-in functions only.
 
 Every gap between two lines gets a rolling hash of the lines around it, and a text is cut where that hash is lower
-than at both neighbouring gaps. A cut thus depends on a few nearby lines alone, so a passage is cut alike wherever
-it stands. Chunks have two lines or more, three on average. As one cutting may fall badly for a short passage, texts
-are cut several times over, with independent hashes.
+than at both neighbouring gaps. Such a cut depends on a few nearby lines alone, so a passage is cut alike wherever
+it stands. A text is also cut where the hash occurs nowhere else in the corpus, since no repeated chunk can span that
+gap. This keeps the ends of a passage from sharing a chunk with the lines around it.
+
+Chunks have two lines or more, three on average. As one cutting may fall badly for a short passage, texts are cut
+several times over, with independent hashes.
 """
 
 from functools import reduce
@@ -28,20 +31,21 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, cuttings: int = 4,
     id and text are one document and are all treated alike. Equal ids are ordered by a hash of the text, null ids
     last. Other columns pass through.
 
-    Only fingerprints are counted, and only chunks whose fingerprint repeats are compared as bytes. Both steps
+    Only rolling hashes are counted, and only chunks in which all of them repeat are compared as bytes. Both steps
     aggregate before they shuffle, so a chunk that a third of the corpus shares costs one row per task.
     """
     # Sealed in an array, the row is the same to both joins below, so Spark shuffles the corpus once for the two.
     sealed = docs.select(_document_key().alias("document"), F.array(F.struct("*")).alias("row"))
     row = F.element_at("row", 1)
 
-    # The key has a step of its own, or the whole text would be hashed again for each of its chunks.
+    # The key has a step of its own, or the whole text would be hashed again for each of its gaps.
     keyed = docs.select(_document_key().alias("document"), "text")
-    chunks = keyed.select("document", F.inline(_chunks(F.col("text"), window, cuttings)))
-    chunks = materialize(chunks.where(F.col("chars") >= min_chars).drop("chars"), "chunks")
-    suspects = materialize(_with_repeated_fingerprint(chunks), "suspect-chunks")
+    gaps = keyed.select("document", F.posexplode(_rolling_hashes(F.col("text"), window)).alias("line", "hash"))
+    repeated = _repeated_gaps(materialize(gaps.where("line > 0"), "line-gaps"))
+    suspects = repeated.select("document", _chunks(F.col("gaps"), cuttings).alias("chunks"))
+    suspects = materialize(suspects, "suspect-chunks")
     with_text = sealed.join(suspects.hint("shuffle_hash"), "document")
-    originals = _first_occurrences(with_text.select("document", "chunks", row["text"].alias("text")))
+    originals = _originals(with_text.select("document", "chunks", row["text"].alias("text")), min_chars)
     removals = suspects.join(originals, "document", "left").select(
         "document", _without(F.col("chunks"), F.col("originals")).alias("removed")
     )
@@ -57,14 +61,16 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, cuttings: int = 4,
     return sealed.join(removals.hint("shuffle_hash"), "document", "left").select(F.inline(F.array(cleaned)))
 
 
-def _with_repeated_fingerprint(chunks: DataFrame) -> DataFrame:
-    repeated = chunks.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    suspects = skew_join(chunks, materialize(repeated, "fingerprints"), ["fingerprint"], "left_semi")
-    return suspects.groupBy("document").agg(F.collect_set("chunk").alias("chunks"))
+def _repeated_gaps(gaps: DataFrame) -> DataFrame:
+    """Per document, in order, the `gaps` whose hash is found at another place too. A repeated row is no other place."""
+    place = F.xxhash64("document", "line")
+    hashes = gaps.groupBy("hash").agg((F.min(place) < F.max(place)).alias("repeats")).where("repeats").select("hash")
+    repeated = skew_join(gaps, materialize(hashes, "repeated-hashes"), ["hash"], "left_semi")
+    return repeated.groupBy("document").agg(F.sort_array(F.collect_set(F.struct("line", "hash"))).alias("gaps"))
 
 
-def _first_occurrences(suspects: DataFrame) -> DataFrame:
-    """Per document, those of its chunks that no earlier place equals in every byte."""
+def _originals(suspects: DataFrame, min_chars: int) -> DataFrame:
+    """Per document, those of its chunks that are too short to count, or that no earlier place equals in every byte."""
 
     def with_content(lines: Column) -> Column:
         return F.transform(
@@ -73,55 +79,60 @@ def _first_occurrences(suspects: DataFrame) -> DataFrame:
         )
 
     contents = suspects.select("document", F.inline(let(F.split("text", "\n"), with_content)))
-    firsts = contents.groupBy("content").agg(F.min(F.struct("document", "chunk")).alias("first")).select("first.*")
+    place, n_gaps = F.struct("document", "chunk"), _stop(F.col("chunk")) - _start(F.col("chunk")) - 1
+    alone_if_short = F.when(F.length("content") - n_gaps < min_chars, place)
+    firsts = contents.groupBy("content", alone_if_short).agg(F.min(place).alias("first")).select("first.*")
     return firsts.groupBy("document").agg(F.collect_list("chunk").alias("originals"))
 
 
-def _chunks(text: Column, window: int, cuttings: int) -> Column:
-    """The text's distinct chunks with their fingerprints and lengths; none for a single line."""
+def _rolling_hashes(text: Column, window: int) -> Column:
+    """For the gap before each line, a cyclic polynomial of the hashes of the lines around it."""
 
-    def describe(lines: Column, hashes: Column, chunk: Column) -> Column:
-        chars = F.aggregate(_covered(lines, chunk), F.lit(0), lambda total, line: total + F.length(line))
-        fingerprint = _fingerprint(_covered(hashes, chunk))
-        return F.struct(chunk.alias("chunk"), fingerprint.alias("fingerprint"), chars.alias("chars"))
+    def rolling(hashes: Column, gap: Column) -> Column:
+        around = (F.coalesce(F.get(hashes, gap - window // 2 + place), F.lit(0)) for place in range(window))
+        return reduce(lambda mixed, line: _rotate(mixed).bitwiseXOR(line), around)
 
-    def cut_all_ways(gaps: Column) -> Column:
-        return F.transform(
-            F.lit(list(range(cuttings))), lambda seed: let(F.transform(gaps, lambda gap: F.xxhash64(gap, seed)), _cut)
-        )
+    line_hashes = F.transform(F.split(text, "\n"), _line_hash)
+    return let(line_hashes, lambda hashes: F.transform(hashes, lambda _, gap: rolling(hashes, gap)))
 
-    def chunks_of(lines: Column, hashes: Column) -> Column:
-        chunks = F.array_distinct(F.flatten(let(_rolling_hashes(hashes, window), cut_all_ways)))
-        return F.transform(chunks, lambda chunk: describe(lines, hashes, chunk))
 
-    def hash_and_cut(lines: Column) -> Column:
-        return let(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: chunks_of(lines, hashes))
+def _chunks(gaps: Column, cuttings: int) -> Column:
+    """The distinct chunks of all cuttings of a text, from its repeated gaps. Each of its other gaps is a cut."""
 
-    return F.when(text.contains("\n"), let(F.split(text, "\n"), hash_and_cut))
+    def cutting(seed: Column) -> Column:
+        hashes = F.transform(gaps, lambda gap: F.xxhash64(gap["hash"], seed))
+        return let(gaps["line"], lambda lines: let(hashes, lambda each: let(_uncut(lines, each), _joined_lines)))
 
+    return F.array_distinct(F.flatten(F.transform(F.lit(list(range(cuttings))), cutting)))
 
-def _rolling_hashes(hashes: Column, window: int) -> Column:
-    """For the gap before each line, a cyclic polynomial of the hashes of the lines around it."""
 
-    def rolling(gap: Column) -> Column:
-        around = (F.coalesce(F.get(hashes, gap - window // 2 + place), F.lit(0)) for place in range(window))
-        return reduce(lambda mixed, line: _rotate(mixed).bitwiseXOR(line), around)
+def _uncut(gaps: Column, hashes: Column) -> Column:
+    """The gaps that are not local minima. One at the end of a run never is, so no line is left on its own."""
+
+    def is_cut(at: Column) -> Column:
+        is_lowest = (hashes[at] < F.get(hashes, at - 1)) & (hashes[at] <= F.get(hashes, at + 1))
+        return _continues(gaps, at, -1) & _continues(gaps, at, 1) & is_lowest
+
+    return F.filter(gaps, lambda _, at: ~is_cut(at))
+
 
-    return F.transform(hashes, lambda _, gap: rolling(gap))
+def _joined_lines(gaps: Column) -> Column:
+    """One chunk for each run of consecutive gaps: from the line before the first to the line after the last."""
+    firsts = F.filter(gaps, lambda _, at: ~_continues(gaps, at, -1))
+    lasts = F.filter(gaps, lambda _, at: ~_continues(gaps, at, 1))
+    return F.zip_with(firsts, lasts, lambda first, last: _chunk(first - 1, last + 1))
 
 
-def _cut(gaps: Column) -> Column:
-    """The chunks between the gaps that are local minima. No cut leaves the first or last line on its own."""
-    cuts = F.filter(span(2, F.size(gaps) - 1), lambda at: (gaps[at] < gaps[at - 1]) & (gaps[at] <= gaps[at + 1]))
-    return let(cuts, lambda each: F.zip_with(F.array_prepend(each, 0), F.array_append(each, F.size(gaps)), _chunk))
+def _continues(gaps: Column, at: Column, step: int) -> Column:
+    return F.get(gaps, at + step).eqNullSafe(gaps[at] + step)
 
 
 def _rotate(value: Column) -> Column:
     return let(value, lambda bits: F.shiftleft(bits, 1).bitwiseOR(F.shiftrightunsigned(bits, 63)))
 
 
-def _fingerprint(line_hashes: Column) -> Column:
-    return F.xxhash64(line_hashes)
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(line)
 
 
 def _cut_out(text: Column, chunks: Column) -> Column:
