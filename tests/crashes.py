@@ -1,8 +1,16 @@
 """Crashes at the worst moments, for tests of recovery."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Event
 from unittest.mock import patch
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tests.builders import settings
 from tillhouse.sources import files
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.versions import VersionedTable
 
 
@@ -22,3 +30,44 @@ def crash_when_publishing(table: VersionedTable, once_visible: bool = False):
             raise Crash(f"crashed while publishing {target}")
 
     return patch.object(files, "move", move_or_crash)
+
+
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[set[int]]:
+    """A context in which running jobs lose all shuffle output, as they would with the executor that held it.
+
+    No job is struck twice, as Spark gives a stage up after four attempts. Yields the stages seen running again.
+    """
+    tracker, outputs = spark.sparkContext.statusTracker(), spark._jsc.sc().env().mapOutputTracker()
+    finished, struck, retried = Event(), set(), set()
+
+    def strike() -> None:
+        while not finished.wait(0.005):
+            jobs = set(tracker.getActiveJobsIds())
+            stages = list(filter(None, map(tracker.getStageInfo, tracker.getActiveStageIds())))
+            retried.update(stage.stageId for stage in stages if stage.currentAttemptId)
+            if jobs and stages and jobs.isdisjoint(struck):
+                outputs.removeOutputsOnExecutor(spark._jsc.sc().env().executorId())
+                struck.update(jobs)
+
+    # With more tasks than cores, some have read their input before the loss and others have not.
+    in_waves = {
+        "spark.sql.shuffle.partitions": str(3 * spark.sparkContext.defaultParallelism),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, in_waves), ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield retried
+        finally:
+            finished.set()
+            striking.result()
+
+
+def assert_survives_lost_output(spark: SparkSession, query: Callable[[], DataFrame]) -> None:
+    """A query stores the same rows when its stages have to be run again as it returns when they do not."""
+    expected = sorted(map(str, query().collect()))
+    with losing_shuffle_output(spark) as retried:
+        stored = materialize(query(), "recovered")
+    assert retried, "no stage was run again"
+    assert sorted(map(str, stored.collect())) == expected
