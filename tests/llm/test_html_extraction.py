@@ -1,6 +1,7 @@
 import html
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -53,6 +54,18 @@ def test_weights_from_labelled_pages_find_the_text_of_unmarked_ones(spark):
     assert sum(main_text(page, learned) == text for page, text in held_out) >= 95
 
 
+def test_held_out_sample_pages_give_their_words_without_any_telling_markup(spark, corpus_dir):
+    pages = read_table(spark, corpus_dir, "pages")
+    learned, n_right, n_wanted, n_found = fit_weights(pages.where("page_id % 2 = 0")), 0, 0, 0
+    for page in pages.where("page_id % 2 = 1").collect():
+        bare = re.sub(r"<(/?)(?:article|aside|div|footer|header|main|nav)\b[^>]*", r"<\1div", page.html)
+        wanted, found = (Counter(main_text(each, learned).split()) for each in (page.html, bare))
+        n_right += (wanted & found).total()
+        n_wanted += wanted.total()
+        n_found += found.total()
+    assert n_right >= 0.99 * n_wanted and n_right >= 0.9 * n_found
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
