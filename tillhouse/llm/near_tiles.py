@@ -47,7 +47,11 @@ def open_buckets(members: DataFrame, tile_weight: int) -> DataFrame:
 
 
 def open_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
-    """Tiles over the `open_buckets`: each is a pair of blocks of which at least one is outer."""
+    """Tiles over the `open_buckets`: each is a pair of blocks of which at least one is outer.
+
+    The pairs within an outer block are tested in its tile with the first inner block, where it stands on both sides.
+    So a small bucket is a single tile, and its members travel once.
+    """
     still_open = materialize(open_buckets(members, tile_weight), "open-buckets")
     n_outer, n_inner, draw = F.col("n_outer"), F.col("n_inner"), F.xxhash64("node")
     is_inner = F.col("component") == F.col("inner_component")
@@ -56,12 +60,12 @@ def open_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
         F.when(is_inner, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer)).alias("block"),
         F.explode(F.sequence(F.lit(0), F.when(is_inner, n_outer).otherwise(n_outer + n_inner) - 1)).alias("other"),
     )
-    return placed.selectExpr(
+    return placed.where("block <> other").selectExpr(
         "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile",
         "node",
         "component",
-        "block <= other AS is_left",
-        "block >= other AS is_right",
+        "block < other AS is_left",
+        "block > other OR other = n_outer AS is_right",
         "band",
     )
 
