@@ -1,15 +1,16 @@
 """The properties of the physical plans that decide how the jobs behave on large data."""
 
 import re
-from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import MONDAY, TUESDAY, frame, settings
+from tests.shuffles import shuffled_rows, stages_of
 from tillhouse import open_table
 from tillhouse.analytics import queries as analytics
 from tillhouse.incremental.loads import INCREMENTAL_TABLES
+from tillhouse.operators import cubes
 from tillhouse.operators.joins import skew_join
 from tillhouse.plans import queries as layers
 from tillhouse.plans import silver
@@ -107,21 +108,6 @@ def test_growing_tables_are_never_forced_through_one_task_or_python(spark, shop_
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python|Pandas", explain(query(spark, shop_dir)))
 
 
-def shuffled_rows(spark, job) -> int:
-    """How many rows the stages that `job` starts write to shuffles."""
-    context, group = spark.sparkContext, uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        job()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for each in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(each).stageIds}
-    # Stages that were skipped are the first that Spark forgets.
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
-
-
 def test_storing_a_keyed_silver_table_shuffles_each_row_at_most_once(spark, shop_dir):
     eligible = silver.ORDERS.eligible(Archive(spark, shop_dir)["orders"]).count()
     assert 0 < shuffled_rows(spark, lambda: layers.silver_orders(spark, shop_dir)) <= eligible
@@ -161,3 +147,14 @@ def test_a_small_batch_shuffles_none_of_the_stored_rows_that_it_does_not_touch(s
     table = kind(spark, str(tmp_path))
     apply_and_read(range(20_000), MONDAY)
     assert shuffled_rows(spark, lambda: apply_and_read(range(19_990, 20_010), TUESDAY)) < 500
+
+
+def test_a_cube_of_more_rows_takes_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(cubes, "COPIES_PER_TASK", 1000)
+
+    def tasks(n_rows: int) -> int:
+        rows = spark.range(0, n_rows, 1, 2).selectExpr("id", "id % 3 AS a", "id % 5 AS b", "1 AS n")
+        cube = cubes.distinct_cube(rows, ["a", "b"], ["n"], {"ids": "id"})
+        return max(stage.numTasks() for stage in stages_of(spark, cube.collect))
+
+    assert (tasks(3000), tasks(9000)) == (12, 36)

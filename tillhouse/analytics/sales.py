@@ -38,7 +38,7 @@ def revenue_by_category_month(spark: SparkSession) -> DataFrame:
 def cube(sales: DataFrame, products: DataFrame, items: DataFrame | None = None) -> DataFrame:
     """Totals for all subsets of category, month and status; grouping_level has a bit for each one totalled over.
 
-    If `sales` is a join that has not been stored, pass its `items`, and the hot products are looked for there.
+    If `sales` is a join that has not been stored, pass its `items`: they tell its size and its hot products.
     """
     dimensions = ("category", "month_start", "status")
     categorized = skew_join(sales, products.select("product_id", "category"), ["product_id"], "left", like=items)
@@ -46,7 +46,7 @@ def cube(sales: DataFrame, products: DataFrame, items: DataFrame | None = None)
         {"month_start": month_start("order_date"), "cents": line_cents(), "units": F.col("quantity")}
     )
     counts = {"order_count": "order_id", "customer_count": "customer_id"}
-    totals = distinct_cube(measured, dimensions, ["cents", "units"], counts)
+    totals = distinct_cube(measured, dimensions, ["cents", "units"], counts, (sales if items is None else items).count())
     return totals.select(LEVEL, *dimensions, from_cents("cents").alias("revenue"), "units", *counts)
 
 

@@ -1,5 +1,6 @@
 """Cubes with exact distinct counts."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -7,23 +8,35 @@ from pyspark.sql import functions as F
 
 LEVEL = "grouping_level"
 
+# A task counts off at most about this many copies, each of which takes an entry in its hash table.
+COPIES_PER_TASK = 1_000_000
+# The rows that a hot id has in one cell are summed in up to this many tasks.
+_SHARES = 32
 
-def distinct_cube(rows: DataFrame, dimensions: Sequence[str], sums: Sequence[str], ids: Mapping[str, str]) -> DataFrame:
+
+def distinct_cube(
+    rows: DataFrame, dimensions: Sequence[str], sums: Sequence[str], ids: Mapping[str, str], n_rows: int | None = None
+) -> DataFrame:
     """The `sums` for every subset of the dimensions, and the distinct non-null values of each column in `ids`.
 
     `ids` maps the name of a count to its column; those columns have one type. `LEVEL` is the grouping id.
 
     Spark's own cube shuffles a copy of every row for each subset and each distinct count. Here an id's rows are
     first reduced to the cells it occurs in, so that even a hot id has few. They are brought together once, and
-    the copies for the subsets are made and counted off within that task.
+    the copies for the subsets are made and counted off within that task. The number of tasks grows with the
+    rows, so that the memory of one does not. If the rows are costly to count, pass about their number as `n_rows`.
     """
+    n_copies = (rows.count() if n_rows is None else n_rows) * len(ids) * 2 ** len(dimensions)
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_copies / COPIES_PER_TASK))
     totals = [F.sum(name).alias(name) for name in sums]
     per_id = ["_id", "_count"]
+    share = F.pmod(F.hash(*ids.values(), *sums), _SHARES).alias("_share")
     cells = (
-        rows.select(*dimensions, *sums, F.posexplode(F.array(*ids.values())).alias("_count", "_id"))
-        .groupBy(*per_id, *dimensions)
+        rows.select(*dimensions, *sums, share, F.posexplode(F.array(*ids.values())).alias("_count", "_id"))
+        .repartition(tasks, *per_id, *dimensions, "_share")
+        .groupBy(*per_id, *dimensions, "_share")
         .agg(*totals)
-        .repartition(*per_id)
+        .repartition(tasks, *per_id)
     )
     kept = {
         name: F.when(F.bit_get(LEVEL, F.lit(bit)) == 0, F.col(name)) for bit, name in enumerate(reversed(dimensions))
