@@ -1,6 +1,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from tillhouse.sources.tables import APPEND, OVERWRITE, DeltaLakeTable, SchemaCo
 from tillhouse.sources.versions import Increments, Snapshots
 
 SCHEMA = columns(n=INT, ingest_date=TEXT)
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
 
 
 @pytest.fixture(params=["parquet", "orc"])
@@ -109,3 +111,15 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
     unconfigured = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(unconfigured, "x")
+
+
+@pytest.mark.parametrize("named, codec", [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_parquet_is_stored_with_zstandard_unless_the_session_names_a_codec(request, spark, tmp_path, named, codec):
+    if named:
+        spark.conf.set(CODEC_SETTING, named)
+        request.addfinalizer(lambda: spark.conf.unset(CODEC_SETTING))
+    rows = frame(spark, SCHEMA, [(1, MONDAY)])
+    open_table(spark, str(tmp_path), "numbers", schema=SCHEMA).write(rows, MONDAY)
+    Increments(spark, str(tmp_path / "versions"), SCHEMA).publish(rows)
+    footers = [footer for footer in map(pq.read_metadata, stored_files(tmp_path)) if footer.num_rows]
+    assert [footer.row_group(0).column(0).compression for footer in footers] == [codec, codec]

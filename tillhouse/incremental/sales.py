@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.dates import add_days
+from tillhouse.functions.ids import pack_ids, unpack_ids
 from tillhouse.incremental.batches import Arrival, IncrementalTable, new_deliveries
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.key_filter import KeyFilter
@@ -90,7 +91,8 @@ class GrowingSales(IncrementalTable):
         return open_table(self.spark, self.path, cleaning.target, self.table_format)
 
     def _pair(self, orders: DataFrame, items: DataFrame) -> DataFrame:
-        pairs = skew_join(items, orders.withColumnRenamed("ingest_date", "order_delivery"), ["order_id"])
+        orders = orders.withColumnRenamed("ingest_date", "order_delivery")
+        pairs = unpack_ids(skew_join(pack_ids(items), pack_ids(orders), ["order_id"]))
         if self.max_days_apart is not None:
             pairs = pairs.where(F.abs(F.datediff("ingest_date", "order_delivery")) <= self.max_days_apart)
         return pairs.select(*SALE.names, F.greatest("ingest_date", "order_delivery").alias("ingest_date"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillhouse.dates import Dates, checked_date, date_list
+from tillhouse.functions.ids import pack_ids, unpack_ids, unpacked
 from tillhouse.functions.money import from_cents, line_cents
 from tillhouse.operators.checksums import require_same_contents
 from tillhouse.operators.joins import skew_join, union_all
@@ -88,6 +89,7 @@ class OrdersByBusinessDate:
         require_same_contents(self.read(), target.read(), target.path)
 
     def _write(self, orders: DataFrame, mode: str, **options: str) -> None:
+        options |= files.compression(self.spark)
         # Gives a date one file instead of one per task, and splits a date that is too large for one.
         orders.hint("rebalance", "order_date").write.save(self.path, self.table_format, mode, "order_date", **options)
 
@@ -127,8 +129,10 @@ def refresh_order_details(
     target.create()
     their_items = KeyFilter.of(redone, "order_id").touched(items.read())
     their_customers = KeyFilter.of(redone, "customer_id").touched(customers.read())
-    details = order_details(redone, their_items, dim_customers(their_customers))
-    return sum(target.write(grouped_by_date(details), dates).values())
+    details = order_details(pack_ids(redone), pack_ids(their_items), dim_customers(pack_ids(their_customers)))
+    product_ids = F.sort_array(F.transform("product_ids", unpacked))
+    details = unpack_ids(grouped_by_date(details)).withColumn("product_ids", product_ids)
+    return sum(target.write(details, dates).values())
 
 
 def run_enrichment(

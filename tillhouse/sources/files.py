@@ -9,6 +9,11 @@ FINISHED = "_FINISHED"
 NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
+def compression(spark: SparkSession) -> dict[str, str]:
+    """The writer option for Zstandard in Parquet, unless the session names a codec. Snappy cannot shorten ids."""
+    return {} if spark.conf.get("spark.sql.parquet.compression.codec", None) else {"parquet.compression": "zstd"}
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     storage, location = _locate(spark, path)

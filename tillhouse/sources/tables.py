@@ -176,7 +176,7 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.format).partitionBy("ingest_date")
-        return writer.options(partitionOverwriteMode="static", **files.NO_SUCCESS_FILE)
+        return writer.options(partitionOverwriteMode="static", **files.NO_SUCCESS_FILE, **files.compression(self.spark))
 
     def _folder(self, date: str) -> str:
         return f"{self.path}/ingest_date={date}"

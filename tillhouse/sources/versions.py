@@ -78,7 +78,8 @@ class VersionedTable:
             raise SchemaConflict(self.path, conflicts)
         if files.exists(self.spark, marker):
             raise FileExistsError(f"{folder} is finished and cannot change")
-        rows.write.format(self._file_format).mode("overwrite").options(**files.NO_SUCCESS_FILE).save(folder)
+        options = files.NO_SUCCESS_FILE | files.compression(self.spark)
+        rows.write.format(self._file_format).mode("overwrite").options(**options).save(folder)
         files.write_text(self.spark, f"{marker}.draft", note)
         files.move(self.spark, f"{marker}.draft", marker)
 
