@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.builders import MONDAY, ONE_OF_EACH, TUESDAY, WEDNESDAY, deliver, frame, stored_files, write_lines
 from tests.compare import assert_matches_sql, rows_of, sql_rows
 from tests.crashes import Crash
+from tests.shuffles import stages_of
 from tillhouse import run_bronze, run_daily
 from tillhouse.cli import main
 from tillhouse.incremental.loads import merge_deliveries
@@ -155,3 +156,9 @@ def test_a_migration_that_loses_a_row_fails_by_name(spark, lake, fragmented, tmp
     with patch.object(Table, "create_from", lambda table, rows: create(table, rows.where("weight_g <> 7"))):
         with pytest.raises(ContentsDiffer, match="new/bronze/products"):
             migrate_lake(spark, lake, str(tmp_path / "new"), "orc")
+
+
+def test_compaction_shuffles_the_rows_once_and_gives_each_date_its_own_task(spark, fragmented):
+    stages = stages_of(spark, lambda: compaction.compact(fragmented))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 21_000
+    assert [stage.numTasks() for stage in stages if stage.outputRecords()][-1] == 2

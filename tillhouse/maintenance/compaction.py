@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.checksums import require_same_contents
+from tillhouse.operators.joins import union_all
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.tables import Table, grouped_by_date
 
@@ -22,6 +23,11 @@ class Compacted(NamedTuple):
     bytes_after: int
 
 
+class _FileCounts(NamedTuple):
+    present: int
+    wanted: int
+
+
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[Compacted]:
     """Rewrite the dates whose files average under half the target size, and report on all dates.
 
@@ -34,7 +40,10 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[Compact
         trial = Table(table.spark, scratch_folder(table.spark, "compacted"), table.schema, table.format)
         trial.write(grouped_by_date(table.read(crowded)), crowded)
         require_same_contents(table.read(crowded), trial.read(crowded), f"the compacted copy of {table.path}")
-        n_files = {date: max(1, math.ceil(sum(trial.file_sizes(date)) / target_bytes)) for date in crowded}
+        n_files = {
+            date: _FileCounts(len(sizes), max(1, math.ceil(sum(sizes) / target_bytes)))
+            for date, sizes in zip(crowded, map(trial.file_sizes, crowded))
+        }
         table.write(_in_files(trial.read(crowded), n_files), crowded, widen=True)
     after = {date: table.file_sizes(date) for date in crowded}
     return [
@@ -43,9 +52,14 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[Compact
     ]
 
 
-def _in_files(rows: DataFrame, n_files: dict[str, int]) -> DataFrame:
-    """The rows, dealt so that each date lies in at most its number of tasks."""
-    per_date = F.map_from_arrays(F.lit(list(n_files)), F.lit(list(n_files.values())))
-    file_number = F.pmod(F.xxhash64(*rows.columns), per_date[F.col("ingest_date")])
-    # With spare tasks, two files of one date seldom meet in a task and become one.
-    return rows.repartition(len(n_files) + 4 * (sum(n_files.values()) - len(n_files)), "ingest_date", file_number)
+def _in_files(rows: DataFrame, n_files: dict[str, _FileCounts]) -> DataFrame:
+    """The rows with each date in its wanted number of tasks. Only a date whose files must be split is shuffled."""
+
+    def dealt(date: str, present: int, wanted: int) -> DataFrame:
+        of_date = rows.where(F.col("ingest_date") == date)
+        only_merges = wanted == 1 or wanted <= min(present, of_date.rdd.getNumPartitions())
+        return of_date.coalesce(wanted) if only_merges else of_date.repartition(wanted)
+
+    # Without this part, empty or not, Spark would run a union of dates that have one task each as a single task.
+    other_dates = rows.where(~F.col("ingest_date").isin(list(n_files)))
+    return union_all([other_dates, *(dealt(date, *counts) for date, counts in n_files.items())])
