@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.builders import MONDAY, ONE_OF_EACH, TUESDAY, WEDNESDAY, deliver, frame, stored_files, write_lines
 from tests.compare import assert_matches_sql, rows_of, sql_rows
 from tests.crashes import Crash
-from tests.shuffles import stages_of
+from tests.shuffles import shuffled_rows, stages_of
 from tillhouse import run_bronze, run_daily
 from tillhouse.cli import main
 from tillhouse.incremental.loads import merge_deliveries
@@ -162,3 +162,12 @@ def test_compaction_shuffles_the_rows_once_and_gives_each_date_its_own_task(spar
     stages = stages_of(spark, lambda: compaction.compact(fragmented))
     assert sum(stage.shuffleWriteRecords() for stage in stages) < 21_000
     assert [stage.numTasks() for stage in stages if stage.outputRecords()][-1] == 2
+
+
+def test_erasure_does_not_shuffle_the_rows_of_other_customers(spark, lake, as_if_large):
+    orders = lake.table(spark, "orders")
+    rows = spark.range(20_000).selectExpr("string(id) AS order_id", "string(id % 10000) AS customer_id")
+    orders.write(rows.withColumn("ingest_date", F.lit(MONDAY)), MONDAY)
+    ids = spark.range(10).selectExpr("string(id) AS customer_id")
+    assert shuffled_rows(spark, lambda: erase_customers(spark, lake, ids)) < 500
+    assert rows_of(orders.read().agg(F.count("*"), F.count("customer_id"))) == [(20_000, 19_980)]

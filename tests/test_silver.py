@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import MONDAY, NOON, TUESDAY, WEDNESDAY, frame, stored_files
 from tests.compare import rows_of
+from tests.shuffles import shuffled_bytes
 from tillhouse import RunFailed, backfill_silver, open_table, run_silver
 from tillhouse.plans import silver
 from tillhouse.plans.enriched import OrdersByBusinessDate
@@ -95,3 +96,21 @@ def test_a_partly_stored_load_by_business_date_is_completed_and_not_doubled(spar
     table.load(frame(spark, "orders_cleaned", rows[:2]))
     table.load(frame(spark, "orders_cleaned", rows))
     assert rows_of(table.read()) == rows
+
+
+def test_a_run_shuffles_whole_rows_only_where_their_key_repeats(spark, lake, as_if_large):
+    # Made-up customers: every hundredth line repeats the id before it, and every seventh has no e-mail.
+    rows = spark.range(5000).selectExpr(
+        "string(if(id % 100 = 1, id - 1, id)) AS customer_id",
+        "sha2(string(id), 512) AS name",
+        "if(id % 7 = 0, NULL, 'ana@shop.test') AS email",
+        f"DATE '{SIGN_UP}' AS created_at",
+        "id AS line_no",
+        f"'{MONDAY}' AS ingest_date",
+    )
+    bronze, options = lake.table(spark, "customers"), {"cleanings": [silver.CUSTOMERS], "keep_rejects": True}
+    bronze.write(rows, MONDAY)
+    assert shuffled_bytes(spark, lambda: run_silver(spark, lake.bronze, lake.silver, MONDAY, **options)) < 5000 * 100
+    assert rows_of(lake.table(spark, "customers_cleaned").read()) == rows_of(silver.CUSTOMERS.clean(bronze.read()))
+    rejects = silver.open_rejects(spark, lake.silver, "customers")
+    assert rows_of(rejects.read()) == rows_of(silver.CUSTOMERS.rejects(bronze.read()))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.maintenance.inventory import existing_tables
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.key_filter import KeyFilter
 from tillhouse.plans.daily import Lake
 from tillhouse.plans.enriched import OrdersByBusinessDate, open_orders_by_date
 from tillhouse.schemas import BIGINT, TEXT, columns
@@ -36,7 +37,7 @@ def erase_customers(spark: SparkSession, lake: Lake, customers: DataFrame) -> Da
     Raw files, unparsed lines, incremental tables and a warehouse behind a connector are out of reach, and are named
     in a warning. Expire or rebuild those. A Delta lake keeps the old files until it is vacuumed.
     """
-    ids = materialize(customers.select("customer_id").dropna().distinct(), "erased-ids")
+    ids = materialize(customers.select(F.col("customer_id").cast(TEXT)).dropna().distinct(), "erased-ids")
     stored = existing_tables(spark, lake)
     holding_ids = [(name, table) for name, table in stored.items() if "customer_id" in table.schema.names]
     erased = concurrently(spark, lambda named: _erase(*named, ids), holding_ids)
@@ -62,7 +63,7 @@ def _erase(name: str, table: Table, ids: DataFrame) -> list[tuple]:
 
 def _erase_by_order_date(name: str, table: OrdersByBusinessDate, ids: DataFrame) -> list[tuple]:
     if found := _mentions(name, table.read(), ids):
-        days = [row.order_date for row in _theirs(table.read(), ids).select("order_date").distinct().collect()]
+        days = list(_count_theirs(table.read(), ids, "order_date"))
         on_those_days = F.col("order_date").isin(days) | (F.isnull("order_date") & F.lit(None in days))
         table.replace_days(_without(table.read().where(on_those_days), ids))
         _require_gone(name, table.read(), ids)
@@ -70,12 +71,13 @@ def _erase_by_order_date(name: str, table: OrdersByBusinessDate, ids: DataFrame)
 
 
 def _without(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    marked = skew_join(rows, ids.withColumn("_erased", F.lit(True)), ["customer_id"], "left")
+    """The rows after the erasure. Only those that may have one of the ids are shuffled to meet them."""
+    suspects = KeyFilter.of(ids, "customer_id")
+    marked = skew_join(suspects.touched(rows), ids.withColumn("_erased", F.lit(True)), ["customer_id"], "left")
     stays = F.isnull("_erased")
-    if "order_id" not in rows.columns:
-        return marked.where(stays).select(*rows.columns)
     anonymous = {column: F.when(stays, F.col(column)) for column in _BUYER_COLUMNS if column in rows.columns}
-    return marked.withColumns(anonymous).select(*rows.columns)
+    cleared = marked.withColumns(anonymous) if "order_id" in rows.columns else marked.where(stays)
+    return suspects.untouched(rows).unionByName(cleared.select(*rows.columns))
 
 
 def _require_gone(name: str, rows: DataFrame, ids: DataFrame) -> None:
@@ -84,8 +86,9 @@ def _require_gone(name: str, rows: DataFrame, ids: DataFrame) -> None:
 
 
 def _mentions(name: str, rows: DataFrame, ids: DataFrame) -> list[tuple]:
-    return sorted((name, *counted) for counted in _theirs(rows, ids).groupBy("ingest_date").count().collect())
+    return sorted((name, *counted) for counted in _count_theirs(rows, ids, "ingest_date").items())
 
 
-def _theirs(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    return skew_join(rows, ids, ["customer_id"], "left_semi")
+def _count_theirs(rows: DataFrame, ids: DataFrame, by: str) -> dict:
+    suspects = KeyFilter.of(ids, "customer_id").touched(rows).groupBy("customer_id", by).count()
+    return dict(suspects.join(ids, "customer_id", "left_semi").groupBy(by).agg(F.sum("count")).collect())

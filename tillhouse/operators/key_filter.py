@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +40,16 @@ class KeyFilter:
         return (_word(self.key) == F.col("_word")) & (F.bit_get("_bits", _bit(self.key)) == 1)
 
 
+def split_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows that are sure to be alone with their key, and the rest. All rows of a key are on the same side.
+
+    Only hashes of the keys are shuffled. The rows are read three times, so they should be stored.
+    """
+    hashed = rows.withColumn("_key", F.xxhash64(*keys))
+    repeated = KeyFilter.of(hashed.groupBy("_key").count().where(F.col("count") > 1), "_key")
+    return repeated.untouched(hashed).drop("_key"), repeated.touched(hashed).drop("_key")
+
+
 def _word(key: str) -> Column:
     return F.shiftright(F.xxhash64(key), 6).bitwiseAND(BITMAP_WORDS - 1)
 

@@ -1,7 +1,7 @@
 """Bronze to silver: clean each delivery on its own, and optionally keep what cleaning drops."""
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import partial
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.dates import Dates, date_list
 from tillhouse.operators.dedupe import first_per_key, mark_first
+from tillhouse.operators.key_filter import split_repeated
 from tillhouse.plans import rules
 from tillhouse.plans.rules import Rule, all_hold, broken_names
 from tillhouse.plans.stage import Counts, RunReport, Step, run_stage
@@ -58,6 +59,20 @@ class Cleaning:
             reasons = F.when(F.col("is_first"), reasons).otherwise(DUPLICATE_KEY)
         return ineligible.unionByName(rows.withColumn("reasons", reasons).drop("is_first")).where("reasons <> ''")
 
+    def clean_stored(self, bronze: DataFrame) -> DataFrame:
+        """`clean` for rows that are cheap to read again. Those whose key does not repeat are not shuffled."""
+        return self._by_repeats(bronze, lambda cleaning, rows: cleaning.clean(rows))
+
+    def rejects_of_stored(self, bronze: DataFrame) -> DataFrame:
+        """`rejects` for rows that are cheap to read again. Those whose key does not repeat are not shuffled."""
+        return self._by_repeats(bronze, lambda cleaning, rows: cleaning.rejects(rows))
+
+    def _by_repeats(self, bronze: DataFrame, step: Callable[["Cleaning", DataFrame], DataFrame]) -> DataFrame:
+        if not self.key:
+            return step(self, bronze)
+        alone, repeated = split_repeated(bronze, self._record)
+        return step(replace(self, key=None), alone).unionByName(step(self, repeated))
+
     @property
     def _record(self) -> list[str]:
         # The id comes first: Spark sorts by the first eight bytes, in which the dates of a month are all alike.
@@ -137,8 +152,8 @@ def run_silver(
         rows_in = source.row_counts(delivered)
         if keep_rejects:
             rejects = open_rejects(spark, silver_path, cleaning.source, table_format)
-            rejects.write(cleaning.rejects(bronze), delivered, mode)
-        rows_kept = target.write(cleaning.clean(bronze), delivered, mode)
+            rejects.write(cleaning.rejects_of_stored(bronze), delivered, mode)
+        rows_kept = target.write(cleaning.clean_stored(bronze), delivered, mode)
         return {date: Counts(rows_in[date], rows_kept[date]) for date in delivered}
 
     steps = [Step(cleaning.source, cleaning.target, partial(clean_table, cleaning)) for cleaning in cleanings]
