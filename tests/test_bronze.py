@@ -12,6 +12,7 @@ import pytest
 
 from tests.builders import MONDAY, ONE_OF_EACH, TUESDAY, deliver, frame, settings, stored_files, write_lines
 from tests.compare import rows_of
+from tests.shuffles import shuffled_bytes
 from tillhouse import RunFailed, open_table, run_bronze
 from tillhouse.plans import inference
 from tillhouse.plans.bronze import open_bronze
@@ -203,3 +204,17 @@ def test_sparse_line_numbers_give_few_files(spark, lake, lines_per_part, n_files
     lines = frame(spark, LANDING_LINES, [(MONDAY, "products", n * 1_000_000, str(n)) for n in range(61)])
     unpack_lines(lines, lake.raw, lines_per_part)
     assert len(raw.parts_in_order(spark, raw.delivery_path(lake.raw, MONDAY, "products"))) == n_files
+
+
+def test_the_text_of_a_long_file_is_shuffled_once_on_its_way_into_parts(spark, lake, as_if_large):
+    lines = spark.range(2000).selectExpr(
+        f"'{MONDAY}' AS ingest_date",
+        "if(id < 1990, 'products', 'orders') AS table_name",
+        "id * id AS line_no",
+        "concat_ws(',', transform(sequence(1, 4), n -> sha2(concat(n, ' ', id), 512))) AS line_text",
+    )
+    assert shuffled_bytes(spark, lambda: unpack_lines(lines, lake.raw, 300)) < 1.5 * 2000 * 515
+    texts = [text for _, text in rows_of(lines, "line_no", "line_text")]
+    parts = [part.read_text().splitlines() for part in sorted(Path(lake.raw, MONDAY, "products.csv").glob("part-*"))]
+    assert parts == [texts[:300], *([texts[0], *texts[n : min(n + 300, 1990)]] for n in range(300, 1990, 300))]
+    assert Path(lake.raw, MONDAY, "orders.csv").read_text().splitlines() == texts[1990:]

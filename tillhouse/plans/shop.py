@@ -119,13 +119,15 @@ class Archive:
         """Start tables that a lake does not have yet off with the archived deliveries."""
 
         def copy(name: str) -> None:
-            table, rows = lake.table(self.spark, name), self[name]
+            table = lake.table(self.spark, name)
             if table.exists():
                 raise FileExistsError(table.path)
             if name in GOLD:
-                write_snapshot(table, rows, self.run_date)
+                write_snapshot(table, self[name], self.run_date)
+            elif cleaning := _CLEANING_OF.get(name):
+                table.create_from(cleaning.clean_stored(self[cleaning.source]))
             else:
-                table.create_from(rows)
+                table.create_from(self[name])
 
         concurrently(self.spark, copy, tables)
 

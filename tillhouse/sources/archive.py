@@ -6,7 +6,7 @@
 from collections import defaultdict
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.dates import checked_date
@@ -15,6 +15,7 @@ from tillhouse.operators.series import OrderedRows
 from tillhouse.schemas import BIGINT, BRONZE, TEXT, columns
 from tillhouse.sources import files
 from tillhouse.sources.raw import delivery_path
+from tillhouse.sources.scratch import materialize
 
 LANDING_LINES = columns(ingest_date=TEXT, table_name=TEXT, line_no=BIGINT, line_text=TEXT)
 
@@ -61,13 +62,27 @@ def unpack_lines(lines: DataFrame, raw_path: str, lines_per_part: int = LINES_PE
 
 
 def _in_parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
-    """The lines with their `part`, by their rank in the file, and a copy of the header for each later part."""
+    """The lines with their `part`, by their rank in the file, and a copy of the header for each later part.
+
+    Only the line numbers are ranked. That tells at which number each part starts, so no text is shuffled here.
+    """
     lengths = lines.groupBy(*_FILE).agg(F.floor((F.count("*") - 1) / lines_per_part).alias("last_part"))
-    long_files = lengths.where("last_part > 0")
-    if long_files.isEmpty():
+    if not (most_cuts := lengths.agg(F.max("last_part")).first()[0]):
         return lines.withColumn("part", F.lit(0))
-    ranked = OrderedRows.of(lines, _FILE, ["line_no"]).with_running_total("rank", F.lit(1)).rows
-    headers = first_per_key(lines, _FILE, ["line_no"]).join(long_files, _FILE)
-    return ranked.select(*lines.columns, F.floor((F.col("rank") - 1) / lines_per_part).alias("part")).union(
-        headers.select(*lines.columns, F.explode(F.sequence(F.lit(1), "last_part")))
+    ranked = OrderedRows.of(lines.select(*_FILE, "line_no"), _FILE, ["line_no"]).with_running_total("rank", F.lit(1))
+    starts = ranked.rows.where((F.col("rank") > 1) & ((F.col("rank") - 1) % lines_per_part == 0))
+    cuts = starts.groupBy(*_FILE).agg(F.sort_array(F.collect_list("line_no")).alias("cuts"))
+    # There is one cut for each part, so the broadcast is no larger than the list of files that are written.
+    cuts = F.broadcast(materialize(cuts, "part-starts"))
+    part = _count_up_to(F.col("cuts"), F.col("line_no"), most_cuts)
+    numbered = lines.join(cuts, _FILE, "left").select(*lines.columns, part.alias("part"))
+    headers = first_per_key(lines, _FILE, ["line_no"]).join(cuts, _FILE)
+    return numbered.union(headers.select(*lines.columns, F.explode(F.transform("cuts", lambda _, place: place + 1))))
+
+
+def _count_up_to(ascending: Column, value: Column, max_length: int) -> Column:
+    """How many entries of a sorted array are at most the value, by binary search. A null array has none."""
+    steps = F.lit([1 << bit for bit in reversed(range(max_length.bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda n, step: F.when(F.get(ascending, n + step - 1) <= value, n + step).otherwise(n)
     )
