@@ -6,13 +6,14 @@ import pytest
 
 from tests.builders import MONDAY, ONE_OF_EACH, TUESDAY, deliver, frame
 from tests.compare import rows_of
+from tests.shuffles import shuffled_bytes
 from tillhouse import ConnectorWarehouse, RunFailed, open_table, register_gold, run_daily, run_export, run_gold
 from tillhouse.plans import silver
 from tillhouse.plans.audit import open_audit
 from tillhouse.plans.bronze import open_bronze
 from tillhouse.plans.enriched import ORDER_DETAILS, OrdersByBusinessDate
 from tillhouse.plans.export import EXPORTS, reconcile_export
-from tillhouse.plans.gold import write_snapshot
+from tillhouse.plans.gold import fact_sales, write_snapshot
 from tillhouse.plans.rules import Rule
 from tillhouse.schemas import BRONZE, GOLD, PRODUCT, SILVER
 
@@ -152,3 +153,17 @@ def test_a_retry_needs_no_receipt_and_reconciling_finds_rows_that_someone_else_d
     assert compared() == [("dim_product", 1, 1, True)]
     lake.table(spark, "dim_products").read().write.json(f"{tmp_path}/sent/dim_product", "append")
     assert compared() == [("dim_product", 1, 2, False)]
+
+
+def test_gold_shuffles_uuids_in_less_than_their_text_and_stores_them_unchanged(spark, lake, as_if_large):
+    def made_up_uuid(name: str) -> str:
+        return f"regexp_replace(md5(concat('{name}', id)), '(.{{8}})(....)(....)(....)(.+)', '$1-$2-$3-$4-$5') {name}"
+
+    orders, items = lake.table(spark, "orders_cleaned"), lake.table(spark, "order_items_cleaned")
+    for table, other_id in ((orders, "customer_id"), (items, "product_id")):
+        values = made_up_uuid("order_id"), made_up_uuid(other_id), f"'{MONDAY}' AS ingest_date"
+        table.write(spark.range(0, 5000, 1, 1).selectExpr(*values), MONDAY)
+    shuffled = shuffled_bytes(spark, lambda: run_gold(spark, lake.silver, lake.gold, MONDAY, tables=["fact_sales"]))
+    assert shuffled < 0.8 * 5000 * 4 * 36
+    stored = lake.table(spark, "fact_sales").read().drop("ingest_date")
+    assert rows_of(stored) == rows_of(fact_sales(orders.read(), items.read()))

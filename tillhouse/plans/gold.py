@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.dates import checked_date
+from tillhouse.functions.ids import pack_ids, unpack_ids
 from tillhouse.operators.dedupe import latest_per_key
 from tillhouse.operators.joins import skew_join
 from tillhouse.plans.stage import Counts, RunReport, Step, run_stage
@@ -42,7 +43,7 @@ def current_inventory(movements: DataFrame) -> DataFrame:
 
 
 class Model(NamedTuple):
-    """A gold table's function and the silver tables that it takes."""
+    """A gold table's function and the silver tables that it takes. It must also work on packed ids."""
 
     build: Callable[..., DataFrame]
     sources: tuple[str, ...]
@@ -77,7 +78,8 @@ def run_gold(
     def build_table(name: str) -> dict[str, Counts]:
         build, sources = MODELS[name]
         silver = [open_table(spark, silver_path, source, table_format).read().where(in_time) for source in sources]
-        count = write_snapshot(open_table(spark, gold_path, name, table_format), build(*silver), run_date)
+        rows = unpack_ids(build(*map(pack_ids, silver)))
+        count = write_snapshot(open_table(spark, gold_path, name, table_format), rows, run_date)
         return {run_date: Counts(count, count)}
 
     steps = [Step(",".join(MODELS[name].sources), name, partial(build_table, name)) for name in tables]
