@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import islice
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from tillhouse.models.demand import forecast_demand
 from tillhouse.models.propensity import repeat_propensity
 from tillhouse.models.recommendations import recommend
 from tillhouse.models.segments import segment_customers
+from tillhouse.operators.series import OrderedRows
 from tillhouse.plans.shop import RUN_DATE, Archive
 from tillhouse.schemas import PRODUCT, SALE
 
@@ -168,3 +170,12 @@ def test_a_model_does_not_depend_on_the_sessions_partitions(spark, shop_dir, que
         with settings(spark, uncoalesced):
             results.append(rows_of(query(spark, shop_dir)))
     assert results[0] == results[1]
+
+
+def test_products_too_far_down_to_be_offered_are_not_ranked(spark):
+    owned = {f"c{n}": {f"popular{n % 20}", f"rare{n}"} for n in range(400)}
+    sales = sales_of(spark, [(customer, product, APRIL, 1) for customer, has in owned.items() for product in has])
+    with patch.object(OrderedRows, "of", wraps=OrderedRows.of) as ordering:
+        assert checked_offers(recommend(sales, "2025-04-30", tastes=2), owned)
+    (ranked,) = [call.args[0] for call in ordering.call_args_list if "score" in call.args[0].columns]
+    assert ranked.count() < 0.6 * 2 * 420

@@ -1,6 +1,6 @@
 """Offer each customer what customers of the same taste buy.
 
-Customers are clustered by the products they bought, and each cluster ranks all products once. A customer's
+Customers are clustered by the products they bought, and each cluster ranks the products once. A customer's
 offers are the best of that ranking that they do not have. No customer is scored against every product and no
 products are paired, so the work grows with the purchases, yet the offers are exactly the best under the model.
 """
@@ -9,10 +9,11 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import attributed_sales
+from tillhouse.functions.ids import pack_ids, unpack_ids
 from tillhouse.models.training import TRAINING_PARTITIONS, in_fixed_order
 from tillhouse.operators.dedupe import top_per_key
 from tillhouse.operators.joins import skew_join
@@ -45,34 +46,42 @@ def recommend(
 
     The score is the estimated share of like-minded customers who buy the product.
     """
-    bought = attributed_sales(sales, learn_through).select("customer_id", "product_id").dropna().distinct()
-    purchases, any_purchases = materialize_and_count(bought, "purchases")
+    bought = attributed_sales(sales, learn_through).select("customer_id", "product_id").dropna()
+    purchases, any_purchases = materialize_and_count(pack_ids(bought).distinct(), "purchases")
     if not any_purchases:
         return small_frame(sales.sparkSession, OFFER)
-    customers = materialize(_cluster_by_taste(purchases, tastes, seed, partitions), "tastes")
-    purchases = materialize(skew_join(purchases, customers, ["customer_id"]), "purchases-by-taste")
-    rankings = materialize(_rank_products(purchases, dict(customers.groupBy("taste").count().collect())), "rankings")
-    places = _best_free_places(customers, skew_join(purchases, rankings, ["product_id", "taste"]), count)
+    accounts, products, likes = _in_numbers(purchases)
+    clustered = _cluster_users(likes.drop("account"), tastes, seed, partitions).withColumnRenamed("user", "account")
+    customers = materialize(accounts.join(clustered, "account"), "tastes")
+    owned = skew_join(likes.select("account", "item"), customers.drop("customer_id"), ["account"])
+    owned = materialize(owned, "purchases-by-taste")
+    rankings = materialize(_rank_products(owned, customers, count).join(products.drop("buyers"), "item"), "rankings")
+    places = _best_free_places(customers, skew_join(owned, rankings, ["item", "taste"]), count)
     return skew_join(materialize(places, "free-places"), rankings, ["place", "taste"]).select(*OFFER.names)
 
 
-def _cluster_by_taste(purchases: DataFrame, tastes: int, seed: int, partitions: int) -> DataFrame:
-    """Each customer's taste and number of products.
+def _in_numbers(purchases: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Customers and products, each numbered in the order of their ids, and the rated purchases in those numbers.
 
-    Best sellers weigh little in it. Clusters would otherwise form of their owners, and all other clusters would then
-    seem not to want them.
+    Best sellers weigh little in a taste. Clusters would otherwise form of their owners, and all other clusters would
+    then seem not to want them.
     """
+
+    def counted(key: str, name: str) -> DataFrame:
+        return unpack_ids(purchases.groupBy(key).agg(F.count("*").alias(name)))
+
     n_shares = F.ceil(F.col("owned") / SHARE_PRODUCTS)
-    accounts = _numbered(purchases.groupBy("customer_id").agg(F.count("*").alias("owned")), "user", n_shares)
-    products = _numbered(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")), "item", F.lit(1))
+    accounts = _numbered(counted("customer_id", "owned"), "account", n_shares)
+    products = _numbered(counted("product_id", "buyers"), "item", F.lit(1))
     popular_from = FULL_WEIGHT_POPULARITY * products.agg(F.avg("buyers")).first()[0]
-    likes = skew_join(skew_join(purchases, accounts, ["customer_id"]), products, ["product_id"], like=purchases).select(
-        (F.col("user") - F.pmod("item", n_shares)).cast("int").alias("user"),
+    of_accounts = skew_join(purchases, pack_ids(accounts), ["customer_id"])
+    likes = skew_join(of_accounts, pack_ids(products), ["product_id"], like=purchases).select(
+        "account",
+        (F.col("account") - F.pmod("item", n_shares)).cast("int").alias("user"),
         F.col("item").cast("int"),
         F.least(F.lit(1.0), popular_from / F.col("buyers")).alias("rating"),
     )
-    clustered = _cluster_users(materialize(likes, "likes"), tastes, seed, partitions)
-    return accounts.join(clustered, "user").select("customer_id", "taste", "owned")
+    return accounts, products, materialize(likes, "likes")
 
 
 def _numbered(rows: DataFrame, name: str, step: Column) -> DataFrame:
@@ -88,29 +97,56 @@ def _cluster_users(likes: DataFrame, tastes: int, seed: int, partitions: int) ->
     """
     als = ALS(rank=tastes, maxIter=6, regParam=0.1, implicitPrefs=True, alpha=10.0, seed=seed).setNumBlocks(partitions)
     factors = als.fit(in_fixed_order(likes, partitions, "user", "item")).userFactors
-    vectors = materialize(factors.toDF("user", "factors"), "factors").withColumn("factors", array_to_vector("factors"))
-    directions = Normalizer(inputCol="factors", outputCol="features").transform(vectors)
+    factors = materialize(factors.toDF("user", "factors"), "factors")
     # The block solver fails when there are fewer distinct points than clusters.
     k_means = KMeans(k=tastes, maxIter=10, solver="row", seed=seed, predictionCol="taste")
-    return k_means.fit(in_fixed_order(directions, partitions, "user")).transform(directions).select("user", "taste")
+    model = k_means.fit(_directions(in_fixed_order(factors, partitions, "user")))
+    return model.transform(_directions(factors)).select("user", "taste")
+
 
+def _directions(factors: DataFrame) -> DataFrame:
+    vectors = factors.withColumn("factors", array_to_vector("factors"))
+    return Normalizer(inputCol="factors", outputCol="features").transform(vectors)
 
-def _rank_products(purchases: DataFrame, members: dict[int, int]) -> DataFrame:
-    """Every product's score and place for every taste, given the number of customers of each."""
+
+def _rank_products(purchases: DataFrame, customers: DataFrame, count: int) -> DataFrame:
+    """Each taste's products with their score and place, as far down as any of its customers' offers can lie."""
+    sizes = customers.groupBy("taste").agg(F.count("*"), F.max("owned") + count).collect()
+    members, depths = {taste: n for taste, n, _ in sizes}, {taste: depth for taste, _, depth in sizes}
     buyers_by_taste = F.map_from_entries(F.collect_list(F.struct("taste", "count")))
     products = (
-        purchases.groupBy("product_id", "taste")
+        purchases.groupBy("item", "taste")
         .count()
-        .groupBy("product_id")
+        .groupBy("item")
         .agg(buyers_by_taste.alias("buyers"), (F.sum("count") / sum(members.values())).alias("popularity"))
     )
-    clusters = F.map_from_arrays(F.lit(list(members)), F.lit(list(members.values())))
+    clusters = F.explode(_by_taste(members)).alias("taste", "members")
     buyers = F.zeroifnull(F.col("buyers")[F.col("taste")])
     score = (buyers + PRIOR_CUSTOMERS * F.col("popularity")) / (F.col("members") + PRIOR_CUSTOMERS)
-    scores = products.select("*", F.explode(clusters).alias("taste", "members")).select(
-        "taste", "product_id", score.alias("score")
+    scores = materialize(products, "buyers").select("*", clusters).select("taste", "item", score.alias("score"))
+    ordered = OrderedRows.of(_within_reach(scores, depths), ["taste"], [F.desc("score"), "item"])
+    return ordered.with_running_total("place", F.lit(1)).rows
+
+
+def _within_reach(scores: DataFrame, depths: dict[int, int]) -> DataFrame:
+    """The scores that fill each taste's places down to its depth, with all that tie with the last of them.
+
+    A score follows from two counts of buyers, so the distinct ones are far fewer than the products.
+    """
+    ahead = F.sum("count").over(Window.partitionBy("taste").orderBy(F.desc("score"))) - F.col("count")
+    lowest = (
+        scores.groupBy("taste", "score")
+        .count()
+        .withColumn("ahead", ahead)
+        .where(F.col("ahead") < _by_taste(depths)[F.col("taste")])
+        .groupBy("taste")
+        .agg(F.min("score").alias("lowest"))
     )
-    return OrderedRows.of(scores, ["taste"], [F.desc("score"), "product_id"]).with_running_total("place", F.lit(1)).rows
+    return scores.join(F.broadcast(lowest), "taste").where(F.col("score") >= F.col("lowest")).drop("lowest")
+
+
+def _by_taste(values: dict[int, int]) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
 
 
 def _best_free_places(customers: DataFrame, owned: DataFrame, count: int) -> DataFrame:
@@ -118,14 +154,14 @@ def _best_free_places(customers: DataFrame, owned: DataFrame, count: int) -> Dat
     depth = F.col("owned") + count
     taken = (
         owned.where(F.col("place") <= depth)
-        .groupBy("customer_id", F.floor((F.col("place") - 1) / _PAGE).alias("page"))
+        .groupBy("account", F.floor((F.col("place") - 1) / _PAGE).alias("page"))
         .agg(F.collect_list("place").alias("taken"))
     )
     on_page = F.sequence(F.col("page") * _PAGE + 1, F.least((F.col("page") + 1) * _PAGE, depth))
     free = F.slice(F.array_except(on_page, F.coalesce("taken", F.array())), 1, count)
     candidates = (
         customers.withColumn("page", F.explode(F.sequence(F.lit(0), F.floor((depth - 1) / _PAGE))))
-        .join(taken, ["customer_id", "page"], "left")
+        .join(taken, ["account", "page"], "left")
         .select("customer_id", "taste", F.explode(free).alias("place"))
     )
     return top_per_key(candidates, ["customer_id"], ["place"], count, "rec_rank")
